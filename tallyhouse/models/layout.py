@@ -96,6 +96,10 @@ class Warehouse:
     def test_results(self) -> Table:
         return self._table("quality/test_results", sort_by=["test_name"])
 
+    def extract(self, name: str) -> Table:
+        """One of the dashboard's extracts."""
+        return self._table(f"dashboard/{name}")
+
     def mappings(self) -> Mappings:
         return Mappings(self.vendor_mapping.read(), self.category_mapping.read())
 

@@ -19,8 +19,8 @@ def refined_geography(staged: DataFrame) -> DataFrame:
     return staged.select("invoice_id", "transaction_date", or_unassigned("city").alias("city"), or_unassigned("county").alias("county"))
 
 
-def core_lines(staged: DataFrame) -> DataFrame:
-    """The lines with refined geography and classed as sale or return, without the loader's stamps.
+def core_lines(staged: DataFrame, *carried: str) -> DataFrame:
+    """The lines with refined geography and classed as sale or return, plus any `carried` columns.
 
     Geography belongs to a line by invoice and date, so an undated line has none. Since it comes
     from the same row, it is computed in place instead of by joining the table to itself.
@@ -48,6 +48,7 @@ def core_lines(staged: DataFrame) -> DataFrame:
         "revenue",
         "volume_liters_sold",
         "volume_gallons_sold",
+        *carried,
     )
 
 
@@ -86,7 +87,7 @@ def standardized_lines(lines: DataFrame, mappings: Mappings) -> DataFrame:
     return with_standard_category(with_standard_vendor(lines, mappings.vendors), mappings.categories)
 
 
-def sales_fact(standardized: DataFrame) -> DataFrame:
+def sales_fact(standardized: DataFrame, *carried: str) -> DataFrame:
     """The atomic fact: reporting names, calendar columns, amounts and unit prices. Returns stay in."""
     return standardized.select(
         "invoice_id",
@@ -110,4 +111,5 @@ def sales_fact(standardized: DataFrame) -> DataFrame:
         "volume_gallons_sold",
         F.try_divide("revenue", "volume_liters_sold").alias("price_per_liter"),
         F.try_divide("revenue", "bottles_sold").alias("avg_unit_price"),
+        *carried,
     )

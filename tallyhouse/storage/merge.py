@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ from tallyhouse.storage.scratch import temporary_copy
 from tallyhouse.storage.table import Table
 
 
+class MergeCounts(NamedTuple):
+    """How many of the written rows had a new key, and how many replaced a stored row."""
+
+    inserted: int
+    updated: int
+
+
 def _join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *more: Column) -> DataFrame:
     same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return left.alias("own").join(right.alias("other"), reduce(and_, [*same_key, *more]), how)
@@ -22,19 +30,18 @@ def upsert(
     keys: Sequence[str],
     newest_by: Sequence[str] = (),
     record_as: str | None = None,
-) -> int:
-    """Replace the stored rows that share a key with `changes`, add the rest, and count the replaced.
+) -> MergeCounts:
+    """Replace the stored rows that share a key with `changes`, and add the rest.
 
     `changes` has one row per key; null equals null. With `newest_by`, a change must be greater
     than the stored row in those columns, so that batches may come in any order and any number of
-    times. With `record_as`, the numbers of inserted and updated rows are noted in the same commit.
+    times. With `record_as`, the counts are noted under that name in the same commit.
 
     Only partitions that gain a row or lose one are rewritten; a key that moves to another
     partition leaves no old copy. To find them, just the key columns of the table are scanned.
     """
     if not table.exists and record_as is None:
-        table.overwrite(changes)
-        return 0
+        return MergeCounts(inserted=table.overwrite(changes).read().count(), updated=0)
     with temporary_copy(changes) as changes:
         stored = table.read() if table.exists else changes.limit(0)
         stored = stored.select(*dict.fromkeys([*keys, *newest_by, *table.partition_by]))
@@ -48,7 +55,7 @@ def upsert(
             return _replace(table, winners, losers, keys, record_as)
 
 
-def _replace(table: Table, incoming: DataFrame, outgoing: DataFrame, keys: Sequence[str], record_as: str | None) -> int:
+def _replace(table: Table, incoming: DataFrame, outgoing: DataFrame, keys: Sequence[str], record_as: str | None) -> MergeCounts:
     moves = incoming.select(*table.partition_by, F.lit(True).alias("_comes")).unionByName(
         outgoing.select(*table.partition_by, F.lit(False).alias("_comes"))
     )
@@ -56,7 +63,8 @@ def _replace(table: Table, incoming: DataFrame, outgoing: DataFrame, keys: Seque
     counts = moves.groupBy(*table.partition_by, "_comes").count().collect()
     touched = {table.partition_name(row[:-2]) for row in counts}
     written, updated = (sum(row["count"] for row in counts if row["_comes"] == comes) for comes in (True, False))
-    notes = {record_as: {"inserted": written - updated, "updated": updated}} if record_as else None
+    merged = MergeCounts(written - updated, updated)
+    notes = {record_as: merged._asdict()} if record_as else None
     if not table.exists:
         table.overwrite(incoming, notes=notes)
     elif touched:
@@ -64,7 +72,7 @@ def _replace(table: Table, incoming: DataFrame, outgoing: DataFrame, keys: Seque
         table.overwrite(kept.unionByName(incoming), touched, notes)
     elif notes:
         table.note(notes)
-    return updated
+    return merged
 
 
 def keep_in_step(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -74,6 +82,7 @@ def keep_in_step(target: Table, source: Table, derive: Callable[[DataFrame], Dat
     The source version is committed with the rows, so a job that stops between changing the source
     and calling this catches up on its next call.
     """
-    changed = source.partitions_changed_since(target.notes.get("source_version", 0))
-    if changed or not target.exists:
+    derived_from = target.notes.get("source_version")
+    changed = None if derived_from is None else source.partitions_changed_since(derived_from)
+    if changed is None or changed:
         target.overwrite(derive(source.read(changed)), changed, {"source_version": source.version})
