@@ -1,0 +1,222 @@
+"""The command line: one command per job. Run `python -m tallyhouse --help` for the list."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.models.layout import PERIOD_COLUMNS, Warehouse
+from tallyhouse.models.mappings import Mappings
+from tallyhouse.plans import dashboard, ingest
+from tallyhouse.plans.counts import update_count_report
+from tallyhouse.plans.source_to_gold import monthly_market, run_source_to_gold
+from tallyhouse.plans.store_history import snapshot_stores
+from tallyhouse.plans.warehouse import Sources, full_refresh, incremental_run
+from tallyhouse.quality.suite import run_data_tests
+from tallyhouse.rules import LOOKBACK_DAYS
+from tallyhouse.session import build_session
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.schemas import INPUT_TABLES
+from tallyhouse.sources.seeds import read_seed_file
+from tallyhouse.streaming.lookback import LookbackStream
+from tallyhouse.streaming.pages import PageStream
+from tallyhouse.streaming.sales import DailyRevenueStream, FactStream, StoreChurnStream, VendorShareStream
+from tallyhouse.streaming.stores import StoreHistoryStream
+
+TESTS_FAILED = 1
+
+_QUERY_PACKAGES = ("plans", "models", "streaming", "quality", "insights", "learning")
+_STREAMS = {
+    "pages": PageStream,
+    "fact": FactStream,
+    "lookback": LookbackStream,
+    "daily-revenue": DailyRevenueStream,
+    "vendor-share": VendorShareStream,
+    "store-churn": StoreChurnStream,
+    "store-history": StoreHistoryStream,
+}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of the packages' `queries` modules, by name."""
+    modules = [import_module(f"tallyhouse.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+class Commands:
+    """The commands, each of which returns an exit status or None for success."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self._spark = spark
+        self._options = options
+
+    def load_month(self) -> None:
+        """Load one month's pages into the raw table and publish it."""
+        zone = self._zone()
+        print(ingest.load_month(zone, self._input("source_pages"), self._options.month))
+        zone.publish()
+
+    def backfill(self) -> None:
+        """Load a range of months, resuming after a stop, then publish the raw table."""
+        options, zone = self._options, self._zone()
+        if options.adopt:
+            ingest.adopt_earlier_loads(zone, self._input("sales_raw"))
+        for month, counts in ingest.backfill(zone, self._input("source_pages"), options.first, options.last, options.name).items():
+            print(f"{month:%Y-%m}: {counts.inserted} inserted, {counts.updated} updated")
+
+    def report_counts(self) -> None:
+        """Set the source's claimed row counts beside the staged ones, in a CSV report."""
+        report = self._zone().count_report
+        update_count_report(report, self._input("source_counts"), self._warehouse().staging.read(), self._options.months)
+        print(*report.folders())
+
+    def full_refresh(self) -> int:
+        """Rebuild the warehouse and test it."""
+        return self._verdict(full_refresh(self._warehouse(), self._sources(), self._options.run_time))
+
+    def incremental(self) -> None:
+        """Bring the warehouse up to date with new loads."""
+        incremental_run(self._warehouse(), self._sources(), self._options.run_time, self._options.lookback_days)
+
+    def snapshot_stores(self) -> None:
+        """Record changes in what the staged lines say about their stores."""
+        warehouse = self._warehouse()
+        snapshot_stores(warehouse, warehouse.staging.read(), self._options.run_time or datetime.now(UTC))
+
+    def test(self) -> int:
+        """Run the data tests on the stored tables."""
+        return self._verdict(run_data_tests(self._warehouse(), self._raw()))
+
+    def refresh_dashboard(self) -> None:
+        """Replace the dashboard's extracts and show its headline figures."""
+        warehouse = self._warehouse()
+        dashboard.refresh_extracts(warehouse)
+        dashboard.headline_figures(warehouse).show(truncate=False, vertical=True)
+
+    def run_all(self) -> int:
+        """Run everything from the source's pages to tested marts."""
+        warehouse, pages, counts = self._warehouse(), self._input("source_pages"), self._input("source_counts")
+        failures = run_source_to_gold(self._zone(), warehouse, pages, counts, self._mappings(), self._options.run_time)
+        monthly_market(warehouse.fact.read()).orderBy("sales_month", ascending=False).show(truncate=False)
+        return self._verdict(failures)
+
+    def stream(self) -> None:
+        """Keep a streaming job's tables current as files land."""
+        options = self._options
+        job_type = _STREAMS[options.job]
+        needs = {FactStream: lambda: [self._mappings()], VendorShareStream: lambda: [self._mappings().vendors]}
+        job = job_type(self._spark, options.state, *needs.get(job_type, list)())
+        job.start(Inputs(self._spark, options.data).stream(job.input_table, options.files_per_batch), options.every).awaitTermination()
+
+    def query(self) -> None:
+        """Run a named query on the input tables, and show or write its result."""
+        result = named_queries()[self._options.name](self._spark, self._options.data)
+        if self._options.out:
+            result.write.parquet(self._options.out)
+        else:
+            result.show(truncate=40)
+
+    def _input(self, table: str) -> DataFrame:
+        return Inputs(self._spark, self._options.data).read(table)
+
+    def _zone(self) -> ingest.RawZone:
+        return ingest.RawZone(self._spark, self._options.raw)
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self._spark, self._options.warehouse, self._options.partition_by)
+
+    def _raw(self) -> DataFrame:
+        return self._zone().published() if self._options.raw else self._input("sales_raw")
+
+    def _mappings(self) -> Mappings:
+        names, folder = ("vendor_mapping", "category_mapping"), self._options.seeds
+        if folder:
+            return Mappings(*(read_seed_file(self._spark, f"{folder}/{name}.csv", INPUT_TABLES[name]) for name in names))
+        return Mappings(*map(self._input, names))
+
+    def _sources(self) -> Sources:
+        return Sources(self._raw(), self._mappings(), None if self._options.stores_from_lines else self._input("store_snapshots"))
+
+    @staticmethod
+    def _verdict(failures: dict[str, int]) -> int:
+        for name, count in sorted(failures.items()):
+            print(f"{'FAIL' if count else 'pass'}  {name}  {count}")
+        return TESTS_FAILED if any(failures.values()) else 0
+
+
+def month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
+def instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    def option(*names: str, **settings) -> tuple:
+        return names, settings
+
+    data = option("--data", required=True, help="folder of the input tables")
+    zone = option("--raw", required=True, help="folder of the raw zone")
+    raw = option("--raw", help="read this raw zone's published table instead of the input sales_raw")
+    seeds = option("--seeds", help="read vendor_mapping.csv and category_mapping.csv from this folder")
+    run_time = option("--run-time", type=instant, help="time of the store snapshot (ISO, UTC by default; default: now)")
+    warehouse = (
+        option("--warehouse", required=True, help="folder of the warehouse"),
+        option("--partition-by", choices=PERIOD_COLUMNS, default="month", help="size of a new warehouse's date partitions"),
+    )
+    build = (data, *warehouse, raw, seeds, run_time, option("--stores-from-lines", action="store_true", help="do without store_snapshots"))
+    commands = {
+        Commands.load_month: (data, zone, option("month", type=month, help="like 2025-01")),
+        Commands.backfill: (
+            data,
+            zone,
+            option("first", type=month),
+            option("last", type=month),
+            option("--name", help="a new name back-fills finished months again"),
+            option("--adopt", action="store_true", help="start a missing raw table from the input sales_raw"),
+        ),
+        Commands.report_counts: (data, zone, *warehouse, option("months", type=month, nargs="*", help="default: all")),
+        Commands.full_refresh: build,
+        Commands.incremental: (*build, option("--lookback-days", type=int, default=LOOKBACK_DAYS)),
+        Commands.snapshot_stores: (*warehouse, run_time),
+        Commands.test: (data, *warehouse, raw),
+        Commands.refresh_dashboard: warehouse,
+        Commands.run_all: (data, zone, *warehouse, seeds, run_time),
+        Commands.stream: (
+            option("job", choices=_STREAMS),
+            data,
+            seeds,
+            option("--state", required=True, help="folder of the job's checkpoint and tables"),
+            option("--every", help="keep running at this interval, like '5 minutes' (default: stop when drained)"),
+            option("--files-per-batch", type=int),
+        ),
+        Commands.query: (option("name", choices=sorted(named_queries()), metavar="name"), data, option("--out", help="new folder for the result")),
+    }
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Wholesale sales analytics on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this many cores of this machine instead of the cluster")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command, options in commands.items():
+        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for names, settings in options:
+            subparser.add_argument(*names, **settings)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status, which is 1 if a data test failed."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    return options.command(Commands(build_session(options.cores), options)) or 0

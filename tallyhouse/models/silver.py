@@ -14,9 +14,9 @@ def with_sales_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sales_month", month_of("transaction_date"))
 
 
-def refined_geography(staged: DataFrame) -> DataFrame:
+def refined_geography(staged: DataFrame, *carried: str) -> DataFrame:
     """Every line's city and county, with the default for a missing one."""
-    return staged.select("invoice_id", "transaction_date", or_unassigned("city").alias("city"), or_unassigned("county").alias("county"))
+    return staged.select("invoice_id", "transaction_date", or_unassigned("city").alias("city"), or_unassigned("county").alias("county"), *carried)
 
 
 def core_lines(staged: DataFrame, *carried: str) -> DataFrame:

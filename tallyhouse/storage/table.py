@@ -88,6 +88,10 @@ class Table:
         """The names of the partitions that hold rows."""
         return {_partition_of(folder) for folder in self._head.folders}
 
+    def last_partition(self) -> set[str]:
+        """In a table partitioned by one date, the name of the latest partition, if any is dated."""
+        return set(sorted(name for name in self.partitions() if _NULL_PARTITION not in name)[-1:])
+
     def partitions_changed_since(self, version: int) -> set[str]:
         """The names of the partitions that were written or emptied after that version."""
         changed = set(self._commit_at(version).folders) ^ set(self._head.folders)
