@@ -1,8 +1,8 @@
 """Sums, means and ratios of amounts.
 
-Amounts are stored as doubles but added as decimals. A total is then the same however the rows
-are partitioned, equal totals tie in rankings, and sales that their returns cancel give a true
-zero, which a ratio can recognize.
+Amounts are stored as doubles but added without rounding error, to 8 decimal places. A total is
+then the same however the rows are partitioned, equal totals tie in rankings, and sales that their
+returns cancel give a true zero, which a ratio can recognize.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -10,15 +10,32 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 
+_PARTS_PER_UNIT = 1e8
+# From this amount on, a double's binary noise could reach the eighth decimal place.
+_LARGE_AMOUNT = 1e7
+
 
 def exact(amount: ColumnOrName) -> Column:
     """The amount as a decimal with 8 places; null for junk of more than 28 whole digits."""
     return as_column(amount).try_cast("decimal(36,8)")
 
 
+def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """`left` minus `right` without binary rounding noise, so that 1.01 - 1.00 is 0.01."""
+    return (exact(left) - exact(right)).cast("double")
+
+
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null amounts, null if there is none."""
-    return F.sum(exact(amount)).cast("double")
+    """Aggregate: the sum of the non-null amounts, null if there is none.
+
+    Whole units and their fractions are added apart, both as whole numbers, which doubles add
+    exactly. That costs a fraction of turning every line's amount into a decimal.
+    """
+    amount = as_column(amount)
+    units = F.rint(amount)
+    fraction = F.when(F.abs(amount) < _LARGE_AMOUNT, amount - units).otherwise(difference(amount, units))
+    unit_sum, fraction_sum = F.sum(units), F.sum(F.rint(fraction * _PARTS_PER_UNIT)) / _PARTS_PER_UNIT
+    return F.coalesce((exact(unit_sum) + exact(fraction_sum)).cast("double"), unit_sum)
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -27,18 +44,13 @@ def total(amount: ColumnOrName) -> Column:
 
 
 def exact_mean(amount: ColumnOrName, window: WindowSpec | None = None) -> Column:
-    """The mean of the non-null amounts in a group, or in a window if one is given."""
+    """The mean of the non-null totals in a group, or in a window if one is given."""
     amount_sum, count = F.sum(exact(amount)), F.count(amount)
     if window is not None:
         amount_sum, count = amount_sum.over(window), count.over(window)
     return F.try_divide(amount_sum.cast("double"), count)
 
 
-def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """`left` minus `right` without binary rounding noise, so that 1.01 - 1.00 is 0.01."""
-    return (exact(left) - exact(right)).cast("double")
-
-
 def growth(current: ColumnOrName, previous: ColumnOrName) -> Column:
     """The change as a fraction of the previous value; null if that is 0 or either is missing."""
     return F.try_divide(difference(current, previous), previous)
@@ -51,3 +63,14 @@ def concentration(amount: ColumnOrName) -> Column:
     the total is 0.
     """
     return F.try_divide(F.sum(F.pow(amount, 2)), F.pow(exact_sum(amount), 2))
+
+
+def leader(name: ColumnOrName, amount: ColumnOrName) -> Column:
+    """Aggregate: the non-null name with the greatest amount; of several such, the smallest."""
+    name = as_column(name)
+    return F.min_by(name, F.when(name.isNotNull(), F.struct(-as_column(amount), name)))
+
+
+def weighted_count(condition: Column, weight: ColumnOrName) -> Column:
+    """Aggregate: like `count_if`, for rows that each stand for `weight` rows."""
+    return F.sum(F.when(condition, as_column(weight)).otherwise(0))

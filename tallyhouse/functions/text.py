@@ -1,15 +1,17 @@
 """Cleaning of names and places."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.rules import LEGAL_SUFFIXES, UNASSIGNED
 
 WHITE_SPACE = " \t\n\f\r"
 
-# Single spaces are left unmatched, so a tidy name passes without being rebuilt.
-_UNTIDY_GAP = rf"[{WHITE_SPACE}]{{2,}}|[\t\n\f\r]"
+_UNTIDY_GAPS = ("  ", "\t", "\n", "\f", "\r")
 _LEGAL_SUFFIX = rf"(?i)[,.{WHITE_SPACE}]*(?<!\w)(?:{'|'.join(LEGAL_SUFFIXES)})(?!\w)\.?"
 _FIRST_PARTY = r"^[^/;|]*"
 
@@ -36,7 +38,10 @@ def or_unassigned(place: ColumnOrName) -> Column:
 
 def name_key(name: ColumnOrName) -> Column:
     """The form in which names are matched: upper case, trimmed, one space between words."""
-    return F.upper(F.trim(F.regexp_replace(name, _UNTIDY_GAP, " ")))
+    name = as_column(name)
+    # Most names are tidy, and plain searches tell so several times faster than the pattern.
+    is_untidy = reduce(or_, map(name.contains, _UNTIDY_GAPS))
+    return F.upper(F.trim(F.when(is_untidy, F.regexp_replace(name, f"[{WHITE_SPACE}]+", " ")).otherwise(name)))
 
 
 def without_legal_suffix(name: ColumnOrName) -> Column:

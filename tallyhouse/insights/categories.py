@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import difference
+from tallyhouse.functions.measures import difference, exact_mean
 from tallyhouse.models.marts import CATEGORY, CATEGORY_SERIES, monthly_cells
 from tallyhouse.operators.latest import keep_first
 from tallyhouse.operators.ranking import ranked, top, with_overall
@@ -20,8 +20,10 @@ def default_trend_lines(category_mart: DataFrame, count: int = 5) -> DataFrame:
     """The series that a comparison chart opens with: the first categories by month, then by revenue."""
     cells = checkpointed(_named(category_mart).select(*_CELL))
     order = [F.asc("sales_month"), F.desc_nulls_last("total_revenue"), F.asc(CATEGORY)]
-    chosen = top(keep_first(cells, [CATEGORY], order), order, count, "selection_order").select(CATEGORY, "selection_order")
-    return cells.join(F.broadcast(chosen), CATEGORY).select(*_CELL, "selection_order")
+    chosen = top(keep_first(cells, [CATEGORY], order), order, count, "selection_order")
+    # At most `count` rows, so it is safe to broadcast.
+    numbers = F.broadcast(chosen.select(CATEGORY, "selection_order"))
+    return cells.join(numbers, CATEGORY).select(*_CELL, "selection_order")
 
 
 def monthly_growth(category_mart: DataFrame) -> DataFrame:
@@ -32,14 +34,15 @@ def monthly_growth(category_mart: DataFrame) -> DataFrame:
 
 def growth_matrix(growth: DataFrame) -> DataFrame:
     """The result of `monthly_growth` with a row per category and a column per month, in month order."""
-    labelled = growth.withColumn("month", F.date_format("sales_month", "yyyy-MM"))
-    months = labelled.agg(F.sort_array(F.collect_set("month"))).first()[0]
-    return labelled.groupBy(CATEGORY).pivot("month", months).agg(F.first("mom_growth_pct"))
+    labeled = growth.withColumn("month", F.date_format("sales_month", "yyyy-MM"))
+    months = labeled.agg(F.sort_array(F.collect_set("month"))).first()[0]
+    return labeled.groupBy(CATEGORY).pivot("month", months).agg(F.first("mom_growth_pct"))
 
 
 def momentum(category_mart: DataFrame) -> DataFrame:
     """The categories ranked by mean monthly growth, beside the mean of all cells, unnamed ones included."""
-    sums = checkpointed(category_mart.groupBy(CATEGORY).agg(F.sum("mom_growth_pct").alias("growth"), F.count("mom_growth_pct").alias("cells")))
+    parts = (F.sum("mom_growth_pct").alias("growth"), F.count("mom_growth_pct").alias("cells"))
+    sums = checkpointed(category_mart.groupBy(CATEGORY).agg(*parts))
     means = _named(sums).select(CATEGORY, F.try_divide("growth", "cells").alias("avg_mom_growth"))
     ranking = ranked(means, [F.desc_nulls_last("avg_mom_growth"), F.asc(CATEGORY)], "momentum_rank")
     return with_overall(ranking, sums, market_avg_growth=F.try_divide(F.sum("growth"), F.sum("cells")))
@@ -51,7 +54,8 @@ def acceleration(category_mart: DataFrame) -> DataFrame:
     change = F.col("acceleration")
     return (
         _named(category_mart)
-        .select(*_CELL, "mom_growth_pct", "yoy_growth_pct", (F.col("mom_growth_pct") - F.lag("mom_growth_pct").over(series)).alias("acceleration"))
+        .select(*_CELL, "mom_growth_pct", "yoy_growth_pct")
+        .withColumn("acceleration", F.col("mom_growth_pct") - F.lag("mom_growth_pct").over(series))
         .withColumn("momentum", F.when(change > 0, "ACCELERATING").when(change < 0, "DECELERATING"))
     )
 
@@ -59,8 +63,29 @@ def acceleration(category_mart: DataFrame) -> DataFrame:
 def anomalies(category_mart: DataFrame, deviations: float = 2.0, least_dollars: float = 1.0) -> DataFrame:
     """The months whose residual is large for their series, and large enough to matter."""
     spread = F.stddev_samp("residual_revenue").over(Window.partitionBy(*CATEGORY_SERIES))
-    scored = _named(category_mart).select(*_CELL, "expected_revenue", "residual_revenue", F.try_divide("residual_revenue", spread).alias("z_score"))
-    return scored.where((F.abs("z_score") > deviations) & (F.abs("residual_revenue") > least_dollars))
+    return (
+        _named(category_mart)
+        .select(*_CELL, "expected_revenue", "residual_revenue")
+        .withColumn("z_score", F.try_divide("residual_revenue", spread))
+        .where((F.abs("z_score") > deviations) & (F.abs("residual_revenue") > least_dollars))
+    )
+
+
+def volatility(category_mart: DataFrame) -> DataFrame:
+    """How much each series' monthly revenue varies, which tells stable, seasonal and erratic demand apart.
+
+    `volatility` is the standard deviation of revenue over its mean, and `unexplained_volatility`
+    the same for what trend and season leave. `seasonal_swing` is the span of the seasonal index.
+    """
+    mean = exact_mean("total_revenue")
+    series = _named(category_mart).groupBy(*CATEGORY_SERIES)
+    return series.agg(
+        F.count("total_revenue").alias("month_count"),
+        mean.alias("mean_revenue"),
+        F.try_divide(F.stddev_samp("total_revenue"), F.abs(mean)).alias("volatility"),
+        (F.max("seasonal_index") - F.min("seasonal_index")).alias("seasonal_swing"),
+        F.try_divide(F.stddev_samp("residual_revenue"), F.abs(mean)).alias("unexplained_volatility"),
+    )
 
 
 def price_and_volume_effects(fact: DataFrame) -> DataFrame:
@@ -69,21 +94,22 @@ def price_and_volume_effects(fact: DataFrame) -> DataFrame:
     The change in volume is valued at the earlier price and the change in price at the present
     volume, so the two add up to the whole change.
     """
-    priced = fact.dropna(subset=["sales_month", CATEGORY]).where("revenue is not null and volume_liters_sold is not null")
-    months = monthly_cells(priced, [CATEGORY]).where("total_volume > 0").withColumn("price_per_liter", F.col("total_revenue") / F.col("total_volume"))
+    priced = fact.dropna(subset=["sales_month", CATEGORY, "revenue", "volume_liters_sold"])
+    figures = ("total_revenue", "total_volume", "price_per_liter")
     same_month = Window.partitionBy(CATEGORY, F.month("sales_month")).orderBy("sales_month")
-    earlier = F.lag(F.struct("sales_month", "total_revenue", "total_volume", "price_per_liter")).over(same_month)
+    earlier_price = F.col("earlier.price_per_liter")
     return (
-        months.withColumn("earlier", earlier)
+        monthly_cells(priced, [CATEGORY])
+        .where("total_volume > 0")
+        .withColumn("price_per_liter", F.col("total_revenue") / F.col("total_volume"))
+        .withColumn("earlier", F.lag(F.struct("sales_month", *figures)).over(same_month))
         .where(F.col("earlier.sales_month") == F.add_months("sales_month", -12))
         .select(
             "sales_month",
             CATEGORY,
-            "total_revenue",
-            "total_volume",
-            "price_per_liter",
+            *figures,
             difference("total_revenue", "earlier.total_revenue").alias("revenue_change"),
-            (difference("total_volume", "earlier.total_volume") * F.col("earlier.price_per_liter")).alias("volume_effect"),
-            ((F.col("price_per_liter") - F.col("earlier.price_per_liter")) * F.col("total_volume")).alias("price_effect"),
+            (difference("total_volume", "earlier.total_volume") * earlier_price).alias("volume_effect"),
+            ((F.col("price_per_liter") - earlier_price) * F.col("total_volume")).alias("price_effect"),
         )
     )

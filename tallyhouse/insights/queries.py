@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.insights import categories, revenue, sketches, slices, stores, vendors
 from tallyhouse.models.layout import Warehouse
-from tallyhouse.models.marts import CATEGORY, monthly_cells
+from tallyhouse.models.marts import monthly_cells
 from tallyhouse.models.views import Views
 from tallyhouse.storage.scratch import checkpointed
 
@@ -26,7 +26,7 @@ def county_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories ranked by revenue over the whole period."""
-    return revenue.revenue_ranking(Views(spark, data_dir).category_mart, CATEGORY)
+    return revenue.category_ranking(Views(spark, data_dir).category_mart)
 
 
 def category_trend_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def category_trend_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_growth_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth per category and month. The same figures are stored as a matrix with a column per month."""
     growth = checkpointed(categories.monthly_growth(Views(spark, data_dir).category_mart))
-    Warehouse.in_scratch(spark).extract("growth_matrix").overwrite(categories.growth_matrix(growth), shuffle=False)
+    Warehouse.in_scratch(spark).growth_matrix.overwrite(categories.growth_matrix(growth), shuffle=False)
     return growth
 
 
@@ -56,9 +56,14 @@ def category_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.anomalies(Views(spark, data_dir).category_mart)
 
 
+def category_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category's monthly revenue varies, and how much of that trend and season explain."""
+    return categories.volatility(Views(spark, data_dir).category_mart)
+
+
 def price_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's year-over-year revenue change, split into the effects of volume and price."""
-    return categories.price_and_volume_effects(Views(spark, data_dir).fact)
+    return categories.price_and_volume_effects(Views(spark, data_dir).category_lines)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +73,17 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors ranked by revenue, with cumulative share, the top ten and the market's concentration."""
-    return vendors.pareto(Views(spark, data_dir).fact)
+    return vendors.pareto(Views(spark, data_dir).vendor_lines)
+
+
+def vendor_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market share that each vendor won or lost in the last twelve months, against the twelve before."""
+    return vendors.share_shifts(Views(spark, data_dir).vendor_lines)
 
 
 def vendor_store_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and month, the share of buying stores that it reaches and the stores that it wins."""
-    return vendors.store_penetration(Views(spark, data_dir).fact)
+    return vendors.store_penetration(Views(spark, data_dir).vendor_lines)
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,8 @@ def churn_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active stores per county and state, month and year, rolled up from stored sketches."""
-    stored = Warehouse.in_scratch(spark).extract("store_sketches").overwrite(sketches.store_sketches(Views(spark, data_dir).core), shuffle=False)
+    stored = Warehouse.in_scratch(spark).store_sketches
+    stored.overwrite(sketches.store_sketches(Views(spark, data_dir).core), shuffle=False)
     return sketches.active_store_estimates(stored.read())
 
 

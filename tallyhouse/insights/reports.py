@@ -1,0 +1,39 @@
+"""The dashboard's analyses over a built warehouse, each from the smallest gold table that can answer it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.insights import categories, revenue, sketches, slices, stores, vendors
+from tallyhouse.models.layout import Warehouse
+
+# Each report, the table that it reads, and the analysis that it applies.
+REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "daily_revenue_trend": ("fct_sales", revenue.daily_trend),
+    "slice_domain": ("fct_sales", slices.filter_options),
+    "county_coverage": ("county_monthly", revenue.county_coverage),
+    "county_revenue_ranking": ("county_monthly", revenue.county_ranking),
+    "category_revenue_ranking": ("category_monthly", revenue.category_ranking),
+    "category_trend_selection": ("category_monthly", categories.default_trend_lines),
+    "category_growth_heatmap": ("category_monthly", categories.monthly_growth),
+    "category_momentum": ("category_monthly", categories.momentum),
+    "growth_acceleration": ("category_monthly", categories.acceleration),
+    "category_anomaly_report": ("category_monthly", categories.anomalies),
+    "category_volatility": ("category_monthly", categories.volatility),
+    "price_volume_growth": ("fct_sales", categories.price_and_volume_effects),
+    "approx_price_quantiles": ("fct_sales", sketches.price_quantiles),
+    "vendor_pareto": ("fct_sales", vendors.pareto),
+    "vendor_share_shifts": ("fct_sales", vendors.share_shifts),
+    "vendor_store_penetration": ("fct_sales", vendors.store_penetration),
+    "top_stores": ("store_performance", stores.highest_revenue),
+    "store_risk_list": ("store_performance", stores.at_risk),
+    "store_efficiency_top": ("store_performance", stores.most_efficient),
+    "store_cohort_retention": ("fct_sales", stores.cohort_retention),
+    "churn_stage_transitions": ("fct_sales", stores.churn_transitions),
+}
+
+
+def report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the `REPORTS`, from the stored tables instead of the raw lines."""
+    table, analysis = REPORTS[name]
+    return analysis(warehouse.tables[table].read())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import exact_mean, total
+from tallyhouse.functions.measures import exact_mean, leader, total
+from tallyhouse.models.marts import CATEGORY
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.rules import COUNTY_COUNT, UNASSIGNED
 
@@ -13,18 +14,24 @@ def daily_trend(fact: DataFrame, selling_days: int = 7) -> DataFrame:
     days = fact.where("transaction_date is not null").groupBy("transaction_date").agg(total("revenue").alias("revenue"))
     # One row per calendar day, however many lines there are.
     recent = Window.orderBy("transaction_date").rowsBetween(1 - selling_days, 0)
-    return days.withColumn("moving_avg", F.when(F.count("*").over(recent) == selling_days, exact_mean("revenue", recent)))
+    is_full = F.count("*").over(recent) == selling_days
+    return days.withColumn("moving_avg", F.when(is_full, exact_mean("revenue", recent)))
 
 
-def revenue_ranking(cells: DataFrame, name: str) -> DataFrame:
+def _revenue_ranking(cells: DataFrame, name: str) -> DataFrame:
     """The non-null values of a column of monthly cells, ranked by revenue over all months."""
     totals = cells.where(F.col(name).isNotNull()).groupBy(name).agg(total("total_revenue").alias("total_revenue"))
     return ranked(totals, [F.desc("total_revenue"), F.asc(name)], "revenue_rank")
 
 
+def category_ranking(category_months: DataFrame) -> DataFrame:
+    """The categories by revenue, across all their groups."""
+    return _revenue_ranking(category_months, CATEGORY)
+
+
 def county_ranking(county_months: DataFrame) -> DataFrame:
     """The counties by revenue. Lines that have no county take no place in the ranking."""
-    return revenue_ranking(county_months.where(F.col("county") != UNASSIGNED), "county")
+    return _revenue_ranking(county_months.where(F.col("county") != UNASSIGNED), "county")
 
 
 def county_coverage(county_months: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def county_coverage(county_months: DataFrame) -> DataFrame:
     counties = county_months.where("county is not null").groupBy("county").agg(total("total_revenue").alias("revenue"))
     is_valid, revenue = F.col("county") != UNASSIGNED, F.col("revenue")
     figures = counties.agg(
-        F.min_by("county", F.when(is_valid, F.struct(-revenue, "county"))).alias("leading_county"),
+        leader(F.when(is_valid, F.col("county")), revenue).alias("leading_county"),
         F.count_if(is_valid).alias("counties_covered"),
         F.lit(COUNTY_COUNT).cast("bigint").alias("counties_total"),
         total(F.when(~is_valid, revenue)).alias("unassigned_revenue"),

@@ -26,22 +26,28 @@ def active_store_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct stores per county and for the state, by month and by year, from the sketches alone."""
     areas = {"county": F.col("county"), "state": F.lit(None).cast("string")}
     levels = [
-        F.struct(F.lit(f"{area}_{period}").alias("level"), county.alias("county"), F.trunc("sales_month", period).alias("period_start"))
+        F.struct(
+            F.lit(f"{area}_{period}").alias("level"),
+            county.alias("county"),
+            F.trunc("sales_month", period).alias("period_start"),
+        )
         for area, county in areas.items()
         for period in ("month", "year")
     ]
+    active_stores = F.hll_sketch_estimate(F.hll_union_agg("stores"))
     return (
         sketches.select(F.inline(F.array(*levels)), "line_count", "stores")
         .groupBy("level", "county", "period_start")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("active_stores"))
+        .agg(F.sum("line_count").alias("line_count"), active_stores.alias("active_stores"))
     )
 
 
 def price_quantiles(fact: DataFrame) -> DataFrame:
     """Per category, quantiles of the price per liter among the lines with positive revenue and volume."""
-    quantiles = F.percentile_approx("price_per_liter", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("price_per_liter", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
+    quantiles = (estimates[index].alias(f"p{percent}") for index, percent in enumerate(_PERCENTILES))
     return (
         fact.where(f"{CATEGORY} is not null and revenue > 0 and volume_liters_sold > 0")
         .groupBy(CATEGORY)
-        .agg(F.count("*").alias("line_count"), *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(_PERCENTILES)))
+        .agg(F.count("*").alias("line_count"), *quantiles)
     )

@@ -37,11 +37,12 @@ def slice_lines(
 
     The conditions are literals, so the stored fact's partitions and clustering prune the scan.
     """
-    lines = fact.where("transaction_date is not null")
+    day, month = F.col("transaction_date"), F.col("sales_month")
+    lines = fact.where(day.isNotNull())
     if date_from:
-        lines = lines.where((F.col("transaction_date") >= date_from) & (F.col("sales_month") >= date_from.replace(day=1)))
+        lines = lines.where((day >= date_from) & (month >= date_from.replace(day=1)))
     if date_to:
-        lines = lines.where((F.col("transaction_date") <= date_to) & (F.col("sales_month") <= date_to))
+        lines = lines.where((day <= date_to) & (month <= date_to))
     for column, names in ((CATEGORY, categories), (VENDOR, vendors)):
         if names:
             lines = lines.where(F.col(column).isin(*names))
@@ -65,7 +66,8 @@ def slice_totals(fact: DataFrame, slices: DataFrame) -> DataFrame:
         return F.when(name.isNotNull(), F.struct(F.lit(False).alias("is_any"), name.alias("vendor")))
 
     listed = F.transform(F.array_distinct("vendor_names"), one_vendor)
-    filters = slices.withColumn("filed_under", F.explode(F.when(_lets_all_through("vendor_names"), F.array(any_vendor)).otherwise(listed)))
+    places = F.when(_lets_all_through("vendor_names"), F.array(any_vendor)).otherwise(listed)
+    filters = slices.withColumn("filed_under", F.explode(places))
     lines = slice_lines(fact).withColumn("filed_under", F.explode(F.array(any_vendor, one_vendor(F.col(VENDOR)))))
     day = F.col("transaction_date")
     totals = (

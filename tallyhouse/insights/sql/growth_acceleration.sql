@@ -1,6 +1,14 @@
 SELECT
-    sales_month, category_name_standardized, category_group, total_revenue::DOUBLE AS total_revenue, mom_growth_pct, yoy_growth_pct,
-    mom_growth_pct - lag(mom_growth_pct) OVER (PARTITION BY category_name_standardized, category_group ORDER BY sales_month) AS acceleration,
+    sales_month,
+    category_name_standardized,
+    category_group,
+    total_revenue::DOUBLE AS total_revenue,
+    mom_growth_pct,
+    yoy_growth_pct,
+    mom_growth_pct
+        - lag(mom_growth_pct) OVER (
+            PARTITION BY category_name_standardized, category_group ORDER BY sales_month
+        ) AS acceleration,
     CASE sign(acceleration) WHEN 1 THEN 'ACCELERATING' WHEN -1 THEN 'DECELERATING' END AS momentum
 FROM category_series
 WHERE category_name_standardized IS NOT NULL

@@ -6,7 +6,9 @@ WITH orders_of_stores AS (
     SELECT
         cohort_month,
         count(DISTINCT store_id) AS cohort_size,
-        unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(sales_month) FROM orders_of_stores))))::INTEGER AS months_since
+        unnest(
+            generate_series(0, date_diff('month', cohort_month, (SELECT max(sales_month) FROM orders_of_stores)))
+        )::INTEGER AS months_since
     FROM orders_of_stores
     GROUP BY cohort_month
 )
@@ -16,5 +18,7 @@ SELECT
     coalesce(sum(revenue), 0)::DOUBLE AS total_revenue,
     active_stores / cohort_size AS retention
 FROM cohorts c
-LEFT JOIN orders_of_stores o ON o.cohort_month = c.cohort_month AND date_diff('month', o.cohort_month, o.sales_month) = months_since
+LEFT JOIN orders_of_stores o
+    ON o.cohort_month = c.cohort_month
+    AND date_diff('month', o.cohort_month, o.sales_month) = months_since
 GROUP BY c.cohort_month, months_since, cohort_size

@@ -15,7 +15,9 @@ _STORE_REVENUE = ("store_id", "store_name", "total_revenue")
 
 
 def highest_revenue(store_mart: DataFrame, count: int = 10) -> DataFrame:
-    return top(store_mart.select(*_STORE_REVENUE), [F.desc_nulls_last("total_revenue"), F.asc("store_id")], count, "revenue_rank")
+    """The stores with the highest lifetime revenue."""
+    order = [F.desc_nulls_last("total_revenue"), F.asc("store_id")]
+    return top(store_mart.select(*_STORE_REVENUE), order, count, "revenue_rank")
 
 
 def at_risk(store_mart: DataFrame, shortfall: float = RISK_SHORTFALL) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.measures import concentration, exact_sum, total
 from tallyhouse.models.marts import VENDOR
 from tallyhouse.operators.ranking import ranked, with_overall
-from tallyhouse.storage.scratch import stored_copy
+from tallyhouse.storage.scratch import checkpointed, stored_copy
 
 
 def vendor_totals(fact: DataFrame) -> DataFrame:
@@ -19,27 +20,58 @@ def pareto(fact: DataFrame) -> DataFrame:
     """The vendors ranked by revenue with their cumulative share, beside the market's concentration."""
     order = [F.desc("total_revenue"), F.asc(VENDOR)]
     ranking = ranked(vendor_totals(fact), order, "revenue_rank", running_total=("total_revenue", "revenue_so_far"))
-    return with_overall(ranking, ranking, market=exact_sum("total_revenue"), hhi_index=concentration("total_revenue")).select(
+    market = {"market_revenue": exact_sum("total_revenue"), "hhi_index": concentration("total_revenue")}
+    return with_overall(ranking, ranking, **market).select(
         VENDOR,
         "total_revenue",
         "revenue_rank",
         (F.col("revenue_rank") <= 10).alias("is_top_ten"),
-        F.try_divide("revenue_so_far", "market").alias("cum_pct"),
+        F.try_divide("revenue_so_far", "market_revenue").alias("cum_pct"),
         "hhi_index",
     )
 
 
+def share_shifts(fact: DataFrame, months: int = 12) -> DataFrame:
+    """Each vendor's market share in the last `months` months, beside its share in as many months before.
+
+    `hhi_change` is the vendor's part in the change of the market's concentration; the parts add up to it.
+    """
+    named = fact.dropna(subset=["sales_month", VENDOR])
+    cells = checkpointed(named.groupBy(VENDOR, "sales_month").agg(total("revenue").alias("revenue")))
+    age = month_number("last_month") - month_number("sales_month")
+    vendors = (
+        with_overall(cells, cells, last_month=F.max("sales_month"))
+        .where(age < 2 * months)
+        .groupBy(VENDOR)
+        .agg(
+            total(F.when(age >= months, F.col("revenue"))).alias("earlier_revenue"),
+            total(F.when(age < months, F.col("revenue"))).alias("recent_revenue"),
+        )
+    )
+    market = {"earlier_market": total("earlier_revenue"), "recent_market": total("recent_revenue")}
+    earlier, recent = F.try_divide("earlier_revenue", "earlier_market"), F.try_divide("recent_revenue", "recent_market")
+    return with_overall(vendors, vendors, **market).select(
+        *vendors.columns,
+        earlier.alias("earlier_share"),
+        recent.alias("recent_share"),
+        (recent - earlier).alias("share_change"),
+        (F.pow(recent, 2) - F.pow(earlier, 2)).alias("hhi_change"),
+    )
+
+
 def store_penetration(fact: DataFrame) -> DataFrame:
     """Per vendor and month: the stores that bought from it, those new to it, and their share of all buyers."""
     purchases = fact.where("sales_month is not null and store_id is not null and revenue > 0")
     # A vendor and store have at most one entry per calendar month.
     accounts = stored_copy(purchases.groupBy(VENDOR, "store_id").agg(F.collect_set("sales_month").alias("months")))
-    months = accounts.select(VENDOR, "store_id", F.array_min("months").alias("first_month"), F.explode("months").alias("sales_month"))
+    months = accounts.withColumn("first_month", F.array_min("months")).withColumn("sales_month", F.explode("months"))
+    # One row per calendar month, so it is safe to broadcast.
     buyers = months.groupBy("sales_month").agg(F.count_distinct("store_id").alias("active_stores"))
+    is_new = F.col("sales_month") == F.col("first_month")
     return (
         months.where(F.col(VENDOR).isNotNull())
         .groupBy("sales_month", VENDOR)
-        .agg(F.count("*").alias("buying_stores"), F.count_if(F.col("sales_month") == F.col("first_month")).alias("new_stores"))
+        .agg(F.count("*").alias("buying_stores"), F.count_if(is_new).alias("new_stores"))
         .join(F.broadcast(buyers), "sales_month")
         .withColumn("penetration", F.col("buying_stores") / F.col("active_stores"))
     )

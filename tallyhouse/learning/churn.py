@@ -65,14 +65,19 @@ def churn_risk(fact: DataFrame, days_back: int = HORIZON_DAYS) -> DataFrame:
     """
     lessons = [days_back + HORIZON_DAYS + 1 + lesson * _DAYS_BETWEEN_LESSONS for lesson in range(_LESSONS)]
     states = checkpointed(store_states(fact, [days_back, *lessons]).withColumns(_features()))
-    past = states.where(F.col("days_back") > days_back)
-    examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churners < examples:
-        rows = training_set(past.withColumn("label", F.col("churned").cast("double")), examples, ["store_id", "days_back"], _FEATURES)
-        model = LogisticRegression(regParam=1 / examples, maxIter=50, tol=1e-5).fit(rows)
-        log_odds = sum((F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.tolist())), F.lit(model.intercept))
-    else:
-        # With one outcome or none to learn from, the odds are even after a horizon of silence.
-        log_odds = 2 * F.log(F.col("inactivity_days") / HORIZON_DAYS)
+    log_odds = _learned_log_odds(states.where(F.col("days_back") > days_back))
     probability = F.round(1 / (1 + F.exp(-log_odds)), 8).alias("churn_probability")
     return states.where(F.col("days_back") == days_back).select("store_id", "inactivity_days", "churned", probability)
+
+
+def _learned_log_odds(past: DataFrame) -> Column:
+    """The log odds of churning as an expression over the features, fitted to past states."""
+    examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()
+    if not 0 < churners < examples:
+        # With one outcome or none to learn from, the odds are even after a horizon of silence.
+        return 2 * F.log(F.col("inactivity_days") / HORIZON_DAYS)
+    labeled = past.withColumn("label", F.col("churned").cast("double"))
+    rows = training_set(labeled, examples, ["store_id", "days_back"], _FEATURES)
+    model = LogisticRegression(regParam=1 / examples, maxIter=50, tol=1e-5).fit(rows)
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.tolist(), strict=True))
+    return sum(terms, F.lit(model.intercept))

@@ -30,14 +30,15 @@ def category_forecast(fact: DataFrame, horizon: int = 6, held_out: int = 6) -> D
     twelve months learned from. Lines with implausible amounts are left out.
     """
     lines = fact.dropna(subset=["sales_month", CATEGORY]).where(F.col("revenue").between(*PLAUSIBLE_REVENUE))
-    cells = checkpointed(lines.groupBy(CATEGORY, "sales_month").agg(total("revenue").alias("revenue"), F.count("*").alias("lines")))
-    series = checkpointed(_series(cells, horizon, held_out))
+    cells = lines.groupBy(CATEGORY, "sales_month").agg(total("revenue").alias("revenue"), F.count("*").alias("lines"))
+    series = checkpointed(_series(checkpointed(cells), horizon, held_out))
     step, revenue = F.col("step"), F.col("revenue")
     category = Window.partitionBy(CATEGORY)
     adjusted = F.when(step <= 0, F.try_divide(revenue, "season"))
     slope = F.coalesce(F.regr_slope(adjusted, step).over(category), F.lit(0.0))
     last_year = step.between(-11, 0)
-    level = F.try_divide(F.sum(F.when(last_year, revenue)).over(category), F.sum(F.when(last_year, F.col("season"))).over(category))
+    yearly_revenue = F.sum(F.when(last_year, revenue)).over(category)
+    level = F.try_divide(yearly_revenue, F.sum(F.when(last_year, F.col("season"))).over(category))
     level_step = F.avg(F.when(last_year, step)).over(category)
     forecast = (F.coalesce(level, F.lit(0.0)) + _TREND_DAMPING * slope * (step - level_step)) * F.col("season")
     return (
@@ -47,7 +48,7 @@ def category_forecast(fact: DataFrame, horizon: int = 6, held_out: int = 6) -> D
             "sales_month",
             "step",
             revenue.alias("actual_revenue"),
-            (F.sum(F.when(last_year, revenue)).over(category) / 12).alias("baseline_revenue"),
+            (yearly_revenue / 12).alias("baseline_revenue"),
             F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
         )
         .where(step > 0)
@@ -57,9 +58,13 @@ def category_forecast(fact: DataFrame, horizon: int = 6, held_out: int = 6) -> D
 
 def _series(cells: DataFrame, horizon: int, held_out: int) -> DataFrame:
     """Each category's zero-filled months from its first on; `step` is 0 in the last month to learn from."""
-    cells = with_overall(cells, cells, origin=F.add_months(F.max("sales_month"), -held_out))
-    cells = cells.withColumn("first_month", F.min("sales_month").over(Window.partitionBy(CATEGORY))).where("first_month <= origin")
-    months = month_range(F.greatest("first_month", F.add_months("origin", 1 - _HISTORY_MONTHS)), F.add_months("origin", horizon))
+    cells = (
+        with_overall(cells, cells, origin=F.add_months(F.max("sales_month"), -held_out))
+        .withColumn("first_month", F.min("sales_month").over(Window.partitionBy(CATEGORY)))
+        .where("first_month <= origin")
+    )
+    start = F.greatest("first_month", F.add_months("origin", 1 - _HISTORY_MONTHS))
+    months = month_range(start, F.add_months("origin", horizon))
     return fill_months(cells, [CATEGORY, "first_month", "origin"], "sales_month", months, ["revenue", "lines"]).select(
         CATEGORY,
         "sales_month",
@@ -81,11 +86,12 @@ def _with_seasons(series: DataFrame) -> DataFrame:
     fitted = series.withColumn("line", F.when(step <= 0, line)).withColumns(
         {"seen": F.when(F.col("line") > 0, known), "usual": F.when(F.col("line") > 0, F.col("line"))}
     )
-    # Twelve rows at most.
+    # Twelve rows at most, so it is safe to broadcast.
     market = fitted.groupBy("calendar_month").agg(F.try_divide(F.sum("seen"), F.sum("usual")).alias("market_season"))
     same_month = Window.partitionBy(CATEGORY, "calendar_month")
     market_season = F.coalesce("market_season", F.lit(1.0))
-    own_season = F.coalesce(F.try_divide(F.sum("seen").over(same_month), F.sum("usual").over(same_month)), market_season)
+    own_season = F.try_divide(F.sum("seen").over(same_month), F.sum("usual").over(same_month))
     evidence = F.sum(F.when(step <= 0, F.col("lines")).otherwise(0)).over(same_month)
-    season = market_season + (own_season - market_season) * evidence / (evidence + _LINES_FOR_OWN_SEASON)
+    departure = F.coalesce(own_season - market_season, F.lit(0.0))
+    season = market_season + departure * evidence / (evidence + _LINES_FOR_OWN_SEASON)
     return fitted.join(F.broadcast(market), "calendar_month").withColumn("season", season)

@@ -20,4 +20,4 @@ def store_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's forecast for the last six months, beside a flat baseline and the actual revenue."""
-    return category_forecast(Views(spark, data_dir).fact)
+    return category_forecast(Views(spark, data_dir).category_lines)

@@ -17,11 +17,12 @@ def segment_stores(store_mart: DataFrame, tiers: int = 3, seed: int = 42) -> Dat
     `tiers` only if there are fewer distinct points.
     """
     points = checkpointed(store_mart.select("store_id", *_FEATURES).fillna(0.0))
-    centers = [(0.0, 0.0)]
+    centers = [[0.0, 0.0]]
     if store_count := points.count():
         # More sampling steps than usual, because one very large store draws all of the first.
         estimator = KMeans(k=tiers, seed=seed, initSteps=5, maxIter=300)
-        centers = sorted(tuple(center.tolist()) for center in estimator.fit(training_set(points, store_count, ["store_id"], _FEATURES)).clusterCenters())
+        model = estimator.fit(training_set(points, store_count, ["store_id"], _FEATURES))
+        centers = sorted(center.tolist() for center in model.clusterCenters())
     candidates = (
         F.struct(
             F.hypot(F.col("total_revenue") - revenue, F.col("total_volume_liters") - volume).alias("distance"),
@@ -31,4 +32,5 @@ def segment_stores(store_mart: DataFrame, tiers: int = 3, seed: int = 42) -> Dat
         )
         for number, (revenue, volume) in enumerate(centers)
     )
-    return points.withColumn("nearest", F.array_min(F.array(*candidates))).select(*points.columns, "nearest.*").drop("distance")
+    placed = points.withColumn("nearest", F.array_min(F.array(*candidates)))
+    return placed.select(*points.columns, "nearest.*").drop("distance")

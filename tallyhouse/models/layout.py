@@ -1,6 +1,6 @@
 """Where and how the warehouse's tables are stored."""
 
-from functools import cached_property
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,92 +16,65 @@ class Warehouse:
     """The stored tables under one root folder.
 
     Line-level tables are partitioned by date, which is also the unit that a merge rewrites. Months
-    suit most sizes; choose days once a month holds terabytes. Keep the choice for a warehouse's life.
+    suit most sizes; choose days once a month holds terabytes. The choice lasts for a warehouse's life.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str = "month"):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._period = (PERIOD_COLUMNS[partition_by],)
+        self.tables: dict[str, Table] = {}
+        table, period = self._table, [PERIOD_COLUMNS[partition_by]]
+
+        self.vendor_mapping = table("seeds", "vendor_mapping")
+        self.category_mapping = table("seeds", "category_mapping")
+
+        self.staging = table("silver", "stg_sales", partition_by=period, sort_by=["invoice_id"])
+        self.geography = table("silver", "geography_refined", partition_by=period)
+        self.core = table("silver", "sales_core", partition_by=period, sort_by=["vendor_name", "county"])
+        self.standardized = table(
+            "silver", "sales_standardized", partition_by=period, sort_by=[VENDOR, "category_group"]
+        )
+
+        self.store_history = table("snapshots", "store_history", partition_by=["is_current"], sort_by=["store_id"])
+        self.dim_store = table("dimensions", "dim_store", sort_by=["store_id", "valid_from"])
+        self.dim_date = table("dimensions", "dim_date", sort_by=["date_day"])
+        self.dim_month = table("dimensions", "dim_month", sort_by=["month_start_date"])
+
+        self.fact = table(
+            "gold", "fct_sales", partition_by=period, cluster_by=[VENDOR, "category_group", "county", "invoice_id"]
+        )
+        self.category_mart = table("gold", "category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
+        self.vendor_mart = table("gold", "vendor_monthly", cluster_by=[VENDOR, "sales_month"])
+        self.county_mart = table("gold", "county_monthly", cluster_by=["county", "sales_month"])
+        self.store_mart = table("gold", "store_performance", cluster_by=["county", "store_id"])
+
+        self.test_results = table("quality", "test_results", sort_by=["test_name"])
+
+        self.extracts = {
+            name: table("dashboard", f"{name}_extract") for name in ("fact", "store", "category", "vendor", "county")
+        }
+        self.growth_matrix = table("dashboard", "growth_matrix")
+        self.store_sketches = table("dashboard", "store_sketches")
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+    def in_scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def _table(self, name: str, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", **layout)
-
-    @cached_property
-    def vendor_mapping(self) -> Table:
-        return self._table("seeds/vendor_mapping")
-
-    @cached_property
-    def category_mapping(self) -> Table:
-        return self._table("seeds/category_mapping")
-
-    @cached_property
-    def staging(self) -> Table:
-        return self._table("silver/stg_sales", partition_by=self._period, sort_by=["invoice_id"])
-
-    @cached_property
-    def geography(self) -> Table:
-        return self._table("silver/geography_refined", partition_by=self._period)
-
-    @cached_property
-    def core(self) -> Table:
-        return self._table("silver/sales_core", partition_by=self._period, sort_by=["vendor_name", "county"])
-
-    @cached_property
-    def standardized(self) -> Table:
-        return self._table("silver/sales_standardized", partition_by=self._period, sort_by=[VENDOR, "category_group"])
-
-    @cached_property
-    def store_history(self) -> Table:
-        return self._table("snapshots/store_history", partition_by=["is_current"], sort_by=["store_id"])
-
-    @cached_property
-    def dim_store(self) -> Table:
-        return self._table("dimensions/dim_store", sort_by=["store_id", "valid_from"])
-
-    @cached_property
-    def dim_date(self) -> Table:
-        return self._table("dimensions/dim_date", sort_by=["date_day"])
-
-    @cached_property
-    def dim_month(self) -> Table:
-        return self._table("dimensions/dim_month", sort_by=["month_start_date"])
-
-    @cached_property
-    def fact(self) -> Table:
-        return self._table("gold/fct_sales", partition_by=self._period, cluster_by=[VENDOR, "category_group", "county", "invoice_id"])
-
-    @cached_property
-    def category_mart(self) -> Table:
-        return self._table("gold/category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
-
-    @cached_property
-    def vendor_mart(self) -> Table:
-        return self._table("gold/vendor_monthly", cluster_by=[VENDOR, "sales_month"])
-
-    @cached_property
-    def county_mart(self) -> Table:
-        return self._table("gold/county_monthly", cluster_by=["county", "sales_month"])
-
-    @cached_property
-    def store_mart(self) -> Table:
-        return self._table("gold/store_performance", cluster_by=["county", "store_id"])
-
-    @cached_property
-    def test_results(self) -> Table:
-        return self._table("quality/test_results", sort_by=["test_name"])
-
-    def extract(self, name: str) -> Table:
-        """One of the dashboard's extracts."""
-        return self._table(f"dashboard/{name}")
-
     def mappings(self) -> Mappings:
+        """The mappings as they were last loaded."""
         return Mappings(self.vendor_mapping.read(), self.category_mapping.read())
 
     def current_stores(self) -> DataFrame:
+        """The open version of every store in the dimension."""
         return self.dim_store.read().where("is_current")
+
+    def register_views(self) -> None:
+        """Make every table that has been written available to `spark.sql` under its name, as it is now."""
+        for name, table in self.tables.items():
+            if table.exists:
+                table.read().createOrReplaceTempView(name)
+
+    def _table(self, layer: str, name: str, **layout: Any) -> Table:
+        self.tables[name] = Table(self.spark, f"{self.root}/{layer}/{name}", **layout)
+        return self.tables[name]

@@ -26,7 +26,9 @@ class Mappings:
 
 def vendor_entries(vendor_mapping: DataFrame) -> DataFrame:
     """Every mapping row as `vendor_key` and trimmed `canonical_name`."""
-    return vendor_mapping.select(name_key("raw_vendor_name").alias("vendor_key"), trimmed("canonical_vendor_name").alias("canonical_name"))
+    return vendor_mapping.select(
+        name_key("raw_vendor_name").alias("vendor_key"), trimmed("canonical_vendor_name").alias("canonical_name")
+    )
 
 
 def category_entries(category_mapping: DataFrame) -> DataFrame:
@@ -40,10 +42,13 @@ def category_entries(category_mapping: DataFrame) -> DataFrame:
 
 
 def vendor_lookup(vendor_mapping: DataFrame) -> DataFrame:
-    return vendor_entries(vendor_mapping).groupBy("vendor_key").agg(F.min("canonical_name").alias("vendor_mapping_match"))
+    """One row per `vendor_key`, with the name to report; that is null if none has been entered yet."""
+    entries = vendor_entries(vendor_mapping)
+    return entries.groupBy("vendor_key").agg(F.min("canonical_name").alias("vendor_mapping_match"))
 
 
 def category_lookup(category_mapping: DataFrame) -> DataFrame:
+    """One row per `category_key`, with the name, group and type to report."""
     return (
         category_entries(category_mapping)
         .groupBy("category_key")

@@ -47,9 +47,14 @@ def monthly_cells(fact: DataFrame, keys: Sequence[str], *more: Column, repeated_
 def _with_growth(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the revenue 1 and 12 rows back in each series, and the growth since then as a fraction."""
     series = Window.partitionBy(*keys).orderBy("sales_month")
-    earlier = {"prev_month_revenue": F.lag("total_revenue", 1).over(series), "prev_year_revenue": F.lag("total_revenue", 12).over(series)}
-    return cells.withColumns(earlier).withColumns(
-        {"mom_growth_pct": growth("total_revenue", "prev_month_revenue"), "yoy_growth_pct": growth("total_revenue", "prev_year_revenue")}
+    return cells.select(
+        "*",
+        F.lag("total_revenue", 1).over(series).alias("prev_month_revenue"),
+        F.lag("total_revenue", 12).over(series).alias("prev_year_revenue"),
+    ).select(
+        "*",
+        growth("total_revenue", "prev_month_revenue").alias("mom_growth_pct"),
+        growth("total_revenue", "prev_year_revenue").alias("yoy_growth_pct"),
     )
 
 
@@ -85,12 +90,11 @@ def with_market_shares(series: DataFrame, cells: DataFrame) -> DataFrame:
     return (
         series.join(F.broadcast(market), "sales_month", "left")
         .fillna(0.0, ["state_total_revenue", "state_total_volume"])
-        .withColumns(
-            {
-                "revenue_share": revenue_share,
-                "volume_share": F.try_divide("total_volume", "state_total_volume"),
-                "revenue_share_squared": F.pow(revenue_share, 2),
-            }
+        .select(
+            "*",
+            revenue_share.alias("revenue_share"),
+            F.try_divide("total_volume", "state_total_volume").alias("volume_share"),
+            F.pow(revenue_share, 2).alias("revenue_share_squared"),
         )
     )
 
@@ -105,7 +109,8 @@ def _market_grid(cells: DataFrame, entity: str, measures: Sequence[str]) -> Data
 def vendor_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
     """Every vendor in every month, with market shares, growth and the month's supply concentration."""
     cells = checkpointed(monthly_cells(fact, [VENDOR], repeated_lines=repeated_lines))
-    return _market_grid(cells, VENDOR, _TOTALS).select("sales_month", VENDOR, *_TOTALS, *_SHARES, *_GROWTH, *_CONCENTRATION)
+    grid = _market_grid(cells, VENDOR, _TOTALS)
+    return grid.select("sales_month", VENDOR, *_TOTALS, *_SHARES, *_GROWTH, *_CONCENTRATION)
 
 
 def county_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
@@ -118,7 +123,7 @@ def county_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
     cells = checkpointed(monthly_cells(fact, ["county"], active_stores, repeated_lines=repeated_lines))
     measures = (*_TOTALS, "active_stores")
     grid = _market_grid(cells, "county", measures).withColumn("calendar_month", F.month("sales_month"))
-    # Twelve rows at most.
+    # Twelve rows at most, so it is safe to broadcast.
     seasons = grid.groupBy("calendar_month").agg(exact_mean("total_revenue").alias("usual_revenue"))
     return grid.join(F.broadcast(seasons), "calendar_month").select(
         "sales_month",
@@ -131,18 +136,16 @@ def county_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
     )
 
 
-def store_activity(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
-    """Lifetime totals and distinct counts per store. Lines without a store form a row of their own."""
-    return fact.groupBy("store_id").agg(
+def store_activity(lines: DataFrame, *more: Column, repeated_lines: bool = False) -> DataFrame:
+    """Lifetime totals and purchase dates per store. Lines without a store form a row of their own."""
+    return lines.groupBy("store_id").agg(
         _transactions(repeated_lines).alias("total_transactions"),
         exact_sum("revenue").alias("total_revenue"),
         F.try_sum("bottles_sold").alias("total_bottles_sold"),
         exact_sum("volume_liters_sold").alias("total_volume_liters"),
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
-        F.count_distinct("transaction_date").alias("active_days"),
-        F.count_distinct("category_group").alias("category_diversity"),
-        F.count_distinct(VENDOR).alias("vendor_diversity"),
+        *more,
     )
 
 
@@ -160,7 +163,12 @@ def with_churn(stores: DataFrame, activity: DataFrame) -> DataFrame:
 
 def store_mart(fact: DataFrame, stores: DataFrame, repeated_lines: bool = False) -> DataFrame:
     """Every current store, idle ones too, with totals, ordering intensity, diversity and churn."""
-    activity = checkpointed(store_activity(fact, repeated_lines))
+    variety = (
+        F.count_distinct("transaction_date").alias("active_days"),
+        F.count_distinct("category_group").alias("category_diversity"),
+        F.count_distinct(VENDOR).alias("vendor_diversity"),
+    )
+    activity = checkpointed(store_activity(fact, *variety, repeated_lines=repeated_lines))
     transactions_per_day = F.try_divide("total_transactions", "active_days")
     metrics = stores.join(activity, "store_id", "left").select(
         "store_id",

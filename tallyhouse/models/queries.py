@@ -68,7 +68,7 @@ def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day calendar with each day's number of lines, so that days without sales show."""
     days = Warehouse.in_scratch(spark).dim_date.overwrite(calendar.date_dimension(spark), shuffle=False).read()
-    lines = Views(spark, data_dir).staged.groupBy(F.col("transaction_date").alias("date_day")).agg(F.count("*").alias("line_count"))
+    lines = Views(spark, data_dir).staged.groupBy("transaction_date").count().toDF("date_day", "line_count")
     return days.join(lines, "date_day", "left").fillna(0, "line_count")
 
 
@@ -90,7 +90,8 @@ def sales_asof_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its store's name and place as they stood on the day of the sale."""
     views = Views(spark, data_dir)
     lines = views.staged.select("invoice_id", "store_id", "transaction_date", "revenue")
-    return join_as_of(lines, stores.store_versions(views.sightings), "store_id", "transaction_date", stores.STORE_ATTRIBUTES)
+    versions = stores.store_versions(views.sightings)
+    return join_as_of(lines, versions, "store_id", "transaction_date", stores.STORE_ATTRIBUTES)
 
 
 def category_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def category_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor in every month, with market shares, growth and supply concentration."""
-    return Warehouse.in_scratch(spark).vendor_mart.overwrite(marts.vendor_mart(Views(spark, data_dir).fact)).read()
+    mart = marts.vendor_mart(Views(spark, data_dir).vendor_lines)
+    return Warehouse.in_scratch(spark).vendor_mart.overwrite(mart).read()
 
 
 def county_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from tallyhouse.rules import OTHER
 
 
 def with_sales_month(lines: DataFrame) -> DataFrame:
+    """Add the first day of each line's month; null for an undated line."""
     return lines.withColumn("sales_month", month_of("transaction_date"))
 
 
 def refined_geography(staged: DataFrame, *carried: str) -> DataFrame:
     """Every line's city and county, with the default for a missing one."""
-    return staged.select("invoice_id", "transaction_date", or_unassigned("city").alias("city"), or_unassigned("county").alias("county"), *carried)
+    places = (or_unassigned(place).alias(place) for place in ("city", "county"))
+    return staged.select("invoice_id", "transaction_date", *places, *carried)
 
 
 def core_lines(staged: DataFrame, *carried: str) -> DataFrame:

@@ -1,9 +1,20 @@
 SELECT
-    invoice_id, transaction_date, sales_month,
+    invoice_id,
+    transaction_date,
+    sales_month,
     year(transaction_date) AS calendar_year,
     month(transaction_date) AS calendar_month,
-    vendor_name_standardized, category_name_standardized, category_group, spirit_type, store_id, store_name, county, city,
-    item_id, item_description, bottles_sold,
+    vendor_name_standardized,
+    category_name_standardized,
+    category_group,
+    spirit_type,
+    store_id,
+    store_name,
+    county,
+    city,
+    item_id,
+    item_description,
+    bottles_sold,
     revenue::DOUBLE AS revenue,
     volume_liters_sold::DOUBLE AS volume_liters_sold,
     volume_gallons_sold::DOUBLE AS volume_gallons_sold,

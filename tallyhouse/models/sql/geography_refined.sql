@@ -1 +1,2 @@
-SELECT invoice_id, transaction_date, coalesce(city, 'UNASSIGNED') AS city, coalesce(county, 'UNASSIGNED') AS county FROM lines
+SELECT invoice_id, transaction_date, coalesce(city, 'UNASSIGNED') AS city, coalesce(county, 'UNASSIGNED') AS county
+FROM lines

@@ -12,7 +12,9 @@ SELECT
     coalesce(stage, 0) AS churn_stage
 FROM store_totals s
 LEFT JOIN (
-    SELECT *, 1 + (inactivity_days > 30)::INTEGER + (inactivity_days > 60)::INTEGER + (inactivity_days > 90)::INTEGER AS stage
+    SELECT
+        *,
+        1 + (inactivity_days > 30)::INTEGER + (inactivity_days > 60)::INTEGER + (inactivity_days > 90)::INTEGER AS stage
     FROM (
         SELECT
             store_id,

@@ -1,5 +1,7 @@
 """Staging: one typed, cleaned row per invoice line."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,14 @@ STAGED_COLUMNS = {
 }
 
 
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    return tuple(read(source).alias(name) for name, (source, read) in STAGED_COLUMNS.items())
+
+
 def typed_deliveries(raw: DataFrame, *more: Column) -> DataFrame:
     """Every raw row renamed, cleaned and typed, with any `more` columns computed from the raw ones."""
-    return raw.select(*(read(source).alias(name) for name, (source, read) in STAGED_COLUMNS.items()), *more)
+    return raw.select(*_typed_columns(), *more)
 
 
 def newest_lines(deliveries: DataFrame) -> DataFrame:
@@ -56,7 +63,9 @@ def newest_raw_rows(raw: DataFrame) -> DataFrame:
 
 def delivery_history(raw: DataFrame) -> DataFrame:
     """For each invoice line, how often it was delivered (exact copies count once) and in which load first."""
-    return raw.groupBy(LINE_KEY).agg(F.count_distinct(ROW_ID).alias("delivery_count"), F.min(LOAD_ID).alias("first_load_id"))
+    return raw.groupBy(LINE_KEY).agg(
+        F.count_distinct(ROW_ID).alias("delivery_count"), F.min(LOAD_ID).alias("first_load_id")
+    )
 
 
 def latest_store_attributes(staged: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def store_sightings(snapshots: DataFrame) -> DataFrame:
 
 
 def store_versions(sightings: DataFrame) -> DataFrame:
+    """One row per period in which a store kept its name and place."""
     return collapse_versions(sightings, "store_id", STORE_ATTRIBUTES)
 
 
@@ -34,5 +35,5 @@ def current_stores(sightings: DataFrame) -> DataFrame:
 
 def store_dimension(versions: DataFrame) -> DataFrame:
     """The versions with a surrogate key, which stays the same from build to build."""
-    surrogate_key = F.md5(F.concat_ws("-", "store_id", utc_text("valid_from")))
-    return versions.select(surrogate_key.alias("store_sk"), "store_id", *STORE_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+    surrogate_key = F.md5(F.concat_ws("-", "store_id", utc_text("valid_from"))).alias("store_sk")
+    return versions.select(surrogate_key, "store_id", *STORE_ATTRIBUTES, "valid_from", "valid_to", "is_current")

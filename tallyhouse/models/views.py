@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.mappings import Mappings
 from tallyhouse.models.marts import category_mart, store_activity
-from tallyhouse.models.silver import core_lines, sales_fact, standardized_lines, with_sales_month
+from tallyhouse.models.silver import (
+    core_lines,
+    sales_fact,
+    standardized_lines,
+    with_sales_month,
+    with_standard_category,
+    with_standard_vendor,
+)
 from tallyhouse.models.staging import staged_lines
 from tallyhouse.models.stores import current_stores, store_sightings
 from tallyhouse.sources.inputs import Inputs
@@ -24,14 +31,27 @@ class Views:
 
     @cached_property
     def raw(self) -> DataFrame:
+        """Every delivery of an invoice line, as text."""
         return self.inputs.read("sales_raw")
 
+    @cached_property
+    def vendor_mapping(self) -> DataFrame:
+        """The hand-kept vendor names."""
+        return self.inputs.read("vendor_mapping")
+
+    @cached_property
+    def category_mapping(self) -> DataFrame:
+        """The hand-kept category names, groups and types."""
+        return self.inputs.read("category_mapping")
+
     @cached_property
     def mappings(self) -> Mappings:
-        return Mappings(self.inputs.read("vendor_mapping"), self.inputs.read("category_mapping"))
+        """Both mappings together."""
+        return Mappings(self.vendor_mapping, self.category_mapping)
 
     @cached_property
     def staged(self) -> DataFrame:
+        """Each line's newest delivery, cleaned and typed."""
         return staged_lines(self.raw)
 
     @cached_property
@@ -39,27 +59,42 @@ class Views:
         """The core lines with their month: all that a report needs which does not use mapped names."""
         return with_sales_month(core_lines(self.staged))
 
+    @cached_property
+    def vendor_lines(self) -> DataFrame:
+        """The staged lines with their month and standardized vendor."""
+        return with_standard_vendor(with_sales_month(self.staged), self.vendor_mapping)
+
+    @cached_property
+    def category_lines(self) -> DataFrame:
+        """The staged lines with their month and standardized category."""
+        return with_standard_category(with_sales_month(self.staged), self.category_mapping)
+
     @cached_property
     def standardized(self) -> DataFrame:
+        """The core lines with both names standardized."""
         return standardized_lines(self.core, self.mappings)
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The atomic sales fact."""
         return sales_fact(self.standardized)
 
     @cached_property
     def category_mart(self) -> DataFrame:
-        return category_mart(self.fact)
+        """The monthly category mart."""
+        return category_mart(self.category_lines)
 
     @cached_property
     def sightings(self) -> DataFrame:
+        """The cleaned store snapshots."""
         return store_sightings(self.inputs.read("store_snapshots"))
 
     @cached_property
     def stores(self) -> DataFrame:
+        """Every listed store as it was last seen."""
         return current_stores(self.sightings)
 
     @cached_property
     def store_totals(self) -> DataFrame:
-        """The store mart's plain aggregates, without what depends on other stores."""
-        return self.stores.join(store_activity(self.fact), "store_id", "left")
+        """The store mart's plain totals, without its distinct counts and what depends on other stores."""
+        return self.stores.join(store_activity(self.staged), "store_id", "left")

@@ -3,7 +3,7 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes that is polylogarithmic in the length of the longest chain, and the
 number of edges never grows. Every step is a minimum per node and a join, so a node with very many
-neighbours is pre-aggregated and never has them listed in one task.
+neighbors is pre-aggregated and never has them listed in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -24,24 +24,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+def _smallest_neighbors(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours on to its smallest neighbour."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    """Every node hands its larger neighbors on to its smallest neighbor."""
+    smallest = _smallest_neighbors(edges).withColumnRenamed("node", "root")
     return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node attaches itself and its smaller neighbours to the smallest of them."""
+    """Every node attaches itself and its smaller neighbors to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_smallest_neighbours(edges), "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    attached = edges.join(_smallest_neighbors(edges), "node")
+    return attached.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
+    """Whether every node that has a smaller neighbor has no other neighbor."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
     degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
     return degrees.where("side = 0 and degree > 1").isEmpty()

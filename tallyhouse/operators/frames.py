@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

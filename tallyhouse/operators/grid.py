@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fill_months(cells: DataFrame, keys: Sequence[str], month: str, months: Column, measures: Sequence[str]) -> DataFrame:
+def fill_months(
+    cells: DataFrame, keys: Sequence[str], month: str, months: Column, measures: Sequence[str]
+) -> DataFrame:
     """One row per key and element of the array `months`, with zeros where `cells` has no row.
 
     `cells` has one row per key and month. A row whose month is null or not in `months` only makes

@@ -17,7 +17,8 @@ def nearest_spelling(texts: DataFrame, known: DataFrame, max_distance: int) -> D
     segment_count = max_distance + 1
     segments = (
         known.toDF("nearest")
-        .select("nearest", F.length("nearest").alias("length"), F.explode(F.lit(list(range(segment_count)))).alias("segment"))
+        .withColumn("length", F.length("nearest"))
+        .withColumn("segment", F.explode(F.lit(list(range(segment_count)))))
         .withColumn("piece", _segment_of("nearest", segment_count, shift=F.lit(0)))
     )
     probes = (
@@ -40,8 +41,10 @@ def nearest_spelling(texts: DataFrame, known: DataFrame, max_distance: int) -> D
 
 def _segment_of(text: str, segment_count: int, shift: Column) -> Column:
     """What `text` holds where a text of `length` has its `segment`, moved by `shift`; null if outside."""
-    start, end = (F.floor(F.col("length") * (F.col("segment") + edge) / segment_count).cast("int") + shift for edge in (0, 1))
-    return F.when((F.col("length") >= 0) & (start >= 0) & (end <= F.length(text)), F.substring(text, start + 1, end - start))
+    length, segment = F.col("length"), F.col("segment")
+    start, end = (F.floor(length * (segment + edge) / segment_count).cast("int") + shift for edge in (0, 1))
+    is_inside = (length >= 0) & (start >= 0) & (end <= F.length(text))
+    return F.when(is_inside, F.substring(text, start + 1, end - start))
 
 
 def _placements(max_distance: int) -> Column:

@@ -23,8 +23,8 @@ def collapse_versions(sightings: DataFrame, key: str, attributes: Sequence[str])
         .distinct()
         .withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(by_time)))
         .where("_changed")
-        .select(key, *attributes, F.col("seen_at").alias("valid_from"), F.lead("seen_at").over(by_time).alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull())
+        .withColumns({"valid_from": F.col("seen_at"), "valid_to": F.lead("seen_at").over(by_time)})
+        .select(key, *attributes, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
     )
 
 
@@ -54,7 +54,11 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, attribu
     first_month, closing_month = month_of(utc_day("valid_from")), month_of(utc_day("valid_to"))
     last_month = versions.agg(F.max(first_month)).scalar()
     monthly = versions.withColumn("_until", F.coalesce(closing_month, last_month)).select(
-        F.col(key).alias("_key"), F.explode(month_range(first_month, "_until")).alias("_month"), "valid_from", "valid_to", *attributes
+        F.col(key).alias("_key"),
+        F.explode(month_range(first_month, "_until")).alias("_month"),
+        "valid_from",
+        "valid_to",
+        *attributes,
     )
     instant = utc_midnight(day)
     in_force = (

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_day
-from tallyhouse.plans.ingest import MONTH_FOLDERS, with_month_folders
+from tallyhouse.plans.raw_zone import MONTH_FOLDERS, with_month_folders
 from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, SALES_RAW
 
+_CREATE_TABLE = f"""
+    CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({SALES_RAW}, year int, month int)
+    USING parquet PARTITIONED BY (year, month) LOCATION :folder
+"""
+
 
 def land_files(raw: DataFrame, folder: str) -> None:
     """Add the rows, unchanged, as new files in the folders of their year and month."""
-    with_month_folders(raw).hint("rebalance", *MONTH_FOLDERS).write.partitionBy(*MONTH_FOLDERS).mode("append").parquet(folder)
+    rows = with_month_folders(raw).hint("rebalance", *MONTH_FOLDERS)
+    rows.write.partitionBy(*MONTH_FOLDERS).mode("append").parquet(folder)
 
 
 def publish_folders(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Register the table if it is new, and make it see every folder and file that has landed."""
-    columns = f"{SALES_RAW}, year int, month int"
-    create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION :folder"
-    spark.sql(create, args={"table": table, "folder": folder})
+    spark.sql(_CREATE_TABLE, args={"table": table, "folder": folder})
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -29,8 +33,7 @@ def folder_summary(published: DataFrame) -> DataFrame:
     return published.groupBy(*MONTH_FOLDERS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(LINE_KEY).alias("line_count"),
-        # The loads of a month are few, and a set spares the rows a second distinct count.
-        F.size(F.collect_set(LOAD_ID)).cast("bigint").alias("load_count"),
+        F.count_distinct(LOAD_ID).alias("load_count"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
     )

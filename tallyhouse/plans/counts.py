@@ -7,21 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.pages import latest_checks
-from tallyhouse.storage.merge import upsert
+from tallyhouse.storage.scratch import checkpointed
 from tallyhouse.storage.table import Table
 
 
 def compare_counts(source_counts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per month that was checked or has lines: rows claimed by all feeds, rows loaded, and a status."""
-    expected = latest_checks(source_counts).groupBy("month_start").agg(F.sum("expected_rows").alias("expected_rows"), F.max("checked_at").alias("checked_at"))
-    loaded = lines.where("sales_month is not null").groupBy(F.col("sales_month").alias("month_start")).agg(F.count("*").alias("loaded_rows"))
+    expected = (
+        latest_checks(source_counts)
+        .groupBy("month_start")
+        .agg(F.sum("expected_rows").alias("expected_rows"), F.max("checked_at").alias("checked_at"))
+    )
+    loaded = lines.where("sales_month is not null").groupBy("sales_month").count().toDF("month_start", "loaded_rows")
     difference = F.col("loaded_rows") - F.col("expected_rows")
-    status = F.when(difference.isNull(), "UNCHECKED").when(difference < 0, "SHORT").when(difference > 0, "OVER").otherwise("OK")
-    return expected.join(loaded, "month_start", "full").fillna(0, "loaded_rows").withColumns({"difference": difference, "status": status})
+    status = (
+        F.when(difference.isNull(), "UNCHECKED")
+        .when(difference < 0, "SHORT")
+        .when(difference > 0, "OVER")
+        .otherwise("OK")
+    )
+    months = expected.join(loaded, "month_start", "full").fillna(0, "loaded_rows")
+    return months.withColumns({"difference": difference, "status": status})
 
 
 def update_count_report(report: Table, source_counts: DataFrame, lines: DataFrame, months: Sequence[date] = ()) -> None:
     """Check the given months, or all, and replace just their rows in the report."""
     if months:
-        source_counts, lines = source_counts.where(F.col("month_start").isin(*months)), lines.where(F.col("sales_month").isin(*months))
-    upsert(report, compare_counts(source_counts, lines), ["month_start"])
+        source_counts = source_counts.where(F.col("month_start").isin(*months))
+        lines = lines.where(F.col("sales_month").isin(*months))
+    checked = compare_counts(source_counts, lines)
+    if report.exists:
+        checked = checkpointed(checked)
+        checked = checked.unionByName(report.read().join(checked, "month_start", "left_anti"))
+    report.overwrite(checked)

@@ -1,60 +1,77 @@
 """Incremental extraction with one date cursor per month."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.parsing import parse_day
-from tallyhouse.plans.ingest import MONTH_FOLDERS, with_month_folders
-from tallyhouse.sources.schemas import LINE_KEY, ROW_ID
-from tallyhouse.storage.merge import keep_in_step
+from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.latest import keep_latest
+from tallyhouse.plans.raw_zone import MONTH_FOLDERS, folder_month, with_month_folders
+from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, RAW_COLUMNS, ROW_ID
 from tallyhouse.storage.table import Table
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", parse_day("date")).where("day is not null")
-
-
-def _month_cursors(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(*MONTH_FOLDERS).agg(F.max(parse_day("date")).alias("cursor_date"), F.count("*").alias("stored_rows"))
-
-
 class CursorExtract:
     """Raw folders that accept only rows from each month's latest accepted day onwards.
 
-    The stored cursors follow the stored rows, so a run that stopped after appending is caught up
-    before the next one decides anything. Rows without a readable date are never accepted.
+    The cursors are committed in one step with the rows that move them, so after a stop the same
+    rows can simply be offered again. Rows without a readable date are ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.rows = Table(spark, f"{root}/sales_raw", partition_by=MONTH_FOLDERS, sort_by=["date"])
-        self.cursors = Table(spark, f"{root}/cursors", partition_by=MONTH_FOLDERS)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.rows = Table(spark, folder, partition_by=MONTH_FOLDERS, sort_by=["date"])
+
+    def cursors(self) -> dict[date, date]:
+        """For the first day of each month that has rows, its latest accepted day."""
+        return {day.replace(day=1): day for day in map(date.fromisoformat, self.rows.notes.get("cursors", []))}
 
     def run(self, offered: DataFrame) -> DataFrame:
-        """Append what the cursors let through, move them, and report per month on the rows offered."""
-        if self.rows.exists:
-            keep_in_step(self.cursors, self.rows, _month_cursors)
-        before = self.cursors.read() if self.cursors.exists else None
-        rows = with_month_folders(_dated(offered))
-        accepted = rows if before is None else self._past_cursors(rows, before)
-        self.rows.append(accepted.dropDuplicates([ROW_ID]).select(*offered.columns, *MONTH_FOLDERS))
-        keep_in_step(self.cursors, self.rows, _month_cursors)
-
-        after = self.cursors.read()
-        earlier = (after.limit(0) if before is None else before).select(*MONTH_FOLDERS, F.col("stored_rows").alias("earlier_rows"))
-        offers = rows.groupBy(*MONTH_FOLDERS).agg(F.count_distinct(ROW_ID).alias("offered"))
-        gained = F.col("stored_rows") - F.coalesce("earlier_rows", F.lit(0))
+        """Append what the cursors let through and move them. Exact copies count once.
+
+        Returns, per `month_start` that has a cursor, the rows `accepted` and `skipped` and the new `cursor_date`.
+        """
+        judged = self._judged(offered)
+        accepted = keep_latest(judged.where("is_accepted"), [ROW_ID], [LOAD_ID])
+        written = self.rows.write(accepted.select(*RAW_COLUMNS, *MONTH_FOLDERS))
+
+        # One row per calendar month.
+        months = self.rows.load(written).groupBy(folder_month()).agg(F.count("*"), F.max(parse_day("date"))).collect()
+        gained = {month: rows for month, rows, _ in months}
+        cursors = self.cursors() | {month: last_day for month, _, last_day in months}
+        self.rows.commit(self.rows.contents.plus(written), {"cursors": sorted(map(str, cursors.values()))})
+
+        report = [(month, gained.get(month, 0), day) for month, day in cursors.items()]
+        skipped = judged.where("not is_accepted").groupBy("month_start").agg(F.count_distinct(ROW_ID).alias("skipped"))
         return (
-            offers.join(after, list(MONTH_FOLDERS))
-            .join(earlier, list(MONTH_FOLDERS), "left")
-            .select(month_of("cursor_date").alias("month_start"), gained.alias("accepted"), (F.col("offered") - gained).alias("skipped"), "cursor_date")
+            small_frame(self.spark, report, "month_start date, accepted bigint, cursor_date date")
+            .join(skipped, "month_start", "left")
+            .fillna(0, "skipped")
         )
 
-    def _past_cursors(self, rows: DataFrame, cursors: DataFrame) -> DataFrame:
-        """The rows after their month's cursor, and those on its day whose line is new for that day."""
-        # One cursor per month.
-        cursors = F.broadcast(cursors.select(*MONTH_FOLDERS, "cursor_date"))
-        rows = rows.join(cursors, list(MONTH_FOLDERS), "left")
-        known = _dated(self.rows.read()).join(cursors, list(MONTH_FOLDERS)).where("day = cursor_date").select(LINE_KEY, "day").distinct()
-        on_cursor_day = rows.where("day = cursor_date").join(known, [LINE_KEY, "day"], "left_anti")
-        return rows.where("cursor_date is null or day > cursor_date").unionByName(on_cursor_day)
+    def _judged(self, offered: DataFrame) -> DataFrame:
+        """The dated rows, each `is_accepted` if after its month's cursor, or on that day and new for it."""
+        rows = with_month_folders(offered).select("*", folder_month(), parse_day("date").alias("day"))
+        rows = rows.where("day is not null")
+        if not self.cursors():
+            return rows.withColumn("is_accepted", F.lit(True))
+
+        # One row per calendar month, so it is safe to broadcast.
+        cursors = F.broadcast(small_frame(self.spark, self.cursors().items(), "month_start date, cursor_date date"))
+        rows = rows.join(cursors, "month_start", "left")
+        is_on_cursor = F.col("day").eqNullSafe(F.col("cursor_date"))
+        clear = rows.where(~is_on_cursor).withColumn("is_accepted", F.expr("cursor_date is null or day > cursor_date"))
+        return clear.unionByName(self._judged_by_line(rows.where(is_on_cursor)))
+
+    def _judged_by_line(self, on_cursor: DataFrame) -> DataFrame:
+        """Look rows of the cursor days up among the stored ones, reading only the months concerned."""
+        partitions = on_cursor.agg(F.collect_set(self.rows.partition_of_row())).first()[0]
+        known = (
+            self.rows.read(partitions)
+            .select(LINE_KEY, parse_day("date").alias("day"), F.lit(False).alias("is_accepted"))
+            .where(F.col("day").isin(*self.cursors().values()))
+            .distinct()
+        )
+        return on_cursor.join(known, [LINE_KEY, "day"], "left").fillna(True, "is_accepted")

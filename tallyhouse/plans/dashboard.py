@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import concentration, exact_mean, total
+from tallyhouse.functions.measures import concentration, exact_mean, leader, total
 from tallyhouse.insights.vendors import vendor_totals
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.marts import CATEGORY, VENDOR
@@ -33,18 +33,20 @@ def refresh_extracts(warehouse: Warehouse) -> None:
     }
 
     def refresh(name: str) -> None:
-        warehouse.extract(name).overwrite(gold[name].read().select(*EXTRACT_COLUMNS[name]), shuffle=False)
+        warehouse.extracts[name].overwrite(gold[name].read().select(*EXTRACT_COLUMNS[name]), shuffle=False)
 
     run_together(warehouse.spark, *(partial(refresh, name) for name in EXTRACT_COLUMNS))
 
 
 def headline_figures(warehouse: Warehouse) -> DataFrame:
     """One row from the extracts: totals, mean unit price, top category, vendor concentration and stores."""
-    fact, stores, categories = (warehouse.extract(name).read() for name in ("fact", "store", "category"))
-    category_totals = categories.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(total("total_revenue").alias("revenue"))
+    fact, stores, categories = (warehouse.extracts[name].read() for name in ("fact", "store", "category"))
+    category_totals = categories.groupBy(CATEGORY).agg(total("total_revenue").alias("revenue"))
     figures = fact.agg(
-        total("revenue").alias("total_revenue"), total("volume_liters_sold").alias("total_volume_liters"), F.avg("avg_unit_price").alias("avg_unit_price")
+        total("revenue").alias("total_revenue"),
+        total("volume_liters_sold").alias("total_volume_liters"),
+        F.avg("avg_unit_price").alias("avg_unit_price"),
     )
-    figures = with_overall(figures, category_totals, top_category=F.min_by(CATEGORY, F.struct(-F.col("revenue"), CATEGORY)))
+    figures = with_overall(figures, category_totals, top_category=leader(CATEGORY, "revenue"))
     figures = with_overall(figures, vendor_totals(fact), vendor_hhi=concentration("total_revenue"))
     return with_overall(figures, stores, store_count=F.count("*"), avg_store_revenue=exact_mean("total_revenue"))

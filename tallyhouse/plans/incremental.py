@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +15,34 @@ from tallyhouse.storage.merge import MergeCounts, upsert
 from tallyhouse.storage.table import Table
 
 
-def unmerged_loads(staging: Table, raw: DataFrame) -> DataFrame:
-    """The raw rows above the staging table's watermark, its greatest load id; all, if it has none.
+class StagingRun(NamedTuple):
+    """How many raw rows a run read, and how many lines they added to staging or replaced in it."""
+
+    rows_read: int
+    inserted: int = 0
+    updated: int = 0
+
+
+def merge_new_loads(staging: Table, raw: DataFrame) -> StagingRun:
+    """Stage the raw rows above the table's watermark, its greatest load id, and merge them by invoice line.
 
     The watermark is read from the rows themselves, so it cannot get ahead of them. As a literal it
-    lets the scan skip the files of earlier loads.
+    lets the scan skip the files of earlier loads. A table without rows takes all loads.
     """
     watermark = staging.read().agg(F.max(LOAD_ID)).first()[0] if staging.exists else None
-    return raw if watermark is None else raw.where(F.col(LOAD_ID) > watermark)
-
-
-def merge_loads(staging: Table, loads: DataFrame) -> MergeCounts:
-    """Stage raw rows that are newer than everything stored, and merge them by invoice line."""
-    if staging.exists and loads.isEmpty():
-        return MergeCounts(0, 0)
-    return upsert(staging, with_sales_month(staged_lines(loads)), ["invoice_id"])
+    loads = raw if watermark is None else raw.where(F.col(LOAD_ID) > watermark)
+    rows_read = loads.count()
+    if staging.exists and not rows_read:
+        return StagingRun(rows_read)
+    return StagingRun(rows_read, *upsert(staging, with_sales_month(staged_lines(loads)), ["invoice_id"]))
 
 
 def lookback_start(lines: DataFrame, days: int = LOOKBACK_DAYS) -> date | None:
     """The first day that a look-back from the latest of these lines covers; None if none is dated."""
     latest = lines.agg(F.max("transaction_date")).first()[0]
-    return latest and latest - timedelta(min(days, (latest - date.min).days))
+    if latest is None:
+        return None
+    return latest - min(timedelta(days), latest - date.min)
 
 
 def in_lookback(start: date | None) -> Column:
@@ -49,5 +57,5 @@ def merge_lookback(table: Table, lines: DataFrame, keys: Sequence[str], days: in
 
     Older and undated lines stay as they are stored, or absent. A table without a dated row takes all.
     """
-    start = lookback_start(table.read(table.last_partition()), days) if table.exists else None
+    start = lookback_start(table.read_last_partition(), days) if table.exists else None
     return upsert(table, lines.where(in_lookback(start)), keys)

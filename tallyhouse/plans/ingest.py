@@ -2,52 +2,25 @@
 
 import logging
 import time
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import parse_day
+from tallyhouse.functions.measures import total
+from tallyhouse.functions.parsing import parse_decimal
 from tallyhouse.models.staging import newest_raw_rows
+from tallyhouse.plans.raw_zone import RawZone, folder_month, with_month_folders
+from tallyhouse.session import run_together
 from tallyhouse.sources.pages import RECORD_ORDER, page_records, response_outcomes, winning_records
-from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, RAW_COLUMNS, ROW_ID, SOURCE_FIELDS
+from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, ROW_ID, SOURCE_FIELDS
 from tallyhouse.storage.merge import MergeCounts, upsert
-from tallyhouse.storage.scratch import new_folder, temporary_copy
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.scratch import temporary_copy
 
 logger = logging.getLogger(__name__)
 
-MONTH_FOLDERS = ("year", "month")
-
-
-class RawZone:
-    """The raw table in year and month folders, with a log of the responses and a report of counts.
-
-    Loads change `lines` at once; the warehouse reads `published`, which moves only on `publish`.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.lines = Table(spark, f"{root}/sales_raw", partition_by=MONTH_FOLDERS, sort_by=[LINE_KEY])
-        self.responses = Table(spark, f"{root}/responses", partition_by=["month_start"], sort_by=["response_id"])
-        csv = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        self.count_report = Table(spark, f"{root}/count_report", sort_by=["month_start"], file_format="csv", options=csv)
-
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "RawZone":
-        """An empty raw zone in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "raw"))
-
-    def publish(self) -> None:
-        self.lines.note({"published_version": self.lines.version})
-
-    def published(self) -> DataFrame:
-        """The raw table as it was last published."""
-        if "published_version" not in self.lines.notes:
-            raise FileNotFoundError(f"The raw table at {self.lines.path} has not been published yet")
-        return self.lines.read(version=self.lines.notes["published_version"]).select(*RAW_COLUMNS)
-
 
 class LoadReport(NamedTuple):
     """What a load was offered, what it rejected, and what it changed in the raw table."""
@@ -60,43 +33,46 @@ class LoadReport(NamedTuple):
     updated: int
 
 
-def with_month_folders(rows: DataFrame) -> DataFrame:
-    """Add the year and month of `date`; both are null where it is unreadable."""
-    day = parse_day("date")
-    return rows.withColumns({"year": F.year(day), "month": F.month(day)})
-
-
-def _as_new_load(winners: DataFrame) -> DataFrame:
-    """The records as raw rows, stamped with the time of this load and an id made of where they came from."""
-    load_id = F.lit(f"{time.time():.6f}")
-    stamps = (load_id.alias(LOAD_ID), F.concat_ws("-", load_id, *RECORD_ORDER).alias(ROW_ID))
-    return winners.select(*SOURCE_FIELDS, *stamps, *RECORD_ORDER, F.year("month_start").alias("year"), F.month("month_start").alias("month"))
+def load_month(zone: RawZone, pages: DataFrame, month: date) -> LoadReport:
+    """Load the pages that were fetched for the month of the given day."""
+    return load_pages(zone, pages.where(F.col("month_start") == month.replace(day=1)))
 
 
-def load_records(zone: RawZone, records: DataFrame) -> LoadReport:
-    """Upsert unpacked page records and log their responses.
+def load_pages(zone: RawZone, pages: DataFrame) -> LoadReport:
+    """Upsert the records of any pages as one load, and log the responses. Each body is parsed once.
 
     A record replaces a stored line only if it comes from a later response, so pages may be loaded
     in any order and any number of times.
     """
-    with temporary_copy(records) as records:
-        merged = upsert(zone.lines, _as_new_load(winning_records(records)), [LINE_KEY], newest_by=RECORD_ORDER)
+    with temporary_copy(page_records(pages)) as records:
         outcomes = response_outcomes(records)
-        upsert(zone.responses, outcomes, ["response_id"])
-        counts = outcomes.agg(F.count("*"), F.count_if(~F.col("is_good")), F.sum("records"), F.sum(F.col("records") - F.col("accepted_records"))).first()
-    report = LoadReport(*(count or 0 for count in counts), *merged)
+        merged, _, offered = run_together(
+            zone.spark,
+            lambda: upsert(zone.lines, _as_new_load(winning_records(records)), [LINE_KEY], newest_by=RECORD_ORDER),
+            lambda: upsert(zone.responses, outcomes, ["response_id"]),
+            lambda: _offer_counts(outcomes),
+        )
+    report = LoadReport(**offered, **merged._asdict())
     logger.info("Loaded %s", report)
     return report
 
 
-def load_pages(zone: RawZone, pages: DataFrame) -> LoadReport:
-    """Load pages of any months as one load, parsing each body once."""
-    return load_records(zone, page_records(pages))
+def _offer_counts(outcomes: DataFrame) -> dict[str, int]:
+    counts = outcomes.agg(
+        F.count("*").alias("pages"),
+        F.count_if(~F.col("is_good")).alias("rejected_pages"),
+        F.sum("records").alias("records"),
+        F.sum(F.col("records") - F.col("accepted_records")).alias("rejected_records"),
+    )
+    return counts.fillna(0).first().asDict()
 
 
-def load_month(zone: RawZone, pages: DataFrame, month: date) -> LoadReport:
-    """Load the pages that were fetched for the month of the given day."""
-    return load_pages(zone, pages.where(F.col("month_start") == month.replace(day=1)))
+def _as_new_load(winners: DataFrame) -> DataFrame:
+    """The records as raw rows, stamped with the time of this load and an id made of where they came from."""
+    load_id = F.lit(f"{time.time():.6f}")
+    row_id = F.concat_ws("-", load_id, *RECORD_ORDER)
+    stamped = winners.select(*SOURCE_FIELDS, load_id.alias(LOAD_ID), row_id.alias(ROW_ID), *RECORD_ORDER)
+    return with_month_folders(stamped)
 
 
 def adopt_earlier_loads(zone: RawZone, raw: DataFrame) -> None:
@@ -112,7 +88,9 @@ def months_from(first: date, last: date) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
-def backfill(zone: RawZone, pages: DataFrame, first: date, last: date, name: str | None = None) -> dict[date, MergeCounts]:
+def backfill(
+    zone: RawZone, pages: DataFrame, first: date, last: date, name: str | None = None
+) -> dict[date, MergeCounts]:
     """Load a range of months one after the other, then publish the raw table.
 
     Each month is recorded in the commit that stores it, so a restart does only what is left. A
@@ -123,13 +101,33 @@ def backfill(zone: RawZone, pages: DataFrame, first: date, last: date, name: str
     labels = {month: f"backfill {name}: {month:%Y-%m}" for month in months_from(first, last)}
     if not labels:
         raise ValueError(f"The last month, {last:%Y-%m}, lies before the first, {first:%Y-%m}")
-    unfinished = [month for month, label in labels.items() if label not in zone.lines.notes]
-    if unfinished:
+    if unfinished := {month: label for month, label in labels.items() if label not in zone.lines.notes}:
         in_range = pages.where(F.col("month_start").between(min(labels), max(labels)))
         # Sorted by month, the copy lets each month's load skip the row groups of the others.
         with temporary_copy(winning_records(page_records(in_range)).sortWithinPartitions("month_start")) as winners:
-            for month in unfinished:
-                load = _as_new_load(winners.where(F.col("month_start") == month))
-                logger.info("Back-filled %s: %s", month, upsert(zone.lines, load, [LINE_KEY], record_as=labels[month]))
+            _load_months(zone, winners, unfinished)
     zone.publish()
     return {month: MergeCounts(**zone.lines.notes[label]) for month, label in labels.items()}
+
+
+def _load_months(zone: RawZone, winners: DataFrame, labels: Mapping[date, str]) -> None:
+    homes = _partitions_holding(zone, winners)
+    for month, label in labels.items():
+        load = _as_new_load(winners.where(F.col("month_start") == month))
+        merged = upsert(zone.lines, load, [LINE_KEY], among=homes.get(month, ()), record_as=label)
+        logger.info("Back-filled %s: %s", month, merged)
+
+
+def _partitions_holding(zone: RawZone, winners: DataFrame) -> dict[date, list[str]]:
+    """For each month, where its lines are stored now. One search of the whole table serves all months."""
+    if not zone.lines.exists:
+        return {}
+    stored = zone.lines.read().select(LINE_KEY, zone.lines.partition_of_row().alias("partition"))
+    return dict(stored.join(winners, LINE_KEY).groupBy("month_start").agg(F.collect_set("partition")).collect())
+
+
+def month_totals(raw_lines: DataFrame) -> DataFrame:
+    """Per `month_start` of the raw table's folders: its `line_count` and readable `total_revenue`."""
+    return raw_lines.groupBy(folder_month()).agg(
+        F.count("*").alias("line_count"), total(parse_decimal("sale_dollars")).alias("total_revenue")
+    )

@@ -5,13 +5,13 @@ at a past time sees the rows loaded before it, and the last run sees all.
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import exact_sum, total
-from tallyhouse.functions.parsing import parse_decimal
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
 from tallyhouse.models.silver import core_lines, with_sales_month
@@ -21,10 +21,11 @@ from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.plans import bronze, dashboard, incremental, ingest
 from tallyhouse.plans.counts import update_count_report
 from tallyhouse.plans.cursors import CursorExtract
+from tallyhouse.plans.raw_zone import MONTH_FOLDERS, RawZone, folder_month
 from tallyhouse.plans.source_to_gold import monthly_market, run_source_to_gold
 from tallyhouse.plans.store_history import snapshot_stores
-from tallyhouse.plans.warehouse import Sources, build_marts, full_refresh, incremental_run, load_seeds
-from tallyhouse.quality.lateness import drifted_lines
+from tallyhouse.plans.warehouse import Sources, build_marts, catch_up_run, full_refresh, incremental_run, load_seeds
+from tallyhouse.quality.lateness import DRIFT_COLUMNS, drifted_lines
 from tallyhouse.quality.mapping_gaps import mapping_key_report
 from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import Inputs, loaded_between
@@ -36,64 +37,72 @@ START_OF_2025 = datetime(2025, 1, 1, tzinfo=UTC)
 START_OF_2026 = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-def _sources(views: Views, loaded_before: datetime | None = None) -> Sources:
-    return Sources(loaded_between(views.raw, None, loaded_before), views.mappings, views.inputs.read("store_snapshots"))
-
-
-def _month_start() -> Column:
-    return F.make_date("year", "month", F.lit(1)).alias("month_start")
-
-
 def ingest_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading all pages: each line's newest record, with the page that it came from."""
-    zone = ingest.RawZone.in_scratch(spark)
+    zone = RawZone.in_scratch(spark)
     ingest.load_pages(zone, Inputs(spark, data_dir).read("source_pages"))
-    return zone.lines.read().select(*schemas.SOURCE_FIELDS, _month_start(), "response_id")
+    return zone.lines.read().select(*schemas.SOURCE_FIELDS, folder_month(), "response_id")
 
 
-def ingest_backfill_months(spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 6, 1)) -> DataFrame:
+def ingest_backfill_months(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 6, 1)
+) -> DataFrame:
     """Back-fill months into the existing raw table; per month, what was merged and what the table holds."""
-    inputs, zone = Inputs(spark, data_dir), ingest.RawZone.in_scratch(spark)
+    inputs, zone = Inputs(spark, data_dir), RawZone.in_scratch(spark)
     ingest.adopt_earlier_loads(zone, inputs.read("sales_raw"))
     merged = ingest.backfill(zone, inputs.read("source_pages"), first, last)
-    stored = (
-        zone.lines.read({zone.lines.partition_name([month.year, month.month]) for month in merged})
-        .groupBy(_month_start())
-        .agg(F.count("*").alias("table_lines"), total(parse_decimal("sale_dollars")).alias("table_revenue"))
+    stored = ingest.month_totals(zone.lines.read().where(folder_month().isin(*merged)))
+    months = [(month, *counts) for month, counts in merged.items()]
+    return (
+        small_frame(spark, months, "month_start date, inserted bigint, updated bigint")
+        .join(stored.toDF("month_start", "table_lines", "table_revenue"), "month_start", "left")
+        .fillna(0)
     )
-    months = small_frame(spark, [(month, *counts) for month, counts in merged.items()], "month_start date, inserted bigint, updated bigint")
-    return months.join(stored, "month_start", "left").fillna(0)
 
 
 def ingest_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored CSV report of the rows that the source claims per month, beside the rows loaded."""
-    views, report = Views(spark, data_dir), ingest.RawZone.in_scratch(spark).count_report
+    views, report = Views(spark, data_dir), RawZone.in_scratch(spark).count_report
     update_count_report(report, views.inputs.read("source_counts"), views.core)
     return report.read()
 
 
 def bronze_table_refresh(spark: SparkSession, data_dir: str, published_at: datetime = START_OF_2025) -> DataFrame:
     """Publish the raw folders as a table, land the later loads, refresh it, and count per folder."""
-    raw, folder, table = Views(spark, data_dir).raw, new_folder(spark, "bronze"), f"bronze_sales_{uuid.uuid4().hex[:12]}"
+    raw = Views(spark, data_dir).raw
+    folder, table = new_folder(spark, "bronze"), f"bronze_sales_{uuid.uuid4().hex[:12]}"
     try:
         bronze.land_files(loaded_between(raw, None, published_at), folder)
-        before = checkpointed(bronze.publish_folders(spark, table, folder).groupBy(*ingest.MONTH_FOLDERS).count())
+        before = checkpointed(bronze.publish_folders(spark, table, folder).groupBy(*MONTH_FOLDERS).count())
         bronze.land_files(loaded_between(raw, published_at, None), folder)
         after = checkpointed(bronze.folder_summary(bronze.publish_folders(spark, table, folder)))
     finally:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
-    same_folder = [after[column].eqNullSafe(before[column]) for column in ingest.MONTH_FOLDERS]
-    rows_before = F.coalesce("count", F.lit(0)).alias("rows_before_refresh")
-    return after.join(before, same_folder, "left").select(after.year, after.month, "row_count", rows_before, "line_count", "load_count", "first_date", "last_date")
+    return after.join(before, [after[column].eqNullSafe(before[column]) for column in MONTH_FOLDERS], "left").select(
+        after.year,
+        after.month,
+        "row_count",
+        F.coalesce("count", F.lit(0)).alias("rows_before_refresh"),
+        "line_count",
+        "load_count",
+        "first_date",
+        "last_date",
+    )
 
 
 def cursor_extract(spark: SparkSession, data_dir: str, first_run: datetime = START_OF_2025) -> DataFrame:
     """Extract in two runs with a date cursor per month; per month, the rows accepted and skipped."""
     raw, extract = Views(spark, data_dir).raw, CursorExtract(spark, new_folder(spark, "extract"))
-    offers = (loaded_between(raw, None, first_run), loaded_between(raw, first_run, None))
-    runs = union_all(extract.run(offered).withColumn("run", F.lit(run)) for run, offered in enumerate(offers, 1))
-    accepted = (F.sum(F.when(F.col("run") == run, F.col("accepted")).otherwise(0)).alias(f"accepted_{name}") for run, name in enumerate(("first", "second"), 1))
-    return runs.groupBy("month_start").agg(*accepted, F.sum("skipped").alias("skipped"), F.max("cursor_date").alias("cursor_date"))
+    # The first run finds no cursor and so skips nothing.
+    first = extract.run(loaded_between(raw, None, first_run)).select("month_start", "accepted")
+    second = extract.run(loaded_between(raw, first_run, None))
+    return second.join(first, "month_start", "left").select(
+        "month_start",
+        F.coalesce(first.accepted, F.lit(0)).alias("accepted_first"),
+        second.accepted.alias("accepted_second"),
+        "skipped",
+        "cursor_date",
+    )
 
 
 def seed_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +116,23 @@ def seed_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping_key_report(warehouse.mappings(), views.staged)
 
 
-def staging_watermark_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four runs into the staging table, the last with nothing new; per run, what it read and left."""
+def staging_watermark_merge(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = (START_OF_2024, START_OF_2025)
+) -> DataFrame:
+    """Merge loads into staging in several runs, the last with nothing new; per run, what it read and left."""
     raw, staging = Views(spark, data_dir).raw, Warehouse.in_scratch(spark).staging
-    runs = []
-    for run, loaded_before in enumerate((START_OF_2024, START_OF_2025, None, None), 1):
-        loads = incremental.unmerged_loads(staging, loaded_between(raw, None, loaded_before))
-        merged = incremental.merge_loads(staging, loads)
-        state = staging.read().agg(F.count("*"), total("revenue"), F.max(schemas.LOAD_ID)).first()
-        runs.append((run, loads.count(), *merged, *state))
-    return small_frame(spark, runs, "run int, rows_read bigint, inserted bigint, updated bigint, table_rows bigint, table_revenue double, watermark string")
+    reports = []
+    for run, loaded_before in enumerate((*earlier_runs, None, None), 1):
+        merged = incremental.merge_new_loads(staging, loaded_between(raw, None, loaded_before))
+        report = staging.read().agg(
+            F.lit(run).alias("run"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in merged._asdict().items()),
+            F.count("*").alias("table_rows"),
+            total("revenue").alias("table_revenue"),
+            F.max(schemas.LOAD_ID).alias("watermark"),
+        )
+        reports.append(report)
+    return union_all(reports)
 
 
 def core_lookback_merge(spark: SparkSession, data_dir: str, first_run: datetime = START_OF_2025) -> DataFrame:
@@ -125,24 +141,31 @@ def core_lookback_merge(spark: SparkSession, data_dir: str, first_run: datetime
     for run, loaded_before in enumerate((first_run, None), 1):
         lines = with_sales_month(core_lines(staged_lines(loaded_between(raw, None, loaded_before))))
         incremental.merge_lookback(core, lines.withColumn("written_by_run", F.lit(run)), ["invoice_id"])
-    return core.read().select("invoice_id", "transaction_date", "store_id", "revenue", "transaction_type", "written_by_run")
+    return core.read().select(
+        "invoice_id", "transaction_date", "store_id", "revenue", "transaction_type", "written_by_run"
+    )
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str, first_run: datetime = START_OF_2025) -> DataFrame:
     """The lines in which a table kept by look-back merges differs from a full refresh."""
     views = Views(spark, data_dir)
-    earlier = stored_copy(staged_lines(loaded_between(views.raw, None, first_run)).select("invoice_id", "transaction_date", "store_id", "item_id", "revenue"))
+    earlier = stored_copy(staged_lines(loaded_between(views.raw, None, first_run)).select("invoice_id", *DRIFT_COLUMNS))
     # A line within the look-back is merged as it is, so only the others can differ.
     is_merged = F.coalesce(incremental.in_lookback(incremental.lookback_start(earlier)), F.lit(False))
     return drifted_lines(views.core.where(~is_merged), earlier)
 
 
-def store_snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores' versions after three yearly snapshots of what their newest lines said."""
+def store_snapshot_runs(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (START_OF_2024, START_OF_2025, START_OF_2026)
+) -> DataFrame:
+    """The stores' versions after several snapshots of what their newest lines said."""
     raw, warehouse = Views(spark, data_dir).raw, Warehouse.in_scratch(spark)
-    for run_time, loaded_before in ((START_OF_2024, START_OF_2024), (START_OF_2025, START_OF_2025), (START_OF_2026, None)):
-        snapshot_stores(warehouse, staged_lines(loaded_between(raw, None, loaded_before)), run_time)
-    return warehouse.dim_store.read().select("store_id", "valid_from", "store_name", "city", "county", "valid_to", "is_current")
+    for run_time in run_times:
+        seen = raw if run_time == run_times[-1] else loaded_between(raw, None, run_time)
+        snapshot_stores(warehouse, staged_lines(seen), run_time)
+    return warehouse.dim_store.read().select(
+        "store_id", "valid_from", "store_name", "city", "county", "valid_to", "is_current"
+    )
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,21 +179,24 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "county_mart": warehouse.county_mart.read(),
         "store_mart": warehouse.store_mart.read(),
     }
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total("total_revenue").alias("revenue")) for name, rows in gold.items()
-    )
+    figures = (F.count("*").alias("row_count"), total("total_revenue").alias("revenue"))
+    return union_all(rows.agg(F.lit(name).alias("table_name"), *figures) for name, rows in gold.items())
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, first_run: datetime = START_OF_2025) -> DataFrame:
-    """Load the warehouse, then bring it up to date incrementally; the final fact's figures per month."""
+    """Load the warehouse, then bring it up to date by look-back merges; the final fact's figures per month."""
     views, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
     for loaded_before in (first_run, None):
         incremental_run(warehouse, _sources(views, loaded_before))
-    return (
-        warehouse.fact.read()
-        .groupBy("sales_month")
-        .agg(F.count("*").alias("fact_rows"), F.count_distinct("invoice_id").alias("transaction_count"), exact_sum("revenue").alias("total_revenue"))
-    )
+    return _fact_by_month(warehouse)
+
+
+def warehouse_catch_up_run(spark: SparkSession, data_dir: str, first_run: datetime = START_OF_2025) -> DataFrame:
+    """Load the warehouse, then rewrite just the months that later loads change; the fact's figures per month."""
+    views, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
+    for loaded_before in (first_run, None):
+        catch_up_run(warehouse, _sources(views, loaded_before))
+    return _fact_by_month(warehouse)
 
 
 def warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,5 +219,18 @@ def source_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the source's pages to tested marts; the new fact's market figures per month."""
     views, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
     pages, source_counts = views.inputs.read("source_pages"), views.inputs.read("source_counts")
-    run_source_to_gold(ingest.RawZone.in_scratch(spark), warehouse, pages, source_counts, views.mappings)
+    run_source_to_gold(RawZone.in_scratch(spark), warehouse, pages, source_counts, views.mappings)
     return monthly_market(warehouse.fact.read())
+
+
+def _sources(views: Views, loaded_before: datetime | None = None) -> Sources:
+    return Sources(loaded_between(views.raw, None, loaded_before), views.mappings, views.inputs.read("store_snapshots"))
+
+
+def _fact_by_month(warehouse: Warehouse) -> DataFrame:
+    fact = warehouse.fact.read()
+    return fact.groupBy("sales_month").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("invoice_id").alias("transaction_count"),
+        exact_sum("revenue").alias("total_revenue"),
+    )

@@ -5,17 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import concentration, total
+from tallyhouse.functions.measures import concentration, leader, total
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
-from tallyhouse.models.marts import VENDOR, monthly_cells
+from tallyhouse.models.marts import VENDOR
 from tallyhouse.plans.counts import update_count_report
-from tallyhouse.plans.ingest import RawZone, load_pages
+from tallyhouse.plans.ingest import load_pages
+from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.plans.warehouse import Sources, full_refresh
 
 
 def run_source_to_gold(
-    zone: RawZone, warehouse: Warehouse, pages: DataFrame, source_counts: DataFrame, mappings: Mappings, run_time: datetime | None = None
+    zone: RawZone,
+    warehouse: Warehouse,
+    pages: DataFrame,
+    source_counts: DataFrame,
+    mappings: Mappings,
+    run_time: datetime | None = None,
 ) -> dict[str, int]:
     """Load and publish the pages, rebuild and test the warehouse, report the counts; return the failures.
 
@@ -23,7 +29,7 @@ def run_source_to_gold(
     """
     load_pages(zone, pages)
     zone.publish()
-    failures = full_refresh(warehouse, Sources(zone.published(), mappings), run_time)
+    failures = full_refresh(warehouse, Sources(zone.published(), mappings, run_time=run_time))
     update_count_report(zone.count_report, source_counts, warehouse.staging.read())
     return failures
 
@@ -38,9 +44,10 @@ def monthly_market(fact: DataFrame) -> DataFrame:
         total("volume_liters_sold").alias("total_volume"),
     )
     vendors = (
-        monthly_cells(dated.where(F.col(VENDOR).isNotNull()), [VENDOR])
-        .fillna(0.0, "total_revenue")
+        dated.where(F.col(VENDOR).isNotNull())
+        .groupBy("sales_month", VENDOR)
+        .agg(total("revenue").alias("revenue"))
         .groupBy("sales_month")
-        .agg(F.min_by(VENDOR, F.struct(-F.col("total_revenue"), VENDOR)).alias("top_vendor"), concentration("total_revenue").alias("vendor_hhi"))
+        .agg(leader(VENDOR, "revenue").alias("top_vendor"), concentration("revenue").alias("vendor_hhi"))
     )
     return months.join(vendors, "sales_month", "left")

@@ -7,7 +7,9 @@ WITH offers AS (
         *,
         coalesce(max(transaction_date) FILTER (is_first) OVER (PARTITION BY sales_month), sales_month) AS first_cursor,
         bool_or(is_first) OVER (PARTITION BY invoice_id, transaction_date) AS came_first,
-        is_first OR transaction_date > first_cursor OR (transaction_date = first_cursor AND NOT came_first) AS is_accepted
+        is_first
+            OR transaction_date > first_cursor
+            OR (transaction_date = first_cursor AND NOT came_first) AS is_accepted
     FROM offers
 )
 SELECT

@@ -4,7 +4,11 @@ WITH winners AS (
     WHERE is_accepted AND month_start BETWEEN DATE '2025-01-01' AND DATE '2025-06-01'
     QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY response_id DESC, position DESC) = 1
 ), final_rows AS (
-    SELECT month_start, revenue, CASE WHEN invoice_id IN (SELECT invoice_id FROM lines) THEN 'updated' ELSE 'inserted' END AS origin FROM winners
+    SELECT
+        month_start,
+        revenue,
+        CASE WHEN invoice_id IN (SELECT invoice_id FROM lines) THEN 'updated' ELSE 'inserted' END AS origin
+    FROM winners
     UNION ALL SELECT sales_month, revenue, 'kept' FROM lines ANTI JOIN winners USING (invoice_id)
 )
 SELECT

@@ -18,7 +18,13 @@ FROM (
     FROM vendor_entries e
     GROUP BY vendor_key
     UNION ALL
-    SELECT 'category', category_key, count(*), count(DISTINCT canonical_name), min(canonical_name), (SELECT count(*) FROM lines l WHERE l.category_key = e.category_key)
+    SELECT
+        'category',
+        category_key,
+        count(*),
+        count(DISTINCT canonical_name),
+        min(canonical_name),
+        (SELECT count(*) FROM lines l WHERE l.category_key = e.category_key)
     FROM category_entries e
     GROUP BY category_key
 )

@@ -1,8 +1,20 @@
 SELECT test_name, count(failed) AS failures, failures = 0 AS passed
 FROM unnest([
-    'source_unique', 'date_not_null', 'store_not_null', 'bottles_not_null', 'revenue_not_null', 'city_not_null', 'city_not_empty',
-    'revenue_between', 'store_no_null_metrics', 'store_no_negative_values', 'staging_unique', 'mart_reconciliation', 'mart_grid',
-    'store_coverage', 'churn_logic'
+    'source_unique',
+    'date_not_null',
+    'store_not_null',
+    'bottles_not_null',
+    'revenue_not_null',
+    'city_not_null',
+    'city_not_empty',
+    'revenue_between',
+    'store_no_null_metrics',
+    'store_no_negative_values',
+    'staging_unique',
+    'mart_reconciliation',
+    'mart_grid',
+    'store_coverage',
+    'churn_logic'
 ]) tests(test_name)
 LEFT JOIN (
     SELECT test_name AS failed FROM line_failures

@@ -13,6 +13,8 @@ from tallyhouse.operators.versions import advance_versions
 
 logger = logging.getLogger(__name__)
 
+_OPEN_VERSIONS = {"is_current=true"}
+
 
 def record_sightings(warehouse: Warehouse, sightings: DataFrame, notes: dict | None = None) -> None:
     """Merge sightings into the history and write the dimension.
@@ -22,8 +24,8 @@ def record_sightings(warehouse: Warehouse, sightings: DataFrame, notes: dict | N
     """
     history = warehouse.store_history
     if history.exists:
-        open_versions = {history.partition_name([True])}
-        history.overwrite(advance_versions(history.read(open_versions), sightings, "store_id", STORE_ATTRIBUTES), open_versions, notes)
+        versions = advance_versions(history.read(_OPEN_VERSIONS), sightings, "store_id", STORE_ATTRIBUTES)
+        history.overwrite(versions, _OPEN_VERSIONS, notes)
     else:
         history.overwrite(store_versions(sightings), notes=notes)
     _write_dimension(warehouse)

@@ -1,97 +1,105 @@
-"""Building the warehouse, from nothing or from what is new."""
+"""Building the warehouse, from nothing or from what is new.
+
+All three runs take the same steps in the same order. They differ only in how staging takes in the
+raw rows and in how each silver table follows the one before it.
+"""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.models import marts
+from tallyhouse.models import marts, silver
 from tallyhouse.models.calendar import date_dimension, month_dimension
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
-from tallyhouse.models.silver import core_lines, refined_geography, sales_fact, standardized_lines, with_sales_month
 from tallyhouse.models.staging import staged_lines
 from tallyhouse.models.stores import store_sightings
-from tallyhouse.plans.incremental import merge_loads, merge_lookback, unmerged_loads
+from tallyhouse.plans.incremental import merge_lookback, merge_new_loads
 from tallyhouse.plans.store_history import record_sightings, snapshot_stores
 from tallyhouse.quality.suite import run_data_tests
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.session import run_together
-from tallyhouse.storage.merge import keep_in_step
+from tallyhouse.storage.merge import Derivation
 
 logger = logging.getLogger(__name__)
 
+# Brings one silver table up to date, given how it is derived and the key that it is merged by.
+_Follow = Callable[[Derivation, Sequence[str]], None]
+
 
 @dataclass(frozen=True)
 class Sources:
-    """What a run builds from. Without `store_snapshots`, the stores are snapshotted from their lines."""
+    """What a run builds from.
+
+    Without `store_snapshots`, the stores are snapshotted from their lines, as of `run_time` or now.
+    """
 
     raw: DataFrame
     mappings: Mappings
     store_snapshots: DataFrame | None = None
+    run_time: datetime | None = None
 
 
-def full_refresh(warehouse: Warehouse, sources: Sources, run_time: datetime | None = None) -> dict[str, int]:
+def full_refresh(warehouse: Warehouse, sources: Sources) -> dict[str, int]:
     """Replace every table but the store history, run the data tests, and return their failures.
 
     The lines are shuffled twice for staging (by key, then by date) and once to cluster the fact.
     The tables in between are projections, written from the partitions that they read.
     """
-
-    def build_geography() -> None:
-        warehouse.geography.overwrite(_geography(warehouse), shuffle=False)
-
-    def build_fact() -> None:
-        warehouse.core.overwrite(_core(warehouse), shuffle=False)
-        warehouse.standardized.overwrite(_standardized(warehouse), shuffle=False)
-        keep_in_step(warehouse.fact, warehouse.standardized, sales_fact)
-
     run_together(
         warehouse.spark,
-        lambda: warehouse.staging.overwrite(with_sales_month(staged_lines(sources.raw))),
+        lambda: warehouse.staging.overwrite(silver.with_sales_month(staged_lines(sources.raw))),
         lambda: load_seeds(warehouse, sources.mappings),
         lambda: build_calendar(warehouse),
     )
-    run_together(warehouse.spark, build_fact, build_geography, lambda: _update_stores(warehouse, sources, run_time))
+    _follow_staging(warehouse, sources, lambda derivation, _: derivation.rebuild())
     build_marts(warehouse, warehouse.current_stores())
     return run_data_tests(warehouse, sources.raw)
 
 
-def incremental_run(warehouse: Warehouse, sources: Sources, run_time: datetime | None = None, lookback_days: int = LOOKBACK_DAYS) -> None:
+def incremental_run(warehouse: Warehouse, sources: Sources, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Take in the loads that staging lacks, merge the look-back downstream, and rebuild the gold tables.
 
     A table that is missing is loaded in full. Each table finds what is new by looking at itself,
     so it does not matter where an earlier run stopped. Corrections older than the look-back reach
-    staging only, until the next full refresh.
+    staging only, until the next `catch_up_run` or `full_refresh`.
     """
 
-    def merge_staging() -> None:
-        logger.info("Staging: %s", merge_loads(warehouse.staging, unmerged_loads(warehouse.staging, sources.raw)))
+    def merge(derivation: Derivation, keys: Sequence[str]) -> None:
+        if derivation.table.exists:
+            merge_lookback(derivation.table, derivation.derive(derivation.source.read()), keys, lookback_days)
+        else:
+            derivation.rebuild()
 
-    def merge_geography() -> None:
-        merge_lookback(warehouse.geography, _geography(warehouse), ["invoice_id"], lookback_days)
+    merges_by_item = warehouse.standardized.exists
+    _take_in_new_loads(warehouse, sources)
+    _follow_staging(warehouse, sources, merge)
+    build_marts(warehouse, warehouse.current_stores(), repeated_lines=merges_by_item)
 
-    def merge_fact() -> None:
-        merge_lookback(warehouse.core, _core(warehouse), ["invoice_id"], lookback_days)
-        merge_lookback(warehouse.standardized, _standardized(warehouse), ["invoice_id", "item_id"], lookback_days)
-        keep_in_step(warehouse.fact, warehouse.standardized, sales_fact)
 
-    def ensure_calendar() -> None:
-        if not warehouse.dim_month.exists:
-            build_calendar(warehouse)
+def catch_up_run(warehouse: Warehouse, sources: Sources) -> None:
+    """Take in the loads that staging lacks, and derive anew every date partition that has changed in it.
 
-    run_together(warehouse.spark, merge_staging, lambda: load_seeds(warehouse, sources.mappings), ensure_calendar)
-    run_together(warehouse.spark, merge_fact, merge_geography, lambda: _update_stores(warehouse, sources, run_time))
-    build_marts(warehouse, warehouse.current_stores(), repeated_lines=True)
+    However old a correction is, and whatever earlier look-backs missed, the tables end as a full
+    refresh would leave them, but partitions without changes are not rewritten. Only an edit of the
+    mappings, which can touch any partition, still needs the full refresh.
+    """
+    _take_in_new_loads(warehouse, sources)
+    _follow_staging(warehouse, sources, lambda derivation, _: derivation.catch_up())
+    build_marts(warehouse, warehouse.current_stores())
 
 
 def load_seeds(warehouse: Warehouse, mappings: Mappings) -> None:
+    """Store both mappings, so that the warehouse shows which names it was built with."""
     warehouse.vendor_mapping.overwrite(mappings.vendors, shuffle=False)
     warehouse.category_mapping.overwrite(mappings.categories, shuffle=False)
 
 
 def build_calendar(warehouse: Warehouse) -> None:
+    """Write the date and month dimensions."""
     warehouse.dim_date.overwrite(date_dimension(warehouse.spark), shuffle=False)
     warehouse.dim_month.overwrite(month_dimension(warehouse.dim_date.read()), shuffle=False)
 
@@ -108,20 +116,33 @@ def build_marts(warehouse: Warehouse, stores: DataFrame, repeated_lines: bool =
     )
 
 
-def _geography(warehouse: Warehouse) -> DataFrame:
-    return refined_geography(warehouse.staging.read(), "sales_month")
+def _take_in_new_loads(warehouse: Warehouse, sources: Sources) -> None:
+    steps = [lambda: merge_new_loads(warehouse.staging, sources.raw), lambda: load_seeds(warehouse, sources.mappings)]
+    if not warehouse.dim_month.exists:
+        steps.append(lambda: build_calendar(warehouse))
+    staged, *_ = run_together(warehouse.spark, *steps)
+    logger.info("Staged %s", staged)
 
 
-def _core(warehouse: Warehouse) -> DataFrame:
-    return core_lines(warehouse.staging.read(), "sales_month")
-
+def _follow_staging(warehouse: Warehouse, sources: Sources, follow: _Follow) -> None:
+    """Bring the silver tables, the fact and the store dimension into line with staging."""
+    staging, mappings = warehouse.staging, warehouse.mappings()
+    geography = Derivation(warehouse.geography, staging, lambda lines: silver.refined_geography(lines, "sales_month"))
+    core = Derivation(warehouse.core, staging, lambda lines: silver.core_lines(lines, "sales_month"))
+    standardized = Derivation(
+        warehouse.standardized, warehouse.core, lambda lines: silver.standardized_lines(lines, mappings)
+    )
+    fact = Derivation(warehouse.fact, warehouse.standardized, silver.sales_fact, shuffle=True)
 
-def _standardized(warehouse: Warehouse) -> DataFrame:
-    return standardized_lines(warehouse.core.read(), warehouse.mappings())
+    def update_fact() -> None:
+        follow(core, ["invoice_id"])
+        follow(standardized, ["invoice_id", "item_id"])
+        fact.catch_up()
 
+    def update_stores() -> None:
+        if sources.store_snapshots is None:
+            snapshot_stores(warehouse, staging.read(), sources.run_time or datetime.now(UTC))
+        else:
+            record_sightings(warehouse, store_sightings(sources.store_snapshots))
 
-def _update_stores(warehouse: Warehouse, sources: Sources, run_time: datetime | None) -> None:
-    if sources.store_snapshots is None:
-        snapshot_stores(warehouse, warehouse.staging.read(), run_time or datetime.now(UTC))
-    else:
-        record_sightings(warehouse, store_sightings(sources.store_snapshots))
+    run_together(warehouse.spark, update_fact, lambda: follow(geography, ["invoice_id"]), update_stores)

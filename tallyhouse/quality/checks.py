@@ -14,10 +14,12 @@ from tallyhouse.rules import RECONCILIATION_TOLERANCE
 
 
 def any_null(*columns: str) -> Column:
+    """Whether any of the columns is null."""
     return reduce(or_, (F.col(column).isNull() for column in columns))
 
 
 def any_negative(*columns: str) -> Column:
+    """Whether any of the columns is below zero. Null passes."""
     return reduce(or_, (F.col(column) < 0 for column in columns))
 
 
@@ -34,9 +36,9 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
     """The non-null values that occur more than once in a column that should be unique, per column."""
-    values = F.array(*(F.struct(F.lit(column).alias("column_name"), F.col(column).alias("key_value")) for column in columns))
+    values = (F.struct(F.lit(column).alias("column_name"), F.col(column).alias("key_value")) for column in columns)
     return (
-        rows.select("*", F.inline(values))
+        rows.select("*", F.inline(F.array(*values)))
         .where("key_value is not null")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("n_records"), *details)
@@ -61,15 +63,17 @@ def unreconciled_cells(
     keys = ["period", *grain]
 
     def cells(rows: DataFrame, amount: str, name: str) -> DataFrame:
-        return rows.withColumnRenamed("sales_month", "period").where(~any_null(*keys)).groupBy(*keys).agg(total(amount).alias(name))
+        keyed = rows.withColumnRenamed("sales_month", "period").where(~any_null(*keys))
+        return keyed.groupBy(*keys).agg(total(amount).alias(name))
 
-    pairs = cells(mart, mart_metric, "gold_value").join(cells(fact, metric, "fact_value"), keys, "full" if both_ways else "inner")
+    in_mart, in_fact = cells(mart, mart_metric, "gold_value"), cells(fact, metric, "fact_value")
     diff = F.abs(difference(F.coalesce("gold_value", F.lit(0.0)), F.coalesce("fact_value", F.lit(0.0))))
     verdict = (
         F.when(F.col("gold_value").isNull(), "MISSING_IN_GOLD")
         .when(F.col("fact_value").isNull(), "MISSING_IN_FACT")
         .when(diff > tolerance, "VALUE_MISMATCH")
     )
+    pairs = in_mart.join(in_fact, keys, "full" if both_ways else "inner")
     return pairs.withColumns({"diff": diff, "test_type": verdict}).where("test_type is not null")
 
 
@@ -97,12 +101,14 @@ def uncovered_members(mart: DataFrame, members: DataFrame, key: str) -> DataFram
 
 def wrong_churn_status(store_mart: DataFrame) -> DataFrame:
     """The stores whose status is not the one that their inactivity implies. Stores that never bought pass."""
-    return store_mart.select("store_id", "inactivity_days", "churn_status", churn_status("inactivity_days").alias("expected_status")).where(
-        "inactivity_days is not null and churn_status != expected_status"
+    return (
+        store_mart.withColumn("expected_status", churn_status("inactivity_days"))
+        .where("inactivity_days is not null and churn_status != expected_status")
+        .select("store_id", "inactivity_days", "churn_status", "expected_status")
     )
 
 
 def negative_inactivity(store_mart: DataFrame) -> DataFrame:
     """The stores that bought after the mart's anchor date, beside the mart's latest purchase."""
-    failing = store_mart.select("store_id", "last_purchase_date", "inactivity_days").where(any_negative("inactivity_days"))
+    failing = store_mart.where("inactivity_days < 0").select("store_id", "last_purchase_date", "inactivity_days")
     return with_overall(failing, store_mart, max_date=F.max("last_purchase_date"))

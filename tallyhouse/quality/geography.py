@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import leader
 from tallyhouse.functions.text import cleaned, or_unassigned
 from tallyhouse.storage.scratch import checkpointed, stored_copy
 
-
-def _commonest_county(evidence: DataFrame, place: str) -> DataFrame:
-    """Per zip code or city, a struct of its most frequent county and that county's share of the lines."""
-    votes = evidence.where(F.col(place).isNotNull()).groupBy(place, "county").agg(F.sum("lines").alias("lines"))
-    winner = F.min_by("county", F.struct(-F.col("lines"), "county"))
-    proposal = F.struct(winner.alias("county"), F.lit(place.upper()).alias("basis"), (F.max("lines") / F.sum("lines")).alias("support"))
-    return votes.groupBy(place).agg(proposal.alias(f"by_{place}"))
+_PLACES = ("county", "city", "zipcode")
 
 
 def propose_counties(lines: DataFrame) -> DataFrame:
@@ -20,9 +15,9 @@ def propose_counties(lines: DataFrame) -> DataFrame:
 
     `lines` has `invoice_id`, `county`, `city` and `zipcode`. Blank text counts as missing.
     """
-    places = ("county", "city", "zipcode")
-    tidy = stored_copy(lines.select("invoice_id", *(F.nullif(cleaned(place), F.lit("")).alias(place) for place in places)))
-    evidence = checkpointed(tidy.where("county is not null").groupBy(*places).agg(F.count("*").alias("lines")))
+    places = (F.nullif(cleaned(place), F.lit("")).alias(place) for place in _PLACES)
+    tidy = stored_copy(lines.select("invoice_id", *places))
+    evidence = checkpointed(tidy.where("county is not null").groupBy(*_PLACES).agg(F.count("*").alias("lines")))
     proposal = F.coalesce("by_zipcode", "by_city")
     return (
         tidy.where("county is null")
@@ -35,3 +30,14 @@ def propose_counties(lines: DataFrame) -> DataFrame:
             proposal["support"].alias("support"),
         )
     )
+
+
+def _commonest_county(evidence: DataFrame, place: str) -> DataFrame:
+    """Per zip code or city, a struct of its most frequent county and that county's share of the lines."""
+    votes = evidence.where(F.col(place).isNotNull()).groupBy(place, "county").agg(F.sum("lines").alias("lines"))
+    proposal = F.struct(
+        leader("county", "lines").alias("county"),
+        F.lit(place.upper()).alias("basis"),
+        (F.max("lines") / F.sum("lines")).alias("support"),
+    )
+    return votes.groupBy(place).agg(proposal.alias(f"by_{place}"))

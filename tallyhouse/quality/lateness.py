@@ -1,13 +1,19 @@
 """What a look-back of a few days costs: rows that come too late for it, and the drift they leave."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import weighted_count
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.sources.schemas import LOAD_ID, ROW_ID
 from tallyhouse.storage.scratch import checkpointed
 
-_DRIFT_COLUMNS = ("transaction_date", "store_id", "item_id", "revenue")
+# A stored line has drifted if it differs from the newest delivery in any of these.
+DRIFT_COLUMNS = ("transaction_date", "store_id", "item_id", "revenue")
+
+CANDIDATE_LOOKBACKS = (0, LOOKBACK_DAYS, 20, 30, 60, 90, 180, 365)
 
 
 def load_frontiers(days: DataFrame) -> DataFrame:
@@ -18,40 +24,55 @@ def load_frontiers(days: DataFrame) -> DataFrame:
     return latest.withColumn("frontier_date", F.max("transaction_date").over(earlier))
 
 
-def arrivals(deliveries: DataFrame) -> DataFrame:
-    """Per load and day: `rows`, those `redelivered`, and their `lateness` behind the load's frontier.
+def _with_lateness(days: DataFrame) -> DataFrame:
+    """Add to figures per load and day how many days that day lies behind the load's frontier."""
+    days = checkpointed(days)
+    frontiers = load_frontiers(days).select(LOAD_ID, "frontier_date")
+    return days.join(frontiers, LOAD_ID).withColumn("lateness", F.date_diff("frontier_date", "transaction_date"))
+
+
+def load_lateness(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per load, how many rows came again, have no date, or are too old for the look-back.
 
     Exact copies count once. A line's window holds one row per load and day, however often it came.
     """
     is_repeat = F.col(LOAD_ID) > F.min(LOAD_ID).over(Window.partitionBy("invoice_id"))
-    days = checkpointed(
+    days = (
         deliveries.groupBy("invoice_id", LOAD_ID, "transaction_date")
         .agg(F.count_distinct(ROW_ID).alias("rows"))
-        .withColumn("redelivered", F.when(is_repeat, F.col("rows")).otherwise(0))
+        .withColumn("is_repeat", is_repeat)
         .groupBy(LOAD_ID, "transaction_date")
-        .agg(F.sum("rows").alias("rows"), F.sum("redelivered").alias("redelivered"))
+        .agg(F.sum("rows").alias("rows"), weighted_count(F.col("is_repeat"), "rows").alias("redelivered"))
     )
-    frontiers = load_frontiers(days).select(LOAD_ID, "frontier_date")
-    return days.join(frontiers, LOAD_ID).withColumn("lateness", F.date_diff("frontier_date", "transaction_date"))
-
-
-def load_lateness(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per load, how many rows came again, have no date, or are too old for the look-back."""
-    rows = F.col("rows")
-    return arrivals(deliveries).groupBy(F.col(LOAD_ID).alias("load_id")).agg(
-        F.sum(rows).alias("row_count"),
+    loads = _with_lateness(days).groupBy(F.col(LOAD_ID).alias("load_id"))
+    return loads.agg(
+        F.sum("rows").alias("row_count"),
         F.sum("redelivered").alias("redelivered_rows"),
-        F.sum(F.when(F.col("transaction_date").isNull(), rows).otherwise(0)).alias("undated_rows"),
+        weighted_count(F.col("transaction_date").isNull(), "rows").alias("undated_rows"),
         F.max("frontier_date").alias("frontier_date"),
-        F.sum(F.when(F.col("lateness") > lookback_days, rows).otherwise(0)).alias("beyond_lookback_rows"),
+        weighted_count(F.col("lateness") > lookback_days, "rows").alias("beyond_lookback_rows"),
         F.max("lateness").alias("max_lateness_days"),
     )
 
 
+def lookback_misses(deliveries: DataFrame, candidates: Sequence[int] = CANDIDATE_LOOKBACKS) -> DataFrame:
+    """For each length of look-back, the dated rows that it would have missed. Exact copies count once."""
+    dated = deliveries.where("transaction_date is not null")
+    days = dated.groupBy(LOAD_ID, "transaction_date").agg(F.count_distinct(ROW_ID).alias("rows"))
+    is_missed = F.col("lateness") > F.col("lookback_days")
+    return (
+        _with_lateness(days)
+        .withColumn("lookback_days", F.explode(F.lit(sorted(set(candidates)))))
+        .groupBy("lookback_days")
+        .agg(F.sum("rows").alias("dated_rows"), weighted_count(is_missed, "rows").alias("missed_rows"))
+        .withColumn("coverage", 1 - F.col("missed_rows") / F.col("dated_rows"))
+    )
+
+
 def drifted_lines(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """The lines of `full` that `incremental` lacks (MISSING) or has with another day, store, item or revenue (STALE)."""
-    wanted = full.select("invoice_id", F.struct(*_DRIFT_COLUMNS).alias("wanted"))
-    stored = incremental.select("invoice_id", F.struct(*_DRIFT_COLUMNS).alias("stored"))
+    """The lines of `full` that `incremental` lacks (MISSING) or has with other values (STALE)."""
+    wanted = full.select("invoice_id", F.struct(*DRIFT_COLUMNS).alias("wanted"))
+    stored = incremental.select("invoice_id", F.struct(*DRIFT_COLUMNS).alias("stored"))
     return (
         wanted.join(stored, "invoice_id", "left")
         .where(~F.col("wanted").eqNullSafe(F.col("stored")))

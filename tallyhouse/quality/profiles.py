@@ -1,12 +1,11 @@
 """Profiles of the raw table as it is stored, repeats included."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.classes import transaction_type
+from tallyhouse.functions.measures import weighted_count
 from tallyhouse.functions.parsing import parse_day, parse_decimal, parse_whole
 from tallyhouse.functions.text import is_blank
 from tallyhouse.models.staging import STAGED_COLUMNS
@@ -14,12 +13,11 @@ from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.ranking import ranked, top, with_overall
 from tallyhouse.storage.scratch import checkpointed
 
-CORRELATED_MEASURES = ("state_bottle_cost", "state_bottle_retail", "sale_bottles", "sale_dollars", "sale_liters")
-
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`row_count` per `field_name` and exact `field_value`, null included, from one scan."""
-    return rows.unpivot([], list(columns), "field_name", "field_value").groupBy("field_name", "field_value").agg(F.count("*").alias("row_count"))
+    values = rows.unpivot([], list(columns), "field_name", "field_value")
+    return values.groupBy("field_name", "field_value").agg(F.count("*").alias("row_count"))
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -27,30 +25,37 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Rows are first counted per value, so each distinct value is examined once.
     """
-    value, rows = F.col("field_value"), F.col("row_count")
-    typed = {parse: [source for source, read in STAGED_COLUMNS.values() if read is parse] for parse in (parse_day, parse_whole, parse_decimal)}
-    is_unreadable = F.coalesce(*(F.when(F.col("field_name").isin(names), value.isNotNull() & parse(value).isNull()) for parse, names in typed.items()))
+    counts = value_counts(raw, raw.columns)
     # Weightless rows give an empty table a profile too.
-    every_column = small_frame(raw.sparkSession, [(name, None, 0) for name in raw.columns], "field_name string, field_value string, row_count bigint")
+    every_column = small_frame(raw.sparkSession, [(name, None, 0) for name in raw.columns], counts.schema.toDDL())
+    value = F.col("field_value")
     return (
-        value_counts(raw, raw.columns)
-        .unionByName(every_column)
+        counts.unionByName(every_column)
         .groupBy(F.col("field_name").alias("column_name"))
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
-            F.sum(F.when(is_blank(value), rows).otherwise(0)).alias("blank_count"),
+            F.sum("row_count").alias("row_count"),
+            weighted_count(value.isNull(), "row_count").alias("null_count"),
+            weighted_count(is_blank(value), "row_count").alias("blank_count"),
             F.count(value).alias("distinct_count"),
-            F.sum(is_unreadable.cast("int") * rows).alias("unreadable_count"),
+            F.sum(_is_unreadable(value).cast("int") * F.col("row_count")).alias("unreadable_count"),
         )
     )
 
 
+def _is_unreadable(value: Column) -> Column:
+    """Whether staging loses this value of the column `field_name`; null for columns that stay text."""
+    verdicts = []
+    for parse in (parse_day, parse_whole, parse_decimal):
+        columns = [source for source, read in STAGED_COLUMNS.values() if read is parse]
+        verdicts.append(F.when(F.col("field_name").isin(columns), value.isNotNull() & parse(value).isNull()))
+    return F.coalesce(*verdicts)
+
+
 def frequent_values(rows: DataFrame, column: str, count: int) -> DataFrame:
     """A column's most frequent non-null values, beside its numbers of distinct values and nulls."""
     counts = checkpointed(rows.groupBy(column).agg(F.count("*").alias("row_count")))
     leaders = top(counts.where(F.col(column).isNotNull()), [F.desc("row_count"), F.asc(column)], count, "count_rank")
-    null_rows = F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("row_count"))), F.lit(0))
+    null_rows = weighted_count(F.col(column).isNull(), "row_count")
     return with_overall(leaders, counts, distinct_values=F.count(column), null_rows=null_rows)
 
 
@@ -61,52 +66,7 @@ def places_without_county(raw: DataFrame) -> DataFrame:
 
 def name_variants(raw: DataFrame, marked_category: str = "VODKA") -> DataFrame:
     """Every spelling of a category or vendor, numbered in order, and whether it is a category of one kind."""
-    spellings = value_counts(raw, ["category_name", "vendor_name"]).where("field_value is not null").withColumnRenamed("field_value", "raw_value")
+    spellings = value_counts(raw, ["category_name", "vendor_name"]).withColumnRenamed("field_value", "raw_value")
+    numbered = ranked(spellings.dropna(), [F.asc("raw_value")], "sort_order", within=["field_name"])
     is_marked = (F.col("field_name") == "category_name") & F.upper("raw_value").contains(marked_category.upper())
-    return ranked(spellings, [F.asc("raw_value")], "sort_order", within=["field_name"]).withColumn(f"is_{marked_category.lower()}", is_marked)
-
-
-def correlation_matrix(raw: DataFrame, measures: Sequence[str] = CORRELATED_MEASURES) -> DataFrame:
-    """Pearson's coefficient for each pair of measures, over all rows and for sales and returns apart.
-
-    Each pair uses the rows where both are readable. The coefficient is null where one of the two
-    is constant, which is told from its extremes rather than from a variance that rounding blurs.
-    """
-    pairs = list(combinations_with_replacement(measures, 2))
-    pair_of = {names: number for number, (a, b) in enumerate(pairs) for names in ((a, b), (b, a))}
-    points = F.array(*(F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs))
-    moments = (
-        raw.select(*(parse_decimal(name).alias(name) for name in dict.fromkeys([*measures, "sale_dollars"])))
-        .select(transaction_type("sale_dollars").alias("kind"), F.posexplode(points).alias("pair", "point"))
-        .select("kind", "pair", "point.*")
-        .where("x is not null and y is not null")
-        .groupBy("kind", "pair")
-        .agg(
-            F.count("*").alias("n"),
-            F.covar_pop("x", "y").alias("cov_xy"),
-            *(aggregate(axis).alias(f"{name}_{axis}") for axis in "xy" for name, aggregate in _AXIS_MOMENTS.items()),
-        )
-    )
-    cells = [(scope, a, b, pair_of[a, b]) for scope, a, b in product(("ALL", "SALE", "RETURN"), measures, measures)]
-    matrix = small_frame(raw.sparkSession, cells, "scope string, column_a string, column_b string, pair int")
-    return matrix.join(_pooled_correlations(moments), ["scope", "pair"], "left").select(
-        "scope", "column_a", "column_b", F.coalesce("pair_count", F.lit(0)).alias("pair_count"), "correlation"
-    )
-
-
-_AXIS_MOMENTS = {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
-
-
-def _pooled_correlations(moments: DataFrame) -> DataFrame:
-    """The coefficients of each kind of row and of both together, the latter pooled from the two."""
-    count = F.sum("n")
-    # With at most two groups, their means' covariance times this is the covariance between groups.
-    between = 4 * F.min("n").cast("double") * F.max("n") / F.pow(count, 2)
-    covariance = F.sum(F.col("n") * F.col("cov_xy")) / count + between * F.covar_pop("mean_x", "mean_y")
-    spread_x, spread_y = (F.sqrt(F.sum(F.col("n") * F.col(f"var_{axis}")) / count + between * F.var_pop(f"mean_{axis}")) for axis in "xy")
-    varies = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
-    return (
-        moments.withColumn("scope", F.explode(F.array("kind", F.lit("ALL"))))
-        .groupBy("scope", "pair")
-        .agg(count.alias("pair_count"), F.when(varies, F.try_divide(covariance, spread_x * spread_y)).alias("correlation"))
-    )
+    return numbered.withColumn(f"is_{marked_category.lower()}", is_marked)

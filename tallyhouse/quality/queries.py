@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.silver import core_lines
-from tallyhouse.models.staging import STAGED_COLUMNS, staged_lines, typed_deliveries
+from tallyhouse.models.staging import staged_lines, typed_deliveries
 from tallyhouse.models.views import Views
-from tallyhouse.quality import checks, geography, lateness, mapping_gaps, profiles, source, suite
+from tallyhouse.quality import checks, correlation, geography, lateness, lines, mapping_gaps, profiles, source, suite
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, ROW_ID
 
@@ -18,7 +17,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent raw county values, with the numbers of distinct and missing ones."""
-    return profiles.frequent_values(Views(spark, data_dir).raw, "county", 20).withColumnRenamed("distinct_values", "distinct_counties")
+    counties = profiles.frequent_values(Views(spark, data_dir).raw, "county", 20)
+    return counties.withColumnRenamed("distinct_values", "distinct_counties")
 
 
 def profile_missing_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def profile_missing_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of five price and quantity measures: overall, for sales and for returns."""
-    return profiles.correlation_matrix(Views(spark, data_dir).raw)
+    return correlation.correlation_matrix(Views(spark, data_dir).raw)
 
 
 def profile_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +49,18 @@ def check_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line keys and row ids that occur more than once in the raw table, and in how many loads."""
-    return checks.repeated_keys(Views(spark, data_dir).raw, [LINE_KEY, ROW_ID], F.count_distinct(LOAD_ID).alias("load_count"))
+    load_count = F.count_distinct(LOAD_ID).alias("load_count")
+    return checks.repeated_keys(Views(spark, data_dir).raw, [LINE_KEY, ROW_ID], load_count)
 
 
 def check_core_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that break a not-null, not-empty or range rule, with the raw text that is at fault."""
-    raw_text = {column: F.col(STAGED_COLUMNS[column][0]).alias(f"raw_{column}") for column in suite.LINE_RULE_COLUMNS.values()}
-    lines = core_lines(staged_lines(Views(spark, data_dir).raw, *raw_text.values()), *(f"raw_{column}" for column in raw_text))
-    raw_value = F.coalesce(*(F.when(F.col("test_name") == name, F.col(f"raw_{column}")) for name, column in suite.LINE_RULE_COLUMNS.items()))
-    return checks.broken_rules(lines, suite.line_rules()).select("invoice_id", "test_name", raw_value.alias("raw_value"))
+    return suite.failing_lines(Views(spark, data_dir).raw)
+
+
+def check_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose dollars or liters are not their bottles times the price or size of one."""
+    return lines.inconsistent_amounts(Views(spark, data_dir).staged)
 
 
 def check_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +75,25 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.load_lateness(typed_deliveries(Views(spark, data_dir).raw))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all rows that look-backs of different lengths would have caught, for choosing one."""
+    return lateness.lookback_misses(typed_deliveries(Views(spark, data_dir).raw))
+
+
+def audit_unlisted_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that order but are on no store list, whose revenue the store mart therefore lacks."""
+    views = Views(spark, data_dir)
+    return lines.unlisted_stores(views.staged, views.stores)
+
+
 def audit_unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category names that the mapping misses, with their lines and revenue."""
-    return mapping_gaps.unmapped_categories(Views(spark, data_dir).standardized)
+    return mapping_gaps.unmapped_categories(Views(spark, data_dir).category_lines)
 
 
 def audit_unmapped_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 unmapped vendors with most revenue, and their share of all unmapped revenue."""
-    return mapping_gaps.unmapped_vendors(Views(spark, data_dir).standardized)
+    return mapping_gaps.unmapped_vendors(Views(spark, data_dir).vendor_lines)
 
 
 def vendor_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

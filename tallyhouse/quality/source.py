@@ -23,9 +23,10 @@ def fetch_completeness(pages: DataFrame, source_counts: DataFrame) -> DataFrame:
         )
         .withColumn("missing_pages", F.col("last_page") - F.col("numbered_pages"))
     )
-    complete = (F.col("missing_pages") == 0) & F.col("finished") & F.col("line_count").eqNullSafe(F.col("expected_rows"))
-    return fetches.join(latest_checks(source_counts), ["feed_id", "month_start"], "left").select(
-        "feed_id", "month_start", "good_pages", "missing_pages", "finished", "line_count", "expected_rows", complete.alias("complete")
+    return (
+        fetches.join(latest_checks(source_counts), ["feed_id", "month_start"], "left")
+        .select("feed_id", "month_start", "good_pages", "missing_pages", "finished", "line_count", "expected_rows")
+        .withColumn("complete", F.expr("missing_pages = 0 and finished and line_count <=> expected_rows"))
     )
 
 
@@ -38,11 +39,9 @@ def field_inventory(pages: DataFrame) -> DataFrame:
         .where("record is not null")
         .select("month_start", "record", F.explode(F.array_append(names, None)).alias("field_name"))
     )
-    counts = checkpointed(
-        fields.groupBy("month_start", "field_name").agg(
-            F.count("*").alias("present_count"), F.count_if(F.try_element_at("record", F.col("field_name")).isNull()).alias("null_count")
-        )
-    )
+    is_null = F.try_element_at("record", F.col("field_name")).isNull()
+    figures = (F.count("*").alias("present_count"), F.count_if(is_null).alias("null_count"))
+    counts = checkpointed(fields.groupBy("month_start", "field_name").agg(*figures))
     records = counts.where("field_name is null").select("month_start", F.col("present_count").alias("records"))
     return (
         counts.where("field_name is not null")

@@ -8,7 +8,9 @@ WITH numbers AS (
     FROM sales_raw
 ), cells AS MATERIALIZED (
     SELECT * FROM (SELECT *, CASE WHEN sale_dollars <= 0 THEN 'RETURN' ELSE 'SALE' END AS kind FROM numbers)
-    UNPIVOT INCLUDE NULLS (value FOR measure IN (state_bottle_cost, state_bottle_retail, sale_bottles, sale_dollars, sale_liters))
+    UNPIVOT INCLUDE NULLS (
+        value FOR measure IN (state_bottle_cost, state_bottle_retail, sale_bottles, sale_dollars, sale_liters)
+    )
 )
 SELECT
     scope,

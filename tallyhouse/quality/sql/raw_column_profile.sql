@@ -7,7 +7,14 @@ WITH cells AS (
                 THEN try_cast(regexp_extract(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9:.Z+-]+)?$', 1) AS DATE) IS NULL
             WHEN column_name IN ('pack', 'sale_bottles')
                 THEN NOT regexp_full_match(coalesce(value, ''), ' *[+-]?[0-9]+ *')
-            WHEN column_name IN ('bottle_volume_ml', 'state_bottle_cost', 'state_bottle_retail', 'sale_dollars', 'sale_liters', 'sale_gallons')
+            WHEN column_name IN (
+                'bottle_volume_ml',
+                'state_bottle_cost',
+                'state_bottle_retail',
+                'sale_dollars',
+                'sale_liters',
+                'sale_gallons'
+            )
                 THEN NOT regexp_full_match(coalesce(value, ''), ' *[+-]?[0-9]+(\.[0-9]+)? *')
         END AS is_unreadable
     FROM sales_raw UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

@@ -11,7 +11,15 @@ SELECT
 FROM (
     SELECT
         vendor_key,
-        trim(regexp_replace(regexp_split_to_array(vendor_key, '[/;|]')[1], '[,. ]*\b(LLC|INC|INCORPORATED|CORP|CORPORATION|LTD)\b\.?', '', 'g'), ' ') AS primary_name,
+        trim(
+            regexp_replace(
+                regexp_split_to_array(vendor_key, '[/;|]')[1],
+                '[,. ]*\b(LLC|INC|INCORPORATED|CORP|CORPORATION|LTD)\b\.?',
+                '',
+                'g'
+            ),
+            ' '
+        ) AS primary_name,
         count(*) AS line_count,
         sum(revenue)::DOUBLE AS total_revenue
     FROM lines

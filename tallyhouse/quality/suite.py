@@ -1,25 +1,30 @@
 """The data tests of a built warehouse."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.marts import CATEGORY_SERIES, VENDOR
+from tallyhouse.models.silver import core_lines
+from tallyhouse.models.staging import STAGED_COLUMNS, staged_lines
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.quality import checks
 from tallyhouse.rules import CALENDAR_END, CALENDAR_START, PLAUSIBLE_REVENUE
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import LINE_KEY, ROW_ID
+from tallyhouse.storage.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
 # The column of the core table that each line rule tests.
-LINE_RULE_COLUMNS = {
+_LINE_RULE_COLUMNS = {
     "date_not_null": "transaction_date",
     "store_not_null": "store_id",
     "bottles_not_null": "bottles_sold",
@@ -31,8 +36,11 @@ LINE_RULE_COLUMNS = {
 
 def line_rules() -> dict[str, Column]:
     """When a core line fails, for the rules that a wrong value in the source can break."""
-    rules = {name: checks.any_null(column) for name, column in LINE_RULE_COLUMNS.items() if name.endswith("_not_null")}
-    return {**rules, "city_not_empty": is_blank("city"), "revenue_between": checks.outside("revenue", *PLAUSIBLE_REVENUE)}
+    return {
+        **{name: checks.any_null(column) for name, column in _LINE_RULE_COLUMNS.items() if name.endswith("_not_null")},
+        "city_not_empty": is_blank("city"),
+        "revenue_between": checks.outside("revenue", *PLAUSIBLE_REVENUE),
+    }
 
 
 def store_rules() -> dict[str, Column]:
@@ -43,46 +51,13 @@ def store_rules() -> dict[str, Column]:
     }
 
 
-def _count_rules(rows: DataFrame, rules: Mapping[str, Column]) -> dict[str, int]:
-    """The failures of any number of rules, from one scan."""
-    return rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items())).first().asDict()
-
-
-def _count_violations(name: str, *violations: DataFrame) -> dict[str, int]:
-    return {name: union_all(rows.select(F.lit(1).alias("violation")) for rows in violations).count()}
-
-
-def _tests(warehouse: Warehouse, raw: DataFrame) -> list[Callable[[], dict[str, int]]]:
-    staging, core, stores = warehouse.staging.read(), warehouse.core.read(), warehouse.store_mart.read()
-    categories, vendors, counties = warehouse.category_mart.read(), warehouse.vendor_mart.read(), warehouse.county_mart.read()
-    fact = warehouse.fact.read().where(F.col("sales_month").between(CALENDAR_START, CALENDAR_END))
-    return [
-        partial(_count_violations, "source_unique", checks.repeated_keys(raw, [LINE_KEY])),
-        partial(_count_violations, "staging_unique", checks.repeated_keys(staging, ["invoice_id", ROW_ID]), checks.repeated_keys(core, ["invoice_id"])),
-        partial(_count_rules, core, {**line_rules(), "city_not_null": checks.any_null("city")}),
-        partial(_count_rules, stores, {f"store_{name}": rule for name, rule in store_rules().items()}),
-        partial(
-            _count_violations,
-            "mart_reconciliation",
-            checks.unreconciled_cells(categories, fact, CATEGORY_SERIES),
-            checks.unreconciled_cells(vendors, fact, [VENDOR]),
-            checks.unreconciled_cells(counties, fact, ["county"]),
-        ),
-        partial(
-            _count_violations,
-            "mart_grid",
-            checks.missing_grid_cells(vendors, fact, VENDOR),
-            checks.missing_grid_cells(counties, fact, "county"),
-            counties.where(checks.any_null("total_revenue", "total_volume")),
-        ),
-        partial(
-            _count_violations,
-            "store_coverage",
-            checks.uncovered_members(stores, warehouse.current_stores(), "store_id"),
-            checks.repeated_keys(stores, ["store_id"]),
-        ),
-        partial(_count_violations, "churn_logic", checks.wrong_churn_status(stores), checks.negative_inactivity(stores)),
-    ]
+def failing_lines(raw: DataFrame) -> DataFrame:
+    """Each line once for every line rule that it breaks, with the raw text that is at fault."""
+    texts = {f"raw_{column}": STAGED_COLUMNS[column][0] for column in _LINE_RULE_COLUMNS.values()}
+    lines = core_lines(staged_lines(raw, *(F.col(source).alias(name) for name, source in texts.items())), *texts)
+    at_fault = (F.when(F.col("test_name") == name, F.col(f"raw_{of}")) for name, of in _LINE_RULE_COLUMNS.items())
+    failures = checks.broken_rules(lines, line_rules())
+    return failures.select("invoice_id", "test_name", F.coalesce(*at_fault).alias("raw_value"))
 
 
 def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
@@ -90,11 +65,61 @@ def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
 
     A failing test stops nothing. Failures are logged, and all counts are stored in the warehouse.
     """
-    results = run_together(warehouse.spark, *_tests(warehouse, raw))
-    failures = {name: count for result in results for name, count in result.items()}
+    core, stores = warehouse.core.read(), warehouse.store_mart.read()
+    fact = warehouse.fact.read().where(F.col("sales_month").between(CALENDAR_START, CALENDAR_END))
+    results = run_together(
+        warehouse.spark,
+        partial(_test_keys, raw, warehouse.staging.read(), core),
+        partial(_test_rules, core, {**line_rules(), "city_not_null": checks.any_null("city")}),
+        partial(_test_monthly_mart, warehouse.category_mart.read(), fact, CATEGORY_SERIES, is_grid=False),
+        partial(_test_monthly_mart, warehouse.vendor_mart.read(), fact, [VENDOR], is_grid=True),
+        partial(_test_monthly_mart, warehouse.county_mart.read(), fact, ["county"], is_grid=True),
+        partial(_test_rules, stores, {f"store_{name}": rule for name, rule in store_rules().items()}),
+        partial(_test_store_mart, stores, warehouse.current_stores()),
+    )
+    failures = Counter()
+    for result in results:
+        failures.update(result)
     for name, count in failures.items():
         if count:
             logger.warning("Data test %s failed on %d rows", name, count)
     report = [(name, count, count == 0) for name, count in failures.items()]
-    warehouse.test_results.overwrite(small_frame(warehouse.spark, report, "test_name string, failures bigint, passed boolean"))
-    return failures
+    schema = "test_name string, failures bigint, passed boolean"
+    warehouse.test_results.overwrite(small_frame(warehouse.spark, report, schema))
+    return dict(failures)
+
+
+def _test_keys(raw: DataFrame, staging: DataFrame, core: DataFrame) -> dict[str, int]:
+    repeated = (checks.repeated_keys(staging, ["invoice_id", ROW_ID]), checks.repeated_keys(core, ["invoice_id"]))
+    return _count_violations(source_unique=[checks.repeated_keys(raw, [LINE_KEY])], staging_unique=repeated)
+
+
+def _test_rules(rows: DataFrame, rules: Mapping[str, Column]) -> dict[str, int]:
+    """The failures of any number of rules, from one scan."""
+    return rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items())).first().asDict()
+
+
+def _test_monthly_mart(mart: DataFrame, fact: DataFrame, grain: Sequence[str], is_grid: bool) -> dict[str, int]:
+    """Reconcile a mart with the fact, and look for missing or unfilled cells if it is a grid, from one scan."""
+    if not is_grid:
+        return _count_violations(mart_reconciliation=[checks.unreconciled_cells(mart, fact, grain)])
+    cells = checkpointed(fact.groupBy("sales_month", *grain).agg(total("revenue").alias("revenue")))
+    unfilled = mart.where(checks.any_null("total_revenue", "total_volume"))
+    return _count_violations(
+        mart_reconciliation=[checks.unreconciled_cells(mart, cells, grain)],
+        mart_grid=[checks.missing_grid_cells(mart, cells, *grain), unfilled],
+    )
+
+
+def _test_store_mart(mart: DataFrame, stores: DataFrame) -> dict[str, int]:
+    badly_keyed = (checks.repeated_keys(mart, ["store_id"]), mart.where(checks.any_null("store_id")))
+    return _count_violations(
+        store_coverage=[checks.uncovered_members(mart, stores, "store_id"), *badly_keyed],
+        churn_logic=[checks.wrong_churn_status(mart), checks.negative_inactivity(mart)],
+    )
+
+
+def _count_violations(**violations: Sequence[DataFrame]) -> dict[str, int]:
+    """The number of offending rows under each test's name, from one query."""
+    named = (rows.select(F.lit(name).alias("test_name")) for name, frames in violations.items() for rows in frames)
+    return dict.fromkeys(violations, 0) | dict(union_all(named).groupBy("test_name").count().collect())

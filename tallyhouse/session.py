@@ -32,7 +32,8 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
             # A local disk lists a table's folders faster than Spark can start a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }
-    return SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse")
+    return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -11,7 +11,12 @@ from tallyhouse.sources.schemas import LINE_KEY, SOURCE_RECORD
 # Of two records of a line, the one from the later response wins, then the one further down its page.
 RECORD_ORDER = ("response_id", "record_position")
 
-_STRICT_JSON = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_HTTP_OK = 200
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "malformed",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def unpack_pages(pages: DataFrame, record_type: str = f"struct<{SOURCE_RECORD}>") -> DataFrame:
@@ -24,14 +29,20 @@ def unpack_pages(pages: DataFrame, record_type: str = f"struct<{SOURCE_RECORD}>"
     On its own Spark would take a lone object for an array and overlook text after the closing
     bracket. Parsing the body as a field of an envelope that must itself be complete rules out both.
     """
-    envelope = F.concat(F.lit('{"records":'), F.when(F.col("http_status") == 200, F.col("body")), F.lit(',"closed":true}'))
+    body = F.when(F.col("http_status") == _HTTP_OK, F.col("body"))
+    envelope = F.concat(F.lit('{"records":'), body, F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"records array<{record_type}>, closed boolean, malformed string", _STRICT_JSON)
-    is_whole = F.col("page.closed") & F.col("page.malformed").isNull() & F.forall("page.records", lambda record: record.isNotNull())
+    only_objects = F.forall("page.records", lambda record: record.isNotNull())
+    is_whole = F.col("page.closed") & F.col("page.malformed").isNull() & only_objects
     page_columns = [column for column in pages.columns if column != "body"]
     return (
         pages.select(*page_columns, parsed.alias("page"))
         .select(*page_columns, F.when(is_whole, F.col("page.records")).alias("records"))
-        .select(*page_columns, F.col("records").isNotNull().alias("is_good"), F.posexplode_outer("records").alias("record_position", "record"))
+        .select(
+            *page_columns,
+            F.col("records").isNotNull().alias("is_good"),
+            F.posexplode_outer("records").alias("record_position", "record"),
+        )
     )
 
 

@@ -36,13 +36,16 @@ RAW_COLUMNS = (*SOURCE_FIELDS, LOAD_ID, ROW_ID)
 SOURCE_RECORD = ", ".join(f"{name} string" for name in SOURCE_FIELDS)
 SALES_RAW = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 SOURCE_PAGES = (
-    "response_id bigint, feed_id bigint, month_start date, page_number int, fetched_at timestamp, http_status int, body string"
+    "response_id bigint, feed_id bigint, month_start date, page_number int, fetched_at timestamp, "
+    "http_status int, body string"
 )
 SOURCE_COUNTS = "feed_id bigint, month_start date, expected_rows bigint, checked_at timestamp"
 STORE_SNAPSHOTS = "store_id string, batch_date date, store_name string, city string, county string"
 VENDOR_MAPPING = "raw_vendor_name string, canonical_vendor_name string, notes string"
 CATEGORY_MAPPING = "raw_category_name string, canonical_category string, category_group string, spirit_type string"
-DASHBOARD_SLICES = "slice_id bigint, date_from date, date_to date, category_names array<string>, vendor_names array<string>"
+DASHBOARD_SLICES = (
+    "slice_id bigint, date_from date, date_to date, category_names array<string>, vendor_names array<string>"
+)
 
 INPUT_TABLES = {
     "sales_raw": SALES_RAW,

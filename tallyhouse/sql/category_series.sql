@@ -14,7 +14,9 @@ FROM (
         (total_revenue - prev_year_revenue)::DOUBLE / nullif(prev_year_revenue, 0) AS yoy_growth_pct,
         avg(total_revenue) OVER (in_order ROWS 2 PRECEDING) AS trend_revenue,
         avg(total_revenue) OVER (PARTITION BY category_name_standardized, category_group, month(sales_month))
-            / nullif(avg(total_revenue) OVER (PARTITION BY category_name_standardized, category_group), 0) AS seasonal_index
+            / nullif(
+                avg(total_revenue) OVER (PARTITION BY category_name_standardized, category_group), 0
+            ) AS seasonal_index
     FROM fact
     WHERE sales_month IS NOT NULL
     GROUP BY sales_month, category_name_standardized, category_group

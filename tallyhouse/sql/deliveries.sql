@@ -13,13 +13,21 @@ SELECT
     upper(trim(vendor_name, E' \t\n\f\r')) AS vendor_name,
     upper(trim(im_desc, E' \t\n\f\r')) AS item_description,
     try_cast(regexp_extract(pack, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS pack_size,
-    try_cast(regexp_extract(bottle_volume_ml, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS bottle_volume_ml,
-    try_cast(regexp_extract(state_bottle_cost, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS state_bottle_cost,
-    try_cast(regexp_extract(state_bottle_retail, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS state_bottle_retail,
+    try_cast(
+        regexp_extract(bottle_volume_ml, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)
+    ) AS bottle_volume_ml,
+    try_cast(
+        regexp_extract(state_bottle_cost, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)
+    ) AS state_bottle_cost,
+    try_cast(
+        regexp_extract(state_bottle_retail, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)
+    ) AS state_bottle_retail,
     try_cast(regexp_extract(sale_bottles, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS bottles_sold,
     try_cast(regexp_extract(sale_dollars, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS revenue,
     try_cast(regexp_extract(sale_liters, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS volume_liters_sold,
-    try_cast(regexp_extract(sale_gallons, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)) AS volume_gallons_sold,
+    try_cast(
+        regexp_extract(sale_gallons, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(30, 8)
+    ) AS volume_gallons_sold,
     _dlt_id,
     _dlt_load_id,
     CAST(date_trunc('month', transaction_date) AS DATE) AS sales_month,

@@ -4,4 +4,6 @@ UNION ALL SELECT invoice_id, 'store_not_null', as_stored.store FROM core WHERE s
 UNION ALL SELECT invoice_id, 'bottles_not_null', as_stored.sale_bottles FROM core WHERE bottles_sold IS NULL
 UNION ALL SELECT invoice_id, 'revenue_not_null', as_stored.sale_dollars FROM core WHERE revenue IS NULL
 UNION ALL SELECT invoice_id, 'city_not_empty', as_stored.city FROM core WHERE city = ''
-UNION ALL SELECT invoice_id, 'revenue_between', as_stored.sale_dollars FROM core WHERE revenue < -100000 OR revenue > 500000
+UNION ALL SELECT invoice_id, 'revenue_between', as_stored.sale_dollars
+FROM core
+WHERE revenue < -100000 OR revenue > 500000

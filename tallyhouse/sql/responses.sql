@@ -1,6 +1,15 @@
 -- The source's answers. `records` is null unless the page is good.
-SELECT * EXCLUDE (body, elements), CASE WHEN len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0 THEN elements END AS records
+SELECT
+    * EXCLUDE (body, elements),
+    CASE
+        WHEN len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0 THEN elements
+    END AS records
 FROM (
-    SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS elements
+    SELECT
+        *,
+        CASE
+            WHEN http_status = 200 AND json_valid(body)
+                THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
+        END AS elements
     FROM source_pages
 )

@@ -8,5 +8,7 @@ SELECT
     valid_to IS NULL AS is_current
 FROM (
     SELECT * FROM sightings
-    QUALIFY [store_name, city, county] IS DISTINCT FROM lag([store_name, city, county]) OVER (PARTITION BY store_id ORDER BY batch_date)
+    QUALIFY [store_name, city, county] IS DISTINCT FROM lag([store_name, city, county]) OVER (
+        PARTITION BY store_id ORDER BY batch_date
+    )
 )

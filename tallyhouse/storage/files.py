@@ -1,6 +1,8 @@
 """Small-file operations on whatever file system a path names, with the session's credentials."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,11 +11,13 @@ class Files:
     """The Hadoop file system under `root`: a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_folder(self, path: str) -> bool:
+        """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -25,6 +29,7 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
+        """The whole text of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -43,5 +48,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def remove_folder(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a new random name under the root, and remove just that when the block ends."""
+        made_here = f"{self._root}/temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(made_here))
+        try:
+            yield made_here
+        finally:
+            self._system.delete(self._path(made_here), True)

@@ -1,88 +1,136 @@
 """Changing a stored table by key, or in step with another table. Each change is one commit."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import temporary_copy
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Contents, Table
+
+# The keys to remove are broadcast up to this size, counting this much per key for the hash table.
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_KEY = 48
+
+# A partition that merges have spread over more folders than this is rewritten as one.
+MOST_FOLDERS_PER_PARTITION = 32
 
 
 class MergeCounts(NamedTuple):
-    """How many of the written rows had a new key, and how many replaced a stored row."""
+    """How many of the merged rows had a new key, and how many replaced a stored row."""
 
     inserted: int
     updated: int
 
 
-def _join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *more: Column) -> DataFrame:
-    same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return left.alias("own").join(right.alias("other"), reduce(and_, [*same_key, *more]), how)
-
-
 def upsert(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
     newest_by: Sequence[str] = (),
+    among: Collection[str] | None = None,
     record_as: str | None = None,
 ) -> MergeCounts:
     """Replace the stored rows that share a key with `changes`, and add the rest.
 
     `changes` has one row per key; null equals null. With `newest_by`, a change must be greater
     than the stored row in those columns, so that batches may come in any order and any number of
-    times. With `record_as`, the counts are noted under that name in the same commit.
+    times. A caller who knows the partitions that hold the changed keys names them in `among`. With
+    `record_as`, the counts are noted under that name in the same commit.
 
-    Only partitions that gain a row or lose one are rewritten; a key that moves to another
-    partition leaves no old copy. To find them, just the key columns of the table are scanned.
+    The changes are computed and written once, beside the stored rows. A join of the key columns
+    alone then finds the rows that give way, wherever they lie, and only their partitions are
+    rewritten. So a key that moves to another partition leaves no old copy.
     """
-    if not table.exists and record_as is None:
-        return MergeCounts(inserted=table.overwrite(changes).read().count(), updated=0)
-    with temporary_copy(changes) as changes:
-        stored = table.read() if table.exists else changes.limit(0)
-        stored = stored.select(*dict.fromkeys([*keys, *newest_by, *table.partition_by]))
-        rivals = _join_by_key(stored, changes, keys, "left_semi")
-        if not newest_by:
-            return _replace(table, changes, rivals, keys, record_as)
-        own, other = (F.struct(*(f"{side}.{column}" for column in newest_by)) for side in ("own", "other"))
-        with temporary_copy(rivals) as rivals:
-            winners = _join_by_key(changes, rivals, keys, "left_anti", own <= other)
-            losers = _join_by_key(rivals, changes, keys, "left_semi", own < other)
-            return _replace(table, winners, losers, keys, record_as)
-
-
-def _replace(table: Table, incoming: DataFrame, outgoing: DataFrame, keys: Sequence[str], record_as: str | None) -> MergeCounts:
-    moves = incoming.select(*table.partition_by, F.lit(True).alias("_comes")).unionByName(
-        outgoing.select(*table.partition_by, F.lit(False).alias("_comes"))
+    stored, incoming = table.contents, table.write(changes)
+    offered, rivals = table.load(incoming), stored.only(among)
+    updated = outdated = 0
+    if incoming.folders and rivals.folders:
+        with temporary_copy(_losers(table, table.load(rivals), offered, keys, newest_by)) as losers:
+            losses = _losses(losers, keys)
+            if loss := losses.get("stored"):
+                stored, updated = _without(table, stored, losers, keys, loss), loss.rows
+            if loss := losses.get("incoming"):
+                incoming, outdated = _without(table, incoming, losers, keys, loss), loss.rows
+    counts = MergeCounts(inserted=offered.count() - outdated - updated, updated=updated)
+    if any(counts) or record_as or not table.exists:
+        table.commit(_compacted(table, stored.plus(incoming)), {record_as: counts._asdict()} if record_as else None)
+    return counts
+
+
+def _same_key(keys: Sequence[str], left: str, right: str) -> list[Column]:
+    return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
+
+
+def _losers(
+    table: Table, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """Each key that both have, with the `side` and the `partition` of the row that gives way."""
+    stored, incoming = (
+        rows.select(*keys, F.struct(*newest_by).alias("age"), table.partition_of_row().alias("partition")).alias(side)
+        for side, rows in (("stored", stored), ("incoming", incoming))
+    )
+    is_update = F.col("stored.age") < F.col("incoming.age") if newest_by else F.lit(True)
+    return stored.join(incoming, _same_key(keys, "stored", "incoming")).select(
+        *(f"stored.{key}" for key in keys),
+        F.when(is_update, "stored").otherwise("incoming").alias("side"),
+        F.when(is_update, F.col("stored.partition")).otherwise(F.col("incoming.partition")).alias("partition"),
+    )
+
+
+def _losses(losers: DataFrame, keys: Sequence[str]) -> dict[str, Row]:
+    """For each side that loses rows: how many, the size of their keys, and their partitions."""
+    sides = losers.groupBy("side").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY).alias("key_bytes"),
+        F.collect_set("partition").alias("partitions"),
     )
-    # At most two rows per partition.
-    counts = moves.groupBy(*table.partition_by, "_comes").count().collect()
-    touched = {table.partition_name(row[:-2]) for row in counts}
-    written, updated = (sum(row["count"] for row in counts if row["_comes"] == comes) for comes in (True, False))
-    merged = MergeCounts(written - updated, updated)
-    notes = {record_as: merged._asdict()} if record_as else None
-    if not table.exists:
-        table.overwrite(incoming, notes=notes)
-    elif touched:
-        kept = _join_by_key(table.read(touched), incoming, keys, "left_anti")
-        table.overwrite(kept.unionByName(incoming), touched, notes)
-    elif notes:
-        table.note(notes)
-    return merged
-
-
-def keep_in_step(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Derive anew those partitions of `target` that changed in `source` since it was last derived.
-
-    Both tables have the same partition columns, and `derive` keeps every row in its partition.
-    The source version is committed with the rows, so a job that stops between changing the source
-    and calling this catches up on its next call.
+    return {loss.side: loss for loss in sides.collect()}
+
+
+def _without(table: Table, contents: Contents, losers: DataFrame, keys: Sequence[str], loss: Row) -> Contents:
+    """One side with its losing partitions rewritten. If the keys can be broadcast, no row is shuffled."""
+    gone = losers.where(F.col("side") == loss.side).select(*keys).alias("gone")
+    is_small = loss.key_bytes <= BROADCAST_BYTES
+    rows = table.load(contents.only(loss.partitions)).alias("rows")
+    kept = rows.join(F.broadcast(gone) if is_small else gone, _same_key(keys, "rows", "gone"), "left_anti")
+    return contents.plus(table.write(kept, shuffle=not is_small), replacing=loss.partitions)
+
+
+def _compacted(table: Table, contents: Contents) -> Contents:
+    crowded = {name for name, folders in contents.partitions().items() if folders > MOST_FOLDERS_PER_PARTITION}
+    if not crowded:
+        return contents
+    return contents.plus(table.write(table.load(contents.only(crowded))), replacing=crowded)
+
+
+class Derivation(NamedTuple):
+    """How a `table` is made from a `source` with the same partitions, keeping every row in its partition.
+
+    The source's version is committed with the rows, so a job that stops after changing the source
+    still knows on its next run what is left to do. Without `shuffle`, rows are written by the
+    tasks that read them.
     """
-    derived_from = target.notes.get("source_version")
-    changed = None if derived_from is None else source.partitions_changed_since(derived_from)
-    if changed is None or changed:
-        target.overwrite(derive(source.read(changed)), changed, {"source_version": source.version})
+
+    table: Table
+    source: Table
+    derive: Callable[[DataFrame], DataFrame]
+    shuffle: bool = False
+
+    def rebuild(self, partitions: Collection[str] | None = None) -> None:
+        """Derive the whole table anew, or the named partitions."""
+        rows = self.derive(self.source.read(partitions))
+        self.table.overwrite(rows, partitions, {"source_version": self.source.version}, self.shuffle)
+
+    def catch_up(self) -> None:
+        """Derive anew the partitions that have changed in the source since the table was last derived."""
+        derived_from = self.table.notes.get("source_version")
+        if derived_from is None:
+            self.rebuild()
+            return
+        current = self.source.contents
+        changed = current.partitions_unlike(self.source.contents_at(derived_from))
+        orphaned = self.table.contents.partitions().keys() - current.partitions().keys()
+        if changed or orphaned:
+            self.rebuild(changed | orphaned)

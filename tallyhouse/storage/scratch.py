@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in `spark.checkpoint.dir`.
+    """The folder that the cluster names in `spark.checkpoint.dir`, with Spark's checkpoints pointed into it.
 
     A session on a single machine that names none gets a temporary folder. On a cluster that
     would leave every executor with a folder of its own, so there it is an error.
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if not in_use:
+    if not in_use or not PurePosixPath(urlparse(in_use).path).is_relative_to(urlparse(folder).path):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -41,23 +43,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored_copy(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored_copy(rows: DataFrame) -> DataFrame:
     """Compute line-level rows now and keep them as Parquet.
 
     Unlike a checkpoint, the copy is compressed, is read column by column and has a true size,
     by which Spark decides whether it may be broadcast.
     """
-    folder = folder or new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through_parquet(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """A stored copy in a new folder, which is removed again when the block ends."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    try:
-        yield stored_copy(rows, folder)
-    finally:
-        Files(spark, folder).remove_folder(folder)
+    with Files(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield _through_parquet(rows, f"{folder}/rows")
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Parquet tables that a stopped job cannot leave half-written.
 
 Overwriting Parquet in place is unsafe for a merge: Spark cannot replace what it is reading, a
-partition that loses its last row is left behind, and a stop in mid-commit loses data. So every
-write goes to a new folder, and one small file then says which folders make up the table:
+partition that loses its last row is left behind, and a stop in mid-commit loses data. So Spark
+always writes to a new folder, and one small file then says which folders make up the table:
 
     <table>/write=00002-5f3a9c1e/sales_month=2025-01-01/part-....parquet
     <table>/commits/0000000002.json
@@ -13,61 +13,85 @@ Partitions that a write does not replace keep their files. Nothing is ever delet
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import Files
 
+# What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
-
-
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _column_types(schema: dict) -> dict:
+    return {column["name"]: column["type"] for column in schema["fields"]}
+
+
+class Contents(NamedTuple):
+    """Written rows: their schema and their folders. Partitions are named like 'year=2025/month=3'."""
+
+    schema: dict | None
+    folders: list[str]
+
+    def partitions(self) -> Counter[str]:
+        """The number of folders in each partition."""
+        return Counter(map(_partition_of, self.folders))
+
+    def partitions_unlike(self, other: "Contents") -> set[str]:
+        """The partitions whose folders are not the same in both."""
+        return {_partition_of(folder) for folder in set(self.folders) ^ set(other.folders)}
+
+    def only(self, partitions: Collection[str] | None) -> "Contents":
+        """The named partitions; None names all."""
+        if partitions is None:
+            return self
+        return Contents(self.schema, [folder for folder in self.folders if _partition_of(folder) in partitions])
+
+    def plus(self, added: "Contents", replacing: Collection[str] = ()) -> "Contents":
+        """Both together, after dropping the partitions that are being replaced."""
+        kept = [folder for folder in self.folders if _partition_of(folder) not in replacing]
+        if kept and _column_types(self.schema) != _column_types(added.schema):
+            raise ValueError("The new rows do not have the stored columns; overwrite the whole table to change them")
+        return Contents(added.schema, kept + added.folders)
+
+
+class _Commit(NamedTuple):
+    version: int
+    contents: Contents
+    notes: dict[str, Any]
+
+
+@dataclass
 class Table:
-    """A stored table with one writer at a time. The object sees it as of opening, plus its own writes.
+    """A stored table with one writer at a time. The object sees it as of its first use, plus its own writes.
 
     `partition_by` names date, integer or boolean columns. `sort_by` orders the rows within each
     file. `cluster_by` also gives every file its own range of values, so that a filter skips whole
     files, at the price of a sampling pass; end it with a unique key to split frequent values.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, object] | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
-        self._sort_by = tuple(sort_by)
-        self._cluster_by = tuple(cluster_by)
-        self._format = file_format
-        self._options = dict(options or {})
-        self._files = Files(spark, self.path)
-        commits = self._files.names_in(f"{self.path}/commits")
-        self._head = self._commit_at(int(commits[-1].removesuffix(".json")) if commits else 0)
+    spark: SparkSession
+    path: str
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    options: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
-        return self._head.schema is not None
+        """Whether the table has been written, if only with no rows."""
+        return self.contents.schema is not None
 
     @property
     def version(self) -> int:
@@ -75,97 +99,109 @@ class Table:
         return self._head.version
 
     @property
-    def notes(self) -> Mapping[str, object]:
+    def contents(self) -> Contents:
+        """What makes up the table now."""
+        return self._head.contents
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
         """The job state that was committed together with the rows, such as cursors."""
         return self._head.notes
 
-    def partition_name(self, values: Sequence[object]) -> str:
-        """The name of the partition with these values, like 'year=2025/month=3'."""
-        texts = (_NULL_PARTITION if value is None else str(value).lower() for value in values)
-        return "/".join(f"{column}={text}" for column, text in zip(self.partition_by, texts, strict=True))
-
-    def partitions(self) -> set[str]:
-        """The names of the partitions that hold rows."""
-        return {_partition_of(folder) for folder in self._head.folders}
-
-    def last_partition(self) -> set[str]:
-        """In a table partitioned by one date, the name of the latest partition, if any is dated."""
-        return set(sorted(name for name in self.partitions() if _NULL_PARTITION not in name)[-1:])
+    def contents_at(self, version: int) -> Contents:
+        """What made up the table after that many commits."""
+        return self._read_commit(version).contents
 
-    def partitions_changed_since(self, version: int) -> set[str]:
-        """The names of the partitions that were written or emptied after that version."""
-        changed = set(self._commit_at(version).folders) ^ set(self._head.folders)
-        return {_partition_of(folder) for folder in changed}
-
-    def folders(self) -> list[str]:
-        """The paths of the folders that make up the table now."""
-        return [f"{self.path}/{folder}" for folder in self._head.folders]
+    def partition_of_row(self) -> Column:
+        """The name of the partition that a row belongs in."""
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
     def superseded_folders(self) -> list[str]:
         """The paths of the folders that only earlier versions or stopped writes use."""
         writes = [name for name in self._files.names_in(self.path) if name.startswith("write=")]
         stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._head.folders))]
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self.contents.folders))]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of the named partitions."""
+        return self.load(self.contents.only(partitions))
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows, or those of the named partitions, now or as of an earlier version."""
-        commit = self._head if version is None else self._commit_at(version)
-        if commit.schema is None:
+    def read_last_partition(self) -> DataFrame:
+        """In a table partitioned by one date, the rows of the latest partition that is dated."""
+        return self.read(sorted(name for name in self.contents.partitions() if _NULL_PARTITION not in name)[-1:])
+
+    def load(self, contents: Contents) -> DataFrame:
+        """The rows in these folders, committed or not."""
+        if contents.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        folders = [f for f in commit.folders if partitions is None or _partition_of(f) in partitions]
-        reader = self.spark.read.format(self._format).schema(schema).options(basePath=self.path, **self._options)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+        schema = StructType.fromJson(contents.schema)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(basePath=self.path, **self.options)
+        return reader.load([f"{self.path}/{folder}" for folder in contents.folders]).select(*schema.names)
 
     def overwrite(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
-        notes: Mapping[str, object] | None = None,
+        notes: Mapping[str, Any] | None = None,
         shuffle: bool = True,
-    ) -> "Table":
-        """Put `rows` in place of the whole table, or of the named partitions.
+    ) -> Self:
+        """Put `rows` in place of the whole table, or of the named partitions; rows of others are added."""
+        written = self.write(rows, shuffle)
+        return self.commit(written if partitions is None else self.contents.plus(written, replacing=partitions), notes)
 
-        Rows that fall into other partitions are added to them. Pass `shuffle=False` for rows that
-        already lie well, such as a projection of a table with the same partitions.
-        """
-        kept = [] if partitions is None else [f for f in self._head.folders if _partition_of(f) not in partitions]
-        write = f"write={self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
-        writer = self._laid_out(rows, shuffle).write.format(self._format).options(**self._options)
-        writer.partitionBy(*self.partition_by).save(f"{self.path}/{write}")
-        return self._commit(rows.schema.jsonValue(), kept + self._folders_of(write), notes)
-
-    def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> "Table":
+    def append(self, rows: DataFrame) -> Self:
         """Add rows without rewriting any stored file."""
-        return self.overwrite(rows, partitions=(), notes=notes)
+        return self.overwrite(rows, partitions=())
 
-    def note(self, notes: Mapping[str, object]) -> "Table":
-        """Commit job state alone."""
-        return self._commit(self._head.schema, self._head.folders, notes)
+    def write(self, rows: DataFrame, shuffle: bool = True) -> Contents:
+        """Write rows to new folders, which are no part of the table until they are committed.
 
-    def _laid_out(self, rows: DataFrame, shuffle: bool) -> DataFrame:
-        order = [*self.partition_by, *self._cluster_by, *self._sort_by]
-        if shuffle and self._cluster_by:
-            rows = rows.repartitionByRange(*self.partition_by, *self._cluster_by)
+        Pass `shuffle=False` for rows that already lie well, such as a projection of a table with
+        the same partitions.
+        """
+        if shuffle and self.cluster_by:
+            rows = rows.repartitionByRange(*self.partition_by, *self.cluster_by)
         elif shuffle:
             # Adaptive execution splits a large partition over many tasks and joins small ones.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*order) if order else rows
+        if order := [*self.partition_by, *self.cluster_by, *self.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        write = f"write={self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
+        writer.save(f"{self.path}/{write}")
+        return Contents(rows.schema.jsonValue(), self._folders_of(write))
+
+    def commit(self, contents: Contents, notes: Mapping[str, Any] | None = None) -> Self:
+        """Make these folders the table, in one step with the notes. Fails if another writer came first."""
+        commit = _Commit(self.version + 1, contents, {**self.notes, **(notes or {})})
+        text = json.dumps({**contents._asdict(), "notes": commit.notes})
+        self._files.create_text(self._commit_path(commit.version), text)
+        self._head = commit
+        return self
 
-    def _folders_of(self, write: str) -> list[str]:
-        folders = [write]
-        for _ in self.partition_by:
-            folders = [f"{f}/{name}" for f in folders for name in self._files.names_in(f"{self.path}/{f}")]
-        return folders
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    @cached_property
+    def _head(self) -> _Commit:
+        commits = self._files.names_in(f"{self.path}/commits")
+        return self._read_commit(int(commits[-1].removesuffix(".json")) if commits else 0)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
-    def _commit_at(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._files.read_text(self._commit_path(version)))) if version else _Commit()
+    def _read_commit(self, version: int) -> _Commit:
+        stored = json.loads(self._files.read_text(self._commit_path(version))) if version else {}
+        contents = Contents(stored.get("schema"), stored.get("folders", []))
+        for folder in contents.folders[:1]:
+            if [level.partition("=")[0] for level in folder.split("/")[1:]] != list(self.partition_by):
+                raise ValueError(f"{self.path}/{folder} is not partitioned by {list(self.partition_by)}")
+        return _Commit(version, contents, stored.get("notes", {}))
 
-    def _commit(self, schema: dict | None, folders: list[str], notes: Mapping[str, object] | None) -> "Table":
-        commit = _Commit(self.version + 1, schema, folders, {**self.notes, **(notes or {})})
-        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        self._head = commit
-        return self
+    def _folders_of(self, write: str) -> list[str]:
+        folders = [write]
+        for _ in self.partition_by:
+            folders = [f"{outer}/{name}" for outer in folders for name in self._files.names_in(f"{self.path}/{outer}")]
+        return folders

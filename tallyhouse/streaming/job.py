@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +18,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def _table(self, name: str, **layout) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", **layout)
-
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row work. Done on the stream itself, it decides which columns the source reads."""
+        """Any row-by-row work. Done on the stream itself, it decides which columns the source reads."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -35,10 +33,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval like '5 minutes', or without one until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self.apply(batch)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has landed, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _table(self, name: str, **layout: Any) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", **layout)

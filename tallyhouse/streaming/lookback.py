@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
+from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
-from tallyhouse.models.staging import newest_lines, typed_deliveries
+from tallyhouse.models.staging import staged_lines
 from tallyhouse.quality.lateness import load_frontiers
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import DELIVERY_ORDER, LOAD_ID, ROW_ID
+from tallyhouse.sources.schemas import DELIVERY_ORDER, LOAD_ID, RAW_COLUMNS, ROW_ID
 from tallyhouse.storage.merge import upsert
-from tallyhouse.storage.scratch import temporary_copy
 from tallyhouse.streaming.job import StreamJob
 
 
 class LookbackStream(StreamJob):
-    """Merges the rows that come in time into `lines`, and keeps the others in `late` for a full refresh.
+    """Merges the rows that come in time into `lines`, and keeps the others unchanged in `late` for a full refresh.
 
     A row is late if it is dated more than the look-back before the latest day of all earlier loads.
     Spark's own watermark moves per micro-batch and drops what is late; here the latest day is kept
@@ -29,29 +29,30 @@ class LookbackStream(StreamJob):
         self._lookback_days = lookback_days
         self.loads = self._table("loads", sort_by=[LOAD_ID])
         self.lines = self._table("lines", partition_by=["sales_month"], sort_by=["invoice_id"])
-        self.late = self._table("late", partition_by=["sales_month"], sort_by=["invoice_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_sales_month(typed_deliveries(stream))
+        self.late = self._table("late", partition_by=["sales_month"])
 
     def apply(self, batch: DataFrame) -> None:
-        with temporary_copy(batch) as stored:
-            rows = stored.where("transaction_date is not null")
-            days = rows.select(LOAD_ID, "transaction_date")
-            if self.loads.exists:
-                days = days.unionByName(self.loads.read().select(*days.columns))
-            frontiers = self.loads.overwrite(load_frontiers(days), shuffle=False).read().select(LOAD_ID, "frontier_date")
-            is_late = F.coalesce(F.date_diff("frontier_date", "transaction_date") > self._lookback_days, F.lit(False))
-            judged = rows.join(frontiers, LOAD_ID)
-            on_time, late = (judged.where(verdict).select(*rows.columns) for verdict in (~is_late, is_late))
-            run_together(
-                self.spark,
-                lambda: upsert(self.lines, newest_lines(on_time), ["invoice_id"], newest_by=DELIVERY_ORDER),
-                lambda: upsert(self.late, late.dropDuplicates([ROW_ID]), [ROW_ID]),
-            )
+        rows = batch.withColumn("transaction_date", parse_day("date")).where("transaction_date is not null")
+        rows = rows.join(self._advance_frontiers(rows), LOAD_ID)
+        is_late = F.coalesce(F.date_diff("frontier_date", "transaction_date") > self._lookback_days, F.lit(False))
+        on_time = with_sales_month(staged_lines(rows.where(~is_late)))
+        late = with_sales_month(rows.where(is_late)).select(*RAW_COLUMNS, "sales_month").distinct()
+        run_together(
+            self.spark,
+            lambda: upsert(self.lines, on_time, ["invoice_id"], newest_by=DELIVERY_ORDER),
+            lambda: upsert(self.late, late, [ROW_ID]),
+        )
 
     def result(self) -> DataFrame:
         """Per month: the lines kept and their revenue, and the rows set aside."""
-        kept = self.lines.read().groupBy("sales_month").agg(F.count("*").alias("line_count"), total("revenue").alias("total_revenue"))
+        figures = (F.count("*").alias("line_count"), total("revenue").alias("total_revenue"))
+        kept = self.lines.read().groupBy("sales_month").agg(*figures)
         late = self.late.read().groupBy("sales_month").agg(F.count("*").alias("late_rows"))
         return kept.join(late, "sales_month", "full").fillna(0)
+
+    def _advance_frontiers(self, rows: DataFrame) -> DataFrame:
+        """Store the latest day of each load in these rows, and return every load's `frontier_date`."""
+        days = rows.select(LOAD_ID, "transaction_date")
+        if self.loads.exists:
+            days = days.unionByName(self.loads.read().select(*days.columns))
+        return self.loads.overwrite(load_frontiers(days), shuffle=False).read().select(LOAD_ID, "frontier_date")

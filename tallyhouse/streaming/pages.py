@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total
-from tallyhouse.functions.parsing import parse_decimal
-from tallyhouse.plans.ingest import RawZone, load_records
-from tallyhouse.sources.pages import page_records
+from tallyhouse.plans.ingest import load_pages, month_totals
+from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -19,22 +17,16 @@ class PageStream(StreamJob):
         super().__init__(spark, folder)
         self.zone = RawZone(spark, self.folder)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return page_records(stream)
-
     def apply(self, batch: DataFrame) -> None:
-        load_records(self.zone, batch)
+        load_pages(self.zone, batch)
         self.zone.publish()
 
     def result(self) -> DataFrame:
         """Per month asked for: its responses and accepted records, and the lines that they won."""
-        responses = self.zone.responses.read().groupBy("month_start").agg(
-            F.count("*").alias("response_count"), F.count_if(~F.col("is_good")).alias("rejected_responses"), F.sum("accepted_records").alias("accepted_records")
-        )
-        lines = (
-            self.zone.lines.read()
-            .where("response_id is not null")
-            .groupBy(F.make_date("year", "month", F.lit(1)).alias("month_start"))
-            .agg(F.count("*").alias("line_count"), total(parse_decimal("sale_dollars")).alias("total_revenue"))
+        responses, lines = self.zone.responses.read(), self.zone.lines.read().where("response_id is not null")
+        months = responses.groupBy("month_start").agg(
+            F.count("*").alias("response_count"),
+            F.count_if(~F.col("is_good")).alias("rejected_responses"),
+            F.sum("accepted_records").alias("accepted_records"),
         )
-        return responses.join(lines, "month_start", "left").fillna(0)
+        return months.join(month_totals(lines), "month_start", "left").fillna(0)

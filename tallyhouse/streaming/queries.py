@@ -27,7 +27,9 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized fact as a stream of raw loads leaves it, with each line's load."""
     fact = _drained(FactStream, spark, data_dir, Views(spark, data_dir).mappings)
-    return fact.select("invoice_id", "transaction_date", "store_id", VENDOR, CATEGORY, "revenue", "volume_liters_sold", LOAD_ID)
+    return fact.select(
+        "invoice_id", "transaction_date", "store_id", VENDOR, CATEGORY, "revenue", "volume_liters_sold", LOAD_ID
+    )
 
 
 def stream_lookback_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly vendor revenue, market share and concentration, kept current from the stream."""
-    return _drained(VendorShareStream, spark, data_dir, Inputs(spark, data_dir).read("vendor_mapping"))
+    return _drained(VendorShareStream, spark, data_dir, Views(spark, data_dir).mappings)
 
 
 def stream_store_churn(spark: SparkSession, data_dir: str) -> DataFrame:

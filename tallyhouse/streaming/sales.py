@@ -12,7 +12,7 @@ from tallyhouse.models.marts import VENDOR, monthly_cells, with_churn, with_mark
 from tallyhouse.models.silver import core_lines, sales_fact, standardized_lines, with_sales_month, with_standard_vendor
 from tallyhouse.models.staging import newest_lines, typed_deliveries
 from tallyhouse.sources.schemas import DELIVERY_ORDER
-from tallyhouse.storage.merge import keep_in_step, upsert
+from tallyhouse.storage.merge import Derivation, upsert
 from tallyhouse.storage.scratch import checkpointed
 from tallyhouse.streaming.job import StreamJob
 
@@ -57,11 +57,15 @@ class MonthlySummaryStream(StreamJob):
         """The summary rows of whole months of dated lines, with their `sales_month`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_sales_month(typed_deliveries(stream)).select("invoice_id", "sales_month", *self.line_columns, *DELIVERY_ORDER)
+        deliveries = with_sales_month(typed_deliveries(stream))
+        return deliveries.select("invoice_id", "sales_month", *self.line_columns, *DELIVERY_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
         upsert(self.lines, newest_lines(batch), ["invoice_id"], newest_by=DELIVERY_ORDER)
-        keep_in_step(self.summary, self.lines, lambda lines: self.summarize(lines.where("sales_month is not null")))
+        Derivation(self.summary, self.lines, self._summarize_dated, shuffle=True).catch_up()
+
+    def _summarize_dated(self, lines: DataFrame) -> DataFrame:
+        return self.summarize(lines.where("sales_month is not null"))
 
 
 class DailyRevenueStream(MonthlySummaryStream):
@@ -70,8 +74,11 @@ class DailyRevenueStream(MonthlySummaryStream):
     line_columns = ("transaction_date", "revenue", "volume_liters_sold")
 
     def summarize(self, lines: DataFrame) -> DataFrame:
-        return lines.groupBy("sales_month", "transaction_date", transaction_type("revenue").alias("transaction_type")).agg(
-            F.count("*").alias("line_count"), total("revenue").alias("total_revenue"), total("volume_liters_sold").alias("total_volume")
+        kind = transaction_type("revenue").alias("transaction_type")
+        return lines.groupBy("sales_month", "transaction_date", kind).agg(
+            F.count("*").alias("line_count"),
+            total("revenue").alias("total_revenue"),
+            total("volume_liters_sold").alias("total_volume"),
         )
 
     def result(self) -> DataFrame:
@@ -83,14 +90,15 @@ class VendorShareStream(MonthlySummaryStream):
 
     line_columns = ("vendor_name", "revenue", "volume_liters_sold")
 
-    def __init__(self, spark: SparkSession, folder: str, vendor_mapping: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, mappings: Mappings):
         super().__init__(spark, folder)
-        self._vendor_mapping = vendor_mapping
+        self._mappings = mappings
 
     def summarize(self, lines: DataFrame) -> DataFrame:
-        named = with_standard_vendor(lines.where("vendor_name is not null"), self._vendor_mapping)
+        named = with_standard_vendor(lines.where("vendor_name is not null"), self._mappings.vendors)
         cells = checkpointed(monthly_cells(named, [VENDOR]).fillna(0.0))
-        return with_market_shares(cells, cells).select("sales_month", VENDOR, "transaction_count", "total_revenue", "revenue_share", "hhi_index")
+        shares = with_market_shares(cells, cells)
+        return shares.select("sales_month", VENDOR, "transaction_count", "total_revenue", "revenue_share", "hhi_index")
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -114,9 +122,9 @@ class StoreChurnStream(MonthlySummaryStream):
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
-        months = self.summary.read()
-        stores = months.where("store_id is not null").groupBy("store_id").agg(F.max("last_purchase_date").alias("last_purchase_date"))
-        self.status.overwrite(with_churn(stores, self.summary.read(self.summary.last_partition())), shuffle=False)
+        months = self.summary.read().where("store_id is not null")
+        stores = months.groupBy("store_id").agg(F.max("last_purchase_date").alias("last_purchase_date"))
+        self.status.overwrite(with_churn(stores, self.summary.read_last_partition()), shuffle=False)
 
     def result(self) -> DataFrame:
         return self.status.read().drop("churn_stage")
