@@ -1,5 +1,6 @@
 """Where and how the warehouse's tables are stored."""
 
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,27 +29,26 @@ class Warehouse:
         self.vendor_mapping = table("seeds", "vendor_mapping")
         self.category_mapping = table("seeds", "category_mapping")
 
-        self.staging = table("silver", "stg_sales", partition_by=period, sort_by=["invoice_id"])
+        self.staging = table("silver", "stg_sales", partition_by=period, cluster_by=["invoice_id"])
         self.geography = table("silver", "geography_refined", partition_by=period)
-        self.core = table("silver", "sales_core", partition_by=period, sort_by=["vendor_name", "county"])
+        self.core = table("silver", "sales_core", partition_by=period, cluster_by=["vendor_name", "county"])
         self.standardized = table(
-            "silver", "sales_standardized", partition_by=period, sort_by=[VENDOR, "category_group"]
+            "silver", "sales_standardized", partition_by=period, cluster_by=[VENDOR, "category_group"]
         )
 
-        self.store_history = table("snapshots", "store_history", partition_by=["is_current"], sort_by=["store_id"])
-        self.dim_store = table("dimensions", "dim_store", sort_by=["store_id", "valid_from"])
-        self.dim_date = table("dimensions", "dim_date", sort_by=["date_day"])
-        self.dim_month = table("dimensions", "dim_month", sort_by=["month_start_date"])
+        self.store_history = table("snapshots", "store_history", partition_by=["is_current"], cluster_by=["store_id"])
+        self.dim_store = table("dimensions", "dim_store", cluster_by=["store_id", "valid_from"])
+        self.dim_date = table("dimensions", "dim_date", cluster_by=["date_day"])
+        self.dim_month = table("dimensions", "dim_month", cluster_by=["month_start_date"])
 
-        self.fact = table(
-            "gold", "fct_sales", partition_by=period, cluster_by=[VENDOR, "category_group", "county", "invoice_id"]
-        )
-        self.category_mart = table("gold", "category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
-        self.vendor_mart = table("gold", "vendor_monthly", cluster_by=[VENDOR, "sales_month"])
-        self.county_mart = table("gold", "county_monthly", cluster_by=["county", "sales_month"])
-        self.store_mart = table("gold", "store_performance", cluster_by=["county", "store_id"])
+        self.fact = table("gold", "fct_sales", partition_by=period, cluster_by=[VENDOR, "category_group", "county"])
+        mart = partial(table, "gold", disjoint_files=True)
+        self.category_mart = mart("category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
+        self.vendor_mart = mart("vendor_monthly", cluster_by=[VENDOR, "sales_month"])
+        self.county_mart = mart("county_monthly", cluster_by=["county", "sales_month"])
+        self.store_mart = mart("store_performance", cluster_by=["county", "store_id"])
 
-        self.test_results = table("quality", "test_results", sort_by=["test_name"])
+        self.test_results = table("quality", "test_results", cluster_by=["test_name"])
 
         self.extracts = {
             name: table("dashboard", f"{name}_extract") for name in ("fact", "store", "category", "vendor", "county")

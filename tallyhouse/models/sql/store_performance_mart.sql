@@ -8,7 +8,8 @@ SELECT
     category_diversity,
     vendor_diversity,
     inactivity_days,
-    ['NO_ACTIVITY', 'ACTIVE', 'AT_RISK_30_60', 'AT_RISK_60_90', 'CHURNED_90_PLUS'][coalesce(stage, 0) + 1] AS churn_status,
+    ['NO_ACTIVITY', 'ACTIVE', 'AT_RISK_30_60', 'AT_RISK_60_90', 'CHURNED_90_PLUS'][coalesce(stage, 0) + 1]
+        AS churn_status,
     coalesce(stage, 0) AS churn_stage
 FROM store_totals s
 LEFT JOIN (

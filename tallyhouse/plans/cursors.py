@@ -22,7 +22,7 @@ class CursorExtract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.rows = Table(spark, folder, partition_by=MONTH_FOLDERS, sort_by=["date"])
+        self.rows = Table(spark, folder, partition_by=MONTH_FOLDERS, cluster_by=["date"])
 
     def cursors(self) -> dict[date, date]:
         """For the first day of each month that has rows, its latest accepted day."""

@@ -23,10 +23,10 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.lines = Table(spark, f"{root}/sales_raw", partition_by=MONTH_FOLDERS, sort_by=[LINE_KEY])
-        self.responses = Table(spark, f"{root}/responses", partition_by=["month_start"], sort_by=["response_id"])
+        self.lines = Table(spark, f"{root}/sales_raw", partition_by=MONTH_FOLDERS, cluster_by=[LINE_KEY])
+        self.responses = Table(spark, f"{root}/responses", partition_by=["month_start"], cluster_by=["response_id"])
         self.count_report = Table(
-            spark, f"{root}/count_report", sort_by=["month_start"], file_format="csv", options=_CSV
+            spark, f"{root}/count_report", cluster_by=["month_start"], file_format="csv", options=_CSV
         )
 
     @classmethod

@@ -46,8 +46,8 @@ class Sources:
 def full_refresh(warehouse: Warehouse, sources: Sources) -> dict[str, int]:
     """Replace every table but the store history, run the data tests, and return their failures.
 
-    The lines are shuffled twice for staging (by key, then by date) and once to cluster the fact.
-    The tables in between are projections, written from the partitions that they read.
+    The lines are shuffled only for staging: by key, then by date. The tables from there to the
+    fact are projections, each sorted and written by the tasks that read the one before.
     """
     run_together(
         warehouse.spark,
@@ -132,7 +132,7 @@ def _follow_staging(warehouse: Warehouse, sources: Sources, follow: _Follow) ->
     standardized = Derivation(
         warehouse.standardized, warehouse.core, lambda lines: silver.standardized_lines(lines, mappings)
     )
-    fact = Derivation(warehouse.fact, warehouse.standardized, silver.sales_fact, shuffle=True)
+    fact = Derivation(warehouse.fact, warehouse.standardized, silver.sales_fact)
 
     def update_fact() -> None:
         follow(core, ["invoice_id"])

@@ -5,7 +5,8 @@ WITH numbers AS (
             COLUMNS(['state_bottle_cost', 'state_bottle_retail', 'sale_bottles', 'sale_dollars', 'sale_liters']),
             '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1
         ) AS DOUBLE) AS '\0'
-    FROM sales_raw
+    -- A row of nulls counts for no pair, but gives an empty table a matrix too.
+    FROM (SELECT * FROM sales_raw UNION ALL BY NAME SELECT NULL AS store)
 ), cells AS MATERIALIZED (
     SELECT * FROM (SELECT *, CASE WHEN sale_dollars <= 0 THEN 'RETURN' ELSE 'SALE' END AS kind FROM numbers)
     UNPIVOT INCLUDE NULLS (

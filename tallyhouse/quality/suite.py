@@ -65,11 +65,13 @@ def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
 
     A failing test stops nothing. Failures are logged, and all counts are stored in the warehouse.
     """
-    core, stores = warehouse.core.read(), warehouse.store_mart.read()
+    staging, core, stores = warehouse.staging.read(), warehouse.core.read(), warehouse.store_mart.read()
     fact = warehouse.fact.read().where(F.col("sales_month").between(CALENDAR_START, CALENDAR_END))
     results = run_together(
         warehouse.spark,
-        partial(_test_keys, raw, warehouse.staging.read(), core),
+        partial(_count_violations, source_unique=[checks.repeated_keys(raw, [LINE_KEY])]),
+        partial(_count_violations, staging_unique=[checks.repeated_keys(staging, ["invoice_id", ROW_ID])]),
+        partial(_count_violations, staging_unique=[checks.repeated_keys(core, ["invoice_id"])]),
         partial(_test_rules, core, {**line_rules(), "city_not_null": checks.any_null("city")}),
         partial(_test_monthly_mart, warehouse.category_mart.read(), fact, CATEGORY_SERIES, is_grid=False),
         partial(_test_monthly_mart, warehouse.vendor_mart.read(), fact, [VENDOR], is_grid=True),
@@ -89,11 +91,6 @@ def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
     return dict(failures)
 
 
-def _test_keys(raw: DataFrame, staging: DataFrame, core: DataFrame) -> dict[str, int]:
-    repeated = (checks.repeated_keys(staging, ["invoice_id", ROW_ID]), checks.repeated_keys(core, ["invoice_id"]))
-    return _count_violations(source_unique=[checks.repeated_keys(raw, [LINE_KEY])], staging_unique=repeated)
-
-
 def _test_rules(rows: DataFrame, rules: Mapping[str, Column]) -> dict[str, int]:
     """The failures of any number of rules, from one scan."""
     return rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items())).first().asDict()

@@ -75,16 +75,16 @@ class _Commit(NamedTuple):
 class Table:
     """A stored table with one writer at a time. The object sees it as of its first use, plus its own writes.
 
-    `partition_by` names date, integer or boolean columns. `sort_by` orders the rows within each
-    file. `cluster_by` also gives every file its own range of values, so that a filter skips whole
-    files, at the price of a sampling pass; end it with a unique key to split frequent values.
+    `partition_by` names date, integer or boolean columns. `cluster_by` sorts the rows of each file,
+    so that a filter on those columns skips most of its pages. With `disjoint_files`, every file
+    also gets its own range of values. That takes a sampling pass, which is cheap only for aggregates.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    disjoint_files: bool = False
     file_format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
@@ -160,12 +160,12 @@ class Table:
         Pass `shuffle=False` for rows that already lie well, such as a projection of a table with
         the same partitions.
         """
-        if shuffle and self.cluster_by:
+        if self.disjoint_files:
             rows = rows.repartitionByRange(*self.partition_by, *self.cluster_by)
         elif shuffle:
             # Adaptive execution splits a large partition over many tasks and joins small ones.
             rows = rows.hint("rebalance", *self.partition_by)
-        if order := [*self.partition_by, *self.cluster_by, *self.sort_by]:
+        if order := [*self.partition_by, *self.cluster_by]:
             rows = rows.sortWithinPartitions(*order)
         write = f"write={self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)

@@ -27,8 +27,8 @@ class LookbackStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
         super().__init__(spark, folder)
         self._lookback_days = lookback_days
-        self.loads = self._table("loads", sort_by=[LOAD_ID])
-        self.lines = self._table("lines", partition_by=["sales_month"], sort_by=["invoice_id"])
+        self.loads = self._table("loads", cluster_by=[LOAD_ID])
+        self.lines = self._table("lines", partition_by=["sales_month"], cluster_by=["invoice_id"])
         self.late = self._table("late", partition_by=["sales_month"])
 
     def apply(self, batch: DataFrame) -> None:

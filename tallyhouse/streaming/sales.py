@@ -25,7 +25,7 @@ class FactStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, mappings: Mappings):
         super().__init__(spark, folder)
         self._mappings = mappings
-        self.fact = self._table("fact", partition_by=_BY_MONTH, sort_by=[VENDOR, "category_group", "county"])
+        self.fact = self._table("fact", partition_by=_BY_MONTH, cluster_by=[VENDOR, "category_group", "county"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return core_lines(typed_deliveries(stream), *DELIVERY_ORDER)
@@ -115,7 +115,7 @@ class StoreChurnStream(MonthlySummaryStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.status = self._table("status", sort_by=["store_id"])
+        self.status = self._table("status", cluster_by=["store_id"])
 
     def summarize(self, lines: DataFrame) -> DataFrame:
         return lines.groupBy("sales_month", "store_id").agg(F.max("transaction_date").alias("last_purchase_date"))

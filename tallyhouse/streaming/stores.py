@@ -19,8 +19,8 @@ class StoreHistoryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sightings = self._table("sightings", sort_by=["store_id"])
-        self.history = self._table("history", sort_by=["store_id", "version"])
+        self.sightings = self._table("sightings", cluster_by=["store_id"])
+        self.history = self._table("history", cluster_by=["store_id", "version"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return store_sightings(stream)

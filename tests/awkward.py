@@ -5,6 +5,7 @@ lists, so that ties, totals of zero and repeated keys are common.
 """
 
 import json
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -29,15 +30,21 @@ AMOUNTS = (
     *("500000", "500000.01", "-100000", "-100000.5", "1e3", "NaN", "$5", "5,10", ".5", "5.", "5\n", "", None),
 )
 COUNTS = ("1", "2", "12", "0", "-3", " 6 ", "12.0", "many", "", None)
-ODD_DAYS = ("2019-12-31", "2024-02-30", "2024-13-01", "2024-3-1", "2024", "03/11/2024", "2024-03-11 10:00", "2024-03-11\n", "")
-BAD_BODIES = (None, "", "null", "<html>", '{"error":true}', '[{"invoice_line_no":"cut"},{"inv', "[1]", "[[]]", "[null]", "[] []", "[{'a':1}]")
+ODD_DAYS = (
+    *("2019-12-31", "2024-02-30", "2024-13-01", "2024-3-1", "2024"),
+    *("03/11/2024", "2024-03-11 10:00", "2024-03-11\n", ""),
+)
+BAD_BODIES = (
+    *(None, "", "null", "<html>", '{"error":true}', '[{"invoice_line_no":"cut"},{"inv'),
+    *("[1]", "[[]]", "[null]", "[] []", "[{'a':1}]"),
+)
 
 
 def _record(draw: random.Random, key: str | None, day: date) -> dict:
-    written = draw.choice(ODD_DAYS) if draw.random() < 0.06 else f"{day}{draw.choice(('', 'T00:00:00.000', 'T23:59:59'))}"
+    time = draw.choice(("", "T00:00:00.000", "T23:59:59"))
     return {
         "invoice_line_no": key,
-        "date": written,
+        "date": draw.choice(ODD_DAYS) if draw.random() < 0.06 else f"{day}{time}",
         "store": draw.choice(STORES),
         "name": draw.choice(("Corner Shop", "corner shop ", "Café", None)),
         "address": draw.choice(("1 Main St", "", None)),
@@ -65,10 +72,10 @@ def _sales_raw(draw: random.Random) -> list[dict]:
     loads = [datetime(2023, 11, 6, tzinfo=UTC) + timedelta(days=21 * number) for number in range(26)]
     for number in range(700):
         loaded = draw.choice(loads)
-        day = loaded.date() - timedelta(draw.choice((draw.randrange(21), draw.randrange(21), draw.randrange(20, 45), draw.randrange(200))))
+        day = loaded.date() - timedelta(draw.randrange(draw.choice((21, 21, 45, 200))))
         key = "busy" if number % 4 == 0 else draw.choice(("k{}", "k{}", "K{}", "k{} ")).format(draw.randrange(200))
-        row = {**_record(draw, key, day), "_dlt_load_id": f"{loaded.timestamp():.6f}", "_dlt_id": f"{draw.getrandbits(48):x}"}
-        rows += [row] * draw.choice((1, 1, 1, 1, 2))
+        stamps = {"_dlt_load_id": f"{loaded.timestamp():.6f}", "_dlt_id": f"{draw.getrandbits(48):x}"}
+        rows += [_record(draw, key, day) | stamps] * draw.choice((1, 1, 1, 1, 2))
     beyond_calendar = {**_record(draw, "future", date(2031, 1, 5)), "date": "2031-01-05"}
     return [*rows, {**beyond_calendar, "_dlt_load_id": "1790000000.000000", "_dlt_id": "future"}]
 
@@ -82,7 +89,9 @@ def _source_pages(draw: random.Random) -> list[dict]:
             key = draw.choice((f"k{draw.randrange(60)}", f"new{draw.randrange(60)}", "busy", None))
             record = _record(draw, key, month + timedelta(draw.randrange(-2, 33)))
             extra = draw.choice(({}, {}, {"delivery": {"store": "nested", "legs": [1, 2]}}, {"Store": None}))
-            records.append({**{name: value for name, value in record.items() if value is not None or draw.random() < 0.3}, **extra})
+            sent = {name: value for name, value in record.items() if value is not None or draw.random() < 0.3}
+            records.append(sent | extra)
+        body = json.dumps(records, ensure_ascii=draw.random() < 0.5)
         pages.append(
             {
                 "response_id": response_id,
@@ -91,7 +100,7 @@ def _source_pages(draw: random.Random) -> list[dict]:
                 "page_number": draw.randrange(1, 4),
                 "fetched_at": datetime(2025, 7, 1, tzinfo=UTC) + timedelta(minutes=response_id),
                 "http_status": draw.choice((200,) * 8 + (503, None)),
-                "body": draw.choice(BAD_BODIES) if draw.random() < 0.2 else json.dumps(records, ensure_ascii=draw.random() < 0.5),
+                "body": draw.choice(BAD_BODIES) if draw.random() < 0.2 else body,
             }
         )
     return pages
@@ -113,8 +122,14 @@ def _store_snapshots(draw: random.Random) -> list[dict]:
     rows = []
     for store_id in ("1", "2", "3", "10", "", "idle"):
         for batch in draw.sample(range(20), draw.randrange(1, 12)):
-            attributes = {"store_name": draw.choice(("Shop", " shop", "Shop", None)), "city": draw.choice(("Ash", "ash", None)), "county": "North"}
-            rows += [{"store_id": store_id, "batch_date": date(2023, 12, 15) + timedelta(days=20 * batch), **attributes}] * draw.choice((1, 2))
+            row = {
+                "store_id": store_id,
+                "batch_date": date(2023, 12, 15) + timedelta(days=20 * batch),
+                "store_name": draw.choice(("Shop", " shop", "Shop", None)),
+                "city": draw.choice(("Ash", "ash", None)),
+                "county": "North",
+            }
+            rows += [row] * draw.choice((1, 2))
     return rows
 
 
@@ -175,7 +190,11 @@ def land_file(folder: Path, table: str, rows: list[dict]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    number = len(list(target.iterdir()))
+    file = target / f"part-{number:04d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+    # A stream takes files by their time of change, which must therefore not tie.
+    os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -1,57 +1,67 @@
-"""Helpers for building input rows and for comparing results."""
+"""Helpers for building input rows, for stopping jobs half-way and for comparing results."""
 
-import inspect
+import itertools
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
-from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import small_frame
-from tallyhouse.sources.schemas import INPUT_TABLES, RAW_COLUMNS, SALES_RAW
+from tallyhouse.sources.schemas import INPUT_TABLES, LINE_KEY, LOAD_ID, RAW_COLUMNS, ROW_ID, SALES_RAW
+from tallyhouse.storage.table import Table
 
 
 def data_folder(size: str) -> str:
+    """The folder of the sample tables of one size, such as 'sf0.01'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def delivery(key: str, day: str = "2024-03-11", load: int = 1, **fields: str | None) -> dict:
     """A raw row of the given load, with null in every field that is not given."""
-    row = {"invoice_line_no": key, "date": day, "_dlt_load_id": f"{1_700_000_000 + load}.000000", "_dlt_id": f"{key}/{load}", **fields}
+    row = {LINE_KEY: key, "date": day, LOAD_ID: f"{1_700_000_000 + load}.000000", ROW_ID: f"{key}/{load}", **fields}
     return {column: row.get(column) for column in RAW_COLUMNS}
 
 
 def raw_frame(spark: SparkSession, deliveries: Iterable[dict]) -> DataFrame:
+    """The deliveries as a raw table."""
     return small_frame(spark, [row.values() for row in deliveries], SALES_RAW)
 
 
-def _comparable(value: object) -> object:
-    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run the block with other settings."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns))
-    return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
+@contextmanager
+def stopped_at_commit(table_name: str, number: int = 1) -> Iterator[None]:
+    """Expect the block to die just before its n-th commit to a table, with that commit's files written."""
+    commit, commits = Table.commit, itertools.count(1)
 
+    def commit_or_stop(table: Table, *arguments):
+        if table.path.endswith(f"/{table_name}") and next(commits) == number:
+            raise InterruptedError("stopped by the test")
+        return commit(table, *arguments)
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples, sorted by their values other than doubles. Times are in UTC, without a zone."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    expected = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test")
+    with patch.object(Table, "commit", commit_or_stop), expected:
+        yield
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -59,10 +69,38 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(database.sql(statement))
 
 
+def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted by their values other than doubles. Times are in UTC, without a zone."""
+    table = _as_arrow(rows)
+    values = (map(_comparable, table[name].to_pylist()) for name in columns or table.column_names)
+    return sorted(zip(*values), key=lambda row: [_sort_key(value) for value in row if not isinstance(value, float)])
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same columns, types and rows, in any row order, with doubles equal up to rounding."""
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert _kinds(actual) == _kinds(expected), set(_kinds(actual)) ^ set(_kinds(expected))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    for left, right in zip(rows_of(actual), rows_of(expected)):
+        assert left == right or all(map(_same, left, right)), f"{left} is not {right}"
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def _comparable(value: object) -> object:
+    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
+
+
+def _sort_key(value: object) -> tuple:
+    return (value is None, type(value).__name__, 0 if value is None else value)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
@@ -71,13 +109,3 @@ def _same(left: object, right: object) -> bool:
 
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
-
-
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
-    """The same columns, types and rows, in any row order, with doubles equal up to rounding."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert _kinds(actual) == _kinds(expected), set(_kinds(actual)) ^ set(_kinds(expected))
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert left == right or all(map(_same, left, right)), f"{left} is not {right}"
