@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
 from tallyhouse.models.staging import staged_lines
 from tallyhouse.rules import LOOKBACK_DAYS
@@ -45,6 +46,20 @@ def lookback_start(lines: DataFrame, days: int = LOOKBACK_DAYS) -> date | None:
     return latest - min(timedelta(days), latest - date.min)
 
 
+def next_lookback_start(table: Table, days: int = LOOKBACK_DAYS) -> date | None:
+    """The first day that the table's next merge covers, from its last partition alone; None for all days."""
+    return lookback_start(table.read_last_partition(), days) if table.exists else None
+
+
+def loads_reaching(raw: DataFrame, start: date | None) -> DataFrame:
+    """The raw rows from the first load on that has a row dated `start` or later.
+
+    Earlier loads can neither supply a line of the look-back nor outrank one, so they need not be staged.
+    """
+    first_load = start and raw.where(parse_day("date") >= start).agg(F.min(LOAD_ID)).first()[0]
+    return raw.where(F.col(LOAD_ID) >= first_load) if first_load else raw
+
+
 def in_lookback(start: date | None) -> Column:
     """Whether a line is dated from `start` on, in a form that prunes month and day partitions alike."""
     if start is None:
@@ -57,5 +72,4 @@ def merge_lookback(table: Table, lines: DataFrame, keys: Sequence[str], days: in
 
     Older and undated lines stay as they are stored, or absent. A table without a dated row takes all.
     """
-    start = lookback_start(table.read_last_partition(), days) if table.exists else None
-    return upsert(table, lines.where(in_lookback(start)), keys)
+    return upsert(table, lines.where(in_lookback(next_lookback_start(table, days))), keys)

@@ -139,7 +139,9 @@ def core_lookback_merge(spark: SparkSession, data_dir: str, first_run: datetime
     """The core table after a full load and a later look-back merge, with the run that wrote each line."""
     raw, core = Views(spark, data_dir).raw, Warehouse.in_scratch(spark).core
     for run, loaded_before in enumerate((first_run, None), 1):
-        lines = with_sales_month(core_lines(staged_lines(loaded_between(raw, None, loaded_before))))
+        start = incremental.next_lookback_start(core)
+        loads = incremental.loads_reaching(loaded_between(raw, None, loaded_before), start)
+        lines = with_sales_month(core_lines(staged_lines(loads)))
         incremental.merge_lookback(core, lines.withColumn("written_by_run", F.lit(run)), ["invoice_id"])
     return core.read().select(
         "invoice_id", "transaction_date", "store_id", "revenue", "transaction_type", "written_by_run"
