@@ -6,8 +6,8 @@ from datetime import UTC, date, datetime
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import commands
-from tallyhouse.insights.reports import REPORTS
 from tallyhouse.models.layout import PERIOD_COLUMNS
+from tallyhouse.reports import REPORTS
 from tallyhouse.rules import LOOKBACK_DAYS
 
 

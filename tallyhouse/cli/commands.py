@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import reports
 from tallyhouse.catalog import QUERIES
-from tallyhouse.insights import reports
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
 from tallyhouse.plans import bronze, dashboard, ingest, store_history
@@ -125,7 +125,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the dashboard's analyses on the stored gold tables."""
+    """Run an analysis, an audit or a forecast on the stored tables."""
     _deliver(reports.report(_warehouse(spark, options), options.name), options)
 
 

@@ -1,5 +1,7 @@
 """Month arithmetic, and conversions that hold in any session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from tallyhouse.functions import ColumnOrName, as_column
 _SECONDS_PER_DAY = 86_400
 
 
+def day_literal(day: date) -> Column:
+    """A day that was read from the data, as a literal. `lit` alone fails on mistyped years like 0024."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

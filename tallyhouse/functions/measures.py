@@ -29,7 +29,7 @@ def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null amounts, null if there is none.
 
     Whole units and their fractions are added apart, both as whole numbers, which doubles add
-    exactly. That costs a fraction of turning every line's amount into a decimal.
+    exactly up to 2^53. That is far cheaper than turning every line's amount into a decimal.
     """
     amount = as_column(amount)
     units = F.rint(amount)

@@ -32,9 +32,9 @@ def monthly_growth(category_mart: DataFrame) -> DataFrame:
     return known.groupBy(CATEGORY, "sales_month").agg(F.avg("mom_growth_pct").alias("mom_growth_pct"))
 
 
-def growth_matrix(growth: DataFrame) -> DataFrame:
-    """The result of `monthly_growth` with a row per category and a column per month, in month order."""
-    labeled = growth.withColumn("month", F.date_format("sales_month", "yyyy-MM"))
+def growth_matrix(cells: DataFrame) -> DataFrame:
+    """The monthly growth of these cells with a row per category and a column per month, in month order."""
+    labeled = monthly_growth(cells).withColumn("month", F.date_format("sales_month", "yyyy-MM"))
     months = labeled.agg(F.sort_array(F.collect_set("month"))).first()[0]
     return labeled.groupBy(CATEGORY).pivot("month", months).agg(F.first("mom_growth_pct"))
 

@@ -70,6 +70,11 @@ def churn_risk(fact: DataFrame, days_back: int = HORIZON_DAYS) -> DataFrame:
     return states.where(F.col("days_back") == days_back).select("store_id", "inactivity_days", "churned", probability)
 
 
+def churn_outlook(fact: DataFrame) -> DataFrame:
+    """Each store's probability of staying silent for the horizon that starts on the day after the latest line."""
+    return churn_risk(fact, days_back=-1).drop("churned")
+
+
 def _learned_log_odds(past: DataFrame) -> Column:
     """The log odds of churning as an expression over the features, fitted to past states."""
     examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()

@@ -56,6 +56,11 @@ def category_forecast(fact: DataFrame, horizon: int = 6, held_out: int = 6) -> D
     )
 
 
+def category_outlook(fact: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast the months after the latest line's, which should be complete, from all months so far."""
+    return category_forecast(fact, horizon, held_out=0).drop("actual_revenue")
+
+
 def _series(cells: DataFrame, horizon: int, held_out: int) -> DataFrame:
     """Each category's zero-filled months from its first on; `step` is 0 in the last month to learn from."""
     cells = (

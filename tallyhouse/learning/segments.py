@@ -19,8 +19,9 @@ def segment_stores(store_mart: DataFrame, tiers: int = 3, seed: int = 42) -> Dat
     points = checkpointed(store_mart.select("store_id", *_FEATURES).fillna(0.0))
     centers = [[0.0, 0.0]]
     if store_count := points.count():
-        # More sampling steps than usual, because one very large store draws all of the first.
-        estimator = KMeans(k=tiers, seed=seed, initSteps=5, maxIter=300)
+        # More sampling steps than usual, because one very large store draws all of the first. The
+        # row solver, unlike the block solver, copes with fewer distinct points than clusters.
+        estimator = KMeans(k=tiers, seed=seed, initSteps=5, maxIter=300, solver="row")
         model = estimator.fit(training_set(points, store_count, ["store_id"], _FEATURES))
         centers = sorted(center.tolist() for center in model.clusterCenters())
     candidates = (

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.functions.parsing import parse_day
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.latest import keep_latest
@@ -71,7 +72,7 @@ class CursorExtract:
         known = (
             self.rows.read(partitions)
             .select(LINE_KEY, parse_day("date").alias("day"), F.lit(False).alias("is_accepted"))
-            .where(F.col("day").isin(*self.cursors().values()))
+            .where(F.col("day").isin(*map(day_literal, self.cursors().values())))
             .distinct()
         )
         return on_cursor.join(known, [LINE_KEY, "day"], "left").fillna(True, "is_accepted")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_literal, month_of
 from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
 from tallyhouse.models.staging import staged_lines
@@ -56,15 +57,18 @@ def loads_reaching(raw: DataFrame, start: date | None) -> DataFrame:
 
     Earlier loads can neither supply a line of the look-back nor outrank one, so they need not be staged.
     """
-    first_load = start and raw.where(parse_day("date") >= start).agg(F.min(LOAD_ID)).first()[0]
-    return raw.where(F.col(LOAD_ID) >= first_load) if first_load else raw
+    if start is None:
+        return raw
+    first_load = raw.where(parse_day("date") >= day_literal(start)).agg(F.min(LOAD_ID)).first()[0]
+    return raw.limit(0) if first_load is None else raw.where(F.col(LOAD_ID) >= first_load)
 
 
 def in_lookback(start: date | None) -> Column:
     """Whether a line is dated from `start` on, in a form that prunes month and day partitions alike."""
     if start is None:
         return F.lit(True)
-    return (F.col("sales_month") >= start.replace(day=1)) & (F.col("transaction_date") >= start)
+    first_day = day_literal(start)
+    return (F.col("sales_month") >= month_of(first_day)) & (F.col("transaction_date") >= first_day)
 
 
 def merge_lookback(table: Table, lines: DataFrame, keys: Sequence[str], days: int = LOOKBACK_DAYS) -> MergeCounts:

@@ -1,11 +1,13 @@
-"""The dashboard's analyses over a built warehouse, each from the smallest gold table that can answer it."""
+"""Analyses, audits and learned models over a built warehouse, each from one stored table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.insights import categories, revenue, sketches, slices, stores, vendors
+from tallyhouse.learning import churn, forecast, segments
 from tallyhouse.models.layout import Warehouse
+from tallyhouse.quality import lines, mapping_gaps
 
 # Each report, the table that it reads, and the analysis that it applies.
 REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
@@ -16,10 +18,12 @@ REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "category_revenue_ranking": ("category_monthly", revenue.category_ranking),
     "category_trend_selection": ("category_monthly", categories.default_trend_lines),
     "category_growth_heatmap": ("category_monthly", categories.monthly_growth),
+    "category_growth_matrix": ("category_monthly", categories.growth_matrix),
     "category_momentum": ("category_monthly", categories.momentum),
     "growth_acceleration": ("category_monthly", categories.acceleration),
     "category_anomaly_report": ("category_monthly", categories.anomalies),
     "category_volatility": ("category_monthly", categories.volatility),
+    "category_revenue_outlook": ("fct_sales", forecast.category_outlook),
     "price_volume_growth": ("fct_sales", categories.price_and_volume_effects),
     "approx_price_quantiles": ("fct_sales", sketches.price_quantiles),
     "vendor_pareto": ("fct_sales", vendors.pareto),
@@ -28,12 +32,17 @@ REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "top_stores": ("store_performance", stores.highest_revenue),
     "store_risk_list": ("store_performance", stores.at_risk),
     "store_efficiency_top": ("store_performance", stores.most_efficient),
+    "store_segments": ("store_performance", segments.segment_stores),
     "store_cohort_retention": ("fct_sales", stores.cohort_retention),
     "churn_stage_transitions": ("fct_sales", stores.churn_transitions),
+    "store_churn_outlook": ("fct_sales", churn.churn_outlook),
+    "audit_unmapped_categories": ("sales_standardized", mapping_gaps.unmapped_categories),
+    "audit_unmapped_vendors": ("sales_standardized", mapping_gaps.unmapped_vendors),
+    "check_line_amounts": ("stg_sales", lines.inconsistent_amounts),
 }
 
 
 def report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One of the `REPORTS`, from the stored tables instead of the raw lines."""
+    """One of the `REPORTS`. It gives what the query of the same name gives, without going back to the raw lines."""
     table, analysis = REPORTS[name]
     return analysis(warehouse.tables[table].read())

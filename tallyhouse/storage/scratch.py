@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.files import Files
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

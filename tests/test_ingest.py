@@ -131,6 +131,13 @@ def test_cursors_survive_a_stop_and_let_only_new_rows_through(spark, tmp_path):
     assert rows_of(extract.rows.read(), "invoice_line_no") == [("known",), ("later",), ("same day",)]
 
 
+def test_a_mistyped_year_gets_a_cursor_like_any_other(spark, tmp_path):
+    extract = CursorExtract(spark, str(tmp_path))
+    extract.run(raw_frame(spark, [delivery("a", "0024-03-11")]))
+    report = extract.run(raw_frame(spark, [delivery(key, "0024-03-11", load=2) for key in "ab"]))
+    assert rows_of(report, "month_start", "accepted", "skipped") == [(date(24, 3, 1), 1, 1)]
+
+
 def test_seed_files_keep_every_character(spark, tmp_path):
     rows = [(' Añejo, "the" Co\\ ', "", None), ("#two\nlines", "\t", "a\r\nb"), (None, None, None)]
     mapping = small_frame(spark, rows, schemas.VENDOR_MAPPING)

@@ -39,11 +39,11 @@ def test_segments_are_a_converged_clustering_that_beats_equal_thirds(spark, size
 
 @pytest.mark.parametrize(
     ("revenues", "clusters"),
-    [([None, 0.0], "00"), ([1.0, 1.0, 9.0], "001"), ([0.0] * 500 + [0.01, 1e12], "0" * 500 + "12")],
-    ids=["one point", "two points", "one giant"],
+    [([5.0], "0"), ([None, 0.0], "00"), ([1.0, 1.0, 9.0], "001"), ([0.0] * 500 + [0.01, 1e12], "0" * 500 + "12")],
+    ids=["one store", "one point", "two points", "one giant"],
 )
 def test_there_are_as_many_segments_as_distinct_points_allow(spark, revenues, clusters):
-    stores = small_frame(spark, [(f"{n:03d}", revenue, None) for n, revenue in enumerate(revenues)], STORE_TOTALS)
+    stores = small_frame(spark, [(f"{n:03d}", revenue, revenue) for n, revenue in enumerate(revenues)], STORE_TOTALS)
     assert "".join(cluster for _, cluster in rows_of(segment_stores(stores), "store_id", "cluster")) == clusters
 
 

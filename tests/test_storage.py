@@ -1,5 +1,7 @@
 """Stored tables, merges into them, and scratch space."""
 
+import random
+from collections import Counter
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -86,6 +88,18 @@ def test_batches_may_come_in_any_order(spark, tmp_path):
         assert rows_of(table.read()) == [("a", MARCH, 2), ("b", JANUARY, 3), ("c", MARCH, 2)]
 
 
+def test_random_batches_leave_what_a_dictionary_would_hold(spark, table):
+    draw, keys = random.Random(5), [*"abcdefgh", "", None]
+    expected = {row[0]: row for row in STORED}
+    for _ in range(6):
+        batch = [(key, draw.choice((JANUARY, FEBRUARY, None)), draw.randrange(6)) for key in draw.sample(keys, 5)]
+        new = [row for row in batch if row[0] not in expected]
+        newer = [row for row in batch if row[0] in expected and row[2] > expected[row[0]][2]]
+        expected |= {row[0]: row for row in new + newer}
+        assert upsert(table, frame(spark, *batch), ["key"], newest_by=["load"]) == (len(new), len(newer))
+        assert Counter(rows_of(table.read())) == Counter(expected.values())
+
+
 def test_a_repeated_batch_changes_nothing(spark, table):
     assert upsert(table, frame(spark, *STORED), ["key"], newest_by=["load"]) == (0, 0)
     assert reopened(table).version == 1

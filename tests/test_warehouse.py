@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.expected import expected_sql
-from tallyhouse.insights.reports import REPORTS, report
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.marts import VENDOR
 from tallyhouse.models.staging import staged_lines
@@ -19,6 +18,7 @@ from tallyhouse.plans.incremental import merge_new_loads
 from tallyhouse.plans.store_history import snapshot_stores
 from tallyhouse.plans.warehouse import Sources, catch_up_run, full_refresh, incremental_run
 from tallyhouse.quality.suite import run_data_tests
+from tallyhouse.reports import REPORTS, report
 from tallyhouse.sources.inputs import loaded_between
 from tests.support import assert_same_table, data_folder, delivery, raw_frame, rows_of, run_sql, stopped_at_commit
 
@@ -56,11 +56,21 @@ def test_stored_gold_tables_hold_what_the_models_define(built):
     assert_fully_refreshed(built, data_folder("sf0.001"))
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if expected_sql(QUERIES[name])])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name in QUERIES and expected_sql(QUERIES[name])])
 def test_reports_give_the_same_from_stored_tables(built, name):
     assert_same_table(report(built, name), run_sql(expected_sql(QUERIES[name]), data_folder("sf0.001")))
 
 
+def test_outlooks_begin_where_the_lines_end(built):
+    months = {month for (month,) in rows_of(report(built, "category_revenue_outlook"), "sales_month")}
+    last_month = built.fact.read().agg(F.max("sales_month")).first()[0]
+    assert len(months) == 6 and 28 <= (min(months) - last_month).days <= 31
+
+    stores = rows_of(report(built, "store_churn_outlook"), "inactivity_days", "churn_probability")
+    (freshest, low_risk), (_, high_risk) = stores[0], stores[-1]
+    assert freshest == 1 and low_risk < high_risk
+
+
 def test_fact_files_are_in_vendor_order(built):
     for file in built.fact.read().inputFiles():
         vendors = pq.ParquetFile(urlparse(file).path).read([VENDOR])[VENDOR].drop_null().to_pylist()
