@@ -8,8 +8,8 @@ from tallyhouse.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a data test failed."""
+    """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.command(build_session(options.cores), options) or 0
+    return options.command(build_session(options.cores, dict(options.conf)), options) or 0

@@ -22,6 +22,12 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting that is written like name=value."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # The options that several commands have.
 _SHARED = {
     "data": {"required": True, "help": "folder of the input tables"},
@@ -43,6 +49,7 @@ def build_parser() -> ArgumentParser:
     """A parser whose result has the function to run as `command`."""
     parser = ArgumentParser(prog="tallyhouse", description="Wholesale sales analytics on Spark.")
     parser.add_argument("--cores", type=int, help="run on this many cores of this machine instead of the cluster")
+    parser.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as name=value")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: str) -> ArgumentParser:

@@ -24,7 +24,8 @@ from tallyhouse.streaming.pages import PageStream
 from tallyhouse.streaming.sales import DailyRevenueStream, FactStream, StoreChurnStream, VendorShareStream
 from tallyhouse.streaming.stores import StoreHistoryStream
 
-TESTS_FAILED = 1
+# The exit status after failed data tests. A crash exits with 1 and wrong usage with 2.
+TESTS_FAILED = 3
 
 STREAMS = {
     "pages": PageStream,
@@ -85,7 +86,7 @@ def incremental(spark: SparkSession, options: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Take in new loads, and rewrite every date partition that they or earlier loads changed."""
+    """Take in new loads and edited mappings, and rewrite every date partition that is out of date."""
     runs.catch_up_run(_warehouse(spark, options), _sources(spark, options))
 
 

@@ -89,6 +89,15 @@ def standardized_lines(lines: DataFrame, mappings: Mappings) -> DataFrame:
     return with_standard_category(with_standard_vendor(lines, mappings.vendors), mappings.categories)
 
 
+def lines_to_restate(standardized: DataFrame, mappings: Mappings) -> DataFrame:
+    """The standardized lines for which these mappings give something other than what is stored."""
+    looked_up = F.struct("vendor_mapping_match", "category_mapping_match", "category_group", "spirit_type")
+    stored = standardized.select(
+        "invoice_id", "transaction_date", "sales_month", "vendor_name", "category_name", looked_up.alias("stored")
+    )
+    return standardized_lines(stored, mappings).where(~looked_up.eqNullSafe(F.col("stored")))
+
+
 def sales_fact(standardized: DataFrame, *carried: str) -> DataFrame:
     """The atomic fact: reporting names, calendar columns, amounts and unit prices. Returns stay in."""
     return standardized.select(

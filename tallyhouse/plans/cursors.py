@@ -68,9 +68,8 @@ class CursorExtract:
 
     def _judged_by_line(self, on_cursor: DataFrame) -> DataFrame:
         """Look rows of the cursor days up among the stored ones, reading only the months concerned."""
-        partitions = on_cursor.agg(F.collect_set(self.rows.partition_of_row())).first()[0]
         known = (
-            self.rows.read(partitions)
+            self.rows.read(self.rows.partitions_of(on_cursor))
             .select(LINE_KEY, parse_day("date").alias("day"), F.lit(False).alias("is_accepted"))
             .where(F.col("day").isin(*map(day_literal, self.cursors().values())))
             .distinct()

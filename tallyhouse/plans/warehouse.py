@@ -81,14 +81,21 @@ def incremental_run(warehouse: Warehouse, sources: Sources, lookback_days: int =
 
 
 def catch_up_run(warehouse: Warehouse, sources: Sources) -> None:
-    """Take in the loads that staging lacks, and derive anew every date partition that has changed in it.
+    """Take in the loads that staging lacks, and derive anew every date partition that is out of date.
 
-    However old a correction is, and whatever earlier look-backs missed, the tables end as a full
-    refresh would leave them, but partitions without changes are not rewritten. Only an edit of the
-    mappings, which can touch any partition, still needs the full refresh.
+    That is each one that has changed in staging, or holds a name whose mapping was edited. However
+    old a correction is, and whatever earlier look-backs missed, the tables end as a full refresh
+    would leave them, but the other partitions are not rewritten.
     """
+
+    def catch_up(derivation: Derivation, _keys: Sequence[str]) -> None:
+        table, renamed = derivation.table, set()
+        if table is warehouse.standardized and table.exists:
+            renamed = table.partitions_of(silver.lines_to_restate(table.read(), warehouse.mappings()))
+        derivation.catch_up(also=renamed)
+
     _take_in_new_loads(warehouse, sources)
-    _follow_staging(warehouse, sources, lambda derivation, _: derivation.catch_up())
+    _follow_staging(warehouse, sources, catch_up)
     build_marts(warehouse, warehouse.current_stores())
 
 

@@ -123,8 +123,8 @@ class Derivation(NamedTuple):
         rows = self.derive(self.source.read(partitions))
         self.table.overwrite(rows, partitions, {"source_version": self.source.version}, self.shuffle)
 
-    def catch_up(self) -> None:
-        """Derive anew the partitions that have changed in the source since the table was last derived."""
+    def catch_up(self, also: Collection[str] = ()) -> None:
+        """Derive anew the partitions that have changed in the source since the last time, and `also` these."""
         derived_from = self.table.notes.get("source_version")
         if derived_from is None:
             self.rebuild()
@@ -132,5 +132,5 @@ class Derivation(NamedTuple):
         current = self.source.contents
         changed = current.partitions_unlike(self.source.contents_at(derived_from))
         orphaned = self.table.contents.partitions().keys() - current.partitions().keys()
-        if changed or orphaned:
-            self.rebuild(changed | orphaned)
+        if stale := changed.union(orphaned, also):
+            self.rebuild(stale)

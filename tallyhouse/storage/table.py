@@ -117,6 +117,10 @@ class Table:
         values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that these rows belong in."""
+        return set(rows.agg(F.collect_set(self.partition_of_row())).first()[0])
+
     def superseded_folders(self) -> list[str]:
         """The paths of the folders that only earlier versions or stopped writes use."""
         writes = [name for name in self._files.names_in(self.path) if name.startswith("write=")]

@@ -9,7 +9,7 @@ from tests.support import delivery, rows_of
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
     def status_and_output(command: str, *more: str) -> tuple[int, str]:
         return cli.main([*command.split(), *more]), capsys.readouterr().out
@@ -42,7 +42,7 @@ def test_failing_data_tests_give_a_failing_status(run, awkward_folder, tmp_path)
     places = f"--data {awkward_folder} --raw {tmp_path}/raw --warehouse {tmp_path}/warehouse"
     for command in ("run-all", "check"):
         status, output = run(f"{command} {places}")
-        assert status == 1
+        assert status == 3
         assert "FAIL  revenue_not_null" in output and "pass  mart_reconciliation" in output
     assert run(f"report-counts {places} 2025-01")[1].strip().endswith(".csv")
 

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import QUERIES
 from tallyhouse.expected import expected_sql
 from tallyhouse.models.layout import Warehouse
+from tallyhouse.models.mappings import Mappings
 from tallyhouse.models.marts import VENDOR
 from tallyhouse.models.staging import staged_lines
 from tallyhouse.models.views import Views
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.incremental import merge_new_loads
 from tallyhouse.plans.store_history import snapshot_stores
 from tallyhouse.plans.warehouse import Sources, catch_up_run, full_refresh, incremental_run
 from tallyhouse.quality.suite import run_data_tests
 from tallyhouse.reports import REPORTS, report
 from tallyhouse.sources.inputs import loaded_between
+from tallyhouse.sources.schemas import CATEGORY_MAPPING, VENDOR_MAPPING
 from tests.support import assert_same_table, data_folder, delivery, raw_frame, rows_of, run_sql, stopped_at_commit
 
 START_OF_2025 = datetime(2025, 1, 1, tzinfo=UTC)
@@ -122,6 +125,16 @@ def test_stops_do_not_change_an_incremental_run_and_catching_up_mends_its_drift(
     assert_fully_refreshed(warehouse, awkward_folder)
 
 
+def test_a_new_mapping_entry_restates_only_the_months_that_hold_the_name(spark, tmp_path):
+    lines = [delivery("a", "2024-01-05", vendor_name="Old Mill"), delivery("b", "2024-02-05", vendor_name="Other")]
+    warehouse, categories = Warehouse(spark, tmp_path), small_frame(spark, [], CATEGORY_MAPPING)
+    for entries in ([], [("old mill", "Mill", None)]):
+        before, mappings = warehouse.fact.contents, Mappings(small_frame(spark, entries, VENDOR_MAPPING), categories)
+        catch_up_run(warehouse, Sources(raw_frame(spark, lines), mappings))
+    assert rows_of(warehouse.fact.read(), "invoice_id", VENDOR) == [("a", "Mill"), ("b", "OTHER")]
+    assert warehouse.fact.contents.partitions_unlike(before) == {"sales_month=2024-01-01"}
+
+
 def test_a_rerun_after_a_stop_replaces_the_tables_but_keeps_the_store_history(spark, tmp_path, empty_folder):
     def refresh(row: dict, year: int) -> None:
         mappings, run_time = Views(spark, empty_folder).mappings, datetime(year, 1, 1, tzinfo=UTC)
