@@ -95,5 +95,5 @@ def build_parser() -> ArgumentParser:
     add(commands.report, *_WAREHOUSE, "out").add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
     add(commands.sql, *_WAREHOUSE, "out").add_argument("statement")
     add(commands.query, "data", "out").add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
-    add(commands.superseded, *_WAREHOUSE)
+    add(commands.superseded).add_argument("root", help="folder of a warehouse, a raw zone or a streaming job")
     return parser

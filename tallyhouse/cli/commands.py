@@ -9,7 +9,7 @@ from tallyhouse import reports
 from tallyhouse.catalog import QUERIES
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
-from tallyhouse.plans import bronze, dashboard, ingest, store_history
+from tallyhouse.plans import bronze, dashboard, ingest, retention, store_history
 from tallyhouse.plans import warehouse as runs
 from tallyhouse.plans.counts import update_count_report
 from tallyhouse.plans.cursors import CursorExtract
@@ -142,10 +142,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the warehouse's folders that no table uses any more. Do not act on the list while a job is writing."""
-    for table in _warehouse(spark, options).tables.values():
-        for folder in table.superseded_folders():
-            print(folder)
+    """List the folders that no table uses any more. Do not act on the list while a job is running."""
+    for folder in retention.superseded_folders(spark, options.root):
+        print(folder)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

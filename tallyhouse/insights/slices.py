@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.models.marts import CATEGORY, VENDOR
+from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.operators.ranking import ranked, with_overall
 from tallyhouse.storage.scratch import checkpointed
 
@@ -71,7 +72,7 @@ def slice_totals(fact: DataFrame, slices: DataFrame) -> DataFrame:
     lines = slice_lines(fact).withColumn("filed_under", F.explode(F.array(any_vendor, one_vendor(F.col(VENDOR)))))
     day = F.col("transaction_date")
     totals = (
-        lines.join(filters.drop("vendor_names"), "filed_under")
+        lines.join(broadcast_if_small(filters.drop("vendor_names")), "filed_under")
         .where(day.between(F.coalesce("date_from", day), F.coalesce("date_to", day)))
         .where(_lets_all_through("category_names") | F.array_contains("category_names", F.col(CATEGORY)))
         .groupBy("slice_id")

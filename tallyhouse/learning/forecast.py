@@ -4,7 +4,9 @@ The fit consists of aggregates and windows over each category's months, so any n
 categories is fitted at once and none leaves Spark.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_range
@@ -32,28 +34,15 @@ def category_forecast(fact: DataFrame, horizon: int = 6, held_out: int = 6) -> D
     lines = fact.dropna(subset=["sales_month", CATEGORY]).where(F.col("revenue").between(*PLAUSIBLE_REVENUE))
     cells = lines.groupBy(CATEGORY, "sales_month").agg(total("revenue").alias("revenue"), F.count("*").alias("lines"))
     series = checkpointed(_series(checkpointed(cells), horizon, held_out))
-    step, revenue = F.col("step"), F.col("revenue")
-    category = Window.partitionBy(CATEGORY)
-    adjusted = F.when(step <= 0, F.try_divide(revenue, "season"))
-    slope = F.coalesce(F.regr_slope(adjusted, step).over(category), F.lit(0.0))
-    last_year = step.between(-11, 0)
-    yearly_revenue = F.sum(F.when(last_year, revenue)).over(category)
-    level = F.try_divide(yearly_revenue, F.sum(F.when(last_year, F.col("season"))).over(category))
-    level_step = F.avg(F.when(last_year, step)).over(category)
-    forecast = (F.coalesce(level, F.lit(0.0)) + _TREND_DAMPING * slope * (step - level_step)) * F.col("season")
-    return (
-        _with_seasons(series)
-        .select(
-            CATEGORY,
-            "sales_month",
-            "step",
-            revenue.alias("actual_revenue"),
-            (yearly_revenue / 12).alias("baseline_revenue"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
-        )
-        .where(step > 0)
-        .drop("step")
+    months = _with_seasons(series).select(
+        CATEGORY,
+        "sales_month",
+        "step",
+        F.col("revenue").alias("actual_revenue"),
+        (_over_last_year(F.sum, "revenue") / 12).alias("baseline_revenue"),
+        F.greatest(_damped_trend() * F.col("season"), F.lit(0.0)).alias("forecast_revenue"),
     )
+    return months.where("step > 0").drop("step")
 
 
 def category_outlook(fact: DataFrame, horizon: int = 6) -> DataFrame:
@@ -100,3 +89,17 @@ def _with_seasons(series: DataFrame) -> DataFrame:
     departure = F.coalesce(own_season - market_season, F.lit(0.0))
     season = market_season + departure * evidence / (evidence + _LINES_FOR_OWN_SEASON)
     return fitted.join(F.broadcast(market), "calendar_month").withColumn("season", season)
+
+
+def _damped_trend() -> Column:
+    """Revenue without the season: the last year's level, moved along part of the slope of all months learned from."""
+    step = F.col("step")
+    adjusted = F.when(step <= 0, F.try_divide("revenue", "season"))
+    slope = F.coalesce(F.regr_slope(adjusted, step).over(Window.partitionBy(CATEGORY)), F.lit(0.0))
+    level = F.coalesce(F.try_divide(_over_last_year(F.sum, "revenue"), _over_last_year(F.sum, "season")), F.lit(0.0))
+    return level + _TREND_DAMPING * slope * (step - _over_last_year(F.avg, "step"))
+
+
+def _over_last_year(aggregate: Callable[[Column], Column], column: str) -> Column:
+    """An aggregate of the category's last twelve months to learn from."""
+    return aggregate(F.when(F.col("step").between(-11, 0), F.col(column))).over(Window.partitionBy(CATEGORY))

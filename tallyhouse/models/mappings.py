@@ -3,9 +3,8 @@
 Hand-kept rows repeat and contradict each other, and joining them as they are would multiply
 sales. A lookup takes the smallest value given for each key.
 
-The joins carry no broadcast hint. Spark broadcasts a lookup after checking its stored size, and
-beyond that size it shuffles and splits the partitions of frequent names. Because a lookup is
-unique by key, Spark drops the join altogether from a query that uses none of its columns.
+Because a lookup is unique by key, Spark drops the join altogether from a query that uses none of
+its columns.
 """
 
 from dataclasses import dataclass

@@ -7,6 +7,7 @@ from tallyhouse.functions.classes import is_return, transaction_type
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.text import name_key, or_unassigned
 from tallyhouse.models.mappings import Mappings, category_lookup, vendor_lookup
+from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.rules import OTHER
 
 
@@ -58,7 +59,7 @@ def with_standard_vendor(lines: DataFrame, vendor_mapping: DataFrame) -> DataFra
     """Add the vendor's key, its mapped name if any, and the name to report: mapped, else as it came."""
     return (
         lines.withColumn("vendor_key", name_key("vendor_name"))
-        .join(vendor_lookup(vendor_mapping), "vendor_key", "left")
+        .join(broadcast_if_small(vendor_lookup(vendor_mapping)), "vendor_key", "left")
         .select(
             *lines.columns,
             "vendor_key",
@@ -72,7 +73,7 @@ def with_standard_category(lines: DataFrame, category_mapping: DataFrame) -> Dat
     """Add the same for the category, and its group and type."""
     return (
         lines.withColumn("category_key", name_key("category_name"))
-        .join(category_lookup(category_mapping), "category_key", "left")
+        .join(broadcast_if_small(category_lookup(category_mapping)), "category_key", "left")
         .select(
             *lines.columns,
             "category_key",

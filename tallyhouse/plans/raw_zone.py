@@ -12,6 +12,9 @@ from tallyhouse.storage.table import Table
 
 MONTH_FOLDERS = ("year", "month")
 
+# The note in which the raw table names the version that readers see.
+PUBLISHED_VERSION = "published_version"
+
 _CSV = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -36,13 +39,13 @@ class RawZone:
 
     def publish(self) -> None:
         """Let readers see everything that has been loaded so far."""
-        self.lines.commit(self.lines.contents, {"published_version": self.lines.version})
+        self.lines.commit(self.lines.contents, {PUBLISHED_VERSION: self.lines.version})
 
     def published(self) -> DataFrame:
         """The raw table as it was last published."""
-        if "published_version" not in self.lines.notes:
+        if PUBLISHED_VERSION not in self.lines.notes:
             raise FileNotFoundError(f"The raw table at {self.lines.path} has not been published yet")
-        return self.lines.load(self.lines.contents_at(self.lines.notes["published_version"])).select(*RAW_COLUMNS)
+        return self.lines.load(self.lines.contents_at(self.lines.notes[PUBLISHED_VERSION])).select(*RAW_COLUMNS)
 
 
 def with_month_folders(raw: DataFrame) -> DataFrame:

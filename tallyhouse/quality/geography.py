@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import leader
 from tallyhouse.functions.text import cleaned, or_unassigned
-from tallyhouse.storage.scratch import checkpointed, stored_copy
+from tallyhouse.operators.lookups import broadcast_if_small
+from tallyhouse.storage.scratch import stored_copy
 
 _PLACES = ("county", "city", "zipcode")
 
@@ -17,12 +18,12 @@ def propose_counties(lines: DataFrame) -> DataFrame:
     """
     places = (F.nullif(cleaned(place), F.lit("")).alias(place) for place in _PLACES)
     tidy = stored_copy(lines.select("invoice_id", *places))
-    evidence = checkpointed(tidy.where("county is not null").groupBy(*_PLACES).agg(F.count("*").alias("lines")))
+    evidence = stored_copy(tidy.where("county is not null").groupBy(*_PLACES).agg(F.count("*").alias("lines")))
     proposal = F.coalesce("by_zipcode", "by_city")
     return (
         tidy.where("county is null")
-        .join(_commonest_county(evidence, "zipcode"), "zipcode", "left")
-        .join(_commonest_county(evidence, "city"), "city", "left")
+        .join(broadcast_if_small(_commonest_county(evidence, "zipcode")), "zipcode", "left")
+        .join(broadcast_if_small(_commonest_county(evidence, "city")), "city", "left")
         .select(
             "invoice_id",
             or_unassigned(proposal["county"]).alias("proposed_county"),

@@ -20,6 +20,10 @@ class Files:
         """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))
 
+    def size_of(self, uri: str) -> int:
+        """The bytes in a file, named as `DataFrame.inputFiles` names it."""
+        return self._system.getFileStatus(self._path(self._jvm.java.net.URI(uri))).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         path = self._path(folder)

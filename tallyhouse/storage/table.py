@@ -8,7 +8,7 @@ always writes to a new folder, and one small file then says which folders make u
     <table>/commits/0000000002.json
 
 Partitions that a write does not replace keep their files. Nothing is ever deleted here;
-`superseded_folders` tells a retention job what may go.
+`tallyhouse.plans.retention` lists what may go.
 """
 
 import json
@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import Files
 
+WRITE_PREFIX = "write="
+
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -67,6 +69,7 @@ class Contents(NamedTuple):
 
 class _Commit(NamedTuple):
     version: int
+    partition_by: list[str]
     contents: Contents
     notes: dict[str, Any]
 
@@ -88,6 +91,11 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        """The Parquet table at a path, for a reader who does not know how it is partitioned."""
+        return cls(spark, path, cls(spark, path)._last_commit().partition_by)
+
     @property
     def exists(self) -> bool:
         """Whether the table has been written, if only with no rows."""
@@ -121,11 +129,10 @@ class Table:
         """The names of the partitions that these rows belong in."""
         return set(rows.agg(F.collect_set(self.partition_of_row())).first()[0])
 
-    def superseded_folders(self) -> list[str]:
-        """The paths of the folders that only earlier versions or stopped writes use."""
-        writes = [name for name in self._files.names_in(self.path) if name.startswith("write=")]
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self.contents.folders))]
+    def written_folders(self) -> list[str]:
+        """All folders that are there, those of earlier versions and stopped writes included."""
+        writes = [name for name in self._files.names_in(self.path) if name.startswith(WRITE_PREFIX)]
+        return [folder for write in writes for folder in self._folders_of(write)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of the named partitions."""
@@ -171,15 +178,15 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if order := [*self.partition_by, *self.cluster_by]:
             rows = rows.sortWithinPartitions(*order)
-        write = f"write={self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
+        write = f"{WRITE_PREFIX}{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
         writer.save(f"{self.path}/{write}")
         return Contents(rows.schema.jsonValue(), self._folders_of(write))
 
     def commit(self, contents: Contents, notes: Mapping[str, Any] | None = None) -> Self:
         """Make these folders the table, in one step with the notes. Fails if another writer came first."""
-        commit = _Commit(self.version + 1, contents, {**self.notes, **(notes or {})})
-        text = json.dumps({**contents._asdict(), "notes": commit.notes})
+        commit = _Commit(self.version + 1, list(self.partition_by), contents, {**self.notes, **(notes or {})})
+        text = json.dumps({**commit._asdict(), "contents": contents._asdict()})
         self._files.create_text(self._commit_path(commit.version), text)
         self._head = commit
         return self
@@ -190,20 +197,24 @@ class Table:
 
     @cached_property
     def _head(self) -> _Commit:
+        commit = self._last_commit()
+        if commit.partition_by != list(self.partition_by):
+            raise ValueError(f"{self.path} is not partitioned by {list(self.partition_by)} but {commit.partition_by}")
+        return commit
+
+    def _last_commit(self) -> _Commit:
         commits = self._files.names_in(f"{self.path}/commits")
         return self._read_commit(int(commits[-1].removesuffix(".json")) if commits else 0)
 
+    def _read_commit(self, version: int) -> _Commit:
+        if version == 0:
+            return _Commit(0, list(self.partition_by), Contents(None, []), {})
+        stored = json.loads(self._files.read_text(self._commit_path(version)))
+        return _Commit(version, stored["partition_by"], Contents(**stored["contents"]), stored["notes"])
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
-    def _read_commit(self, version: int) -> _Commit:
-        stored = json.loads(self._files.read_text(self._commit_path(version))) if version else {}
-        contents = Contents(stored.get("schema"), stored.get("folders", []))
-        for folder in contents.folders[:1]:
-            if [level.partition("=")[0] for level in folder.split("/")[1:]] != list(self.partition_by):
-                raise ValueError(f"{self.path}/{folder} is not partitioned by {list(self.partition_by)}")
-        return _Commit(version, contents, stored.get("notes", {}))
-
     def _folders_of(self, write: str) -> list[str]:
         folders = [write]
         for _ in self.partition_by:

@@ -7,6 +7,7 @@ from tallyhouse.functions.measures import total
 from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
 from tallyhouse.models.staging import staged_lines
+from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.quality.lateness import load_frontiers
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.session import run_together
@@ -33,7 +34,7 @@ class LookbackStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         rows = batch.withColumn("transaction_date", parse_day("date")).where("transaction_date is not null")
-        rows = rows.join(self._advance_frontiers(rows), LOAD_ID)
+        rows = rows.join(broadcast_if_small(self._advance_frontiers(rows)), LOAD_ID)
         is_late = F.coalesce(F.date_diff("frontier_date", "transaction_date") > self._lookback_days, F.lit(False))
         on_time = with_sales_month(staged_lines(rows.where(~is_late)))
         late = with_sales_month(rows.where(is_late)).select(*RAW_COLUMNS, "sales_month").distinct()

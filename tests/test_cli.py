@@ -32,10 +32,10 @@ def test_a_clean_warehouse_passes_and_answers_questions(spark, run, tmp_path):
     assert "Mill, Co" in run(f"report vendor_pareto {warehouse}")[1]
     assert "15.0" in run(f"refresh-dashboard {warehouse}")[1]
 
-    assert run(f"superseded {warehouse}") == (0, "")
+    assert run(f"superseded {tmp_path}") == (0, "")
     for command in (f"incremental {build}", f"catch-up {build}", f"snapshot-stores {warehouse} --run-time 2099-01-01"):
         assert run(command) == (0, "")
-    assert "gold/vendor_monthly/write=00001" in run(f"superseded {warehouse}")[1]
+    assert "gold/vendor_monthly/write=00001" in run(f"superseded {tmp_path}")[1]
 
 
 def test_failing_data_tests_give_a_failing_status(run, awkward_folder, tmp_path):

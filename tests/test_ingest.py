@@ -12,6 +12,7 @@ from tallyhouse.plans import bronze, ingest
 from tallyhouse.plans.counts import update_count_report
 from tallyhouse.plans.cursors import CursorExtract
 from tallyhouse.plans.raw_zone import RawZone
+from tallyhouse.plans.retention import superseded_folders
 from tallyhouse.sources import schemas
 from tallyhouse.sources.pages import page_records, response_outcomes
 from tallyhouse.sources.seeds import read_seed_file, write_seed_file
@@ -64,6 +65,17 @@ def test_a_month_is_loaded_once_and_its_rejects_are_reported(spark, zone):
     assert zone.responses.read().count() == 3
 
 
+def test_published_files_are_not_superseded_before_the_next_publication(spark, zone, tmp_path):
+    answers = pages(spark, (JANUARY, 200, body(("a", "2025-01-02"))), (FEBRUARY, 200, body(("a", "2025-02-02"))))
+    ingest.load_month(zone, answers, JANUARY)
+    zone.publish()
+    ingest.load_month(zone, answers, FEBRUARY)
+    assert not list(superseded_folders(spark, str(tmp_path)))
+    zone.publish()
+    (folder,) = superseded_folders(spark, str(tmp_path))
+    assert folder.endswith("year=2025/month=1")
+
+
 def test_month_ranges_roll_over_the_year():
     assert ingest.months_from(date(2024, 12, 15), FEBRUARY) == [date(2024, 12, 1), JANUARY, FEBRUARY]
 

@@ -9,10 +9,11 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.insights.slices import slice_lines
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.views import Views
+from tallyhouse.operators import lookups
 from tallyhouse.plans.incremental import in_lookback
 from tallyhouse.sources.inputs import loaded_between
 from tallyhouse.sources.pages import page_records
-from tests.support import spark_settings
+from tests.support import assert_same_table, spark_settings
 
 
 @pytest.fixture
@@ -45,10 +46,21 @@ def test_unused_lookups_are_not_joined(views, plan_of):
     assert "Join" not in plan_of(views.fact.select("store_id", "revenue"))
 
 
-def test_lookups_are_broadcast_only_below_the_size_limit(spark, views, plan_of):
-    assert plan_of(views.fact).count("BroadcastHashJoin") == 2
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert "Broadcast" not in plan_of(views.fact.select("*"))
+def test_lookups_are_broadcast_only_below_the_size_limit(spark, awkward_folder, plan_of, monkeypatch):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        broadcast = Views(spark, awkward_folder).fact
+        monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", 0)
+        shuffled = Views(spark, awkward_folder).fact
+        assert plan_of(broadcast).count("BroadcastHashJoin") == 2
+        assert "Broadcast" not in plan_of(shuffled)
+        assert_same_table(shuffled, broadcast)
+
+
+def test_a_lookup_is_measured_whatever_its_folder_is_called(spark, tmp_path, plan_of):
+    folder = str(tmp_path / "all 100%")
+    spark.range(3).write.parquet(folder)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in plan_of(spark.range(9).join(lookups.broadcast_if_small(spark.read.parquet(folder)), "id"))
 
 
 def test_page_bodies_are_parsed_once(views, plan_of):

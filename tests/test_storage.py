@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.operators.frames import small_frame
+from tallyhouse.plans.retention import superseded_folders
 from tallyhouse.storage import merge
 from tallyhouse.storage.merge import Derivation, upsert
 from tallyhouse.storage.scratch import shared_folder, temporary_copy
@@ -26,7 +27,7 @@ def frame(spark, *rows):
 
 
 def reopened(table: Table) -> Table:
-    return Table(table.spark, table.path, table.partition_by)
+    return Table.at(table.spark, table.path)
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
     table.overwrite(frame(spark, ("z", MARCH, 2)))
     assert rows_of(earlier) == STORED
     assert rows_of(reopened(table).read()) == [("z", MARCH, 2)]
-    assert table.superseded_folders() == [f"{table.path}/{folder}" for folder in folders]
+    assert list(superseded_folders(spark, table.path)) == [f"{table.path}/{folder}" for folder in folders]
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table):
