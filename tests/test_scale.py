@@ -10,12 +10,32 @@ from tallyhouse.insights.slices import slice_lines
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.views import Views
 from tallyhouse.operators import lookups
+from tallyhouse.operators.versions import join_as_of
 from tallyhouse.plans.incremental import in_lookback
 from tallyhouse.sources.inputs import loaded_between
 from tallyhouse.sources.pages import page_records
 from tests.support import assert_same_table, spark_settings
 
 
+# Limits that make a few megabytes count as a cluster's large partition.
+SCALED_DOWN = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+}
+
+
+@pytest.fixture
+def skewed_lines(spark):
+    """Half of these lines belong to one store and day."""
+    return spark.range(100_000).selectExpr(
+        "md5(string(id)) invoice_id",
+        "if(id % 2 = 0, 0, id % 1000) store_id",
+        "if(id % 2 = 0, date '2024-06-01', add_months(date '2024-01-01', int(id % 5))) sales_month",
+    )
+
+
 @pytest.fixture
 def views(spark, awkward_folder):
     return Views(spark, awkward_folder)
@@ -37,6 +57,22 @@ def test_each_task_sends_one_row_per_line_key(views, plan_of):
     assert "Exchange" not in after_shuffle + before_shuffle
 
 
+def test_a_busy_month_is_written_by_several_tasks(spark, skewed_lines):
+    with spark_settings(spark, SCALED_DOWN):
+        staging = Warehouse.in_scratch(spark).staging.overwrite(skewed_lines)
+    assert len(staging.read({"sales_month=2024-06-01"}).inputFiles()) > 1
+
+
+def test_a_busy_store_and_month_is_split_in_the_as_of_join(spark, skewed_lines, plan_of):
+    versions = spark.range(1000).selectExpr(
+        "id store_id", "timestamp '2024-01-01 00:00:00Z' valid_from", "timestamp(null) valid_to"
+    )
+    with spark_settings(spark, SCALED_DOWN):
+        joined = join_as_of(skewed_lines, versions, "store_id", "sales_month", [])
+        assert joined.toArrow()["matched"].to_pylist() == [True] * 100_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_folder, plan_of):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["daily_revenue_trend"](spark, awkward_folder)))
     assert re.findall(r"(\w+):", schema) == ["invoice_line_no", "date", "sale_dollars", "_dlt_load_id", "_dlt_id"]
