@@ -191,10 +191,11 @@ def land_file(folder: Path, table: str, rows: list[dict]) -> None:
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
     number = len(list(target.iterdir()))
-    file = target / f"part-{number:04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), file)
-    # A stream takes files by their time of change, which must therefore not tie.
-    os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
+    # A stream must see a file only once it is whole, and takes files by their time of change, which must not tie.
+    hidden = target / "_landing"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    os.utime(hidden, (hidden.stat().st_atime, hidden.stat().st_mtime + number))
+    hidden.rename(target / f"part-{number:04d}.parquet")
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -67,3 +67,18 @@ def test_a_store_goes_dormant_while_only_others_order(spark, tmp_path):
     statuses = land_and_run(spark, StoreChurnStream, tmp_path, delivery("b", "2024-04-01", 2, store="busy"))
     expected = [("busy", 0, "ACTIVE"), ("quiet", 91, "CHURNED_90_PLUS")]
     assert rows_of(statuses, "store_id", "inactivity_days", "churn_status") == expected
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    land_file(tmp_path, "sales_raw", [delivery("a", sale_dollars="5")])
+    job = DailyRevenueStream(spark, tmp_path / "job")
+    running = job.start(Inputs(spark, tmp_path).stream("sales_raw"), every="1 second")
+    try:
+        running.processAllAvailable()
+        land_file(tmp_path, "sales_raw", [delivery("b", load=2, sale_dollars="7")])
+        # The first wait may end with a trigger that listed the folder just before the file landed.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result(), "line_count", "total_revenue") == [(2, 12.0)]
