@@ -30,10 +30,10 @@ class Words(NamedTuple):
     text_starts: np.ndarray
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about `size` bytes of `text`, which bounds a task's working arrays."""
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about `size` bytes in a column, which bounds a task's working arrays."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 64
         cuts = [*run_starts(bounds_of(sizes)[:-1] // size), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

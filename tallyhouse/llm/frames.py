@@ -18,9 +18,9 @@ def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
-def digest(*values: Column | str) -> Column:
+def digest(text: Column | str) -> Column:
     """A 16-byte identity of a text, wide enough for any corpus to have no two alike. Null counts as empty."""
-    return F.unhex(F.md5(F.concat_ws("\0", *values)))
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -38,6 +38,22 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the greatest `count`, and at most so many, found from a histogram instead of a sort."""
+    level = F.floor(8 * F.log2("count"))
+    taken = 0
+    for value, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += rows
+        if taken > most:
+            return counts.where(level > value)
+    return counts
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct `row`, in which they pass through an operator whatever their names."""
     return F.struct(rows["*"]).alias("row")

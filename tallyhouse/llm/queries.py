@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_leaks
-from tallyhouse.llm.frames import read_table
+from tallyhouse.llm.frames import in_fold, read_table
+from tallyhouse.llm.jaccard import near_duplicate_groups
+from tallyhouse.llm.language_id import fit_classifier, identify_languages
+from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import quality_verdicts
 from tallyhouse.llm.secret_scan import PLAIN_KINDS, find_secrets
 from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.tokens import read_vocabulary
 
 
@@ -26,6 +30,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "peers", "distance")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under models learned from six sevenths of the documents."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of what is left without that."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier learned from four fifths of the documents."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    predictions = identify_languages(documents, fit_classifier(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's findings as text, with counts and a digest of those of the plain patterns."""
 
@@ -43,6 +70,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 80% shared five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of test items, and of which items."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
@@ -52,7 +84,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_leak",
     )
 
 
