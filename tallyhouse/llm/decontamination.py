@@ -68,8 +68,8 @@ def remove_leaks(
 
 def _without_spans(text: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans.end_byte, 0), F.array_append(spans.start_byte, F.octet_length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start).cast("string"))
-    return F.array_join(kept, "\n")
+    kept = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start))
+    return F.array_join(kept.cast("array<string>"), "\n")
 
 
 def _scanned(texts: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:

@@ -47,7 +47,9 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_
     texts = id_and_text(documents).withColumn("digest", digest("text"))
     groups = _groups(texts, Fraction(threshold).limit_denominator(10**6), shingle_words)
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    return texts.join(groups, "digest").select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    return texts.join(groups, "digest").select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

@@ -76,7 +76,8 @@ def fit_classifier(
     seen = np.flatnonzero(np.bincount(features))
     numbers = _numbers_of(seen)[features]
     rows = [(numbers[start:end], values[start:end], label) for start, end, label in zip(bounds, bounds[1:], labels)]
-    weights = fit_weights(_EPOCHS * [rows[row] for row in np.flatnonzero(~calibrating)], len(seen), len(languages), l1, l2)
+    training = [rows[row] for row in np.flatnonzero(~calibrating)]
+    weights = fit_weights(_EPOCHS * training, len(seen), len(languages), l1, l2)
     logits = np.array([entries @ weights[own] for own, entries, _ in rows]).reshape(len(rows), len(languages))
     temperature, kept = fit_temperature(logits[calibrating], labels[calibrating]), weights.any(axis=1)
     return LanguageClassifier(languages.tolist(), idf, seen[kept], weights[kept].T.copy(), temperature)

@@ -163,8 +163,8 @@ def _trained(encoded: DataFrame, parameters: np.ndarray, vocabulary: _Vocabulary
             trainer.learn(contexts, units)
             tokens += len(units)
         if tokens:
-            numbers = np.arange(len(parameters))
-            yield pa.record_batch({"number": numbers, "value": trainer.parameters, "tokens": np.full_like(numbers, tokens)})
+            numbers, weights = np.arange(len(parameters)), np.full(len(parameters), tokens)
+            yield pa.record_batch({"number": numbers, "value": trainer.parameters, "tokens": weights})
 
     copies = encoded.select("units").mapInArrow(train, "number long, value float, tokens long")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
@@ -179,4 +179,5 @@ def _score(parameters: np.ndarray, weights: np.ndarray, batches: Iterator[pa.Rec
         scorer = scorer or Scorer(parameters, weights / weights.sum())
         contexts, units, bounds = _places(rows)
         log_units = sums_by(scorer.log_probabilities(contexts, units) - log_weights[units], bounds) / math.log(10)
-        yield rows.drop_columns("units").append_column("n_tokens", np.diff(bounds)).append_column("log_units", log_units)
+        counted = rows.drop_columns("units").append_column("n_tokens", np.diff(bounds))
+        yield counted.append_column("log_units", log_units)

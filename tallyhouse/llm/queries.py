@@ -60,7 +60,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding.kind, finding.start, finding.end))
+        return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -36,7 +36,9 @@ def link_quotations(messages: DataFrame, least_characters: int = 8) -> DataFrame
     message of quotes alone has an empty text. Texts of any length are read whole. Other columns are
     ignored; no rows give no rows.
     """
-    messages = messages.select("conv_id", F.col("turn").cast("long"), *(F.col(name).cast("string") for name in ("role", "text")))
+    messages = messages.select(
+        "conv_id", F.col("turn").cast("long"), *(F.col(name).cast("string") for name in ("role", "text"))
+    )
     # Unlike a bare null, a struct that holds one equals itself in a join.
     keys = {"thread": F.struct("conv_id"), "identity": digest(F.to_json(F.struct("turn", "role", "text")))}
     messages = messages.withColumns(keys).withColumn("lines", F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n"))
@@ -77,7 +79,9 @@ def _with_fragments(messages: DataFrame, least_characters: int) -> DataFrame:
         distinct = F.array_distinct(F.transform(F.concat(lines, sentences), normalized))
         return F.transform(
             F.filter(distinct, lambda text: F.length(text) >= least_characters),
-            lambda text: F.struct(levels[start].alias("level"), F.xxhash64(text).alias("hash"), F.length(text).alias("length")),
+            lambda text: F.struct(
+                levels[start].alias("level"), F.xxhash64(text).alias("hash"), F.length(text).alias("length")
+            ),
         )
 
     opens_passage = F.transform(levels, lambda level, line: F.when(~level.eqNullSafe(F.get(levels, line - 1)), line))
@@ -97,7 +101,9 @@ def _links(numbered: DataFrame) -> DataFrame:
     first_writers = [F.min("number").alias("original"), F.min_by("turn", "number").alias("original_turn")]
     originals = stored(fragments.where("level = 0").groupBy("thread", "hash").agg(*first_writers))
     quotes = fragments.where("level > 0").join(originals, ["thread", "hash"]).where("original < number")
-    quoted = quotes.groupBy("thread", "number", "level", "original", "original_turn").agg(F.sum("length").alias("length"))
+    quoted = quotes.groupBy("thread", "number", "level", "original", "original_turn").agg(
+        F.sum("length").alias("length")
+    )
     return quoted.groupBy("thread", "number").agg(
         F.max_by("original", F.struct(-F.col("level"), "length", "original")).alias("original"),
         F.min("level").alias("quote_level"),

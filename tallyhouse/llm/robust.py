@@ -139,13 +139,13 @@ def _inverted(estimates: DataFrame, least_spreads: Sequence[float]) -> DataFrame
     pivots is its determinant.
     """
     size = len(least_spreads)
-    ridge = ", ".join(f"{spread**2}D" for spread in least_spreads)
+    ridge = "array(" + ", ".join(f"{spread**2}D" for spread in least_spreads) + ")"
     row, column, pivot = f"int(cell DIV {size})", f"cell % {size}", f"state.matrix[axis * {size + 1}]"
     swept = f"""
         aggregate(
             sequence(0, {size - 1}),
             struct(
-                transform(covariance, (value, cell) -> value + if({row} = {column}, array({ridge})[{row}], 0D)) AS matrix,
+                transform(covariance, (value, cell) -> value + if({row} = {column}, {ridge}[{row}], 0D)) AS matrix,
                 0D AS log_determinant),
             (state, axis) -> struct(
                 transform(state.matrix, (value, cell) -> CASE

@@ -94,7 +94,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     )
     for level in range(1, levels):
         messages = _relayed(messages, length, network, level)
-    spans = messages.groupBy("node").applyInArrow(lambda inbox: _spans_by_block(inbox, length), "block long, spans binary")
+    spans = messages.groupBy("node").applyInArrow(
+        lambda inbox: _spans_by_block(inbox, length), "block long, spans binary"
+    )
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut, _RESULT_COLUMNS)
 
 
@@ -128,7 +130,8 @@ def _sort_block(block: pa.Table, repeated: pa.Table, length: int, network: _Netw
 
     runs, spans = [], []
     for places, fingerprints in find_anchors(data, sizes, length):
-        places["block"], places["doc_id"] = number, doc_ids[np.searchsorted(np.cumsum(sizes), places["offset"], "right")]
+        places["block"] = number
+        places["doc_id"] = doc_ids[np.searchsorted(np.cumsum(sizes), places["offset"], "right")]
         places["target"] = np.where(pd.Index(fingerprints).isin(hot), network.nodes, fingerprints % network.nodes)
         suffixes = sorted_suffixes(data, places[pd.Index(fingerprints).isin(wanted)], length)
         settled, firsts = settle(suffixes)

@@ -41,7 +41,8 @@ def _sorted_windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
     def window(first: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", first, words[place + 1], words[place + 2]).alias("words"), place.alias("place"))
+        joined = F.concat_ws(" ", first, words[place + 1], words[place + 2])
+        return F.struct(joined.alias("words"), place.alias("place"))
 
     return F.sort_array(F.transform(firsts, window))
 

@@ -40,7 +40,9 @@ class _WordLengths(dict):
     """The number of tokens of each word, worked out on first use and remembered within a bound."""
 
     def __init__(self, vocabulary: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+        )
 
     def __missing__(self, word: str) -> int:
         if len(word) > _REMEMBERED_LENGTH:

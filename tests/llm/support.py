@@ -19,7 +19,7 @@ SYLLABLES = {
     "xc": "жи ры ко ла ту ме ня".split(),
 }
 # Names that the operators use for results and along the way, and one that needs quoting.
-CLASHING = "row size kept words lines spans digest group vector range bucket n_tokens held_out score block node a.b".split()
+CLASHING = "row size kept words lines spans digest group vector range bucket n_tokens held_out score node a.b".split()
 
 
 def prose(words: int, seed: object, language: str = "xa") -> str:

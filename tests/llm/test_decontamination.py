@@ -41,9 +41,13 @@ def assert_exact(spark, texts, items, limits):
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30))
 def test_the_automaton_tracks_the_longest_match(sequences, text):
     def longest(end):
-        return max((end - start for start in range(end) if any(text[start:end] in known for known in sequences)), default=0)
+        return max(
+            (end - start for start in range(end) if any(text[start:end] in known for known in sequences)), default=0
+        )
 
-    assert [length for _, length in SuffixAutomaton(sequences).matches(text)] == [longest(end + 1) for end in range(len(text))]
+    assert [length for _, length in SuffixAutomaton(sequences).matches(text)] == [
+        longest(end + 1) for end in range(len(text))
+    ]
 
 
 @pytest.mark.parametrize("limits, part_bytes", [(Limits(), 10**6), (Limits(8, 0.75), 150)])
@@ -68,6 +72,11 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_spans_are_cut_and_hopeless_texts_dropped(spark):
     item, head, tail = "a b c d e f g h i j k", "Été " * 20, " fin" * 20
-    texts = [(1, f"{head}{item.upper()},{tail}"), (2, f"{item} and little else"), (3, f"{head}a b c d e {item} f g h i j{tail}"), (4, item[4:])]
+    texts = [
+        (1, f"{head}{item.upper()},{tail}"),
+        (2, f"{item} and little else"),
+        (3, f"{head}a b c d e {item} f g h i j{tail}"),
+        (4, item[4:]),
+    ]
     cleaned = remove_leaks(documents(spark, texts), small_frame(spark, [(0, item)], ITEMS))
     assert unordered(cleaned) == unordered(documents(spark, [(1, f"{head}\n,{tail}"), texts[3]]))

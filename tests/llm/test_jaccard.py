@@ -31,7 +31,9 @@ def numbered(first, last):
 
 
 def test_odd_rows_chains_and_pairs_at_the_limit(spark):
-    at_limit = [numbered(0, 8), numbered(0, 9), numbered(100, 183), numbered(100, 204), numbered(300, 356), numbered(300, 369)]
+    at_limit = [
+        numbered(0, 8), numbered(0, 9), numbered(100, 183), numbered(100, 204), numbered(300, 356), numbered(300, 369)
+    ]
     chain = [numbered(500 + step, 604 + step) for step in range(0, 50, 10)]
     short = ["a b", "A\tB", "b a", "a b c d", "a b c d e", "É", "é", "", "x " * 9, "x " * 99]
     copies = [prose(60, "no id") + " more", prose(30_000, "long") + " more"]
@@ -39,7 +41,9 @@ def test_odd_rows_chains_and_pairs_at_the_limit(spark):
     assert unordered(near_duplicate_groups(documents(spark, texts, clashing=True))) == unordered(brute_force(texts))
 
 
-@pytest.mark.parametrize("threshold, width, chunk_texts, frequent", [("0.8", 5, 128, 1000), ("0.8", 5, 1, 0), ("0.6", 3, 2, 1000)])
+@pytest.mark.parametrize(
+    "threshold, width, chunk_texts, frequent", [("0.8", 5, 128, 1000), ("0.8", 5, 1, 0), ("0.6", 3, 2, 1000)]
+)
 def test_families_of_edits_around_the_threshold(spark, monkeypatch, threshold, width, chunk_texts, frequent):
     monkeypatch.setattr(jaccard, "CHUNK_TEXTS", chunk_texts)
     monkeypatch.setattr(jaccard, "FREQUENT_SHINGLES", frequent)

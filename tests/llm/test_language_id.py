@@ -15,7 +15,9 @@ from tests.support import data_folder
 def test_held_out_samples_are_named_rightly_and_with_due_confidence(spark):
     languages = dict(sample_rows("documents", "doc_id", "lang", size="sf0.01"))
     predicted = document_languages(spark, data_folder("sf0.01")).collect()
-    assert {row.doc_id: row.held_out for row in predicted} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in languages}
+    assert {row.doc_id: row.held_out for row in predicted} == {
+        key: zlib.crc32(b"%d" % key) % 5 == 0 for key in languages
+    }
     held_out = [row for row in predicted if row.held_out]
     accuracy = np.mean([row.lang_pred == languages[row.doc_id] for row in held_out])
     assert accuracy > 0.97
@@ -47,7 +49,9 @@ def test_nothing_to_learn_from(spark):
 
 def test_the_l1_penalty_leaves_only_the_telling_features():
     random = np.random.default_rng(0)
-    examples = [(np.array([label, random.integers(2, 400)]), np.ones(2), label) for label in random.integers(2, size=800)]
+    examples = [
+        (np.array([label, random.integers(2, 400)]), np.ones(2), label) for label in random.integers(2, size=800)
+    ]
     assert np.flatnonzero(fit_weights(examples, 400, 2, l1=1.0, l2=0.1).any(axis=1)).tolist() == [0, 1]
     assert fit_weights(examples, 400, 2, l1=0.0, l2=0.1).any(axis=1).sum() > 300
 

@@ -18,7 +18,10 @@ from tests.support import data_folder
 
 
 def assert_baseline(scored, texts):
-    rows = [(doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 7 == 2, [*words_of(text), None]) for doc_id, text in texts]
+    rows = [
+        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 7 == 2, [*words_of(text), None])
+        for doc_id, text in texts
+    ]
     counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
     total = counts.total()
 
@@ -27,7 +30,9 @@ def assert_baseline(scored, texts):
         return len(tokens), sum(token in counts for token in tokens), total, score
 
     expected = unordered((doc_id, held_out, *figures(tokens)) for doc_id, held_out, tokens in rows)
-    assert [row[:-1] for row in unordered(scored)] == [(*row[:-1], pytest.approx(row[-1], rel=1e-10)) for row in expected]
+    assert [row[:-1] for row in unordered(scored)] == [
+        (*row[:-1], pytest.approx(row[-1], rel=1e-10)) for row in expected
+    ]
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
@@ -58,7 +63,9 @@ def test_probabilities_sum_to_one_and_use_both_context_units():
     trainer = Trainer(first_parameters(units, 0), frequencies, random)
     trainer.learn(contexts, contexts[:, 0] % 2 * 3 + contexts[:, 1] % 3)
     near, far, targets = np.indices((units,) * 3).reshape(3, -1)
-    probabilities = np.exp(Scorer(trainer.parameters, frequencies).log_probabilities(np.column_stack([near, far]), targets))
+    probabilities = np.exp(
+        Scorer(trainer.parameters, frequencies).log_probabilities(np.column_stack([near, far]), targets)
+    )
     assert probabilities.reshape(-1, units).sum(axis=1) == pytest.approx(1, abs=1e-5)
     assert probabilities[targets == near % 2 * 3 + far % 3].min() > 0.8
 

@@ -30,7 +30,11 @@ def count(vocabulary):
 
 
 def assert_well_packed(rows, lengths, max_length, batch_tokens):
-    pieces = [(doc_id, start, min(max_length, size - start)) for doc_id, size in lengths for start in range(0, size, max_length)]
+    pieces = [
+        (doc_id, start, min(max_length, size - start))
+        for doc_id, size in lengths
+        for start in range(0, size, max_length)
+    ]
     assert unordered(row[:3] for row in rows) == unordered(pieces)
     bounds, batches = sorted({row.padded_length for row in rows}), defaultdict(list)
     for row in rows:
@@ -59,7 +63,9 @@ def test_counting_word_by_word_equals_tokenizing_whole_texts(spark, vocabulary,
     draw = random.Random(0)
     pieces = [" ", " ", "\n", " ", "'s", "the", "é", "12", "!", "\U0001f600", "<|endoftext|>"]
     texts = [(number, "".join(draw.choices(pieces, k=draw.randrange(12)))) for number in range(2000)]
-    assert unordered(token_counts(documents(spark, texts), vocabulary)) == unordered((key, count(text)) for key, text in texts)
+    assert unordered(token_counts(documents(spark, texts), vocabulary)) == unordered(
+        (key, count(text)) for key, text in texts
+    )
 
 
 def test_an_endless_run_does_not_overflow_the_tokenizer(spark, vocabulary):

@@ -69,7 +69,9 @@ def test_estimates_ignore_a_quarter_of_outliers(spark, monkeypatch, broadcast_gr
     points = [
         (name, vector.tolist())
         for name, (center, size) in groups.items()
-        for vector in [*random.multivariate_normal(center, covariance, size), *random.normal(center, 1, (size // 3, 2)) + [-8, 8]]
+        for vector in [
+            *random.multivariate_normal(center, covariance, size), *random.normal(center, 1, (size // 3, 2)) + [-8, 8]
+        ]
     ]
     points = small_frame(spark, points, "group string, vector array<double>")
     estimates = robust.minimum_covariance_estimates(points, [0.01, 0.01]).collect()

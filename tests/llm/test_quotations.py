@@ -21,7 +21,9 @@ def test_replies_follow_what_they_quote(spark):
         "> Words that nobody here said.\n>> Bring it in for the winter.\nAgreed.\n> Said only later on.\nReally.",
         "Said only later on.",
     ]
-    rows = [(1, turn, "user", text) for turn, text in enumerate(thread)] + [(2, 0, "user", "> Try a waterproof resin.\n2 > 1")]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(thread)] + [
+        (2, 0, "user", "> Try a waterproof resin.\n2 > 1")
+    ]
     linked = link_quotations(small_frame(spark, rows[::-1], MESSAGES)).drop("role")
     assert sorted(map(tuple, linked.collect())) == [
         (1, 0, 0, 0, None, None, [], thread[0]),
@@ -72,4 +74,6 @@ def test_chains_stars_and_random_trees_are_walked_depth_first(spark):
             yield from walk(name, child, depth + 1)
 
     expected = [(name, node, place, depth) for name in shapes for place, (node, depth) in enumerate(walk(name, 1, 0))]
-    assert unordered(depth_first_order(small_frame(spark, nodes, "thread string, number int, parent int"))) == unordered(expected)
+    assert unordered(
+        depth_first_order(small_frame(spark, nodes, "thread string, number int, parent int"))
+    ) == unordered(expected)

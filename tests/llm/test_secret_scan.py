@@ -45,14 +45,25 @@ KEYS = {
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, FILLER)),
     "openssh_key": b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(FILLER, FILLER),
 }
-WRAPPINGS = [encoded, armored, lambda key: armored(key, "\\n"), lambda key: key.hex().upper(), lambda key: encoded(armored(key).encode())]
-PLAIN = "\U0001f600 PassWord: 'abc12' API_KEY=\"" + "0f" * 12 + "\" AKIA" + "X" * 15 + " AKIA" + "X" * 16 + " ſecret=abcdefg"
+WRAPPINGS = [
+    encoded,
+    armored,
+    lambda key: armored(key, "\\n"),
+    lambda key: key.hex().upper(),
+    lambda key: encoded(armored(key).encode()),
+]
+PLAIN = f"""\U0001f600 PassWord: 'abc12' API_KEY="{"0f" * 12}" AKIA{"X" * 15} AKIA{"X" * 16} ſecret=abcdefg"""
 
 
 def plain_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-    found = [(kind, *match.span()) for kind, rule, group, least in rules for match in re.finditer(rule, text or "") if len(match[group]) >= least]
+    found = [
+        (kind, *match.span())
+        for kind, rule, group, least in rules
+        for match in re.finditer(rule, text or "")
+        if len(match[group]) >= least
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -62,9 +73,10 @@ def confirmed(text):
 
 @pytest.mark.parametrize("kind", KEYS)
 def test_keys_are_reported_in_every_wrapping_and_only_while_their_lengths_add_up(kind):
+    overlong_field = KEYS[kind].replace(b"\x20" + FILLER, b"\x21" + FILLER)
     for wrap in WRAPPINGS:
         assert confirmed(f"é {wrap(KEYS[kind])} end") == [(kind, 2, 2 + len(wrap(KEYS[kind])))]
-        assert confirmed(wrap(KEYS[kind][:-1])) == confirmed(wrap(KEYS[kind].replace(b"\x20" + FILLER, b"\x21" + FILLER))) == []
+        assert confirmed(wrap(KEYS[kind][:-1])) == confirmed(wrap(overlong_field)) == []
 
 
 def test_public_keys_and_other_encoded_bytes_are_not_reported():
@@ -100,6 +112,10 @@ def test_odd_rows_and_plain_matches_at_their_limits(spark):
 
 
 def test_masking_keeps_the_names_and_everything_else(spark):
-    texts = [(1, f'a token = "{"ab" * 20}" b\n{armored(KEYS["rsa_key"])}\nc'), (2, "clean"), (3, token(b'{"alg":"ES256"}', 64))]
+    texts = [
+        (1, f'a token = "{"ab" * 20}" b\n{armored(KEYS["rsa_key"])}\nc'),
+        (2, "clean"),
+        (3, token(b'{"alg":"ES256"}', 64)),
+    ]
     masked = [(1, 'a token = "[REDACTED]" b\n[REDACTED]\nc'), (2, "clean"), (3, "[REDACTED]")]
     assert unordered(mask_secrets(documents(spark, texts))) == unordered(documents(spark, masked))
