@@ -1,35 +1,45 @@
 """The risk that a store goes dormant, learned from how earlier silences ended."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.training import training_set
 from tallyhouse.rules import CHURN_BANDS
 from tallyhouse.storage.scratch import checkpointed
 
+logger = logging.getLogger(__name__)
+
 # A store has churned if it stays silent for this many days.
 HORIZON_DAYS = CHURN_BANDS[-1][1]
 
-# Training looks at each store on this many past days, this far apart.
-_LESSONS, _DAYS_BETWEEN_LESSONS = 12, 30
+# Training looks at each store at this interval, all the way back to its first line.
+_DAYS_BETWEEN_LESSONS = 30
 
 _FEATURES = ("silence", "long_silence", "overdue", "recent_orders", "yearly_orders")
 
 
-def store_states(fact: DataFrame, days_back: list[int]) -> DataFrame:
+def store_states(fact: DataFrame, days_back: list[int], then_every: int | None = None) -> DataFrame:
     """Each store as it stood some `days_back` before the latest line, and whether it then `churned`.
 
+    With `then_every`, the list goes on in such steps for as long as the store has earlier lines.
     Everything but the outcome comes from the store's lines before that day. A store without any
     has no row for it.
     """
     days = checkpointed(fact.where("transaction_date is not null").select("store_id", "transaction_date").distinct())
+    cutoffs = F.lit(days_back)
+    if then_every:
+        oldest = F.greatest(F.max("days_ago").over(Window.partitionBy("store_id")), F.lit(days_back[-1]))
+        cutoffs = F.array_union(cutoffs, F.sequence(F.lit(days_back[-1]), oldest, F.lit(then_every)))
     age = F.col("age")
     earlier = F.when(age > 0, age)
     return (
         days.where("store_id is not null")
         .withColumn("days_ago", F.date_diff(days.agg(F.max("transaction_date")).scalar(), "transaction_date"))
-        .withColumn("days_back", F.explode(F.lit(days_back)))
+        .withColumn("cutoffs", cutoffs)
+        .withColumn("days_back", F.explode("cutoffs"))
         .withColumn("age", F.col("days_ago") - F.col("days_back"))
         .groupBy("store_id", "days_back")
         .agg(
@@ -62,9 +72,10 @@ def churn_risk(fact: DataFrame, days_back: int = HORIZON_DAYS) -> DataFrame:
 
     A logistic regression learns from earlier days whose outcome was known before the cutoff. With
     the default, the true outcome `churned` is known as well, which makes the result a back-test.
+    If the history lacks churners or stayers, a warning is logged and the silence alone decides.
     """
-    lessons = [days_back + HORIZON_DAYS + 1 + lesson * _DAYS_BETWEEN_LESSONS for lesson in range(_LESSONS)]
-    states = checkpointed(store_states(fact, [days_back, *lessons]).withColumns(_features()))
+    states = store_states(fact, [days_back, days_back + HORIZON_DAYS + 1], then_every=_DAYS_BETWEEN_LESSONS)
+    states = checkpointed(states.withColumns(_features()))
     log_odds = _learned_log_odds(states.where(F.col("days_back") > days_back))
     probability = F.round(1 / (1 + F.exp(-log_odds)), 8).alias("churn_probability")
     return states.where(F.col("days_back") == days_back).select("store_id", "inactivity_days", "churned", probability)
@@ -79,7 +90,8 @@ def _learned_log_odds(past: DataFrame) -> Column:
     """The log odds of churning as an expression over the features, fitted to past states."""
     examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()
     if not 0 < churners < examples:
-        # With one outcome or none to learn from, the odds are even after a horizon of silence.
+        logger.warning("No churn model can be fitted to %d churners among %d past states", churners, examples)
+        # In its place, the odds are even after a horizon of silence.
         return 2 * F.log(F.col("inactivity_days") / HORIZON_DAYS)
     labeled = past.withColumn("label", F.col("churned").cast("double"))
     rows = training_set(labeled, examples, ["store_id", "days_back"], _FEATURES)

@@ -17,8 +17,6 @@ from tallyhouse.operators.ranking import with_overall
 from tallyhouse.rules import PLAUSIBLE_REVENUE
 from tallyhouse.storage.scratch import checkpointed
 
-# The fit uses this many months at most.
-_HISTORY_MONTHS = 36
 # A category's own month-of-year effect counts as much as the market's once it rests on this many lines.
 _LINES_FOR_OWN_SEASON = 500
 # The share of the fitted slope that is carried into the future.
@@ -57,8 +55,7 @@ def _series(cells: DataFrame, horizon: int, held_out: int) -> DataFrame:
         .withColumn("first_month", F.min("sales_month").over(Window.partitionBy(CATEGORY)))
         .where("first_month <= origin")
     )
-    start = F.greatest("first_month", F.add_months("origin", 1 - _HISTORY_MONTHS))
-    months = month_range(start, F.add_months("origin", horizon))
+    months = month_range("first_month", F.add_months("origin", horizon))
     return fill_months(cells, [CATEGORY, "first_month", "origin"], "sales_month", months, ["revenue", "lines"]).select(
         CATEGORY,
         "sales_month",

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.churn import HORIZON_DAYS, churn_risk
+from tallyhouse.learning.churn import HORIZON_DAYS, churn_risk, store_states
 from tallyhouse.learning.forecast import category_forecast
 from tallyhouse.learning.queries import category_revenue_forecast, store_churn_prediction, store_segments
 from tallyhouse.learning.segments import segment_stores
@@ -95,3 +95,29 @@ def test_forecast_learns_a_december_peak_without_seeing_the_holdout(spark):
 
     expected = [("RUM", month, pytest.approx(300 if month.month == 12 else 100, rel=0.1)) for month in months[-6:]]
     assert forecast(1.0) == forecast(9999.0) == expected
+
+
+def test_the_earliest_of_sixty_months_still_move_the_forecast(spark):
+    months = [date(2020 + number // 12, number % 12 + 1, 1) for number in range(60)]
+
+    def forecast(early_revenue: float) -> list[float]:
+        history = [("RUM", month, early_revenue if month < months[18] else 100.0) for month in months]
+        return category_forecast(small_frame(spark, history, CATEGORY_LINES)).toArrow()["forecast_revenue"].to_pylist()
+
+    assert forecast(100.0) == pytest.approx([100] * 6)
+    assert max(forecast(200.0)) < 99
+
+
+def test_churn_is_learned_from_all_years_and_says_when_it_cannot_be(spark, caplog):
+    def ordering(store: str, days: range) -> list[tuple]:
+        return [(store, date(2020, 1, 1) + timedelta(day)) for day in days]
+
+    schema, steady = "store_id string, transaction_date date", ordering("steady", range(0, 1501, 10))
+    states = store_states(small_frame(spark, steady, schema), [0, 100], then_every=700)
+    assert rows_of(states, "days_back") == [(0,), (100,), (800,)]
+
+    # The only silence to learn from ended three years before the cutoff.
+    churn_risk(small_frame(spark, steady + ordering("back", range(1)) + ordering("back", range(300, 1501, 10)), schema))
+    assert "No churn model" not in caplog.text
+    churn_risk(small_frame(spark, steady, schema))
+    assert "No churn model" in caplog.text
