@@ -1,5 +1,7 @@
 """The source's answers: pages whose body is a JSON array of invoice lines."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.sources.schemas import LINE_KEY, SOURCE_RECORD
 RECORD_ORDER = ("response_id", "record_position")
 
 _HTTP_OK = 200
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -27,17 +30,20 @@ def unpack_pages(pages: DataFrame, record_type: str = f"struct<{SOURCE_RECORD}>"
     not even those before the damage.
 
     On its own Spark would take a lone object for an array and overlook text after the closing
-    bracket. Parsing the body as a field of an envelope that must itself be complete rules out both.
+    bracket. So the body is parsed inside a list that must hold exactly it and a random seal, which
+    no body can add to or close unnoticed. `record_type` must be able to hold the line key.
     """
     body = F.when(F.col("http_status") == _HTTP_OK, F.col("body"))
-    envelope = F.concat(F.lit('{"records":'), body, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"records array<{record_type}>, closed boolean, malformed string", _STRICT_JSON)
-    only_objects = F.forall("page.records", lambda record: record.isNotNull())
-    is_whole = F.col("page.closed") & F.col("page.malformed").isNull() & only_objects
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{LINE_KEY}":"{_SEAL}"}}]]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<array<{record_type}>>, malformed string", _STRICT_JSON)
+    parts = F.col("page")[_SEAL]
+    records, seal = F.get(parts, 0), F.get(F.get(parts, 1), 0)[LINE_KEY]
+    only_objects = F.forall(records, lambda record: record.isNotNull())
+    is_whole = (seal == _SEAL) & F.col("page.malformed").isNull() & only_objects
     page_columns = [column for column in pages.columns if column != "body"]
     return (
         pages.select(*page_columns, parsed.alias("page"))
-        .select(*page_columns, F.when(is_whole, F.col("page.records")).alias("records"))
+        .select(*page_columns, F.when(is_whole, records).alias("records"))
         .select(
             *page_columns,
             F.col("records").isNotNull().alias("is_good"),

@@ -14,7 +14,7 @@ from tallyhouse.plans.cursors import CursorExtract
 from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.plans.retention import superseded_folders
 from tallyhouse.sources import schemas
-from tallyhouse.sources.pages import page_records, response_outcomes
+from tallyhouse.sources.pages import page_records, response_outcomes, unpack_pages
 from tallyhouse.sources.seeds import read_seed_file, write_seed_file
 from tests.awkward import BAD_BODIES
 from tests.support import assert_same_table, delivery, raw_frame, rows_of, stopped_at_commit
@@ -47,6 +47,17 @@ def test_only_complete_arrays_of_objects_give_records(spark):
     assert verdicts == [(True, 1), (True, 0)] + [(False, 0)] * (len(answers) - 2)
 
 
+@pytest.mark.parametrize(
+    "record_type", [f"struct<{schemas.SOURCE_RECORD}>", "struct<invoice_line_no string>", "map<string, string>"]
+)
+def test_nothing_may_follow_the_array(spark, record_type):
+    good = body(("a", "2025-01-02"))
+    tails = [',"next":null', ',"closed":true} junk', f',"records":{good}', f",{good}", f",{good}]}} junk", '],"x":[[]']
+    unpacked = unpack_pages(pages(spark, *((JANUARY, 200, good + tail) for tail in ["\n", *tails])), record_type)
+    verdicts = [row[1:] for row in rows_of(unpacked, "response_id", "is_good", "record_position")]
+    assert verdicts == [(True, 0)] + [(False, None)] * len(tails)
+
+
 def test_a_month_is_loaded_once_and_its_rejects_are_reported(spark, zone):
     answers = pages(
         spark,
