@@ -80,9 +80,11 @@ def build_parser() -> ArgumentParser:
     incremental.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="default: %(default)s")
     for build in (full_refresh, incremental, catch_up):
         build.add_argument("--stores-from-lines", action="store_true", help="do without the input store_snapshots")
-    for reader in (full_refresh, incremental, catch_up, add(commands.check, "data", *_WAREHOUSE)):
+    checks = (add(command, "data", *_WAREHOUSE) for command in (commands.check, commands.check_keys))
+    for reader in (full_refresh, incremental, catch_up, *checks):
         reader.add_argument("--raw", help="read this raw zone's published table instead of the input sales_raw")
 
+    add(commands.restate, "data", *_WAREHOUSE, "seeds", "out")
     add(commands.snapshot_stores, *_WAREHOUSE, "run-time")
     add(commands.refresh_dashboard, *_WAREHOUSE)
     add(commands.run_all, "data", "raw", *_WAREHOUSE, "seeds", "run-time", "out")
@@ -91,9 +93,18 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: stop when drained)")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+    stream.add_argument("--partition-by", choices=PERIOD_COLUMNS, help="default: day for staging, else month")
+
+    add(commands.slice_totals, "data", *_WAREHOUSE, "out")
+    slice_lines = add(commands.slice_lines, "data", *_WAREHOUSE)
+    slice_lines.add_argument("--out", required=True, help="new folder for the lines")
+    for bound in ("--date-from", "--date-to"):
+        slice_lines.add_argument(bound, type=date.fromisoformat, help="like 2025-01-31, included (default: open)")
+    for name in ("--category", "--vendor"):
+        slice_lines.add_argument(name, action="append", default=[], help="a reported name; repeatable (default: all)")
 
     add(commands.report, *_WAREHOUSE, "out").add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
     add(commands.sql, *_WAREHOUSE, "out").add_argument("statement")
     add(commands.query, "data", "out").add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
-    add(commands.superseded).add_argument("root", help="folder of a warehouse, a raw zone or a streaming job")
+    add(commands.superseded).add_argument("root", help="a warehouse, a raw zone, a stream or the shared folder")
     return parser

@@ -7,21 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import reports
 from tallyhouse.catalog import QUERIES
+from tallyhouse.insights import slices
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
+from tallyhouse.models.views import Views
 from tallyhouse.plans import bronze, dashboard, ingest, retention, store_history
 from tallyhouse.plans import warehouse as runs
 from tallyhouse.plans.counts import update_count_report
 from tallyhouse.plans.cursors import CursorExtract
 from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.plans.source_to_gold import monthly_market, run_source_to_gold
-from tallyhouse.quality.suite import run_data_tests
+from tallyhouse.quality.suite import null_key_report, run_data_tests
 from tallyhouse.sources.inputs import Inputs, loaded_between
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.seeds import read_seed_file
 from tallyhouse.streaming.lookback import LookbackStream
 from tallyhouse.streaming.pages import PageStream
-from tallyhouse.streaming.sales import DailyRevenueStream, FactStream, StoreChurnStream, VendorShareStream
+from tallyhouse.streaming.sales import (
+    DailyRevenueStream,
+    FactStream,
+    StagingStream,
+    StoreChurnStream,
+    VendorShareStream,
+)
 from tallyhouse.streaming.stores import StoreHistoryStream
 
 # The exit status after failed data tests. A crash exits with 1 and wrong usage with 2.
@@ -29,6 +37,7 @@ TESTS_FAILED = 3
 
 STREAMS = {
     "pages": PageStream,
+    "staging": StagingStream,
     "fact": FactStream,
     "lookback": LookbackStream,
     "daily-revenue": DailyRevenueStream,
@@ -90,6 +99,11 @@ def catch_up(spark: SparkSession, options: Namespace) -> None:
     runs.catch_up_run(_warehouse(spark, options), _sources(spark, options))
 
 
+def restate(spark: SparkSession, options: Namespace) -> None:
+    """Apply edited mappings to the stored tables, and report the revenue that moved between names."""
+    _deliver(runs.restate_mappings(_warehouse(spark, options), _mappings(spark, options)), options)
+
+
 def snapshot_stores(spark: SparkSession, options: Namespace) -> None:
     """Record changes in what the staged lines say about their stores."""
     warehouse = _warehouse(spark, options)
@@ -101,6 +115,13 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return _verdict(run_data_tests(_warehouse(spark, options), _raw(spark, options)))
 
 
+def check_keys(spark: SparkSession, options: Namespace) -> int:
+    """Test that no line key or row id is missing, from the source's records to the core table."""
+    pages = Inputs(spark, options.data).read("source_pages")
+    tests = null_key_report(_warehouse(spark, options), _raw(spark, options), pages).collect()
+    return _verdict({f"{test.table_name}.{test.column_name}": test.failures for test in tests})
+
+
 def refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
     """Replace the dashboard's extracts and show its headline figures."""
     warehouse = _warehouse(spark, options)
@@ -122,7 +143,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     job_type = STREAMS[options.job]
     needs = [_mappings(spark, options)] if job_type in _STREAMS_WITH_MAPPINGS else []
     files = Inputs(spark, options.data).stream(job_type.input_table, options.files_per_batch)
-    job_type(spark, options.folder, *needs).start(files, options.every).awaitTermination()
+    layout = {"partition_by": options.partition_by} if options.partition_by else {}
+    if layout and job_type.input_table != "sales_raw":
+        raise SystemExit(f"The {options.job} stream has no choice of date partitions")
+    job_type(spark, options.folder, *needs, **layout).start(files, options.every).awaitTermination()
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -130,6 +154,18 @@ def report(spark: SparkSession, options: Namespace) -> None:
     _deliver(reports.report(_warehouse(spark, options), options.name), options)
 
 
+def slice_lines(spark: SparkSession, options: Namespace) -> None:
+    """Write out every line of the stored fact in a date range, categories and vendors, each optional."""
+    chosen = (options.date_from, options.date_to, options.category, options.vendor)
+    slices.slice_lines(_stored_fact(spark, options), *chosen).select(*slices.EXTRACT_COLUMNS).write.parquet(options.out)
+
+
+def slice_totals(spark: SparkSession, options: Namespace) -> None:
+    """Total the stored fact under every saved dashboard filter."""
+    saved = Inputs(spark, options.data).read("dashboard_slices")
+    _deliver(slices.slice_totals(_stored_fact(spark, options), saved).orderBy("slice_id"), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL statement in which the warehouse's tables are known by name."""
     _warehouse(spark, options).register_views()
@@ -151,6 +187,12 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.partition_by)
 
 
+def _stored_fact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The warehouse's fact, which is first built from the input tables if it is missing."""
+    fact = _warehouse(spark, options).fact
+    return (fact if fact.exists else fact.overwrite(Views(spark, options.data).fact)).read()
+
+
 def _raw(spark: SparkSession, options: Namespace) -> DataFrame:
     return RawZone(spark, options.raw).published() if options.raw else Inputs(spark, options.data).read("sales_raw")
 
@@ -175,7 +217,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
-        result.show(truncate=40)
+        result.show(truncate=False)
 
 
 def _verdict(failures: dict[str, int]) -> int:

@@ -13,6 +13,7 @@ from tallyhouse.functions import ColumnOrName, as_column
 _PARTS_PER_UNIT = 1e8
 # From this amount on, a double's binary noise could reach the eighth decimal place.
 _LARGE_AMOUNT = 1e7
+_LARGE_PRIME = 2**61 - 1
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -51,6 +52,26 @@ def exact_mean(amount: ColumnOrName, window: WindowSpec | None = None) -> Column
     return F.try_divide(amount_sum.cast("double"), count)
 
 
+def above_mean(amount: ColumnOrName, amount_sum: ColumnOrName, count: ColumnOrName) -> Column:
+    """The amount minus the mean that a decimal sum and a count give. Dividing last keeps a round result round."""
+    scaled = as_column(amount).try_cast("decimal(24,8)") * as_column(count).try_cast("decimal(12,0)")
+    exactly = F.try_divide((scaled - exact(amount_sum)).cast("double"), count)
+    return F.coalesce(exactly, as_column(amount) - F.try_divide(as_column(amount_sum).cast("double"), count))
+
+
+def grows_evenly(first: ColumnOrName, second: ColumnOrName, third: ColumnOrName) -> Column:
+    """Whether the third amount is to the second exactly as that is to the first.
+
+    The cross products can outgrow any decimal, so their remainders by a large prime are compared.
+    """
+
+    def remainder(number: Column) -> Column:
+        return F.pmod(number.cast("decimal(38,0)"), F.lit(_LARGE_PRIME))
+
+    a, b, c = (remainder(F.try_multiply(exact(x), F.lit(int(_PARTS_PER_UNIT)))) for x in (first, second, third))
+    return remainder(a * c) == remainder(b * b)
+
+
 def growth(current: ColumnOrName, previous: ColumnOrName) -> Column:
     """The change as a fraction of the previous value; null if that is 0 or either is missing."""
     return F.try_divide(difference(current, previous), previous)

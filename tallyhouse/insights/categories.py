@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import difference, exact_mean
+from tallyhouse.functions.measures import difference, exact_mean, grows_evenly
 from tallyhouse.models.marts import CATEGORY, CATEGORY_SERIES, monthly_cells
 from tallyhouse.operators.latest import keep_first
 from tallyhouse.operators.ranking import ranked, top, with_overall
@@ -51,11 +51,12 @@ def momentum(category_mart: DataFrame) -> DataFrame:
 def acceleration(category_mart: DataFrame) -> DataFrame:
     """Whether each month's growth is above or below that of the month before."""
     series = Window.partitionBy(*CATEGORY_SERIES).orderBy("sales_month")
-    change = F.col("acceleration")
+    step, change = F.col("mom_growth_pct") - F.lag("mom_growth_pct").over(series), F.col("acceleration")
+    is_steady = grows_evenly(*(F.lag("total_revenue", back).over(series) for back in (2, 1)), "total_revenue")
     return (
         _named(category_mart)
         .select(*_CELL, "mom_growth_pct", "yoy_growth_pct")
-        .withColumn("acceleration", F.col("mom_growth_pct") - F.lag("mom_growth_pct").over(series))
+        .withColumn("acceleration", F.when(step.isNotNull() & is_steady, 0.0).otherwise(step))
         .withColumn("momentum", F.when(change > 0, "ACCELERATING").when(change < 0, "DECELERATING"))
     )
 

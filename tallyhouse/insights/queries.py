@@ -1,5 +1,7 @@
 """The dashboard's analyses, run on the input tables in `data_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.insights import categories, revenue, sketches, slices, stores, vendors
@@ -86,6 +88,17 @@ def vendor_store_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.store_penetration(Views(spark, data_dir).vendor_lines)
 
 
+def vendor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's chained monthly index of like-for-like item prices."""
+    return vendors.price_index(Views(spark, data_dir).vendor_lines)
+
+
+def store_assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each store, the ten items most widely bought in its county that it has never bought."""
+    views = Views(spark, data_dir)
+    return stores.assortment_gaps(views.staged, views.stores)
+
+
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores with the highest lifetime revenue."""
     return stores.highest_revenue(Views(spark, data_dir).store_totals)
@@ -127,3 +140,11 @@ def slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, stores, revenue and volume under every saved dashboard filter."""
     views = Views(spark, data_dir)
     return slices.slice_totals(views.fact, views.inputs.read("dashboard_slices"))
+
+
+def fact_slice_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, and extract a year's lines of three categories and the five busiest vendors from it."""
+    fact = Warehouse.in_scratch(spark).fact.overwrite(Views(spark, data_dir).fact).read()
+    chosen = ["CLEAR VODKA", "BARREL MALT", "TRIAL LISTINGS"]
+    lines = slices.slice_lines(fact, date(2024, 2, 15), date(2025, 2, 14), chosen, slices.busiest_vendors(fact, 5))
+    return lines.select(*slices.EXTRACT_COLUMNS)

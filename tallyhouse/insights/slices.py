@@ -3,14 +3,26 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.measures import total
 from tallyhouse.models.marts import CATEGORY, VENDOR
 from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.operators.ranking import ranked, with_overall
-from tallyhouse.storage.scratch import checkpointed
+from tallyhouse.storage.scratch import checkpointed, stored_copy
+
+EXTRACT_COLUMNS = (
+    "invoice_id",
+    "transaction_date",
+    "store_id",
+    "item_id",
+    VENDOR,
+    CATEGORY,
+    "revenue",
+    "volume_liters_sold",
+)
 
 
 def filter_options(fact: DataFrame) -> DataFrame:
@@ -50,32 +62,32 @@ def slice_lines(
     return lines
 
 
-def _lets_all_through(names: str) -> Column:
-    return F.coalesce(F.array_size(names), F.lit(0)) == 0
+def busiest_vendors(fact: DataFrame, count: int) -> list[str]:
+    """The names of the vendors with the most lines; on a tie, the smallest."""
+    vendors = fact.where(F.col(VENDOR).isNotNull()).groupBy(VENDOR).count()
+    return [row[VENDOR] for row in vendors.orderBy(F.desc("count"), VENDOR).take(count)]
 
 
 def slice_totals(fact: DataFrame, slices: DataFrame) -> DataFrame:
-    """The totals of every saved filter, from one pass over the fact.
+    """The totals of every saved filter. Equal filters are computed once.
 
-    A filter is filed under each vendor that it lists, or under "any vendor"; a line looks under its
-    own vendor and under "any". That makes an equi-join in which a line meets a filter at most once,
-    and never one that is restricted to other vendors.
+    Filters are matched with the cells of month, category and vendor that have lines. The lines are
+    then joined by their cell, so each meets only filters that it can fail by its day alone.
     """
-    any_vendor = F.struct(F.lit(True).alias("is_any"), F.lit("").alias("vendor"))
-
-    def one_vendor(name: Column) -> Column:
-        return F.when(name.isNotNull(), F.struct(F.lit(False).alias("is_any"), name.alias("vendor")))
+    names = {
+        name: F.sort_array(F.array_distinct(F.coalesce(name, F.array()))) for name in ("category_names", "vendor_names")
+    }
+    first_alike = F.min("slice_id").over(Window.partitionBy("date_from", "date_to", *names))
+    filters = slices.withColumns(names).withColumn("filter_id", first_alike)
 
-    listed = F.transform(F.array_distinct("vendor_names"), one_vendor)
-    places = F.when(_lets_all_through("vendor_names"), F.array(any_vendor)).otherwise(listed)
-    filters = slices.withColumn("filed_under", F.explode(places))
-    lines = slice_lines(fact).withColumn("filed_under", F.explode(F.array(any_vendor, one_vendor(F.col(VENDOR)))))
-    day = F.col("transaction_date")
+    day, cell = F.col("transaction_date"), F.struct("sales_month", CATEGORY, VENDOR).alias("cell")
+    lines = stored_copy(slice_lines(fact).select(cell, day, "store_id", "revenue", "volume_liters_sold"))
+    cells = checkpointed(lines.select("cell").distinct())
+    matches = stored_copy(_matching_cells(filters.where("slice_id = filter_id"), cells))
     totals = (
-        lines.join(broadcast_if_small(filters.drop("vendor_names")), "filed_under")
+        lines.join(broadcast_if_small(matches), "cell")
         .where(day.between(F.coalesce("date_from", day), F.coalesce("date_to", day)))
-        .where(_lets_all_through("category_names") | F.array_contains("category_names", F.col(CATEGORY)))
-        .groupBy("slice_id")
+        .groupBy("filter_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("store_id").alias("store_count"),
@@ -83,4 +95,29 @@ def slice_totals(fact: DataFrame, slices: DataFrame) -> DataFrame:
             total("volume_liters_sold").alias("total_volume_liters"),
         )
     )
-    return slices.select("slice_id").join(totals, "slice_id", "left").fillna(0)
+    return filters.select("slice_id", "filter_id").join(totals, "filter_id", "left").drop("filter_id").fillna(0)
+
+
+def _matching_cells(filters: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each filter with each `cell` that it reaches into.
+
+    A filter is filed under each of its months with each vendor that it lists, as a list of one, or
+    else with its empty list. A cell looks under its month with its own vendor and with the empty list.
+    """
+
+    def is_covered(month: Column) -> Column:
+        return month.between(F.coalesce(month_of("date_from"), month), F.coalesce("date_to", month))
+
+    listed = F.transform(F.array_compact("vendor_names"), lambda name: F.array(name))
+    filed = (
+        with_overall(filters, cells, months=F.collect_set("cell.sales_month"))
+        .withColumn("month", F.explode(F.filter("months", is_covered)))
+        .withColumn("vendors", F.explode(F.when(F.size("vendor_names") > 0, listed).otherwise(F.array("vendor_names"))))
+    )
+    own_or_any = F.explode(F.array(F.array(F.col("cell")[VENDOR]), F.array()))
+    return (
+        cells.select("cell", F.col("cell.sales_month").alias("month"), own_or_any.alias("vendors"))
+        .join(filed, ["month", "vendors"])
+        .where((F.size("category_names") == 0) | F.array_contains("category_names", F.col("cell")[CATEGORY]))
+        .select("cell", "filter_id", "date_from", "date_to")
+    )

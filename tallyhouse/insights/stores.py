@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.classes import churn_status
 from tallyhouse.functions.dates import month_number, month_range
-from tallyhouse.functions.measures import exact_mean, total
+from tallyhouse.functions.measures import above_mean, exact, total
 from tallyhouse.operators.grid import fill_months
-from tallyhouse.operators.ranking import top, with_overall
-from tallyhouse.rules import RISK_SHORTFALL
-from tallyhouse.storage.scratch import checkpointed
+from tallyhouse.operators.ranking import ranked, top, with_overall
+from tallyhouse.rules import RISK_SHORTFALL, UNASSIGNED
+from tallyhouse.storage.scratch import checkpointed, stored_copy
 
 _STORE_REVENUE = ("store_id", "store_name", "total_revenue")
 
@@ -23,8 +23,9 @@ def highest_revenue(store_mart: DataFrame, count: int = 10) -> DataFrame:
 def at_risk(store_mart: DataFrame, shortfall: float = RISK_SHORTFALL) -> DataFrame:
     """The stores whose lifetime revenue lies more than `shortfall` below the mean store's, and their number."""
     stores = checkpointed(store_mart.select(*_STORE_REVENUE))
-    mean = stores.agg(exact_mean("total_revenue")).scalar()
-    listed = stores.withColumn("variance", F.col("total_revenue") - mean).where(F.col("variance") < -shortfall)
+    compared = with_overall(stores, stores, revenue_sum=F.sum(exact("total_revenue")), earners=F.count("total_revenue"))
+    variance = above_mean("total_revenue", "revenue_sum", "earners").alias("variance")
+    listed = compared.select(*_STORE_REVENUE, variance).where(F.col("variance") < -shortfall)
     return with_overall(listed, listed, risk_store_count=F.count("*"))
 
 
@@ -87,3 +88,31 @@ def churn_transitions(fact: DataFrame) -> DataFrame:
         .groupBy(F.last_day("sales_month").alias("anchor_date"), "from_status", "to_status")
         .agg(F.count("*").alias("store_count"))
     )
+
+
+def assortment_gaps(lines: DataFrame, stores: DataFrame, count: int = 10) -> DataFrame:
+    """For each store with a county, the items that most stores there have bought and it never has.
+
+    Stores are not paired with all of their county's items. A store that has bought n of them finds
+    its gaps among the county's first n + `count`, so the work follows the purchases.
+    """
+    placed = checkpointed(stores.where(~F.col("county").isin("", UNASSIGNED)).select("store_id", "county"))
+    bought = lines.where("item_id is not null and revenue > 0").select("store_id", "item_id").distinct()
+    bought = stored_copy(bought.join(placed, "store_id"))
+    reach = bought.groupBy("county", "item_id").agg(F.count("*").alias("buying_stores"))
+    items = stored_copy(ranked(reach, [F.desc("buying_stores"), F.asc("item_id")], "place", within=["county"]))
+    buyers = bought.groupBy("county").agg(F.count_distinct("store_id").alias("buyers"))
+
+    # A store's list is no longer than the catalogue.
+    taken = bought.join(items, ["county", "item_id"]).groupBy("store_id").agg(F.collect_list("place").alias("taken"))
+    places = F.coalesce("taken", F.array())
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(places) + count), places), 1, count)
+    gaps = placed.join(taken, "store_id", "left").select(*placed.columns, F.posexplode(free).alias("gap", "place"))
+    return gaps.join(items.join(buyers, "county"), ["county", "place"]).select(
+        "store_id",
+        (F.col("gap") + 1).alias("gap_rank"),
+        "county",
+        "item_id",
+        "buying_stores",
+        (F.col("buying_stores") / F.col("buyers")).alias("penetration"),
+    )

@@ -1,6 +1,6 @@
 """The vendors' weight in the market and their reach among the stores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
@@ -75,3 +75,37 @@ def store_penetration(fact: DataFrame) -> DataFrame:
         .join(F.broadcast(buyers), "sales_month")
         .withColumn("penetration", F.col("buying_stores") / F.col("active_stores"))
     )
+
+
+def price_index(fact: DataFrame) -> DataFrame:
+    """Each vendor's chained index of like-for-like prices, from 100 in its first month with sales.
+
+    A month's link values the bottles of the vendor's previous month at this month's prices, over
+    the items sold in both. So a change in the mix of products moves nothing.
+    """
+    sales = fact.dropna(subset=["sales_month", VENDOR, "item_id"]).where("revenue > 0 and bottles_sold > 0")
+    amounts = (total("revenue").alias("dollars"), F.sum(F.col("bottles_sold").cast("double")).alias("bottles"))
+    item_months = Window.partitionBy(VENDOR, "item_id").orderBy("sales_month")
+    base = F.lag(F.struct("sales_month", "dollars", "bottles")).over(item_months)
+    # The items of a month are summed by the month in which each was last sold; only one such sum is matched.
+    baskets = (
+        sales.groupBy(VENDOR, "item_id", "sales_month")
+        .agg(*amounts)
+        .withColumn("base", base)
+        .groupBy(VENDOR, "sales_month", F.col("base.sales_month").alias("last_sold"))
+        .agg(
+            F.count("*").alias("items"),
+            F.try_divide(F.sum(F.expr("base.bottles * dollars / bottles")), total("base.dollars")).alias("link"),
+        )
+    )
+    months = Window.partitionBy(VENDOR).orderBy("sales_month")
+    is_matched = F.col("latest.last_sold") == F.col("base_month")
+    return (
+        baskets.groupBy(VENDOR, "sales_month")
+        .agg(F.max(F.struct("last_sold", "items", "link")).alias("latest"))
+        .withColumn("base_month", F.lag("sales_month").over(months))
+        .withColumn("matched_items", F.when(is_matched, F.col("latest.items")).otherwise(0))
+        .withColumn("price_link", F.when(is_matched, F.col("latest.link")))
+        .withColumn("price_index", 100 * F.product(F.coalesce("price_link", F.lit(1.0))).over(months))
+        .drop("latest")
+    )

@@ -30,6 +30,7 @@ class Warehouse:
         self.category_mapping = table("seeds", "category_mapping")
 
         self.staging = table("silver", "stg_sales", partition_by=period, cluster_by=["invoice_id"])
+        self.load_sizes = table("silver", "load_sizes")
         self.geography = table("silver", "geography_refined", partition_by=period)
         self.core = table("silver", "sales_core", partition_by=period, cluster_by=["vendor_name", "county"])
         self.standardized = table(
@@ -41,12 +42,15 @@ class Warehouse:
         self.dim_date = table("dimensions", "dim_date", cluster_by=["date_day"])
         self.dim_month = table("dimensions", "dim_month", cluster_by=["month_start_date"])
 
-        self.fact = table("gold", "fct_sales", partition_by=period, cluster_by=[VENDOR, "category_group", "county"])
-        mart = partial(table, "gold", disjoint_files=True)
-        self.category_mart = mart("category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
-        self.vendor_mart = mart("vendor_monthly", cluster_by=[VENDOR, "sales_month"])
-        self.county_mart = mart("county_monthly", cluster_by=["county", "sales_month"])
-        self.store_mart = mart("store_performance", cluster_by=["county", "store_id"])
+        gold = partial(table, "gold", disjoint_files=True)
+        # The line id comes last so that a dominant vendor's range can be cut into several files.
+        self.fact = gold(
+            "fct_sales", partition_by=period, cluster_by=[VENDOR, "category_group", "county", "invoice_id"]
+        )
+        self.category_mart = gold("category_monthly", cluster_by=[CATEGORY, "category_group", "sales_month"])
+        self.vendor_mart = gold("vendor_monthly", cluster_by=[VENDOR, "sales_month"])
+        self.county_mart = gold("county_monthly", cluster_by=["county", "sales_month"])
+        self.store_mart = gold("store_performance", cluster_by=["county", "store_id"])
 
         self.test_results = table("quality", "test_results", cluster_by=["test_name"])
 

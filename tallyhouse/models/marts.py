@@ -6,12 +6,12 @@ window holds one entity's months.
 
 A transaction is an invoice line. A fully refreshed fact has one row per line, and counting rows
 is enough. An incrementally merged one keeps a second row for a line whose item was corrected;
-for it, `repeated_lines` counts distinct lines, at the price of shuffling their ids.
+its few `repeated_lines` are found once and handed to each mart as `repeats`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.classes import churn_stage, churn_status
@@ -30,16 +30,27 @@ _GROWTH = ("prev_month_revenue", "prev_year_revenue", "mom_growth_pct", "yoy_gro
 _CONCENTRATION = ("revenue_share_squared", "hhi_index")
 
 
-def _transactions(repeated_lines: bool) -> Column:
-    return F.count_distinct("invoice_id") if repeated_lines else F.count("*")
+def repeated_lines(fact: DataFrame) -> DataFrame:
+    """The rows of the lines that have several, with the columns that the marts group by."""
+    rows = fact.select("invoice_id", "sales_month", *CATEGORY_SERIES, VENDOR, "county", "store_id")
+    return rows.withColumn("rows", F.count("*").over(Window.partitionBy("invoice_id"))).where("rows > 1")
 
 
-def monthly_cells(fact: DataFrame, keys: Sequence[str], *more: Column, repeated_lines: bool = False) -> DataFrame:
+def _grouped(lines: DataFrame, keys: Sequence[str], repeats: DataFrame | None) -> GroupedData:
+    """The lines by key, with `transactions` to sum: 1 for each, and in an otherwise empty row minus the surplus."""
+    counted = lines.withColumn("transactions", F.lit(1))
+    if repeats is not None:
+        surplus = repeats.groupBy(*keys).agg((F.count_distinct("invoice_id") - F.count("*")).alias("transactions"))
+        counted = counted.unionByName(surplus, allowMissingColumns=True)
+    return counted.groupBy(*keys)
+
+
+def monthly_cells(fact: DataFrame, keys: Sequence[str], *more: Column, repeats: DataFrame | None = None) -> DataFrame:
     """Revenue, volume and transactions per month and key. Undated lines fall under a null month."""
-    return fact.groupBy("sales_month", *keys).agg(
+    return _grouped(fact, ["sales_month", *keys], repeats).agg(
         exact_sum("revenue").alias("total_revenue"),
         exact_sum("volume_liters_sold").alias("total_volume"),
-        _transactions(repeated_lines).alias("transaction_count"),
+        F.sum("transactions").alias("transaction_count"),
         *more,
     )
 
@@ -58,14 +69,14 @@ def _with_growth(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def category_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
+def category_mart(fact: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per category and group, with growth, trend, season and residual.
 
     Months without lines are not filled in, so "previous" is the previous month that had some. The
     trend is a three-row moving average, the seasonal index is the mean of the same calendar month
     over the mean of all months, and the residual is what their product leaves unexplained.
     """
-    cells = monthly_cells(fact.where("sales_month is not null"), CATEGORY_SERIES, repeated_lines=repeated_lines)
+    cells = monthly_cells(fact.where("sales_month is not null"), CATEGORY_SERIES, repeats=repeats)
     series = Window.partitionBy(*CATEGORY_SERIES)
     season = Window.partitionBy(*CATEGORY_SERIES, F.month("sales_month"))
     trend = exact_mean("total_revenue", series.orderBy("sales_month").rowsBetween(-2, 0))
@@ -106,21 +117,21 @@ def _market_grid(cells: DataFrame, entity: str, measures: Sequence[str]) -> Data
     return with_market_shares(_with_growth(grid, [entity]), named)
 
 
-def vendor_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
+def vendor_mart(fact: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """Every vendor in every month, with market shares, growth and the month's supply concentration."""
-    cells = checkpointed(monthly_cells(fact, [VENDOR], repeated_lines=repeated_lines))
+    cells = checkpointed(monthly_cells(fact, [VENDOR], repeats=repeats))
     grid = _market_grid(cells, VENDOR, _TOTALS)
     return grid.select("sales_month", VENDOR, *_TOTALS, *_SHARES, *_GROWTH, *_CONCENTRATION)
 
 
-def county_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
+def county_mart(fact: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """Every county in every month, with active stores, shares, growth, seasonality and concentration.
 
     The seasonality index compares a row with the mean of all counties and years in its calendar
     month, zeros included.
     """
     active_stores = F.count_distinct("store_id").alias("active_stores")
-    cells = checkpointed(monthly_cells(fact, ["county"], active_stores, repeated_lines=repeated_lines))
+    cells = checkpointed(monthly_cells(fact, ["county"], active_stores, repeats=repeats))
     measures = (*_TOTALS, "active_stores")
     grid = _market_grid(cells, "county", measures).withColumn("calendar_month", F.month("sales_month"))
     # Twelve rows at most, so it is safe to broadcast.
@@ -136,10 +147,10 @@ def county_mart(fact: DataFrame, repeated_lines: bool = False) -> DataFrame:
     )
 
 
-def store_activity(lines: DataFrame, *more: Column, repeated_lines: bool = False) -> DataFrame:
+def store_activity(lines: DataFrame, *more: Column, repeats: DataFrame | None = None) -> DataFrame:
     """Lifetime totals and purchase dates per store. Lines without a store form a row of their own."""
-    return lines.groupBy("store_id").agg(
-        _transactions(repeated_lines).alias("total_transactions"),
+    return _grouped(lines, ["store_id"], repeats).agg(
+        F.sum("transactions").alias("total_transactions"),
         exact_sum("revenue").alias("total_revenue"),
         F.try_sum("bottles_sold").alias("total_bottles_sold"),
         exact_sum("volume_liters_sold").alias("total_volume_liters"),
@@ -161,14 +172,15 @@ def with_churn(stores: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def store_mart(fact: DataFrame, stores: DataFrame, repeated_lines: bool = False) -> DataFrame:
+def store_mart(fact: DataFrame, stores: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """Every current store, idle ones too, with totals, ordering intensity, diversity and churn."""
+    # Days and groups are few, so they are gathered in sets. A second distinct count would copy every line.
     variety = (
-        F.count_distinct("transaction_date").alias("active_days"),
-        F.count_distinct("category_group").alias("category_diversity"),
+        F.size(F.collect_set("transaction_date")).cast("bigint").alias("active_days"),
+        F.size(F.collect_set("category_group")).cast("bigint").alias("category_diversity"),
         F.count_distinct(VENDOR).alias("vendor_diversity"),
     )
-    activity = checkpointed(store_activity(fact, *variety, repeated_lines=repeated_lines))
+    activity = checkpointed(store_activity(fact, *variety, repeats=repeats))
     transactions_per_day = F.try_divide("total_transactions", "active_days")
     metrics = stores.join(activity, "store_id", "left").select(
         "store_id",

@@ -10,6 +10,17 @@ from tallyhouse.models.mappings import Mappings, category_lookup, vendor_lookup
 from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.rules import OTHER
 
+_MAPPED_COLUMNS = (
+    "vendor_key",
+    "vendor_name_standardized",
+    "vendor_mapping_match",
+    "category_key",
+    "category_name_standardized",
+    "category_mapping_match",
+    "category_group",
+    "spirit_type",
+)
+
 
 def with_sales_month(lines: DataFrame) -> DataFrame:
     """Add the first day of each line's month; null for an undated line."""
@@ -90,13 +101,18 @@ def standardized_lines(lines: DataFrame, mappings: Mappings) -> DataFrame:
     return with_standard_category(with_standard_vendor(lines, mappings.vendors), mappings.categories)
 
 
-def lines_to_restate(standardized: DataFrame, mappings: Mappings) -> DataFrame:
-    """The standardized lines for which these mappings give something other than what is stored."""
-    looked_up = F.struct("vendor_mapping_match", "category_mapping_match", "category_group", "spirit_type")
-    stored = standardized.select(
-        "invoice_id", "transaction_date", "sales_month", "vendor_name", "category_name", looked_up.alias("stored")
+def lines_to_restate(lines: DataFrame, mappings: Mappings) -> DataFrame:
+    """The stored lines for which these mappings give something other than the mapped columns that they have."""
+    mapped = F.struct(*(column for column in _MAPPED_COLUMNS if column in lines.columns))
+    stored = lines.select(
+        "invoice_id", "transaction_date", "sales_month", "vendor_name", "category_name", mapped.alias("stored")
     )
-    return standardized_lines(stored, mappings).where(~looked_up.eqNullSafe(F.col("stored")))
+    return standardized_lines(stored, mappings).where(~mapped.eqNullSafe(F.col("stored")))
+
+
+def restated_lines(lines: DataFrame, mappings: Mappings) -> DataFrame:
+    """The stored lines with their mapped columns looked up anew."""
+    return standardized_lines(lines.drop(*_MAPPED_COLUMNS), mappings).select(*lines.columns)
 
 
 def sales_fact(standardized: DataFrame, *carried: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two ways in which a stored table takes in what is new: by load and by look-back."""
+"""The ways in which a stored table takes in what is new: by load and by look-back."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -11,11 +11,15 @@ from tallyhouse.functions.dates import day_literal, month_of
 from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
 from tallyhouse.models.staging import staged_lines
+from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.rules import LOOKBACK_DAYS
-from tallyhouse.sources.schemas import LOAD_ID
+from tallyhouse.sources.schemas import DELIVERY_ORDER, LOAD_ID
 from tallyhouse.storage.merge import MergeCounts, upsert
+from tallyhouse.storage.scratch import checkpointed, stored_copy
 from tallyhouse.storage.table import Table
 
+_WATERMARK = "watermark"
+
 
 class StagingRun(NamedTuple):
     """How many raw rows a run read, and how many lines they added to staging or replaced in it."""
@@ -28,15 +32,55 @@ class StagingRun(NamedTuple):
 def merge_new_loads(staging: Table, raw: DataFrame) -> StagingRun:
     """Stage the raw rows above the table's watermark, its greatest load id, and merge them by invoice line.
 
-    The watermark is read from the rows themselves, so it cannot get ahead of them. As a literal it
-    lets the scan skip the files of earlier loads. A table without rows takes all loads.
+    The watermark is committed together with the rows, so it cannot get ahead of them. As a literal
+    it lets the scan skip the files of earlier loads. A table without rows takes all loads.
     """
-    watermark = staging.read().agg(F.max(LOAD_ID)).first()[0] if staging.exists else None
+    watermark = _watermark(staging)
     loads = raw if watermark is None else raw.where(F.col(LOAD_ID) > watermark)
-    rows_read = loads.count()
+    rows_read, last_load = loads.agg(F.count("*"), F.max(LOAD_ID)).first()
     if staging.exists and not rows_read:
         return StagingRun(rows_read)
-    return StagingRun(rows_read, *upsert(staging, with_sales_month(staged_lines(loads)), ["invoice_id"]))
+    return StagingRun(rows_read, *upsert(staging, _staged(loads), ["invoice_id"], notes={_WATERMARK: last_load}))
+
+
+def merge_changed_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> StagingRun:
+    """Stage every load whose number of rows is not the one in `load_sizes`, and bring that table up to date.
+
+    Unlike a watermark, this also finds loads that land in parts or out of order. A row replaces
+    only an older delivery, so staging a load again does no harm.
+    """
+    sizes = _load_sizes(raw)
+    changed = sizes.subtract(load_sizes.read()) if staging.exists and load_sizes.exists else sizes
+    rows_read, first_load, last_load = changed.agg(F.sum("count"), F.min(LOAD_ID), F.max(LOAD_ID)).first()
+    if staging.exists and not rows_read:
+        return StagingRun(0)
+    loads = raw.where(F.col(LOAD_ID) >= first_load).join(broadcast_if_small(stored_copy(changed)), LOAD_ID, "left_semi")
+    notes = {_WATERMARK: max(filter(None, (last_load, _watermark(staging))), default=None)}
+    merged = upsert(staging, _staged(loads), ["invoice_id"], newest_by=DELIVERY_ORDER, notes=notes)
+    load_sizes.overwrite(sizes)
+    return StagingRun(rows_read or 0, *merged)
+
+
+def stage_all_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> None:
+    """Replace the staging table, and record what it holds for both kinds of merge."""
+    sizes = _load_sizes(raw)
+    staging.overwrite(_staged(raw), notes={_WATERMARK: sizes.agg(F.max(LOAD_ID)).first()[0]})
+    load_sizes.overwrite(sizes)
+
+
+def _staged(raw: DataFrame) -> DataFrame:
+    return with_sales_month(staged_lines(raw))
+
+
+def _load_sizes(raw: DataFrame) -> DataFrame:
+    return checkpointed(raw.groupBy(LOAD_ID).count())
+
+
+def _watermark(staging: Table) -> str | None:
+    """The noted watermark. Only a table that was written without one is scanned for it."""
+    if _WATERMARK in staging.notes or not staging.exists:
+        return staging.notes.get(_WATERMARK)
+    return staging.read().agg(F.max(LOAD_ID)).first()[0]
 
 
 def lookback_start(lines: DataFrame, days: int = LOOKBACK_DAYS) -> date | None:
@@ -59,7 +103,9 @@ def loads_reaching(raw: DataFrame, start: date | None) -> DataFrame:
     """
     if start is None:
         return raw
-    first_load = raw.where(parse_day("date") >= day_literal(start)).agg(F.min(LOAD_ID)).first()[0]
+    # Readable dates sort as text, and only the bound on the text reaches the files' statistics.
+    recent = raw.where((F.col("date") >= start.isoformat()) & (parse_day("date") >= day_literal(start)))
+    first_load = recent.agg(F.min(LOAD_ID)).first()[0]
     return raw.limit(0) if first_load is None else raw.where(F.col(LOAD_ID) >= first_load)
 
 

@@ -24,9 +24,18 @@ from tallyhouse.plans.cursors import CursorExtract
 from tallyhouse.plans.raw_zone import MONTH_FOLDERS, RawZone, folder_month
 from tallyhouse.plans.source_to_gold import monthly_market, run_source_to_gold
 from tallyhouse.plans.store_history import snapshot_stores
-from tallyhouse.plans.warehouse import Sources, build_marts, catch_up_run, full_refresh, incremental_run, load_seeds
+from tallyhouse.plans.warehouse import (
+    Sources,
+    build_marts,
+    catch_up_run,
+    full_refresh,
+    incremental_run,
+    load_seeds,
+    restate_mappings,
+)
 from tallyhouse.quality.lateness import DRIFT_COLUMNS, drifted_lines
 from tallyhouse.quality.mapping_gaps import mapping_key_report
+from tallyhouse.quality.suite import null_key_report
 from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import Inputs, loaded_between
 from tallyhouse.sources.seeds import read_seed_file, write_seed_file
@@ -201,6 +210,22 @@ def warehouse_catch_up_run(spark: SparkSession, data_dir: str, first_run: dateti
     return _fact_by_month(warehouse)
 
 
+def mapping_change_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then apply the next version of the mappings; the revenue that moved between names."""
+    views, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
+    incremental_run(warehouse, _sources(views))
+    edited = Mappings(views.inputs.read("vendor_mapping_next"), views.inputs.read("category_mapping_next"))
+    return restate_mappings(warehouse, edited)
+
+
+def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the staging and core tables, and count the missing keys from the source's records to there."""
+    views, warehouse = Views(spark, data_dir), Warehouse.in_scratch(spark)
+    staged = warehouse.staging.overwrite(with_sales_month(views.staged)).read()
+    warehouse.core.overwrite(core_lines(staged, "sales_month"), shuffle=False)
+    return null_key_report(warehouse, views.raw, views.inputs.read("source_pages"))
+
+
 def warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report the failures of each of its data tests."""
     warehouse = Warehouse.in_scratch(spark)

@@ -1,20 +1,27 @@
 """Finding the files that rewrites and stopped jobs have left behind. Removing them is left to the operator."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.raw_zone import PUBLISHED_VERSION
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.scratch import COPY_PURPOSE
 from tallyhouse.storage.table import WRITE_PREFIX, Table
 
 
 def superseded_folders(spark: SparkSession, root: str) -> Iterator[str]:
     """The folders of the tables under `root` that neither their current nor their published version uses.
 
-    A write that is still going on is listed too, so the list holds only while no job is running.
+    If `root` is the shared folder, so are the copies of intermediate rows in it. A write that is still
+    going on is listed too, so the list holds only while no job is running.
     """
-    for path in _table_paths(Files(spark, root), root.rstrip("/")):
+    files, root = Files(spark, root), root.rstrip("/")
+    yield from (
+        f"{root}/{name}" for name in files.names_in(root) if re.fullmatch(f"{COPY_PURPOSE}-[0-9a-f]{{12}}", name)
+    )
+    for path in _table_paths(files, root):
         table = Table.at(spark, path)
         published = table.contents_at(table.notes.get(PUBLISHED_VERSION, table.version))
         in_use = {*table.contents.folders, *published.folders}

@@ -15,14 +15,21 @@ from tallyhouse.models import marts, silver
 from tallyhouse.models.calendar import date_dimension, month_dimension
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.mappings import Mappings
-from tallyhouse.models.staging import staged_lines
 from tallyhouse.models.stores import store_sightings
-from tallyhouse.plans.incremental import merge_lookback, merge_new_loads
+from tallyhouse.plans.incremental import (
+    StagingRun,
+    merge_changed_loads,
+    merge_lookback,
+    merge_new_loads,
+    stage_all_loads,
+)
 from tallyhouse.plans.store_history import record_sightings, snapshot_stores
+from tallyhouse.quality.revisions import moved_revenue
 from tallyhouse.quality.suite import run_data_tests
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.session import run_together
 from tallyhouse.storage.merge import Derivation
+from tallyhouse.storage.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -46,12 +53,12 @@ class Sources:
 def full_refresh(warehouse: Warehouse, sources: Sources) -> dict[str, int]:
     """Replace every table but the store history, run the data tests, and return their failures.
 
-    The lines are shuffled only for staging: by key, then by date. The tables from there to the
-    fact are projections, each sorted and written by the tasks that read the one before.
+    The lines are shuffled for staging, by key and then by date, and once more to cluster the fact.
+    The tables between are projections, each sorted and written by the tasks that read the one before.
     """
     run_together(
         warehouse.spark,
-        lambda: warehouse.staging.overwrite(silver.with_sales_month(staged_lines(sources.raw))),
+        lambda: stage_all_loads(warehouse.staging, warehouse.load_sizes, sources.raw),
         lambda: load_seeds(warehouse, sources.mappings),
         lambda: build_calendar(warehouse),
     )
@@ -75,30 +82,43 @@ def incremental_run(warehouse: Warehouse, sources: Sources, lookback_days: int =
             derivation.rebuild()
 
     merges_by_item = warehouse.standardized.exists
-    _take_in_new_loads(warehouse, sources)
+    _take_in(warehouse, sources, lambda: merge_new_loads(warehouse.staging, sources.raw))
     _follow_staging(warehouse, sources, merge)
     build_marts(warehouse, warehouse.current_stores(), repeated_lines=merges_by_item)
 
 
 def catch_up_run(warehouse: Warehouse, sources: Sources) -> None:
-    """Take in the loads that staging lacks, and derive anew every date partition that is out of date.
+    """Take in all rows that staging lacks, and derive anew every date partition that is out of date.
 
     That is each one that has changed in staging, or holds a name whose mapping was edited. However
-    old a correction is, and whatever earlier look-backs missed, the tables end as a full refresh
-    would leave them, but the other partitions are not rewritten.
+    old a correction is, in whatever parts and order loads land, and whatever earlier look-backs
+    missed, the tables end as a full refresh would leave them, but the other partitions are not rewritten.
     """
 
     def catch_up(derivation: Derivation, _keys: Sequence[str]) -> None:
-        table, renamed = derivation.table, set()
-        if table is warehouse.standardized and table.exists:
-            renamed = table.partitions_of(silver.lines_to_restate(table.read(), warehouse.mappings()))
-        derivation.catch_up(also=renamed)
+        is_mapped = derivation.table is warehouse.standardized
+        derivation.catch_up(also=_remapped_partitions(warehouse, warehouse.mappings()) if is_mapped else ())
 
-    _take_in_new_loads(warehouse, sources)
+    _take_in(warehouse, sources, lambda: merge_changed_loads(warehouse.staging, warehouse.load_sizes, sources.raw))
     _follow_staging(warehouse, sources, catch_up)
     build_marts(warehouse, warehouse.current_stores())
 
 
+def restate_mappings(warehouse: Warehouse, edited: Mappings) -> DataFrame:
+    """Apply edited mappings to a built warehouse, and return the revenue that they moved between names.
+
+    Only the date partitions that hold an affected name are rewritten. The seed tables are replaced
+    last, so a run that is stopped and started again still reports against the earlier mappings.
+    """
+    earlier = warehouse.mappings()
+    standardized, fact = _mapped_tables(warehouse, edited)
+    standardized.catch_up(also=_remapped_partitions(warehouse, edited))
+    fact.catch_up()
+    build_marts(warehouse, warehouse.current_stores())
+    load_seeds(warehouse, edited)
+    return moved_revenue(warehouse.standardized.read(), warehouse.fact.read(), earlier)
+
+
 def load_seeds(warehouse: Warehouse, mappings: Mappings) -> None:
     """Store both mappings, so that the warehouse shows which names it was built with."""
     warehouse.vendor_mapping.overwrite(mappings.vendors, shuffle=False)
@@ -114,32 +134,43 @@ def build_calendar(warehouse: Warehouse) -> None:
 def build_marts(warehouse: Warehouse, stores: DataFrame, repeated_lines: bool = False) -> None:
     """Replace the four marts, each from the few columns of the stored fact that it needs."""
     fact = warehouse.fact.read()
+    repeats = checkpointed(marts.repeated_lines(fact)) if repeated_lines else None
     run_together(
         warehouse.spark,
-        lambda: warehouse.category_mart.overwrite(marts.category_mart(fact, repeated_lines)),
-        lambda: warehouse.vendor_mart.overwrite(marts.vendor_mart(fact, repeated_lines)),
-        lambda: warehouse.county_mart.overwrite(marts.county_mart(fact, repeated_lines)),
-        lambda: warehouse.store_mart.overwrite(marts.store_mart(fact, stores, repeated_lines)),
+        lambda: warehouse.category_mart.overwrite(marts.category_mart(fact, repeats)),
+        lambda: warehouse.vendor_mart.overwrite(marts.vendor_mart(fact, repeats)),
+        lambda: warehouse.county_mart.overwrite(marts.county_mart(fact, repeats)),
+        lambda: warehouse.store_mart.overwrite(marts.store_mart(fact, stores, repeats)),
     )
 
 
-def _take_in_new_loads(warehouse: Warehouse, sources: Sources) -> None:
-    steps = [lambda: merge_new_loads(warehouse.staging, sources.raw), lambda: load_seeds(warehouse, sources.mappings)]
+def _take_in(warehouse: Warehouse, sources: Sources, stage: Callable[[], StagingRun]) -> None:
+    steps = [stage, lambda: load_seeds(warehouse, sources.mappings)]
     if not warehouse.dim_month.exists:
         steps.append(lambda: build_calendar(warehouse))
     staged, *_ = run_together(warehouse.spark, *steps)
     logger.info("Staged %s", staged)
 
 
+def _mapped_tables(warehouse: Warehouse, mappings: Mappings) -> tuple[Derivation, Derivation]:
+    """How the standardized table and the fact are derived."""
+    return (
+        Derivation(warehouse.standardized, warehouse.core, lambda lines: silver.standardized_lines(lines, mappings)),
+        Derivation(warehouse.fact, warehouse.standardized, silver.sales_fact),
+    )
+
+
+def _remapped_partitions(warehouse: Warehouse, mappings: Mappings) -> set[str]:
+    table = warehouse.standardized
+    return table.partitions_of(silver.lines_to_restate(table.read(), mappings)) if table.exists else set()
+
+
 def _follow_staging(warehouse: Warehouse, sources: Sources, follow: _Follow) -> None:
     """Bring the silver tables, the fact and the store dimension into line with staging."""
-    staging, mappings = warehouse.staging, warehouse.mappings()
+    staging = warehouse.staging
     geography = Derivation(warehouse.geography, staging, lambda lines: silver.refined_geography(lines, "sales_month"))
     core = Derivation(warehouse.core, staging, lambda lines: silver.core_lines(lines, "sales_month"))
-    standardized = Derivation(
-        warehouse.standardized, warehouse.core, lambda lines: silver.standardized_lines(lines, mappings)
-    )
-    fact = Derivation(warehouse.fact, warehouse.standardized, silver.sales_fact)
+    standardized, fact = _mapped_tables(warehouse, warehouse.mappings())
 
     def update_fact() -> None:
         follow(core, ["invoice_id"])

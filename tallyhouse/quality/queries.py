@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.staging import staged_lines, typed_deliveries
 from tallyhouse.models.views import Views
 from tallyhouse.quality import checks, correlation, geography, lateness, lines, mapping_gaps, profiles, source, suite
+from tallyhouse.quality.revisions import revision_bridge
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, ROW_ID
 
@@ -75,6 +76,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.load_lateness(typed_deliveries(Views(spark, data_dir).raw))
 
 
+def revenue_revision_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it stood at its close, and the late, moved and corrected lines since."""
+    return revision_bridge(typed_deliveries(Views(spark, data_dir).raw))
+
+
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all rows that look-backs of different lengths would have caught, for choosing one."""
     return lateness.lookback_misses(typed_deliveries(Views(spark, data_dir).raw))

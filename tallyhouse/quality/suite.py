@@ -18,6 +18,7 @@ from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.quality import checks
 from tallyhouse.rules import CALENDAR_END, CALENDAR_START, PLAUSIBLE_REVENUE
 from tallyhouse.session import run_together
+from tallyhouse.sources.pages import unpack_pages
 from tallyhouse.sources.schemas import LINE_KEY, ROW_ID
 from tallyhouse.storage.scratch import checkpointed
 
@@ -66,16 +67,13 @@ def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
     A failing test stops nothing. Failures are logged, and all counts are stored in the warehouse.
     """
     staging, core, stores = warehouse.staging.read(), warehouse.core.read(), warehouse.store_mart.read()
-    fact = warehouse.fact.read().where(F.col("sales_month").between(CALENDAR_START, CALENDAR_END))
     results = run_together(
         warehouse.spark,
         partial(_count_violations, source_unique=[checks.repeated_keys(raw, [LINE_KEY])]),
         partial(_count_violations, staging_unique=[checks.repeated_keys(staging, ["invoice_id", ROW_ID])]),
         partial(_count_violations, staging_unique=[checks.repeated_keys(core, ["invoice_id"])]),
         partial(_test_rules, core, {**line_rules(), "city_not_null": checks.any_null("city")}),
-        partial(_test_monthly_mart, warehouse.category_mart.read(), fact, CATEGORY_SERIES, is_grid=False),
-        partial(_test_monthly_mart, warehouse.vendor_mart.read(), fact, [VENDOR], is_grid=True),
-        partial(_test_monthly_mart, warehouse.county_mart.read(), fact, ["county"], is_grid=True),
+        partial(_test_monthly_marts, warehouse),
         partial(_test_rules, stores, {f"store_{name}": rule for name, rule in store_rules().items()}),
         partial(_test_store_mart, stores, warehouse.current_stores()),
     )
@@ -91,20 +89,53 @@ def run_data_tests(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
     return dict(failures)
 
 
+def null_key_report(warehouse: Warehouse, raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """The not-null tests on the line key and the row id, from the source's records to the core table.
+
+    Rows without a key would be merged into a single line, so the source and raw rows are tested before that.
+    """
+    records = unpack_pages(pages, f"struct<{LINE_KEY} string>").where("record is not null").select("record.*")
+    tested = {
+        "source": (records, [LINE_KEY]),
+        "raw": (raw, [LINE_KEY]),
+        "staging": (warehouse.staging.read(), ["invoice_id", ROW_ID]),
+        "core": (warehouse.core.read(), ["invoice_id"]),
+    }
+    reports = (
+        rows.agg(F.count("*").alias("rows_tested"), *(F.count_if(checks.any_null(key)).alias(key) for key in keys))
+        .unpivot("rows_tested", keys, "column_name", "failures")
+        .select(F.lit(name).alias("table_name"), "column_name", "rows_tested", "failures")
+        for name, (rows, keys) in tested.items()
+    )
+    return union_all(reports).withColumn("passed", F.col("failures") == 0)
+
+
 def _test_rules(rows: DataFrame, rules: Mapping[str, Column]) -> dict[str, int]:
     """The failures of any number of rules, from one scan."""
     return rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items())).first().asDict()
 
 
-def _test_monthly_mart(mart: DataFrame, fact: DataFrame, grain: Sequence[str], is_grid: bool) -> dict[str, int]:
-    """Reconcile a mart with the fact, and look for missing or unfilled cells if it is a grid, from one scan."""
-    if not is_grid:
-        return _count_violations(mart_reconciliation=[checks.unreconciled_cells(mart, fact, grain)])
-    cells = checkpointed(fact.groupBy("sales_month", *grain).agg(total("revenue").alias("revenue")))
-    unfilled = mart.where(checks.any_null("total_revenue", "total_volume"))
+def _test_monthly_marts(warehouse: Warehouse) -> dict[str, int]:
+    """Reconcile the three marts with the fact, and look for missing or unfilled cells, from one scan of the fact.
+
+    Every check skips cells with a null key, and so sees only the grouping set of its own grain.
+    """
+    in_calendar = F.col("sales_month").between(CALENDAR_START, CALENDAR_END)
+    grids = {VENDOR: warehouse.vendor_mart.read(), "county": warehouse.county_mart.read()}
+    grains = [["sales_month", *CATEGORY_SERIES], *(["sales_month", entity] for entity in grids)]
+    grouped = warehouse.fact.read().where(in_calendar).groupingSets(grains, *grains[0], *grids)
+    cells = checkpointed(grouped.agg(total("revenue").alias("revenue")))
+    # The category mart is not zero-filled, so there a cell that only one side has is a fault.
+    categories = warehouse.category_mart.read().where(in_calendar)
     return _count_violations(
-        mart_reconciliation=[checks.unreconciled_cells(mart, cells, grain)],
-        mart_grid=[checks.missing_grid_cells(mart, cells, *grain), unfilled],
+        mart_reconciliation=[
+            checks.unreconciled_cells(categories, cells, CATEGORY_SERIES, both_ways=True),
+            *(checks.unreconciled_cells(mart, cells, [entity]) for entity, mart in grids.items()),
+        ],
+        mart_grid=[
+            *(checks.missing_grid_cells(mart, cells, entity) for entity, mart in grids.items()),
+            *(mart.where(checks.any_null("total_revenue", "total_volume")) for mart in grids.values()),
+        ],
     )
 
 

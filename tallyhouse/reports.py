@@ -29,6 +29,7 @@ REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "vendor_pareto": ("fct_sales", vendors.pareto),
     "vendor_share_shifts": ("fct_sales", vendors.share_shifts),
     "vendor_store_penetration": ("fct_sales", vendors.store_penetration),
+    "vendor_price_index": ("fct_sales", vendors.price_index),
     "top_stores": ("store_performance", stores.highest_revenue),
     "store_risk_list": ("store_performance", stores.at_risk),
     "store_efficiency_top": ("store_performance", stores.most_efficient),

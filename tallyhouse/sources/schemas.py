@@ -54,5 +54,7 @@ INPUT_TABLES = {
     "store_snapshots": STORE_SNAPSHOTS,
     "vendor_mapping": VENDOR_MAPPING,
     "category_mapping": CATEGORY_MAPPING,
+    "vendor_mapping_next": VENDOR_MAPPING,
+    "category_mapping_next": CATEGORY_MAPPING,
     "dashboard_slices": DASHBOARD_SLICES,
 }

@@ -1,7 +1,7 @@
 """Changing a stored table by key, or in step with another table. Each change is one commit."""
 
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,34 +31,50 @@ def upsert(
     newest_by: Sequence[str] = (),
     among: Collection[str] | None = None,
     record_as: str | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> MergeCounts:
     """Replace the stored rows that share a key with `changes`, and add the rest.
 
     `changes` has one row per key; null equals null. With `newest_by`, a change must be greater
     than the stored row in those columns, so that batches may come in any order and any number of
     times. A caller who knows the partitions that hold the changed keys names them in `among`. With
-    `record_as`, the counts are noted under that name in the same commit.
+    `record_as`, the counts are noted under that name in the same commit, as are any other `notes`.
 
     The changes are computed and written once, beside the stored rows. A join of the key columns
     alone then finds the rows that give way, wherever they lie, and only their partitions are
-    rewritten. So a key that moves to another partition leaves no old copy.
+    rewritten. So a key that moves to another partition leaves no old copy. The range of the changed
+    keys goes into the scan, which skips the files and pages that lie outside it.
     """
     stored, incoming = table.contents, table.write(changes)
     offered, rivals = table.load(incoming), stored.only(among)
     updated = outdated = 0
-    if incoming.folders and rivals.folders:
-        with temporary_copy(_losers(table, table.load(rivals), offered, keys, newest_by)) as losers:
+    count, within_range = _count_and_range(offered, keys[0])
+    if count and rivals.folders:
+        with temporary_copy(_losers(table, table.load(rivals).where(within_range), offered, keys, newest_by)) as losers:
             losses = _losses(losers, keys)
             if loss := losses.get("stored"):
                 stored, updated = _without(table, stored, losers, keys, loss), loss.rows
             if loss := losses.get("incoming"):
                 incoming, outdated = _without(table, incoming, losers, keys, loss), loss.rows
-    counts = MergeCounts(inserted=offered.count() - outdated - updated, updated=updated)
-    if any(counts) or record_as or not table.exists:
-        table.commit(_compacted(table, stored.plus(incoming)), {record_as: counts._asdict()} if record_as else None)
+    counts = MergeCounts(inserted=count - outdated - updated, updated=updated)
+    notes = {**(notes or {}), **({record_as: counts._asdict()} if record_as else {})}
+    if any(counts) or notes or not table.exists:
+        table.commit(_compacted(table, stored.plus(incoming)), notes)
     return counts
 
 
+def append_compacting(table: Table, rows: DataFrame) -> None:
+    """Add rows, and rewrite only the partitions that have come to lie in too many folders."""
+    table.commit(_compacted(table, table.contents.plus(table.write(rows))))
+
+
+def _count_and_range(rows: DataFrame, key: str) -> tuple[int, Column]:
+    """The number of rows, and a condition of literals that all their values of the key meet."""
+    count, filled, least, greatest = rows.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+    between = F.col(key).between(least, greatest)
+    return count, between if filled == count else between | F.col(key).isNull()
+
+
 def _same_key(keys: Sequence[str], left: str, right: str) -> list[Column]:
     return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
@@ -106,31 +122,38 @@ def _compacted(table: Table, contents: Contents) -> Contents:
 
 
 class Derivation(NamedTuple):
-    """How a `table` is made from a `source` with the same partitions, keeping every row in its partition.
+    """How a `table` is made from a `source`, keeping every row in its partition.
 
-    The source's version is committed with the rows, so a job that stops after changing the source
-    still knows on its next run what is left to do. Without `shuffle`, rows are written by the
-    tasks that read them.
+    The source may divide the table's partitions further. Its version is committed with the rows, so
+    a job that stops after changing the source still knows on its next run what is left to do. So is
+    the `basis`, a fingerprint of whatever else the rows depend on. Without `shuffle`, rows are
+    written by the tasks that read them.
     """
 
     table: Table
     source: Table
     derive: Callable[[DataFrame], DataFrame]
     shuffle: bool = False
+    basis: int | None = None
 
     def rebuild(self, partitions: Collection[str] | None = None) -> None:
         """Derive the whole table anew, or the named partitions."""
-        rows = self.derive(self.source.read(partitions))
-        self.table.overwrite(rows, partitions, {"source_version": self.source.version}, self.shuffle)
+        present = self.source.contents.partitions()
+        read = None if partitions is None else {name for name in present if self._outer(name) in partitions}
+        notes = {"source_version": self.source.version, "basis": self.basis}
+        self.table.overwrite(self.derive(self.source.read(read)), partitions, notes, self.shuffle)
 
     def catch_up(self, also: Collection[str] = ()) -> None:
         """Derive anew the partitions that have changed in the source since the last time, and `also` these."""
         derived_from = self.table.notes.get("source_version")
-        if derived_from is None:
+        if derived_from is None or self.table.notes.get("basis") != self.basis:
             self.rebuild()
             return
         current = self.source.contents
-        changed = current.partitions_unlike(self.source.contents_at(derived_from))
-        orphaned = self.table.contents.partitions().keys() - current.partitions().keys()
+        changed = set(map(self._outer, current.partitions_unlike(self.source.contents_at(derived_from))))
+        orphaned = self.table.contents.partitions().keys() - map(self._outer, current.partitions())
         if stale := changed.union(orphaned, also):
             self.rebuild(stale)
+
+    def _outer(self, source_partition: str) -> str:
+        return "/".join(source_partition.split("/")[: len(self.table.partition_by)])

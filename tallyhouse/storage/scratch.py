@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
@@ -15,6 +16,13 @@ from tallyhouse.storage.files import Files
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COPY_PURPOSE = "rows"
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A new folder on this machine, which goes again when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = _own_folder().name
     if not in_use or not PurePosixPath(urlparse(in_use).path).is_relative_to(urlparse(folder).path):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,7 +62,7 @@ def stored_copy(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is compressed, is read column by column and has a true size,
     by which Spark decides whether it may be broadcast.
     """
-    return _through_parquet(rows, new_folder(rows.sparkSession, "rows"))
+    return _through_parquet(rows, new_folder(rows.sparkSession, COPY_PURPOSE))
 
 
 @contextmanager

@@ -80,7 +80,7 @@ class Table:
 
     `partition_by` names date, integer or boolean columns. `cluster_by` sorts the rows of each file,
     so that a filter on those columns skips most of its pages. With `disjoint_files`, every file
-    also gets its own range of values. That takes a sampling pass, which is cheap only for aggregates.
+    also gets its own range of values. That takes a sampling pass and a shuffle.
     """
 
     spark: SparkSession

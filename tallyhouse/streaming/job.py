@@ -8,15 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.storage.table import Table
 
+_DATE_PARTITIONS = {"month": ["sales_month"], "day": ["sales_month", "transaction_date"]}
+
 
 class StreamJob(ABC):
-    """A stream, its checkpoint and the tables that it maintains, all under one folder."""
+    """A stream, its checkpoint and the tables that it maintains, all under one folder.
+
+    A correction rewrites the date partitions of its line: months, or days if `partition_by` says
+    so. The choice lasts for the folder's life, and concerns only the jobs over raw loads.
+    """
 
     input_table = "sales_raw"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "month"):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._by_date = _DATE_PARTITIONS[partition_by]
+
+    def restate(self) -> None:
+        """At start-up, bring what is stored into line with settings that have changed since the last run."""
+
+    def admit(self, batch: DataFrame, number: int) -> None:
+        """Raise if a micro-batch must not be applied. One that is repeated after a stop has the same number."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Any row-by-row work. Done on the stream itself, it decides which columns the source reads."""
@@ -32,9 +45,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval like '5 minutes', or without one until it is drained."""
+
+        def process(batch: DataFrame, number: int) -> None:
+            self.admit(batch, number)
+            self.apply(batch)
+
+        self.restate()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self.apply(batch)).start()
+        return writer.trigger(**trigger).foreachBatch(process).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has landed, and return the result."""

@@ -21,16 +21,27 @@ class LookbackStream(StreamJob):
 
     A row is late if it is dated more than the look-back before the latest day of all earlier loads.
     Spark's own watermark moves per micro-batch and drops what is late; here the latest day is kept
-    per load, so the verdict does not depend on batching. Loads must land in order. Undated rows
-    are ignored.
+    per load, so the verdict does not depend on batching. Loads must land in order: one that does not
+    stops the stream, since it could overturn earlier verdicts. Undated rows are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS, partition_by: str = "month"
+    ):
+        super().__init__(spark, folder, partition_by)
         self._lookback_days = lookback_days
         self.loads = self._table("loads", cluster_by=[LOAD_ID])
-        self.lines = self._table("lines", partition_by=["sales_month"], cluster_by=["invoice_id"])
-        self.late = self._table("late", partition_by=["sales_month"])
+        self.lines = self._table("lines", partition_by=self._by_date, cluster_by=["invoice_id"])
+        self.late = self._table("late", partition_by=self._by_date)
+
+    def admit(self, batch: DataFrame, number: int) -> None:
+        admitted = self.loads.notes
+        first, last = batch.agg(F.min(LOAD_ID), F.max(LOAD_ID)).first()
+        if first is None or admitted.get("batch") == number:
+            return
+        if first < admitted.get("last_load", first):
+            raise ValueError(f"Load {first} landed after load {admitted['last_load']}; start again in a new folder")
+        self.loads.commit(self.loads.contents, {"batch": number, "last_load": last})
 
     def apply(self, batch: DataFrame) -> None:
         rows = batch.withColumn("transaction_date", parse_day("date")).where("transaction_date is not null")

@@ -10,7 +10,13 @@ from tallyhouse.storage.scratch import new_folder
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.lookback import LookbackStream
 from tallyhouse.streaming.pages import PageStream
-from tallyhouse.streaming.sales import DailyRevenueStream, FactStream, StoreChurnStream, VendorShareStream
+from tallyhouse.streaming.sales import (
+    DailyRevenueStream,
+    FactStream,
+    StagingStream,
+    StoreChurnStream,
+    VendorShareStream,
+)
 from tallyhouse.streaming.stores import StoreHistoryStream
 
 
@@ -24,6 +30,11 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(PageStream, spark, data_dir)
 
 
+def stream_staging_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the staging table in day partitions from a stream of raw loads; per day, what it then holds."""
+    return _drained(StagingStream, spark, data_dir)
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized fact as a stream of raw loads leaves it, with each line's load."""
     fact = _drained(FactStream, spark, data_dir, Views(spark, data_dir).mappings)

@@ -1,4 +1,4 @@
-"""Jobs over a stream of raw loads in any order: the fact, and totals that corrections can take back."""
+"""Jobs over a stream of raw loads in any order: staging, the fact, and totals that corrections can take back."""
 
 from abc import abstractmethod
 
@@ -7,31 +7,63 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.classes import transaction_type
 from tallyhouse.functions.measures import total
-from tallyhouse.models.mappings import Mappings
+from tallyhouse.models import silver
+from tallyhouse.models.mappings import Mappings, vendor_lookup
 from tallyhouse.models.marts import VENDOR, monthly_cells, with_churn, with_market_shares
-from tallyhouse.models.silver import core_lines, sales_fact, standardized_lines, with_sales_month, with_standard_vendor
 from tallyhouse.models.staging import newest_lines, typed_deliveries
-from tallyhouse.sources.schemas import DELIVERY_ORDER
+from tallyhouse.sources.schemas import DELIVERY_ORDER, LOAD_ID
 from tallyhouse.storage.merge import Derivation, upsert
 from tallyhouse.storage.scratch import checkpointed
 from tallyhouse.streaming.job import StreamJob
 
-_BY_MONTH = ("sales_month",)
+
+class StagingStream(StreamJob):
+    """The cleaned, typed lines, by default in day partitions, of which a batch rewrites only those that it changes."""
+
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "day"):
+        super().__init__(spark, folder, partition_by)
+        self.staging = self._table("staging", partition_by=self._by_date, cluster_by=["invoice_id", "vendor_name"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return silver.with_sales_month(typed_deliveries(stream))
+
+    def apply(self, batch: DataFrame) -> None:
+        upsert(self.staging, newest_lines(batch), ["invoice_id"], newest_by=DELIVERY_ORDER)
+
+    def result(self) -> DataFrame:
+        """Per day: its lines, the loads that they come from, and their revenue."""
+        days = self.staging.read().groupBy("transaction_date")
+        return days.agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(LOAD_ID).alias("load_count"),
+            F.max(LOAD_ID).alias("last_load_id"),
+            total("revenue").alias("total_revenue"),
+        )
 
 
 class FactStream(StreamJob):
-    """The standardized fact, with each line as its newest delivery has it."""
+    """The standardized fact, with each line as its newest delivery has it.
 
-    def __init__(self, spark: SparkSession, folder: str, mappings: Mappings):
-        super().__init__(spark, folder)
+    Lines keep the names that they came with, so that edited mappings can be applied to them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, mappings: Mappings, partition_by: str = "month"):
+        super().__init__(spark, folder, partition_by)
         self._mappings = mappings
-        self.fact = self._table("fact", partition_by=_BY_MONTH, cluster_by=[VENDOR, "category_group", "county"])
+        self.fact = self._table("fact", partition_by=self._by_date, cluster_by=[VENDOR, "category_group", "county"])
+
+    def restate(self) -> None:
+        if not self.fact.exists:
+            return
+        if remapped := self.fact.partitions_of(silver.lines_to_restate(self.fact.read(), self._mappings)):
+            self.fact.overwrite(silver.restated_lines(self.fact.read(remapped), self._mappings), remapped)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return core_lines(typed_deliveries(stream), *DELIVERY_ORDER)
+        return silver.core_lines(typed_deliveries(stream), *DELIVERY_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
-        lines = sales_fact(standardized_lines(newest_lines(batch), self._mappings), *DELIVERY_ORDER)
+        standardized = silver.standardized_lines(newest_lines(batch), self._mappings)
+        lines = silver.sales_fact(standardized, "vendor_name", "category_name", *DELIVERY_ORDER)
         upsert(self.fact, lines, ["invoice_id"], newest_by=DELIVERY_ORDER)
 
     def result(self) -> DataFrame:
@@ -47,22 +79,23 @@ class MonthlySummaryStream(StreamJob):
 
     line_columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.lines = self._table("lines", partition_by=_BY_MONTH)
-        self.summary = self._table("summary", partition_by=_BY_MONTH)
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "month"):
+        super().__init__(spark, folder, partition_by)
+        self.lines = self._table("lines", partition_by=self._by_date, cluster_by=["invoice_id"])
+        self.summary = self._table("summary", partition_by=["sales_month"])
+        self._derivation = Derivation(self.summary, self.lines, self._summarize_dated, shuffle=True)
 
     @abstractmethod
     def summarize(self, lines: DataFrame) -> DataFrame:
         """The summary rows of whole months of dated lines, with their `sales_month`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = with_sales_month(typed_deliveries(stream))
+        deliveries = silver.with_sales_month(typed_deliveries(stream))
         return deliveries.select("invoice_id", "sales_month", *self.line_columns, *DELIVERY_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
         upsert(self.lines, newest_lines(batch), ["invoice_id"], newest_by=DELIVERY_ORDER)
-        Derivation(self.summary, self.lines, self._summarize_dated, shuffle=True).catch_up()
+        self._derivation.catch_up()
 
     def _summarize_dated(self, lines: DataFrame) -> DataFrame:
         return self.summarize(lines.where("sales_month is not null"))
@@ -90,12 +123,18 @@ class VendorShareStream(MonthlySummaryStream):
 
     line_columns = ("vendor_name", "revenue", "volume_liters_sold")
 
-    def __init__(self, spark: SparkSession, folder: str, mappings: Mappings):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, mappings: Mappings, partition_by: str = "month"):
+        super().__init__(spark, folder, partition_by)
         self._mappings = mappings
 
+    def restate(self) -> None:
+        fingerprint = vendor_lookup(self._mappings.vendors).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+        self._derivation = self._derivation._replace(basis=fingerprint)
+        if self.lines.exists:
+            self._derivation.catch_up()
+
     def summarize(self, lines: DataFrame) -> DataFrame:
-        named = with_standard_vendor(lines.where("vendor_name is not null"), self._mappings.vendors)
+        named = silver.with_standard_vendor(lines.where("vendor_name is not null"), self._mappings.vendors)
         cells = checkpointed(monthly_cells(named, [VENDOR]).fillna(0.0))
         shares = with_market_shares(cells, cells)
         return shares.select("sales_month", VENDOR, "transaction_count", "total_revenue", "revenue_share", "hhi_index")
@@ -113,8 +152,8 @@ class StoreChurnStream(MonthlySummaryStream):
 
     line_columns = ("store_id", "transaction_date")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "month"):
+        super().__init__(spark, folder, partition_by)
         self.status = self._table("status", cluster_by=["store_id"])
 
     def summarize(self, lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.stores import STORE_ATTRIBUTES, store_sightings, store_versions
-from tallyhouse.storage.scratch import temporary_copy
+from tallyhouse.storage.merge import Derivation, append_compacting
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -12,31 +12,31 @@ class StoreHistoryStream(StreamJob):
     """The numbered versions of every store.
 
     A late batch can split a version or move its start, and the versions alone do not tell how. So
-    all sightings are kept, and the versions of the stores in a micro-batch are derived anew.
+    all sightings are kept. Stores are hashed into `buckets`, whose number lasts for the folder's
+    life, and only the versions of the buckets that a micro-batch touches are derived anew.
     """
 
     input_table = "store_snapshots"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
         super().__init__(spark, folder)
-        self.sightings = self._table("sightings", cluster_by=["store_id"])
-        self.history = self._table("history", cluster_by=["store_id", "version"])
+        self._bucket = F.pmod(F.xxhash64("store_id"), buckets).alias("bucket")
+        self.sightings = self._table("sightings", partition_by=["bucket"], cluster_by=["store_id"])
+        self.history = self._table("history", partition_by=["bucket"], cluster_by=["store_id", "version"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return store_sightings(stream)
+        return store_sightings(stream).select("*", self._bucket)
 
     def apply(self, batch: DataFrame) -> None:
-        with temporary_copy(batch.distinct()) as seen:
-            # A repeated batch appends copies, which count once when versions are derived.
-            self.sightings.append(seen)
-            stores = seen.select("store_id").distinct()
-            number = F.row_number().over(Window.partitionBy("store_id").orderBy("valid_from"))
-            versions = store_versions(self.sightings.read().join(stores, "store_id", "left_semi")).select(
-                "store_id", number.alias("version"), *STORE_ATTRIBUTES, "valid_from", "valid_to", "is_current"
-            )
-            if self.history.exists:
-                versions = versions.unionByName(self.history.read().join(stores, "store_id", "left_anti"))
-            self.history.overwrite(versions)
+        # A repeated batch appends copies, which count once when versions are derived.
+        append_compacting(self.sightings, batch.distinct())
+        Derivation(self.history, self.sightings, self._numbered_versions, shuffle=True).catch_up()
 
     def result(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read().drop("bucket")
+
+    def _numbered_versions(self, sightings: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("store_id").orderBy("valid_from"))
+        return store_versions(sightings).select(
+            "store_id", number.alias("version"), *STORE_ATTRIBUTES, "valid_from", "valid_to", "is_current", self._bucket
+        )

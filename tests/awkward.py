@@ -180,6 +180,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "store_snapshots": _store_snapshots(draw),
         "vendor_mapping": _fixed_rows("vendor_mapping", vendor_mapping),
         "category_mapping": _fixed_rows("category_mapping", category_mapping),
+        "vendor_mapping_next": _fixed_rows("vendor_mapping", [*vendor_mapping[3:], ("acme inc", "ACME", None)]),
+        "category_mapping_next": _fixed_rows("category_mapping", [*category_mapping[:3], ("gin", "VODKA", None, None)]),
         "dashboard_slices": _fixed_rows("dashboard_slices", slices),
     }
     return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -3,7 +3,8 @@
 import pytest
 
 from tallyhouse import cli
-from tests.awkward import write_tables
+from tallyhouse.storage.scratch import shared_folder, stored_copy
+from tests.awkward import land_file, write_tables
 from tests.support import delivery, rows_of
 
 
@@ -67,3 +68,28 @@ def test_a_malformed_month_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("load-month January --data x --raw y")
     assert "invalid month value" in capsys.readouterr().err
+
+
+def test_the_stored_fact_is_sliced_restated_and_tested_for_keys(spark, run, tmp_path):
+    lines = [
+        delivery(day, day, vendor_name=vendor)
+        for day, vendor in (("2024-01-31", "a"), ("2024-02-01", "a"), ("2024-02-02", "b"))
+    ]
+    saved = {"slice_id": 7, "vendor_names": ["B"]}
+    data = write_tables(tmp_path / "data", {"sales_raw": [*lines, delivery(None)], "dashboard_slices": [saved]})
+    where = f"--data {data} --warehouse {tmp_path}/warehouse"
+    run(f"slice-lines {where} --date-from 2024-02-01 --vendor A --vendor C --out {tmp_path}/lines")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lines"), "invoice_id") == [("2024-02-01",)]
+
+    run(f"incremental {where}")
+    status, output = run(f"check-keys {where}")
+    assert (status, output.count("FAIL")) == (3, 3)
+    land_file(tmp_path / "data", "vendor_mapping", [{"raw_vendor_name": "a", "canonical_vendor_name": "B"}])
+    assert "2024-02-01" in run(f"restate {where}")[1]
+    run(f"slice-totals {where} --out {tmp_path}/totals")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/totals"), "slice_id", "line_count") == [(7, 3)]
+
+
+def test_scratch_copies_are_listed_as_superseded(spark, run):
+    (file,) = stored_copy(spark.range(1, numPartitions=1)).inputFiles()
+    assert file.split("/")[-2] in run(f"superseded {shared_folder(spark)}")[1]

@@ -2,11 +2,14 @@
 
 import re
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.insights.slices import slice_lines
+from tallyhouse.models import marts
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.views import Views
 from tallyhouse.operators import lookups
@@ -14,8 +17,7 @@ from tallyhouse.operators.versions import join_as_of
 from tallyhouse.plans.incremental import in_lookback
 from tallyhouse.sources.inputs import loaded_between
 from tallyhouse.sources.pages import page_records
-from tests.support import assert_same_table, spark_settings
-
+from tests.support import assert_same_table, rows_of, spark_settings
 
 # Limits that make a few megabytes count as a cluster's large partition.
 SCALED_DOWN = {
@@ -118,3 +120,31 @@ def test_lookback_and_dashboard_filters_prune_the_stored_fact(spark, views, plan
 @pytest.mark.parametrize("name", ["slice_totals", "sales_asof_store", "vendor_mapping_suggestions", "vendor_pareto"])
 def test_matching_by_range_or_likeness_is_still_an_equi_join(spark, awkward_folder, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(QUERIES[name](spark, awkward_folder)))
+
+
+def test_a_busy_month_of_the_fact_is_cut_into_vendor_ranges(spark, skewed_lines):
+    vendor = F.format_string("%03d", F.when(F.col("store_id") == 0, 500).otherwise(F.col("store_id")))
+    lines = skewed_lines.withColumns({marts.VENDOR: vendor, "category_group": F.lit("A"), "county": F.lit("B")})
+    with spark_settings(spark, SCALED_DOWN):
+        fact = Warehouse.in_scratch(spark).fact.overwrite(lines.withColumn("sales_month", F.lit(date(2024, 6, 1))))
+    files = fact.read().groupBy(F.input_file_name().alias("file")).agg(F.min(marts.VENDOR), F.max(marts.VENDOR))
+    ranges = rows_of(files.drop("file"))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert sum(first <= "500" <= last for first, last in ranges) > 2
+
+
+def test_without_broadcasts_lines_meet_saved_filters_by_their_cell(spark, awkward_folder, plan_of, monkeypatch):
+    broadcast = QUERIES["slice_totals"](spark, awkward_folder)
+    monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", 0)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = QUERIES["slice_totals"](spark, awkward_folder)
+        plan = plan_of(shuffled)
+        assert_same_table(shuffled, broadcast)
+    assert "SortMergeJoin [cell#" in plan and not re.search("Broadcast|Generate", plan)
+    assert f"cell:struct<sales_month:date,{marts.CATEGORY}:string,{marts.VENDOR}:string>" in plan
+
+
+def test_the_store_mart_does_not_copy_lines_for_its_distinct_counts(views, plan_of, monkeypatch):
+    monkeypatch.setattr(marts, "checkpointed", lambda rows: rows)
+    plan = plan_of(marts.store_mart(views.fact, views.stores, marts.repeated_lines(views.fact)))
+    assert "collect_set" in plan and "Expand" not in plan

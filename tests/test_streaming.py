@@ -1,24 +1,37 @@
 """The streaming jobs over several micro-batches, with a stop in the middle of one."""
 
 from datetime import date
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.expected import expected_sql
+from tallyhouse.models.mappings import Mappings
+from tallyhouse.models.marts import VENDOR
 from tallyhouse.models.views import Views
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.schemas import LOAD_ID
+from tallyhouse.sources.schemas import CATEGORY_MAPPING, LOAD_ID, STORE_SNAPSHOTS, VENDOR_MAPPING
+from tallyhouse.storage import merge
 from tallyhouse.streaming.lookback import LookbackStream
 from tallyhouse.streaming.pages import PageStream
-from tallyhouse.streaming.sales import DailyRevenueStream, FactStream, StoreChurnStream, VendorShareStream
+from tallyhouse.streaming.sales import (
+    DailyRevenueStream,
+    FactStream,
+    StagingStream,
+    StoreChurnStream,
+    VendorShareStream,
+)
 from tallyhouse.streaming.stores import StoreHistoryStream
 from tests.awkward import awkward_tables, land_file, write_tables
-from tests.support import assert_same_table, delivery, rows_of, run_sql, stopped_at_commit
+from tests.support import assert_same_table, delivery, raw_frame, rows_of, run_sql, stopped_at_commit
 
 # Each query, its job, and the table that the job writes last in a batch.
 JOBS = {
     "stream_page_ingest": (PageStream, "responses"),
+    "stream_staging_by_day": (StagingStream, "staging"),
     "stream_fact_upsert": (FactStream, "fact"),
     "stream_lookback_late_rows": (LookbackStream, "late"),
     "stream_daily_revenue": (DailyRevenueStream, "summary"),
@@ -82,3 +95,42 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         running.stop()
     assert rows_of(job.result(), "line_count", "total_revenue") == [(2, 12.0)]
+
+
+def test_with_day_partitions_a_correction_rewrites_one_day(spark, tmp_path):
+    job = DailyRevenueStream(spark, tmp_path, partition_by="day")
+    first = [delivery(day, day, sale_dollars="5") for day in ("2024-03-11", "2024-03-12", "2024-04-01")]
+    for rows in (first, [delivery("2024-03-12", "2024-03-12", load=2, sale_dollars="7")]):
+        lines, summary = job.lines.contents, job.summary.contents
+        job.apply(job.prepare(raw_frame(spark, rows)))
+    assert job.lines.contents.partitions_unlike(lines) == {"sales_month=2024-03-01/transaction_date=2024-03-12"}
+    assert job.summary.contents.partitions_unlike(summary) == {"sales_month=2024-03-01"}
+    assert [revenue for _, revenue in rows_of(job.result(), "transaction_date", "total_revenue")] == [5, 7, 5]
+
+
+def test_untouched_store_buckets_keep_their_files_and_crowded_ones_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_FOLDERS_PER_PARTITION", 1)
+    job = StoreHistoryStream(spark, tmp_path)
+    for month, stores in ((1, "123456"), (2, "1")):
+        before = job.history.contents
+        snapshot = [(store, date(2024, month, 1), f"name {month}", None, None) for store in stores]
+        job.apply(job.prepare(small_frame(spark, snapshot, STORE_SNAPSHOTS)))
+    assert len(job.history.contents.partitions_unlike(before)) == 1 < len(before.folders)
+    assert set(job.sightings.contents.partitions().values()) == {1}
+    assert job.result().count() == 7
+
+
+def test_the_lookback_refuses_a_load_that_lands_after_a_later_one(spark, tmp_path):
+    land_and_run(spark, LookbackStream, tmp_path, delivery("a", load=2))
+    with pytest.raises(StreamingQueryException, match="landed after load"):
+        land_and_run(spark, LookbackStream, tmp_path, delivery("b", load=1))
+    assert rows_of(LookbackStream(spark, tmp_path / "job").lines.read(), "invoice_id") == [("a",)]
+
+
+@pytest.mark.parametrize("job_type", [FactStream, VendorShareStream])
+def test_a_restart_with_an_edited_mapping_leaves_one_name_per_vendor(spark, tmp_path, job_type):
+    for month, entries in ((1, []), (2, [("old mill", "Mill", None)])):
+        mappings = Mappings(small_frame(spark, entries, VENDOR_MAPPING), small_frame(spark, [], CATEGORY_MAPPING))
+        line = delivery(str(month), f"2024-0{month}-05", month, vendor_name="Old Mill")
+        result = land_and_run(spark, partial(job_type, mappings=mappings), tmp_path, line)
+    assert rows_of(result, VENDOR) == [("Mill",)] * 2

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from itertools import pairwise
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -16,13 +17,16 @@ from tallyhouse.models.marts import VENDOR
 from tallyhouse.models.staging import staged_lines
 from tallyhouse.models.views import Views
 from tallyhouse.operators.frames import small_frame
-from tallyhouse.plans.incremental import merge_new_loads
+from tallyhouse.plans.dashboard import refresh_extracts
+from tallyhouse.plans.incremental import merge_changed_loads, merge_new_loads
+from tallyhouse.plans.raw_zone import RawZone
+from tallyhouse.plans.source_to_gold import run_source_to_gold
 from tallyhouse.plans.store_history import snapshot_stores
-from tallyhouse.plans.warehouse import Sources, catch_up_run, full_refresh, incremental_run
-from tallyhouse.quality.suite import run_data_tests
+from tallyhouse.plans.warehouse import Sources, catch_up_run, full_refresh, incremental_run, restate_mappings
+from tallyhouse.quality.suite import null_key_report, run_data_tests
 from tallyhouse.reports import REPORTS, report
 from tallyhouse.sources.inputs import loaded_between
-from tallyhouse.sources.schemas import CATEGORY_MAPPING, VENDOR_MAPPING
+from tallyhouse.sources.schemas import CATEGORY_MAPPING, SOURCE_PAGES, VENDOR_MAPPING
 from tests.support import assert_same_table, data_folder, delivery, raw_frame, rows_of, run_sql, stopped_at_commit
 
 START_OF_2025 = datetime(2025, 1, 1, tzinfo=UTC)
@@ -107,6 +111,7 @@ def test_lookback_reaches_ten_days_and_counts_a_line_with_two_items_once(spark,
     assert rows_of(warehouse.fact.read(), "invoice_id", "item_id") == expected
     assert rows_of(warehouse.geography.read(), "invoice_id") == [("in time",), ("latest",)]
     assert rows_of(warehouse.category_mart.read(), "transaction_count") == [(2,)]
+    assert rows_of(warehouse.county_mart.read(), "transaction_count") == [(2,)]
 
 
 def test_stops_do_not_change_an_incremental_run_and_catching_up_mends_its_drift(spark, tmp_path, awkward_folder):
@@ -190,3 +195,84 @@ def test_data_tests_find_every_kind_of_damage(spark, built, tmp_path):
     assert failures["store_coverage"] == 1
     assert failures["churn_logic"] == damaged.store_mart.read().where("inactivity_days is not null").count() > 0
     assert dict(rows_of(damaged.test_results.read(), "test_name", "failures")) == failures
+
+
+def test_a_category_mart_that_lost_a_cell_fails_the_reconciliation(spark, built, tmp_path):
+    damaged = Warehouse(spark, built.root)
+    elsewhere = Warehouse(spark, tmp_path)
+    cells = built.category_mart.read().dropna(subset="category_name_standardized")
+    damaged.category_mart = elsewhere.category_mart.overwrite(spark.createDataFrame(cells.toArrow().slice(1)))
+    damaged.test_results = elsewhere.test_results
+    assert run_data_tests(damaged, raw_frame(spark, []))["mart_reconciliation"] == 1
+
+
+def test_missing_keys_are_counted_before_they_merge_into_one_line(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    raw = raw_frame(spark, [delivery(None), delivery(None, load=2), delivery("")])
+    merge_new_loads(warehouse.staging, raw)
+    warehouse.core.overwrite(warehouse.staging.read())
+    pages = small_frame(spark, [(1, 1, None, 1, None, 200, '[{},{"invoice_line_no":""}]')], SOURCE_PAGES)
+    assert rows_of(null_key_report(warehouse, raw, pages)) == [
+        ("core", "invoice_id", 2, 1, False),
+        ("raw", "invoice_line_no", 3, 2, False),
+        ("source", "invoice_line_no", 2, 1, False),
+        ("staging", "_dlt_id", 2, 0, True),
+        ("staging", "invoice_id", 2, 1, False),
+    ]
+
+
+def test_a_run_with_nothing_new_reads_no_staged_rows(spark, built):
+    raw = Views(spark, data_folder("sf0.001")).raw
+    with patch.object(built.staging, "load", side_effect=AssertionError):
+        assert merge_new_loads(built.staging, raw) == (0, 0, 0)
+        assert merge_changed_loads(built.staging, built.load_sizes, raw) == (0, 0, 0)
+
+
+def test_catching_up_takes_in_loads_that_land_in_parts_or_out_of_order(spark, tmp_path, empty_folder):
+    warehouse, mappings = Warehouse(spark, tmp_path), Views(spark, empty_folder).mappings
+    first = [delivery("a", load=2, sale_dollars="2")]
+    later = [delivery("b", load=2), delivery("c", "2024-01-05"), delivery("a", "2024-02-05", sale_dollars="1")]
+    for rows in (first, first + later):
+        catch_up_run(warehouse, Sources(raw_frame(spark, rows), mappings))
+    assert rows_of(warehouse.fact.read(), "invoice_id", "revenue") == [("a", 2), ("b", None), ("c", None)]
+
+
+def test_a_stopped_or_repeated_restatement_rewrites_only_the_affected_month(spark, tmp_path, empty_folder):
+    names = {"2024-01-05": "Old Mill", "2024-01-06": "MILL", "2024-02-05": "Other"}
+    raw = raw_frame(spark, [delivery(day, day, vendor_name=name, sale_dollars="5") for day, name in names.items()])
+    unmapped = Views(spark, empty_folder).mappings
+    incremental_run(Warehouse(spark, tmp_path), Sources(raw, unmapped))
+    edited = Mappings(small_frame(spark, [("old mill", "MILL", None)], VENDOR_MAPPING), unmapped.categories)
+    with stopped_at_commit("fct_sales"):
+        restate_mappings(Warehouse(spark, tmp_path), edited)
+
+    warehouse = Warehouse(spark, tmp_path)
+    before = warehouse.fact.contents
+    assert rows_of(restate_mappings(warehouse, edited)) == [("vendor", date(2024, 1, 1), "OLD MILL", "MILL", 1, 5, 10)]
+    assert rows_of(restate_mappings(warehouse, edited)) == []
+    assert warehouse.fact.contents.partitions_unlike(before) == {"sales_month=2024-01-01"}
+    assert rows_of(warehouse.vendor_mart.read().where("total_revenue > 0"), VENDOR, "total_revenue") == [
+        ("MILL", 10), ("OTHER", 5)
+    ]
+
+
+def test_a_restarted_run_gives_the_same_tables_and_a_refresh_replaces_the_extracts(spark, tmp_path, awkward_folder):
+    views = Views(spark, awkward_folder)
+
+    def run(name: str) -> Warehouse:
+        zone, warehouse = RawZone(spark, f"{tmp_path}/{name}/raw"), Warehouse(spark, f"{tmp_path}/{name}/warehouse")
+        pages, counts = views.inputs.read("source_pages"), views.inputs.read("source_counts")
+        run_source_to_gold(zone, warehouse, pages, counts, views.mappings, START_OF_2025)
+        return warehouse
+
+    with stopped_at_commit("fct_sales"):
+        run("stopped")
+    restarted, undisturbed = run("stopped"), run("undisturbed")
+    for table in GOLD_QUERIES:
+        assert_same_table(restarted.tables[table].read(), undisturbed.tables[table].read())
+
+    refresh_extracts(restarted)
+    restarted.fact.overwrite(restarted.fact.read().limit(1))
+    refresh_extracts(restarted)
+    assert restarted.extracts["fact"].read().count() == 1 < undisturbed.fact.read().count()
+    assert restarted.extracts["store"].read().count() == undisturbed.store_mart.read().count()
