@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.frames import stored
-from tallyhouse.llm.tokens import token_counts
+from tallyhouse.llm.tokens import token_sequences
+from tallyhouse.operators.lookups import broadcast_if_small
 
 # A bucket is numbered in lanes of about this many sequences, so even the fullest burdens no task.
-LANE_ROWS = 100_000
+LANE_ROWS = 20_000
 
 
 def pack_documents(
@@ -23,38 +24,35 @@ def pack_documents(
     buckets: int = 16,
     batch_tokens: int = 65_536,
 ) -> DataFrame:
-    """Count the tokens of each text, and one more for its end, and `pack_lengths`.
+    """Tokenize the texts, each with an end token, and `pack_sequences` of at most `max_length`.
 
-    So a null or empty text is a sequence of the end token alone. Other columns are ignored.
+    A longer text becomes several sequences and loses nothing. A null or empty text is a sequence of
+    the end token alone. Other columns are ignored.
     """
-    lengths = token_counts(documents, vocabulary).withColumn("n_tokens", F.col("n_tokens") + 1)
-    return pack_lengths(stored(lengths), max_length, buckets, batch_tokens)
+    return pack_sequences(token_sequences(documents, vocabulary, max_length), buckets, batch_tokens)
 
 
-def pack_lengths(lengths: DataFrame, max_length: int, buckets: int, batch_tokens: int) -> DataFrame:
-    """Plan the batches for rows of `doc_id` and `n_tokens`, with one row per sequence.
+def pack_sequences(sequences: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    """Put rows of `doc_id`, `token_start` and `token_ids` into batches, with one shuffle of the tokens.
 
-    A document longer than `max_length` becomes several sequences, each with its `token_start` and
-    `n_tokens`, and loses nothing. A sequence has its `bucket`, `padded_length`, `batch_id` and `slot`
-    in the batch, each gapless from 0. A batch holds as many sequences of one bucket as fit in
+    A sequence gets its `n_tokens`, its `padded_length`, and a `bucket`, `batch_id` and `slot` in the
+    batch that are each gapless from 0. A batch holds as many sequences of one bucket as fit in
     `batch_tokens` when padded, so only a bucket's last one can be short.
 
     Sequences are dealt in the order of a hash, the same in every run. Null ids are packed like
-    others, and repeated rows get a slot each. Rows without tokens, like no rows, give no sequence.
+    others, and repeated rows get a slot each. Rows without tokens, like no rows, give none.
     """
-    if not (buckets >= 1 and 1 <= max_length <= batch_tokens):
+    given = ("doc_id", "token_start", "token_ids")
+    measures = {"n_tokens": F.size("token_ids"), "draw": F.xxhash64(*given), "origin": F.spark_partition_id()}
+    sequences = stored(sequences.select(*given).withColumns(measures).where("n_tokens > 0"))
+    capped_length = F.least("n_tokens", F.lit(batch_tokens + 1))
+    histogram = dict(sequences.groupBy(capped_length).count().collect()) or {1: 0}
+    if buckets < 1 or max(histogram) > batch_tokens:
         raise ValueError("There must be a bucket, and a batch must have room for the longest sequence")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(max_length))
-    sequences = (
-        lengths.where("n_tokens > 0")
-        .select("doc_id", F.explode(starts).alias("token_start"), "n_tokens")
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(max_length)))
-    )
-    histogram = dict(sequences.groupBy("n_tokens").count().collect()) or {max_length: 0}
     bounds = optimal_bounds(histogram, buckets)
     sizes = np.bincount(np.searchsorted(bounds, list(histogram)), list(histogram.values())).astype(np.int64)
     per_batch = batch_tokens // np.array(bounds)
-    tasks = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def of_bucket(values: np.ndarray | list[int]) -> Column:
         return F.lit([int(value) for value in values]).cast("array<long>")[F.col("bucket")]
@@ -63,11 +61,14 @@ def pack_lengths(lengths: DataFrame, max_length: int, buckets: int, batch_tokens
     numbered = _numbered(sequences.withColumn("bucket", bucket), of_bucket(np.maximum(sizes // LANE_ROWS, tasks)))
     first_batch = of_bucket(bounds_of(-(-sizes // per_batch)))
     return numbered.select(
-        *sequences.columns,
+        "doc_id",
+        "token_start",
+        "n_tokens",
         "bucket",
         of_bucket(bounds).alias("padded_length"),
         (first_batch + F.floor(F.col("number") / of_bucket(per_batch))).alias("batch_id"),
         (F.col("number") % of_bucket(per_batch)).alias("slot"),
+        "token_ids",
     )
 
 
@@ -93,15 +94,14 @@ def optimal_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def _numbered(sequences: DataFrame, lanes: Column) -> DataFrame:
-    """Add each sequence's `number` in its bucket. Repeated rows are counted first and travel as one."""
-    draw = F.xxhash64("doc_id", "token_start", "n_tokens")
-    counted = sequences.groupBy(*sequences.columns).agg(F.count("*").alias("copies"))
-    laned = counted.withColumn("lane", F.pmod(draw, lanes))
-    lane_sizes = sequences.groupBy("bucket", F.pmod(draw, lanes).alias("lane")).count()
-    earlier_lanes = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
-    in_lane = Window.partitionBy("bucket", "lane").orderBy(draw, "doc_id", "token_start", "n_tokens")
-    return (
-        laned.join(lane_sizes.select("bucket", "lane", earlier_lanes.alias("earlier")), ["bucket", "lane"])
-        .withColumn("end", F.col("earlier") + F.sum("copies").over(in_lane))
-        .withColumn("number", F.explode(F.sequence(F.col("end") - F.col("copies"), F.col("end") - 1)))
-    )
+    """Add each sequence's `number` in its bucket.
+
+    A row that is repeated too often for one lane gets lanes of its own, one per partition that it came from.
+    """
+    crowds = stored(sequences.groupBy("draw").agg((F.count("*") > LANE_ROWS).alias("crowded")).where("crowded"))
+    lane = F.struct(F.pmod("draw", lanes), F.when(F.col("crowded"), F.struct("draw", "origin")))
+    laned = sequences.join(broadcast_if_small(crowds), "draw", "left").withColumn("lane", lane)
+    earlier = (F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")).alias("earlier")
+    offsets = stored(laned.groupBy("bucket", "lane").count().select("bucket", "lane", earlier))
+    in_lane = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("draw")) - 1
+    return laned.join(offsets, ["bucket", "lane"]).withColumn("number", F.col("earlier") + in_lane)

@@ -1,8 +1,9 @@
-"""Counting the tokens of texts under a public byte-level BPE vocabulary."""
+"""Turning texts into sequences of token ids, under a public byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import bounds_of, in_slices, sums_by, utf8
+from tallyhouse.llm.arrays import as_lists, bounds_of, from_lists, in_slices, places_in, utf8
 from tallyhouse.llm.frames import id_and_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -31,44 +32,59 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
 
 
-def token_counts(documents: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Per row: `doc_id` and `n_tokens`, which is 0 for a null text. The vocabulary travels with the tasks."""
-    return id_and_text(documents).mapInArrow(partial(_count_tokens, vocabulary), "doc_id long, n_tokens long")
+def token_sequences(documents: DataFrame, vocabulary: dict[bytes, int], max_length: int) -> DataFrame:
+    """Each text's tokens and an end token, cut into rows of `doc_id`, `token_start` and up to `max_length` `token_ids`.
 
+    The end token is the first free id, and all that a null text has. The vocabulary travels with the tasks.
+    """
+    tokenize = partial(_tokenize, vocabulary, max_length)
+    return id_and_text(documents).mapInArrow(tokenize, "doc_id long, token_start long, token_ids array<int>")
 
-class _WordLengths(dict):
-    """The number of tokens of each word, worked out on first use and remembered within a bound."""
+
+class _WordTokens(dict):
+    """The ids of each word as packed integers, worked out on first use and remembered within a bound."""
 
     def __init__(self, vocabulary: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
-        )
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self._encode = encoding.encode_ordinary
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> bytes:
         if len(word) > _REMEMBERED_LENGTH:
-            return sum(len(self._encoding.encode_ordinary(part)) for part in _SAFE_PART.findall(word))
+            return b"".join(array("i", self._encode(part)) for part in _SAFE_PART.findall(word))
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        self[word] = length = len(self._encoding.encode_ordinary(word))
-        return length
-
-
-def _count_tokens(vocabulary: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No token reaches back over a space beside a visible ASCII character, so each word is merged only once."""
-    lengths = _WordLengths(vocabulary)
+        self[word] = ids = array("i", self._encode(word)).tobytes()
+        return ids
+
+
+def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space beside a visible ASCII character, which no token spans, and their bounds."""
+    texts = utf8(column)
+    text_starts = bounds_of([len(text) for text in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    visible = (data > 0x20) & (data < 0x7F)
+    before, after = np.roll(visible, 1), np.roll(visible, -1)
+    after[text_starts[text_starts > 0] - 1] = False
+    is_cut = np.append((data == 0x20) & (before | after), True)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, text_starts)
+
+
+def _tokenize(
+    vocabulary: dict[bytes, int], max_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tokens_of, end_token = _WordTokens(vocabulary), max(vocabulary.values()) + 1
     for rows in in_slices(batches, 4 * 2**20):
-        texts = utf8(rows["text"])
-        text_starts = bounds_of([len(text) for text in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        visible = (data > 0x20) & (data < 0x7F)
-        before, after = np.roll(visible, 1), np.roll(visible, -1)
-        after[text_starts[text_starts > 0] - 1] = False
-        is_cut = np.append((data == 0x20) & (before | after), True)
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words, word_bounds = _words(rows["text"])
         words = words.dictionary_encode()
-        per_word = np.fromiter(map(lengths.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        counts = sums_by(per_word[words.indices.to_numpy()], np.searchsorted(cuts, text_starts))
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts.astype(np.int64)})
+        packed = list(map(tokens_of.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        distinct = as_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
+        ids, id_bounds = from_lists(distinct.take(words.indices))
+        ids, lengths = np.insert(ids, id_bounds[word_bounds[1:]], end_token), np.diff(id_bounds[word_bounds]) + 1
+
+        pieces = -(-lengths // max_length)
+        texts, starts = np.repeat(np.arange(len(rows)), pieces), places_in(pieces) * max_length
+        sequences = as_lists(ids, bounds_of(np.minimum(lengths[texts] - starts, max_length)))
+        yield pa.record_batch({"doc_id": rows["doc_id"].take(texts), "token_start": starts, "token_ids": sequences})

@@ -1,4 +1,4 @@
-"""Bounds against trying all of them, token counts against the tokenizer, and batches by their invariants."""
+"""Bounds against trying all of them, tokens against the tokenizer, and batches by their invariants."""
 
 import itertools
 import random
@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import packing
-from tallyhouse.llm.packing import optimal_bounds, pack_documents, pack_lengths
+from tallyhouse.llm.packing import optimal_bounds, pack_documents, pack_sequences
 from tallyhouse.llm.queries import packed_batches
-from tallyhouse.llm.tokens import SPLIT_PATTERN, read_vocabulary, token_counts
+from tallyhouse.llm.tokens import SPLIT_PATTERN, read_vocabulary, token_sequences
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import documents, odd_texts, sample_rows, unordered
 from tests.support import data_folder
@@ -24,9 +24,9 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def count(vocabulary):
+def encode(vocabulary):
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text or ""))
+    return lambda text: [*encoding.encode_ordinary(text or ""), len(vocabulary)]
 
 
 def assert_well_packed(rows, lengths, max_length, batch_tokens):
@@ -59,34 +59,36 @@ def test_no_other_bounds_pad_less(histogram, buckets):
     assert padded(bounds) == min(padded([*inner, max(histogram)]) for inner in others)
 
 
-def test_counting_word_by_word_equals_tokenizing_whole_texts(spark, vocabulary, count):
+def test_tokenizing_word_by_word_equals_tokenizing_whole_texts(spark, vocabulary, encode):
     draw = random.Random(0)
     pieces = [" ", " ", "\n", " ", "'s", "the", "é", "12", "!", "\U0001f600", "<|endoftext|>"]
     texts = [(number, "".join(draw.choices(pieces, k=draw.randrange(12)))) for number in range(2000)]
-    assert unordered(token_counts(documents(spark, texts), vocabulary)) == unordered(
-        (key, count(text)) for key, text in texts
-    )
+    sequences = token_sequences(documents(spark, texts), vocabulary, 1000)
+    assert unordered(sequences) == unordered((key, 0, encode(text)) for key, text in texts)
 
 
 def test_an_endless_run_does_not_overflow_the_tokenizer(spark, vocabulary):
-    assert token_counts(documents(spark, [(1, " " * 2_000_000 + "x")]), vocabulary).first().n_tokens == 2_000_000
+    assert token_sequences(documents(spark, [(1, " " * 2_000_000 + "x")]), vocabulary, 1000).count() == 2001
 
 
-def test_the_sample(spark, count):
-    lengths = [(doc_id, count(text) + 1) for doc_id, text in sample_rows("documents", "doc_id", "text")]
+def test_the_sample(spark, encode):
+    lengths = [(doc_id, len(encode(text))) for doc_id, text in sample_rows("documents", "doc_id", "text")]
     assert_well_packed(packed_batches(spark, data_folder("sf0.001")).collect(), lengths, 4096, 65_536)
 
 
-def test_odd_rows_lose_no_token(spark, vocabulary, count):
+def test_odd_rows_lose_no_token(spark, vocabulary, encode):
     packed = pack_documents(documents(spark, odd_texts(), clashing=True), vocabulary, 512, 3, 2000).collect()
-    assert_well_packed(packed, [(doc_id, count(text) + 1) for doc_id, text in odd_texts()], 512, 2000)
+    assert_well_packed(packed, [(doc_id, len(encode(text))) for doc_id, text in odd_texts()], 512, 2000)
+    pieces = sorted((row.token_start, row.token_ids) for row in packed if row.doc_id == 1005)
+    assert [token for _, ids in pieces for token in ids] == encode(dict(odd_texts())[1005])
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
 
 def test_a_crowded_bucket_is_numbered_in_lanes_the_same_way_every_time(spark, monkeypatch):
     monkeypatch.setattr(packing, "LANE_ROWS", 20)
     lengths = [(number, 7 if number % 3 == 0 else 1 + number % 90) for number in range(900)] + [(None, 7)] * 50
-    table = small_frame(spark, lengths, "doc_id long, n_tokens long")
-    packed = pack_lengths(table, 64, 5, 200).collect()
+    sequences = [(key, start, [0] * min(size - start, 64)) for key, size in lengths for start in range(0, size, 64)]
+    table = small_frame(spark, sequences, "doc_id long, token_start long, token_ids array<int>")
+    packed = pack_sequences(table, 5, 200).collect()
     assert_well_packed(packed, lengths, 64, 200)
-    assert unordered(pack_lengths(table.repartition(5), 64, 5, 200)) == unordered(packed)
+    assert unordered(pack_sequences(table.repartition(5), 5, 200)) == unordered(packed)

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm.tokens import read_vocabulary, token_counts
+from tallyhouse.llm.tokens import read_vocabulary, token_sequences
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import documents, odd_texts, prose, unordered
 from tests.support import data_folder
@@ -44,7 +44,8 @@ def test_every_decision_reaches_the_batches(spark, tmp_path):
     ]
     packed = run_on(spark, tmp_path, clean + planted, [(0, item)])
     left = documents(spark, [*clean, (103, f"{leaky} \n"), (104, f"{careless} password=[REDACTED]")])
-    assert unordered(packed.selectExpr("doc_id", "n_tokens - 1")) == unordered(token_counts(left, read_vocabulary()))
+    expected = token_sequences(left, read_vocabulary(), 4096)
+    assert unordered(packed.select(*expected.columns)) == unordered(expected)
 
 
 def test_empty_tables_give_no_batches(spark, tmp_path):
