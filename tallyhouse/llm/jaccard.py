@@ -3,12 +3,14 @@
 Equal texts are first taken as one. Two similar sets must share one of the first few shingles of
 each, in any common order (the prefix filter), and must be of like size. The texts that share such
 a shingle in one band of sizes form a cell, a cell is cut into tiles of bounded size, and `tiles`
-compares what is in a tile. No pair of texts is ever a row: a tile returns one link per text at most.
+compares what is in a tile. Candidate pairs never become rows, and for grouping a tile returns one link
+per text at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_lists, bounds_of, in_slices
 from tallyhouse.llm.frames import digest, id_and_text, most_frequent, stored, whole_row
 from tallyhouse.llm.text_statistics import WORD
-from tallyhouse.llm.tiles import shingle_hashes, sorted_sets, spanning_links
+from tallyhouse.llm.tiles import Link, Tile, shingle_hashes, sorted_sets
 from tallyhouse.operators.components import connected_components
 
 # At most this many frequent shingles travel with the tasks and are put last in the common order.
@@ -33,6 +35,19 @@ _EXTENSION = 16
 _FREQUENT_IN_SLICE = 4
 
 
+class _Rule(NamedTuple):
+    """When two texts link. The threshold is a fraction, so that a pair exactly on it is decided exactly."""
+
+    threshold: Fraction
+    width: int
+
+    @classmethod
+    def of(cls, threshold: float, shingle_words: int) -> "_Rule":
+        if not (0 < threshold <= 1 and shingle_words >= 1):
+            raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
+        return cls(Fraction(threshold).limit_denominator(10**6), shingle_words)
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that can be reached by links.
 
@@ -45,7 +60,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_
     component, which is null if it has no other ids. Other columns are ignored; no rows give no rows.
     """
     texts = id_and_text(documents).withColumn("digest", digest("text"))
-    groups = _groups(texts, Fraction(threshold).limit_denominator(10**6), shingle_words)
+    groups = _groups(texts, _Rule.of(threshold, shingle_words))
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     return texts.join(groups, "digest").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
@@ -58,37 +73,58 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
     The row with the smallest id stays, a null counting as greatest; on a tie, that with the smallest text digest.
     """
     texts = id_and_text(documents, whole_row(documents)).withColumn("digest", digest("text"))
-    groups = _groups(texts, Fraction(threshold).limit_denominator(10**6), shingle_words)
+    groups = _groups(texts, _Rule.of(threshold, shingle_words))
     has_words = F.col("text").rlike(WORD).eqNullSafe(True)
     distinct = texts.where(has_words).groupBy("digest").agg(F.min_by("row", _precedence()).alias("row"))
     staying = distinct.join(groups.where("digest = first.digest"), "digest", "left_semi")
     return staying.select("row").union(texts.where(~has_words).select("row")).select("row.*")
 
 
+def similar_pairs(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Every link behind the `near_duplicate_groups`, between classes of equal texts, and the classes' members.
+
+    A link is the digests of `one` text and the `other`, and their `similarity`. A member is a `doc_id`
+    with its `digest`. Unlike the groups, the links of n near copies can number n * (n - 1) / 2.
+    """
+    texts, rule = id_and_text(documents).withColumn("digest", digest("text")), _Rule.of(threshold, shingle_words)
+    sets, cells, candidates = _indexed(texts, rule)
+    plans = cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("stray_chunks"))
+    no_main = {"root": F.col("node"), "main": F.lit(None), "main_chunks": F.lit(0)}
+    tiled = _with_chunk_pairs(cells.join(stored(plans), ["cell", "band"]).withColumns(no_main))
+    links = _links(tiled.join(candidates, "node"), rule, Tile.all_links).distinct()
+    for end in ("one", "other"):
+        links = links.join(sets.select(F.col("node").alias(end), F.col("digest").alias(f"{end}_digest")), end)
+    ends = ("one_digest", "other_digest")
+    pairs = links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "similarity")
+    return pairs, texts.select("doc_id", "digest")
+
+
 def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
 
 
-def _groups(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+def _groups(texts: DataFrame, rule: _Rule) -> DataFrame:
     """Per distinct text: its `digest`, the `size` of its set, and the id and digest that come `first` in its group."""
+    sets, cells, candidates = _indexed(texts, rule)
+    linked = sets.join(_components(cells, candidates, rule), "node", "left")
+    linked = stored(linked.select("digest", "size", "doc_id", F.coalesce("root", "node").alias("root")))
+    firsts = stored(linked.groupBy("root").agg(F.min(_precedence()).alias("first")))
+    return linked.join(firsts, "root").select("digest", "size", "first")
+
+
+def _indexed(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct texts' sets, each numbered as a `node`; their cells; and the `text` of each node in a cell."""
     texts = texts.select("doc_id", "digest", "text")
     sets = texts.mapInArrow(
-        partial(_prefixes, _frequent_shingles(texts, width), threshold, width),
+        partial(_prefixes, _frequent_shingles(texts, rule.width), rule),
         "doc_id long, digest binary, size long, spare int, prefix array<long>",
     )
     same_for_copies = (F.first(name).alias(name) for name in ("size", "spare", "prefix"))
     sets = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_copies)
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
-
-    cells = _cells(sets, threshold)
+    cells = _cells(sets, rule.threshold)
     in_cells = sets.select("node", "digest").join(cells, "node", "left_semi")
-    candidates = stored(texts.dropDuplicates(["digest"]).join(in_cells, "digest").select("node", "text"))
-    roots = _components(cells, candidates, threshold, width)
-
-    linked = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    linked = stored(linked.select("digest", "size", "doc_id", "root"))
-    firsts = stored(linked.groupBy("root").agg(F.min(_precedence()).alias("first")))
-    return linked.join(firsts, "root").select("digest", "size", "first")
+    return sets, cells, stored(texts.dropDuplicates(["digest"]).join(in_cells, "digest").select("node", "text"))
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -106,9 +142,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return frequent.sort_by([("count", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy()
 
 
-def _prefixes(
-    frequent: np.ndarray, threshold: Fraction, width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _prefixes(frequent: np.ndarray, rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and lengthened prefix, in which a frequent shingle is its rank and any other its hash.
 
     Prefixes that are longer by k shingles share k more (Wang, Li and Feng, 2012). `spare` is how
@@ -117,10 +151,10 @@ def _prefixes(
     ranks_of = pd.Index(frequent).get_indexer
 
     def least_overlap(sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * threshold.numerator // threshold.denominator)
+        return -(-sizes * rule.threshold.numerator // rule.threshold.denominator)
 
     for rows in in_slices(batches):
-        hashes, slices = shingle_hashes(rows["text"], width)
+        hashes, slices = shingle_hashes(rows["text"], rule.width)
         ranks = ranks_of(hashes)
         sets = sorted_sets(np.where(ranks < 0, hashes, ranks), slices)
         sizes = np.array([len(members) for members in sets])
@@ -166,7 +200,7 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(probes.join(named, ["shingle", "band"]).select("cell", "band", "node").distinct())
 
 
-def _components(cells: DataFrame, candidates: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+def _components(cells: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
     """Map each linked `node` to the `root` of its component; roots need not have a row.
 
     A cell that fits one tile is settled in the first pass. In a larger one each text visits two
@@ -175,10 +209,10 @@ def _components(cells: DataFrame, candidates: DataFrame, threshold: Fraction, wi
     """
 
     def joined_in(tiles: DataFrame) -> DataFrame:
-        return connected_components(stored(_links(tiles.join(candidates, "node"), threshold, width)))
+        links = _links(tiles.join(candidates, "node"), rule, Tile.spanning_links)
+        return connected_components(links.drop("similarity"))
 
-    large = cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("chunks")).where("chunks > 2")
-    large = stored(large)
+    large = stored(cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("chunks")).where("chunks > 2"))
     visits = (F.xxhash64("cell", F.pmod(F.xxhash64("node", F.lit(draw)), F.col("chunks"))) for draw in range(2))
     visited = cells.join(large, ["cell", "band"], "left").withColumn("tiles", F.array_distinct(F.array(*visits)))
     roots = joined_in(visited.withColumn("root", F.col("node")))
@@ -198,14 +232,18 @@ def _chunks(texts: Column) -> Column:
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Add the `tiles` in which each chunk of a cell's strays meets every chunk of the cell."""
+    """The members of the cells that have strays, which are the texts outside their `main` component, with `tiles`."""
     components = members.groupBy("cell", "band", "root").count()
     plans = components.groupBy("cell", "band").agg(
         F.max(F.struct("count", "root")).root.alias("main"),
         _chunks(F.max("count")).alias("main_chunks"),
         _chunks(F.sum("count") - F.max("count")).alias("stray_chunks"),
     )
-    planned = members.join(stored(plans.where("stray_chunks > 0")), ["cell", "band"])
+    return _with_chunk_pairs(members.join(stored(plans.where("stray_chunks > 0")), ["cell", "band"]))
+
+
+def _with_chunk_pairs(planned: DataFrame) -> DataFrame:
+    """Add the `tiles` in which each chunk of a cell's strays meets every chunk of the cell."""
     strays, mains, is_main = F.col("stray_chunks"), F.col("main_chunks"), F.col("root") == F.col("main")
     own = F.when(is_main, strays + F.pmod(F.xxhash64("node"), mains)).otherwise(F.pmod(F.xxhash64("node"), strays))
     partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
@@ -213,14 +251,15 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return planned.withColumn("own", own).withColumn("tiles", tiles)
 
 
-def _links(members: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Send each `text` to its `tiles`, and return the links between `root`s that are found there."""
+def _links(members: DataFrame, rule: _Rule, search: Callable[[Tile], Iterator[Link]]) -> DataFrame:
+    """Send each `text` to its `tiles`, and return the links between `root`s that the search finds there."""
+    link_type = pa.struct({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
 
     def compare(tile: pa.Table) -> pa.Table:
         slices = in_slices(tile.to_batches())
-        sets = [members for rows in slices for members in sorted_sets(*shingle_hashes(rows["text"], width))]
-        links = np.array(list(spanning_links(sets, tile["root"].to_numpy(), threshold)), np.int64).reshape(-1, 2)
-        return pa.table({"node": links[:, 0], "root": links[:, 1]})
+        sets = [members for rows in slices for members in sorted_sets(*shingle_hashes(rows["text"], rule.width))]
+        links = pa.array(list(search(Tile(sets, tile["root"].to_numpy(), rule.threshold))), link_type)
+        return pa.table(pa.RecordBatch.from_struct_array(links))
 
     placed = members.select(F.explode("tiles").alias("tile"), "root", "text")
-    return placed.groupBy("tile").applyInArrow(compare, "node long, root long")
+    return stored(placed.groupBy("tile").applyInArrow(compare, "one long, other long, similarity double"))

@@ -6,6 +6,7 @@ Similarity Joins with Bitwise Operations" (2020).
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,14 @@ from tallyhouse.llm.arrays import STEP, mix, run_starts, split_words
 _BITS_PER_SHINGLE = 4
 
 
+class Link(NamedTuple):
+    """The labels of two sets, the smaller first, and their Jaccard similarity."""
+
+    one: int
+    other: int
+    similarity: float
+
+
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, list[slice]]:
     """Negative 63-bit hashes of runs of `width` words, and the slice of them that belongs to each text.
 
@@ -36,36 +45,52 @@ def sorted_sets(hashes: np.ndarray, slices: list[slice]) -> list[np.ndarray]:
     return [values[run_starts(values)] for values in (np.sort(hashes[own]) for own in slices)]
 
 
-def spanning_links(sets: Sequence[np.ndarray], groups: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of `groups` that join all the sets which are similar enough, directly or through others.
+class Tile:
+    """Sets in order of size, each with a bitmap in which every one of its shingles flips a bit.
 
-    Sets of one group count as joined already, and a pair that is joined by then is not compared.
-    Each shingle flips one bit of its set's bitmap, so every bit in which two bitmaps differ stands
-    for a shingle in just one of the sets, and their number bounds the overlap from above.
+    Each bit in which two bitmaps differ stands for a shingle in just one of the sets, so their
+    number bounds the overlap from above.
     """
-    order = np.argsort([len(members) for members in sets], kind="stable")
-    sets, groups = [sets[number] for number in order], groups[order]
-    sizes = np.array([len(members) for members in sets])
-    bits = max(64, 1 << int(_BITS_PER_SHINGLE * sizes[-1] - 1).bit_length())
-    bitmaps = np.array([np.packbits(np.bincount(members & (bits - 1), minlength=bits) & 1) for members in sets])
-    bitmaps = bitmaps.view(np.uint64)
-    band_starts = np.searchsorted(sizes * threshold.denominator, sizes * threshold.numerator)
-
-    def similar(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return overlap * threshold.denominator >= (total - overlap) * threshold.numerator
-
-    roots = groups.copy()
-    for own, start in enumerate(band_starts):
-        others = start + np.flatnonzero(roots[start:own] != roots[own])
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[own]).sum(axis=1, dtype=np.int64)
-        totals = sizes[others] + sizes[own]
-        possible = np.flatnonzero(similar((totals - differing) // 2, totals))
-        for other in others[possible[np.argsort(differing[possible])]]:
-            low, high = sorted((roots[own], roots[other]))
-            if low != high and similar(_overlap(sets[other], sets[own]), sizes[other] + sizes[own]):
-                roots[roots == high] = low
-    return zip(groups[groups != roots].tolist(), roots[groups != roots].tolist())
-
-
-def _overlap(smaller: np.ndarray, larger: np.ndarray) -> int:
-    return np.count_nonzero(larger.take(np.searchsorted(larger, smaller), mode="clip") == smaller)
+
+    def __init__(self, sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction):
+        order = np.argsort([len(members) for members in sets], kind="stable")
+        self._sets, self._labels, self._threshold = [sets[number] for number in order], labels[order], threshold
+        self._sizes = sizes = np.array([len(members) for members in self._sets])
+        self._band_starts = np.searchsorted(sizes * threshold.denominator, sizes * threshold.numerator)
+        bits = max(64, 1 << int(_BITS_PER_SHINGLE * sizes[-1] - 1).bit_length())
+        flips = (np.bincount(members & (bits - 1), minlength=bits) for members in self._sets)
+        self._bitmaps = np.array([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
+
+    def all_links(self) -> Iterator[Link]:
+        """Every pair that is similar enough."""
+        for own, start in enumerate(self._band_starts):
+            for other in self._candidates(own, np.arange(start, own)):
+                yield from self._verified(own, other)
+
+    def spanning_links(self) -> Iterator[Link]:
+        """Just enough pairs to join the same sets. Sets with one label count as joined, and are not compared."""
+        roots = self._labels.copy()
+        for own, start in enumerate(self._band_starts):
+            for other in self._candidates(own, start + np.flatnonzero(roots[start:own] != roots[own])):
+                if roots[other] != roots[own] and (links := self._verified(own, other)):
+                    roots[roots == roots[own]] = roots[other]
+                    yield from links
+
+    def _candidates(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that the bitmaps do not rule out, the likeliest first."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[own]).sum(axis=1, dtype=np.int64)
+        totals = self._sizes[others] + self._sizes[own]
+        possible = np.flatnonzero(self._is_similar((totals - differing) // 2, totals))
+        return others[possible[np.argsort(differing[possible])]]
+
+    def _verified(self, own: int, other: int) -> list[Link]:
+        """The link between two sets, if the intersection of their sorted arrays bears it out."""
+        larger, smaller = self._sets[own], self._sets[other]
+        overlap = np.count_nonzero(larger.take(np.searchsorted(larger, smaller), mode="clip") == smaller)
+        total = len(larger) + len(smaller)
+        if not self._is_similar(overlap, total):
+            return []
+        return [Link(*sorted(self._labels[[own, other]].tolist()), overlap / (total - overlap))]
+
+    def _is_similar(self, overlap: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+        return overlap * self._threshold.denominator >= (total - overlap) * self._threshold.numerator

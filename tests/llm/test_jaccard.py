@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from tallyhouse.llm import jaccard
-from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.support import documents, odd_texts, prose, unordered, words_of
 
 
@@ -60,6 +60,16 @@ def test_families_of_edits_around_the_threshold(spark, monkeypatch, threshold, w
     assert unordered(groups) == unordered(brute_force(texts, Fraction(threshold), width))
 
 
+def test_the_pairs_are_all_links_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHUNK_TEXTS", 2)
+    texts = [(shift, numbered(shift, shift + 104)) for shift in range(20)] + [(99, numbered(0, 104))]
+    pairs, members = similar_pairs(documents(spark, texts))
+    classes = {bytes(row.digest): row.doc_id for row in members.orderBy("doc_id", ascending=False).collect()}
+    found = [(*sorted(classes[bytes(end)] for end in row[:2]), row.similarity) for row in pairs.collect()]
+    shifts = itertools.combinations(range(20), 2)
+    assert sorted(found) == [(a, b, (100 - b + a) / (100 + b - a)) for a, b in shifts if b - a <= 11]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = numbered(0, 50)
     winner, loser = sorted(["no id", "No id"], key=lambda tied: hashlib.md5(tied.encode()).digest())
