@@ -80,7 +80,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError(f"The length must be above {ANCHOR_BYTES} and at most 1024")
     blocks = id_and_text(documents).mapInArrow(_pack, "doc_ids array<long>, sizes array<long>, data binary")
     blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-    count = max(blocks.count(), 2)
+    total = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
+    count = max(math.ceil(total / BLOCK_BYTES), 2)
     levels = math.ceil(math.log(count, FAN_OUT))
     network = _Network(math.ceil(count ** (1 / levels)), levels)
 
