@@ -11,16 +11,22 @@ from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import quality_verdicts
 from tallyhouse.llm.secret_scan import PLAIN_KINDS, find_secrets
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import record_size, shard_documents
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.tokens import read_vocabulary
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near equal bytes. They are cut anew for another count."""
-    shards = assign_shards(read_table(spark, data_dir, "documents"), 40)
-    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return shard_documents(read_table(spark, data_dir, "documents"), 40).select(
+        "doc_id",
+        record_size("text").alias("size"),
+        F.crc32(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +95,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
+    """The tokens of every document, as sequences in batches of like length."""
     return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary())

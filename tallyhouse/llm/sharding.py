@@ -7,83 +7,98 @@ then tells every record its byte offset in the whole order, and so its shard.
 """
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import id_and_text, stored
+from tallyhouse.llm.frames import id_and_text, stored, whole_row
+from tallyhouse.operators.lookups import broadcast_if_small
 
 RECORD_OVERHEAD_BYTES = 16
-# Equal texts stay in one shard while together they fill no more than this share of it.
-WHOLE_GROUP_SHARE = 0.02
+# Equal texts stay in one shard while together they fill no more than this share of it, and these bytes.
+WHOLE_GROUP_SHARE, WHOLE_GROUP_BYTES = 0.02, 64 * 2**20
 
 _SAMPLES_PER_RANGE = 16
 _RANGES_PER_TASK = 4
 # A range is overfull at twice its target, so refinement leaves a small multiple of this number.
-_MOST_RANGES = 20_000
+_MOST_RANGES = 200_000
 
 
-def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
-    """Give each row its `size`, `text_crc32`, `shard` (from 0) and gapless `slot` in that shard.
+def record_size(text: Column | str) -> Column:
+    """The UTF-8 bytes of a text, none for a null, and the overhead of a record."""
+    return F.zeroifnull(F.octet_length(text)).cast("long") + RECORD_OVERHEAD_BYTES
+
+
+def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
+    """The rows with all their columns, a `shard` from 0 and a gapless `slot` in it, after one shuffle of the texts.
 
     A shard's bytes differ from the mean by no more than the largest record or `WHOLE_GROUP_SHARE`
     of a shard. The result depends on neither the samples nor the input's partitions.
 
     A null text counts as empty, a null id sorts first among equal texts, and repeated rows get a
     slot each. A record larger than a shard leaves neighboring shards empty, as do too few rows.
-    Other columns are ignored; no rows give no rows.
+    Columns named like the two new ones are replaced; no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    text = F.coalesce("text", F.lit(""))
-    records = stored(
-        id_and_text(documents).select(
-            "doc_id",
-            (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("text_hash"),
-            F.monotonically_increasing_id().alias("row_number"),
-        )
+    records = id_and_text(documents, whole_row(documents.drop("shard", "slot"))).select(
+        "row", "doc_id", record_size("text").alias("size"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     )
-    total, largest = (figure or 1 for figure in records.agg(F.sum("size"), F.max("size")).first())
+    measures = stored(records.drop("row"))
+    total, largest = (figure or 1 for figure in measures.agg(F.sum("size"), F.max("size")).first())
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_bytes = max(largest, WHOLE_GROUP_SHARE * total / shards)
+    group_bytes = max(largest, min(WHOLE_GROUP_SHARE * total / shards, WHOLE_GROUP_BYTES))
     range_bytes = max(group_bytes, total / min(_RANGES_PER_TASK * max(shards, tasks), _MOST_RANGES))
 
-    ranged, ranges = _partition(_with_keys(records, group_bytes), range_bytes)
-    placed = stored(_place(ranged, ranges, total, shards))
-    first_positions = placed.groupBy("shard").agg(F.min("position").alias("first_position"))
-    return placed.join(F.broadcast(first_positions), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("position") - F.col("first_position")).alias("slot")
-    )
+    with_keys = _keying(records, measures, group_bytes)
+    splitters, ranges = _partition(with_keys(measures), range_bytes)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return _place(_with_range(with_keys(rows), splitters), ranges, total, shards)
+
+    firsts = stored(placed(measures).groupBy("shard").agg(F.min("position").alias("first_position")))
+    slot = (F.col("position") - F.col("first_position")).alias("slot")
+    return placed(records).join(F.broadcast(firsts), "shard").select("row.*", "shard", slot)
+
 
+def write_shards(documents: DataFrame, shards: int, folder: str) -> None:
+    """Write the rows of `shard_documents` to a new folder, with a subfolder per shard and each file in slot order."""
+    shard_documents(documents, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
-def _with_keys(records: DataFrame, group_bytes: float) -> DataFrame:
-    """Add the sort `key`. Equal texts share theirs, unless they exceed `group_bytes` and must be divisible.
 
-    At most `shards / WHOLE_GROUP_SHARE` groups can be that large, which bounds the broadcast.
+def _keying(records: DataFrame, measures: DataFrame, group_bytes: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the same sort `key` to the records and to their measures.
+
+    Equal texts share their key, unless they exceed `group_bytes` and must be divisible. The rows of
+    such groups are numbered once and kept, since a second scan need not give the same numbers.
     """
-    heavy = records.groupBy("text_hash").agg((F.sum("size") > group_bytes).alias("heavy")).where("heavy")
-    tie_breakers = (F.when(F.col("heavy"), F.col(name)).alias(name) for name in ("doc_id", "row_number"))
-    return records.join(F.broadcast(heavy), "text_hash", "left").withColumn("key", F.struct("text_hash", *tie_breakers))
+    sizes = measures.groupBy("text_hash").agg(F.sum("size").alias("size"))
+    heavy = broadcast_if_small(stored(sizes.where(F.col("size") > group_bytes)))
+
+    def key(doc_id: Column, number: Column) -> Column:
+        return F.struct("text_hash", doc_id.cast("long").alias("doc_id"), number.cast("long").alias("number"))
+
+    divisible = records.join(heavy, "text_hash", "left_semi")
+    divisible = stored(divisible.withColumn("key", key(F.col("doc_id"), F.monotonically_increasing_id())))
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        whole = rows.join(heavy, "text_hash", "left_anti").withColumn("key", key(F.lit(None), F.lit(None)))
+        return whole.union(divisible.select(*whole.columns))
+
+    return with_keys
 
 
 def _partition(records: DataFrame, range_bytes: float) -> tuple[DataFrame, DataFrame]:
-    """The records with their `range`, and the size of each range, once no divisible range is overfull."""
+    """The splitters and the size of each range between them, once no range is overfull."""
     overfull, splitters = records.withColumn("range", F.lit(0)), records.select("key").limit(0)
     for attempt in itertools.count():
         splitters = stored(splitters.union(_sampled_splitters(overfull, range_bytes, attempt)))
         ranged = _with_range(records, splitters)
-        ranges = stored(
-            ranged.groupBy("range").agg(
-                F.sum("size").alias("bytes"),
-                F.count("*").alias("rows"),
-                (F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("divisible"),
-            )
-        )
-        too_large = ranges.where(F.col("divisible") & (F.col("bytes") > 2 * range_bytes))
+        ranges = stored(ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
+        too_large = ranges.where(F.col("bytes") > 2 * range_bytes)
         if too_large.isEmpty():
-            return ranged, ranges
+            return splitters, ranges
         overfull = ranged.join(F.broadcast(too_large), "range", "left_semi")
 
 
@@ -94,7 +109,7 @@ def _sampled_splitters(records: DataFrame, range_bytes: float, seed: int) -> Dat
     that chance. The sample has `_SAMPLES_PER_RANGE` keys per range however large the corpus is.
     """
     stride = range_bytes / _SAMPLES_PER_RANGE
-    draw = F.pmod(F.xxhash64("row_number", F.lit(seed)), 2**53) / 2**53
+    draw = F.pmod(F.xxhash64("key", "doc_id", F.lit(seed)), 2**53) / 2**53
     sample = records.where(draw * stride < F.col("size")).groupBy("range", "key")
     sample = sample.agg(F.sum(F.greatest("size", F.lit(stride))).alias("weight"))
     in_order = Window.partitionBy("range").orderBy("key")
@@ -131,5 +146,5 @@ def _place(ranged: DataFrame, ranges: DataFrame, total: int, shards: int) -> Dat
     return (
         ranged.join(F.broadcast(offsets), "range")
         .withColumns({"through_key": through_key, "position": position})
-        .select("doc_id", "size", "text_crc32", "position", shard.alias("shard"))
+        .withColumn("shard", shard)
     )

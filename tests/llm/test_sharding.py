@@ -3,13 +3,20 @@
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tallyhouse.llm import sharding
 from tallyhouse.llm.queries import document_shards
-from tallyhouse.llm.sharding import WHOLE_GROUP_SHARE, assign_shards
+from tallyhouse.llm.sharding import WHOLE_GROUP_SHARE, record_size, shard_documents, write_shards
 from tests.llm.support import documents, odd_texts, prose, sample_rows, unordered
 from tests.support import data_folder
 
 
+def assign_shards(table, shards):
+    digests = record_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    return shard_documents(table, shards).select("doc_id", *digests, "shard", "slot")
+
+
 def assert_well_sharded(placed, texts, shards):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in texts]
     expected = [(doc_id, len(data) + 16, zlib.crc32(data)) for doc_id, data in encoded]
@@ -51,5 +58,12 @@ def test_odd_rows_and_a_row_repeated_many_times_get_a_slot_each(spark):
     assert_well_sharded(assign_shards(documents(spark, texts, clashing=True), 4).collect(), texts, 4)
 
 
+def test_the_files_hold_every_row_with_all_its_columns(spark, tmp_path):
+    table = documents(spark, odd_texts(), clashing=True)
+    write_shards(table.withColumn("slot", F.lit("replaced")), 2, f"{tmp_path}/shards")
+    assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
+    assert unordered(spark.read.parquet(f"{tmp_path}/shards").drop("shard", "slot")) == unordered(table)
+
+
 def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, []), 3).isEmpty()
