@@ -4,7 +4,7 @@ The method is FAST-MCD (Rousseeuw and Van Driessen, 1999) from a start at the me
 concentration step keeps the half of a group that lies nearest to the current estimate and takes
 its mean and covariance, which lowers the determinant. Here a step is one scan: moments are summed
 per narrow shell of distance on the map side, and the shells are then added up from the center
-outwards. So no task sorts or holds a group, and no estimate passes through the driver's code.
+outwards. So no task sorts or holds a group, and the estimates stay a table however many there are.
 """
 
 import math
