@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Words, as_lists, bounds_of, in_slices, mix, split_words, sums_by, utf8
 from tallyhouse.llm.frames import id_and_text, most_frequent, stored
 from tallyhouse.llm.log_bilinear import Scorer, Trainer, first_parameters
+from tallyhouse.storage.scratch import checkpointed
 
 # The counts of at most this many words travel with the tasks. Those of all others are joined.
 CARRIED_WORDS = 300_000
+# Each copy of the network trains on about this many tokens.
+SHARE_TOKENS = 4_000_000
 
 # The units in their order: classes of endings, the end of a text, and words.
 _ENDINGS, _WORD_UNITS = 511, 1536
@@ -51,12 +54,12 @@ def score_documents(documents: DataFrame, held_out: Column, epochs: int = 2, see
 
     Per row: `doc_id`, `held_out`, `n_tokens`, `n_known` of them seen in training, the corpus's
     `train_tokens`, and the text's log10-probability under add-one unigrams (`base_score`) and under
-    the network (`score`). In an epoch each partition trains its own copy and the copies are
-    averaged, so `score` varies slightly with the partitioning. Words are told apart by 64-bit hashes.
+    the network (`score`). Texts are dealt to shares by a hash. In an epoch each share trains its own
+    copy and the copies are averaged, so the model does not depend on how the input is partitioned.
 
-    A null or empty text is its end alone, and a text of any length is read whole. Ids are only
-    passed on and may be null; repeated rows are each learned from and scored. With nothing to
-    learn from, every token is unknown. Other columns are ignored; no rows give no rows.
+    A null or empty text is its end alone, and a text of any length is read whole. Ids may be null.
+    Repeated rows are each counted and scored, but train the network once. With nothing to learn
+    from, every token is unknown. Other columns are ignored; no rows give no rows.
     """
     texts = id_and_text(documents, held_out.eqNullSafe(True).alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
@@ -66,9 +69,10 @@ def score_documents(documents: DataFrame, held_out: Column, epochs: int = 2, see
     encoded = texts.mapInArrow(partial(_encode, vocabulary), _ENCODED)
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
+    shares = _in_shares(encoded.where(~F.col("held_out")), vocabulary.tokens)
     parameters = first_parameters(len(vocabulary.unit_weights), seed)
     for epoch in range(epochs):
-        parameters = _trained(encoded.where(~F.col("held_out")), parameters, vocabulary, (seed, epoch))
+        parameters = _trained(shares, parameters, vocabulary, (seed, epoch))
     scored = encoded.drop("rare_words").mapInArrow(
         partial(_score, parameters, vocabulary.unit_weights),
         "doc_id long, held_out boolean, n_known long, log_counts double, row long, n_tokens long, log_units double",
@@ -151,8 +155,14 @@ def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([near, far]), units, bounds_of([len(text) // 2 for text in encoded])
 
 
-def _trained(encoded: DataFrame, parameters: np.ndarray, vocabulary: _Vocabulary, seeds: tuple[int, int]) -> np.ndarray:
-    """The parameters after one more epoch. Spark averages the partitions' copies, weighted by their tokens."""
+def _in_shares(encoded: DataFrame, tokens: int) -> DataFrame:
+    """The texts' units in partitions that each resemble the whole corpus, however its files are sorted."""
+    drawn = encoded.select(F.xxhash64("doc_id", "units").alias("draw"), "units").dropDuplicates(["draw"])
+    return checkpointed(drawn.repartition(tokens // SHARE_TOKENS + 1, "draw").sortWithinPartitions("draw"))
+
+
+def _trained(shares: DataFrame, parameters: np.ndarray, vocabulary: _Vocabulary, seeds: tuple[int, int]) -> np.ndarray:
+    """The parameters after one more epoch. Spark averages the shares' copies, weighted by their tokens."""
     frequencies = vocabulary.unit_frequencies
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +176,7 @@ def _trained(encoded: DataFrame, parameters: np.ndarray, vocabulary: _Vocabulary
             numbers, weights = np.arange(len(parameters)), np.full(len(parameters), tokens)
             yield pa.record_batch({"number": numbers, "value": trainer.parameters, "tokens": weights})
 
-    copies = encoded.select("units").mapInArrow(train, "number long, value float, tokens long")
+    copies = shares.select("units").mapInArrow(train, "number long, value float, tokens long")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = copies.groupBy("number").agg(mean.cast("float").alias("value")).toArrow().sort_by("number")
     return averaged["value"].to_numpy() if len(averaged) else parameters

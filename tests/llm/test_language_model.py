@@ -42,16 +42,20 @@ def test_the_network_beats_the_exact_baseline_on_held_out_samples(spark):
     assert np.mean([row.score > row.base_score for row in scored if row.held_out]) > 0.9
 
 
-def test_odd_rows_with_most_counts_joined(spark, monkeypatch):
+def test_odd_rows_with_most_counts_joined_and_several_shares(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CARRIED_WORDS", 20)
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 10_000)
     texts = odd_texts() + [(number, prose(30, number, "xb")) for number in range(30)]
-    assert_baseline(score_documents(documents(spark, texts, clashing=True), in_fold(7, 2)).collect(), texts)
+    scored = score_documents(documents(spark, texts, clashing=True), in_fold(7, 2)).collect()
+    assert_baseline(scored, texts)
+    again = score_documents(documents(spark, texts[::-1]).repartition(2), in_fold(7, 2)).collect()
+    assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in scored))
 
 
 def test_word_order_is_learned_and_held_out_rows_teach_nothing(spark):
     cycle = "one two three four five six seven eight".split()
     forward, backward = " ".join(cycle * 40), " ".join(cycle[::-1] * 40)
-    texts = [(1, forward)] * 200 + [(-1, backward)] * 400
+    texts = [(doc_id, backward if doc_id < 0 else forward) for doc_id in range(-400, 200)]
     scored = {row.doc_id: row for row in score_documents(documents(spark, texts), F.col("doc_id") < 0).collect()}
     assert scored[1].base_score == pytest.approx(scored[-1].base_score)
     assert scored[-1].score < scored[1].base_score < 2 * scored[1].score
