@@ -5,6 +5,8 @@ tables. All but the last return rows with the columns that they were given, what
 called. Null texts and ids, repeated rows and empty tables pass as the operators describe.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import remove_leaks
@@ -14,6 +16,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.secret_scan import mask_secrets
 from tallyhouse.llm.tokens import read_vocabulary
+from tallyhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into batches of token ids.")
+    parser.add_argument("data", help="folder of the documents and benchmark tables")
+    parser.add_argument("out", help="new folder for the batches")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
