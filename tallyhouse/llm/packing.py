@@ -33,17 +33,17 @@ def pack_documents(
 
 
 def pack_sequences(sequences: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
-    """Put rows of `doc_id`, `token_start` and `token_ids` into batches, with one shuffle of the tokens.
+    """Put rows of `doc_id`, `token_start`, `n_tokens` and `token_ids` into batches, with one shuffle of the tokens.
 
-    A sequence gets its `n_tokens`, its `padded_length`, and a `bucket`, `batch_id` and `slot` in the
+    A sequence gets its `padded_length`, and a `bucket`, `batch_id` and `slot` in the
     batch that are each gapless from 0. A batch holds as many sequences of one bucket as fit in
     `batch_tokens` when padded, so only a bucket's last one can be short.
 
     Sequences are dealt in the order of a hash, the same in every run. Null ids are packed like
     others, and repeated rows get a slot each. Rows without tokens, like no rows, give none.
     """
-    given = ("doc_id", "token_start", "token_ids")
-    measures = {"n_tokens": F.size("token_ids"), "draw": F.xxhash64(*given), "origin": F.spark_partition_id()}
+    given = ("doc_id", "token_start", "n_tokens", "token_ids")
+    measures = {"draw": F.xxhash64(*given), "origin": F.spark_partition_id()}
     sequences = stored(sequences.select(*given).withColumns(measures).where("n_tokens > 0"))
     capped_length = F.least("n_tokens", F.lit(batch_tokens + 1))
     histogram = dict(sequences.groupBy(capped_length).count().collect()) or {1: 0}

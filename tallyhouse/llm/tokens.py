@@ -33,12 +33,18 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
 
 
 def token_sequences(documents: DataFrame, vocabulary: dict[bytes, int], max_length: int) -> DataFrame:
-    """Each text's tokens and an end token, cut into rows of `doc_id`, `token_start` and up to `max_length` `token_ids`.
+    """Each text's tokens and an end token, in rows of `doc_id`, `token_start`, `n_tokens` and `token_ids`.
 
-    The end token is the first free id, and all that a null text has. The vocabulary travels with the tasks.
+    A row has at most `max_length` ids, as the bytes of an array of the vocabulary's `id_type`. The end
+    token is the first free id, and all that a null text has. The vocabulary travels with the tasks.
     """
-    tokenize = partial(_tokenize, vocabulary, max_length)
-    return id_and_text(documents).mapInArrow(tokenize, "doc_id long, token_start long, token_ids array<int>")
+    columns = "doc_id long, token_start long, n_tokens long, token_ids binary"
+    return id_and_text(documents).mapInArrow(partial(_tokenize, vocabulary, max_length), columns)
+
+
+def id_type(vocabulary: dict[bytes, int]) -> np.dtype:
+    """Unsigned integers of 16 bits if those hold every id and the end token, else of 32."""
+    return np.dtype(np.uint16 if max(vocabulary.values()) + 1 < 2**16 else np.uint32)
 
 
 class _WordTokens(dict):
@@ -46,14 +52,14 @@ class _WordTokens(dict):
 
     def __init__(self, vocabulary: dict[bytes, int]):
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        self._encode = encoding.encode_ordinary
+        self._encode, self._type = encoding.encode_ordinary, id_type(vocabulary).char
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > _REMEMBERED_LENGTH:
-            return b"".join(array("i", self._encode(part)) for part in _SAFE_PART.findall(word))
+            return b"".join(array(self._type, self._encode(part)) for part in _SAFE_PART.findall(word))
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = array("i", self._encode(word)).tobytes()
+        self[word] = ids = array(self._type, self._encode(word)).tobytes()
         return ids
 
 
@@ -75,16 +81,18 @@ def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _tokenize(
     vocabulary: dict[bytes, int], max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokens_of, end_token = _WordTokens(vocabulary), max(vocabulary.values()) + 1
+    tokens_of, end_token, dtype = _WordTokens(vocabulary), max(vocabulary.values()) + 1, id_type(vocabulary)
     for rows in in_slices(batches, 4 * 2**20):
         words, word_bounds = _words(rows["text"])
         words = words.dictionary_encode()
         packed = list(map(tokens_of.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
-        distinct = as_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
+        distinct = as_lists(np.frombuffer(b"".join(packed), dtype), bounds_of(list(map(len, packed))) // dtype.itemsize)
         ids, id_bounds = from_lists(distinct.take(words.indices))
         ids, lengths = np.insert(ids, id_bounds[word_bounds[1:]], end_token), np.diff(id_bounds[word_bounds]) + 1
 
         pieces = -(-lengths // max_length)
         texts, starts = np.repeat(np.arange(len(rows)), pieces), places_in(pieces) * max_length
-        sequences = as_lists(ids, bounds_of(np.minimum(lengths[texts] - starts, max_length)))
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(texts), "token_start": starts, "token_ids": sequences})
+        counts = np.minimum(lengths[texts] - starts, max_length)
+        sequences = [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        doc_ids = rows["doc_id"].take(texts)
+        yield pa.record_batch({"doc_id": doc_ids, "token_start": starts, "n_tokens": counts, "token_ids": sequences})

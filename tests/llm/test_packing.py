@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import packing
 from tallyhouse.llm.packing import optimal_bounds, pack_documents, pack_sequences
 from tallyhouse.llm.queries import packed_batches
-from tallyhouse.llm.tokens import SPLIT_PATTERN, read_vocabulary, token_sequences
+from tallyhouse.llm.tokens import SPLIT_PATTERN, id_type, read_vocabulary, token_sequences
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import documents, odd_texts, sample_rows, unordered
 from tests.support import data_folder
@@ -64,7 +65,8 @@ def test_tokenizing_word_by_word_equals_tokenizing_whole_texts(spark, vocabulary
     pieces = [" ", " ", "\n", " ", "'s", "the", "é", "12", "!", "\U0001f600", "<|endoftext|>"]
     texts = [(number, "".join(draw.choices(pieces, k=draw.randrange(12)))) for number in range(2000)]
     sequences = token_sequences(documents(spark, texts), vocabulary, 1000)
-    assert unordered(sequences) == unordered((key, 0, encode(text)) for key, text in texts)
+    unpacked = [(*row[:3], np.frombuffer(row.token_ids, id_type(vocabulary)).tolist()) for row in sequences.collect()]
+    assert unordered(unpacked) == unordered((key, 0, len(encode(text)), encode(text)) for key, text in texts)
 
 
 def test_an_endless_run_does_not_overflow_the_tokenizer(spark, vocabulary):
@@ -80,15 +82,15 @@ def test_odd_rows_lose_no_token(spark, vocabulary, encode):
     packed = pack_documents(documents(spark, odd_texts(), clashing=True), vocabulary, 512, 3, 2000).collect()
     assert_well_packed(packed, [(doc_id, len(encode(text))) for doc_id, text in odd_texts()], 512, 2000)
     pieces = sorted((row.token_start, row.token_ids) for row in packed if row.doc_id == 1005)
-    assert [token for _, ids in pieces for token in ids] == encode(dict(odd_texts())[1005])
+    assert [token for _, ids in pieces for token in np.frombuffer(ids, np.uint16)] == encode(dict(odd_texts())[1005])
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
 
 def test_a_crowded_bucket_is_numbered_in_lanes_the_same_way_every_time(spark, monkeypatch):
     monkeypatch.setattr(packing, "LANE_ROWS", 20)
     lengths = [(number, 7 if number % 3 == 0 else 1 + number % 90) for number in range(900)] + [(None, 7)] * 50
-    sequences = [(key, start, [0] * min(size - start, 64)) for key, size in lengths for start in range(0, size, 64)]
-    table = small_frame(spark, sequences, "doc_id long, token_start long, token_ids array<int>")
+    sequences = [(key, start, min(size - start, 64), b"") for key, size in lengths for start in range(0, size, 64)]
+    table = small_frame(spark, sequences, "doc_id long, token_start long, n_tokens long, token_ids binary")
     packed = pack_sequences(table, 5, 200).collect()
     assert_well_packed(packed, lengths, 64, 200)
     assert unordered(pack_sequences(table.repartition(5), 5, 200)) == unordered(packed)
