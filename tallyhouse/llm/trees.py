@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import stored
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import ranked
 
 
@@ -31,12 +32,18 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
 
     enter = step(moment("number", F.lit(0)), moment("parent", F.col("birth") - 1), 1, 1)
     leave = step(moment("parent", F.col("birth")), moment("number", F.zeroifnull("children")), 0, -1)
-    tour = family.select("thread", F.inline(F.array(enter, leave)))
-    longest = nodes.agg(F.max("number")).first()[0] or 1
-    for _ in range((2 * longest - 2).bit_length()):
-        tour = _doubled(stored(tour))
-
-    return tour.where(F.col("step") % 2**32 == 0).select(
+    reaches = stored(nodes.groupBy("thread").agg((2 * F.max("number").cast("long") - 2).alias("reach")))
+    tour = family.join(reaches, "thread").select("thread", "reach", F.inline(F.array(enter, leave)))
+
+    # A thread is set aside once its pointers reach far enough, so a huge one costs the others nothing.
+    finished = []
+    for level in range((reaches.agg(F.max("reach")).first()[0] or 0).bit_length()):
+        tour, is_finished = stored(tour), F.col("reach") < 2**level
+        finished.append(tour.where(is_finished))
+        tour = _doubled(tour.where(~is_finished))
+
+    steps = union_all([*finished, tour])
+    return steps.where(F.col("step") % 2**32 == 0).select(
         "thread",
         F.shiftright("step", 32).cast("int").alias("number"),
         (F.col("entered") - 1).alias("position"),
@@ -46,7 +53,7 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
 
 def _doubled(tour: DataFrame) -> DataFrame:
     """Let each step that has not reached the start take over the sums and the pointer of the step it points to."""
-    earlier = tour.toDF("thread", "before", "further", "more_entered", "more_depth")
+    earlier = tour.drop("reach").toDF("thread", "before", "further", "more_entered", "more_depth")
     advanced = tour.where("before IS NOT NULL").join(earlier, ["thread", "before"], "left")
     sums = ((F.col(name) + F.zeroifnull(f"more_{name}")).alias(name) for name in ("entered", "depth"))
-    return tour.where("before IS NULL").union(advanced.select("thread", "step", "further", *sums))
+    return tour.where("before IS NULL").union(advanced.select("thread", "reach", "step", "further", *sums))
