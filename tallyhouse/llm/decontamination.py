@@ -61,9 +61,11 @@ def remove_leaks(
     cuts bring together form another leak.
     """
     texts = documents.select(whole_row(documents), F.col("text").cast("string"))
-    scanned = _scanned(texts, items, limits).where(F.col("n_hit") <= most_leaked * F.col("n_words"))
-    cut = scanned.select("row", F.when(F.col("n_hit") > 0, _without_spans(F.col("text"), F.col("spans"))).alias("text"))
-    return with_text(_scanned(cut, items, limits).where("n_hit = 0"), F.coalesce("text", "row.text"))
+    scanned = _scanned(texts, items, limits)
+    mendable = scanned.where(F.col("n_hit").between(1, most_leaked * F.col("n_words")))
+    # The few cut texts are checked apart, since two scans in one task would take two Python workers.
+    cut = stored(mendable.select("row", _without_spans(F.col("text"), F.col("spans")).alias("text")))
+    return with_text(scanned.union(_scanned(cut, items, limits)).where("n_hit = 0"), F.col("text"))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
