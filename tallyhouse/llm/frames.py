@@ -1,9 +1,12 @@
 """DataFrame helpers that the text operators share."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import stored_copy
+from tallyhouse.storage.scratch import stored_copy, temporary_copy
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,18 +27,26 @@ def digest(text: Column | str) -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them from there.
-
-    Nothing needs the shuffle files that led to a written table, so Spark is told to free them
-    at once instead of at some later garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write the rows to the shared folder and read them from there."""
+    with _freeing_shuffles(rows.sparkSession):
         return stored_copy(rows)
+
+
+def stored_during(scope: ExitStack, rows: DataFrame) -> DataFrame:
+    """Like `stored`, for large rows that no result depends on: their new folder goes when the scope ends."""
+    with _freeing_shuffles(rows.sparkSession):
+        return scope.enter_context(temporary_copy(rows))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs the shuffle files behind a written table, so they need not wait for a garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -8,6 +8,7 @@ per text at most.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, bounds_of, in_slices
-from tallyhouse.llm.frames import digest, id_and_text, most_frequent, stored, whole_row
+from tallyhouse.llm.frames import digest, id_and_text, most_frequent, stored, stored_during, whole_row
 from tallyhouse.llm.text_statistics import WORD
 from tallyhouse.llm.tiles import Link, Tile, shingle_hashes, sorted_sets
 from tallyhouse.operators.components import connected_components
@@ -87,15 +88,16 @@ def similar_pairs(documents: DataFrame, threshold: float = 0.8, shingle_words: i
     with its `digest`. Unlike the groups, the links of n near copies can number n * (n - 1) / 2.
     """
     texts, rule = id_and_text(documents).withColumn("digest", digest("text")), _Rule.of(threshold, shingle_words)
-    sets, cells, candidates = _indexed(texts, rule)
-    plans = cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("stray_chunks"))
     no_main = {"root": F.col("node"), "main": F.lit(None), "main_chunks": F.lit(0)}
-    tiled = _with_chunk_pairs(cells.join(stored(plans), ["cell", "band"]).withColumns(no_main))
-    links = _links(tiled.join(candidates, "node"), rule, Tile.all_links).distinct()
-    for end in ("one", "other"):
-        links = links.join(sets.select(F.col("node").alias(end), F.col("digest").alias(f"{end}_digest")), end)
-    ends = ("one_digest", "other_digest")
-    pairs = links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "similarity")
+    with ExitStack() as scope:
+        sets, cells, candidates = _indexed(scope, texts, rule)
+        plans = cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("stray_chunks"))
+        tiled = _with_chunk_pairs(cells.join(stored(plans), ["cell", "band"]).withColumns(no_main))
+        links = _links(tiled.join(candidates, "node"), rule, Tile.all_links).distinct()
+        for end in ("one", "other"):
+            links = links.join(sets.select(F.col("node").alias(end), F.col("digest").alias(f"{end}_digest")), end)
+        ends = ("one_digest", "other_digest")
+        pairs = stored(links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "similarity"))
     return pairs, texts.select("doc_id", "digest")
 
 
@@ -105,14 +107,15 @@ def _precedence() -> Column:
 
 def _groups(texts: DataFrame, rule: _Rule) -> DataFrame:
     """Per distinct text: its `digest`, the `size` of its set, and the id and digest that come `first` in its group."""
-    sets, cells, candidates = _indexed(texts, rule)
-    linked = sets.join(_components(cells, candidates, rule), "node", "left")
-    linked = stored(linked.select("digest", "size", "doc_id", F.coalesce("root", "node").alias("root")))
+    with ExitStack() as scope:
+        sets, cells, candidates = _indexed(scope, texts, rule)
+        linked = sets.join(_components(cells, candidates, rule), "node", "left")
+        linked = stored(linked.select("digest", "size", "doc_id", F.coalesce("root", "node").alias("root")))
     firsts = stored(linked.groupBy("root").agg(F.min(_precedence()).alias("first")))
     return linked.join(firsts, "root").select("digest", "size", "first")
 
 
-def _indexed(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _indexed(scope: ExitStack, texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The distinct texts' sets, each numbered as a `node`; their cells; and the `text` of each node in a cell."""
     texts = texts.select("doc_id", "digest", "text")
     sets = texts.mapInArrow(
@@ -121,10 +124,11 @@ def _indexed(texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame, DataF
     )
     same_for_copies = (F.first(name).alias(name) for name in ("size", "spare", "prefix"))
     sets = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_copies)
-    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = stored_during(scope, sets.withColumn("node", F.monotonically_increasing_id()))
     cells = _cells(sets, rule.threshold)
     in_cells = sets.select("node", "digest").join(cells, "node", "left_semi")
-    return sets, cells, stored(texts.dropDuplicates(["digest"]).join(in_cells, "digest").select("node", "text"))
+    candidates = texts.dropDuplicates(["digest"]).join(in_cells, "digest").select("node", "text")
+    return sets, cells, stored_during(scope, candidates)
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ up half of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import stored, whole_row
+from tallyhouse.llm.frames import digest, stored, whole_row
 from tallyhouse.llm.robust import chi_square_quantile, minimum_covariance_estimates, with_distances
 from tallyhouse.llm.text_statistics import COUNTS, with_counts
 
@@ -50,11 +50,19 @@ def quality_verdicts(documents: DataFrame, false_alarm_rate: float = 1e-6, least
 
 def drop_low_quality(documents: DataFrame, false_alarm_rate: float = 1e-6, least_peers: int = 50) -> DataFrame:
     """The rows that `quality_verdicts` keeps, with all their columns as they were."""
-    return _judged(documents, whole_row(documents), false_alarm_rate, least_peers).where("kept").select("row.*")
+    # A verdict depends on nothing else, so this finds its rows whatever their ids are.
+    content = digest(F.to_json(F.struct(*_judged_columns()))).alias("content")
+    verdicts = _judged(documents, content, false_alarm_rate, least_peers)
+    rejected = stored(verdicts.where("NOT kept").select("content").distinct())
+    return documents.select(whole_row(documents), content).join(rejected, "content", "left_anti").select("row.*")
+
+
+def _judged_columns() -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in ("text", "lang", "source")]
 
 
 def _judged(documents: DataFrame, carried: Column, false_alarm_rate: float, least_peers: int) -> DataFrame:
-    texts = documents.select(carried, *(F.col(name).cast("string") for name in ("text", "lang", "source")))
+    texts = documents.select(carried, *_judged_columns())
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * F.col("n_words")
     measured = (
         stored(with_counts(texts))
