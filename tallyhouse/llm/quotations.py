@@ -2,17 +2,23 @@
 
 A quoted line starts with one `>` per level. Lines of one level that follow each other are a
 passage. A passage is known by the hashes of its normalized lines and sentences, so a quote still
-finds its original after being shortened, wrapped anew or changed in case and punctuation. No step
-holds a whole conversation in one task, so a conversation may be of any size.
+finds its original after being shortened, wrapped anew or changed in case and punctuation.
+
+A conversation of bounded size is linked within one task, after a single shuffle. A larger one is
+spread over the cluster at every step, with the same result, so a conversation may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import digest, stored
-from tallyhouse.llm.trees import depth_first_order
+from tallyhouse.llm.trees import depth_first_order, with_depth_first_order
+from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.operators.ranking import ranked
 
+# The most messages, and bytes of text, of a conversation that is linked within one task.
+SHORT_MESSAGES, SHORT_BYTES = 1024, 8 * 2**20
+
 _MARKERS = r"^[ \t]*>[> \t]*"
 # A line such as "On Monday, Kim wrote:" that leads into a quote.
 _ATTRIBUTION = r"(?md)^.*\bwrote:[ \t\r]*\n\s*?(?=^[ \t]*>)"
@@ -36,28 +42,77 @@ def link_quotations(messages: DataFrame, least_characters: int = 8) -> DataFrame
     message of quotes alone has an empty text. Texts of any length are read whole. Other columns are
     ignored; no rows give no rows.
     """
+    # Unlike a bare null, a struct that holds one equals itself in a join.
     messages = messages.select(
-        "conv_id", F.col("turn").cast("long"), *(F.col(name).cast("string") for name in ("role", "text"))
+        F.struct("conv_id").alias("thread"),
+        F.col("turn").cast("long"),
+        *(F.col(name).cast("string") for name in ("role", "text")),
     )
-    # Unlike a bare null, a struct that holds one equals itself in a join.
-    keys = {"thread": F.struct("conv_id"), "identity": digest(F.to_json(F.struct("turn", "role", "text")))}
-    messages = messages.withColumns(keys).withColumn("lines", F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n"))
-
+    is_long = (F.count("*") > SHORT_MESSAGES) | (F.sum(F.octet_length("text")) > SHORT_BYTES)
+    long_threads = stored(messages.groupBy("thread").agg(is_long.alias("is_long")).where("is_long"))
+    if long_threads.isEmpty():
+        return _linked_in_place(messages, least_characters)
+    long_threads = broadcast_if_small(long_threads)
+    short, long = (messages.join(long_threads, "thread", how) for how in ("left_anti", "left_semi"))
+    return _linked_in_place(short, least_characters).union(_linked_by_joins(long, least_characters))
+
+
+def _linked_in_place(messages: DataFrame, least_characters: int) -> DataFrame:
+    """Link short conversations. Every window and aggregate is within a thread, so only the first step shuffles."""
+    thread = Window.partitionBy("thread")
+    distinct = _with_identity(messages.repartition("thread").distinct())
+    numbered = distinct.withColumn("number", F.row_number().over(thread.orderBy(*_in_turn())))
+    parsed = _with_fragments(_with_lines(numbered), least_characters)
+    parsed = parsed.withColumn("message", F.struct("turn", "role", _own_text().alias("text")))
+
+    # A message travels among its fragments as a row without a level, which spares joining it back.
+    fragments = parsed.select("thread", "number", "turn", "message", F.inline_outer(F.array_prepend("fragments", None)))
+    fragments = fragments.withColumn("message", F.when(F.col("level").isNull(), F.col("message")))
+    traced = fragments.withColumn("writer", _first_writer().over(Window.partitionBy("thread", "hash")))
+    quotes = traced.where(F.col("level").isNull() | _is_linked())
+    replies = _with_parent(_links(quotes, F.first("message", ignorenulls=True).alias("message")))
+
+    turns_so_far = F.collect_list(F.struct("message.turn")).over(thread.orderBy("number"))
+    replies = replies.select("*", "message.*", F.get(turns_so_far, F.col("parent") - 1).turn.alias("reply_to_turn"))
+    return _result(with_depth_first_order(replies))
+
+
+def _linked_by_joins(messages: DataFrame, least_characters: int) -> DataFrame:
+    """Link conversations of any size, by steps that are keyed by message or by hash."""
+    messages = _with_lines(_with_identity(messages))
     parsed = _with_fragments(messages, least_characters).select(*_MESSAGE, "turn", "fragments")
-    in_turn = [F.col("turn").asc_nulls_last(), F.col("identity")]
-    numbered = stored(ranked(stored(parsed.dropDuplicates(_MESSAGE)), in_turn, "number", within=["thread"]))
-    replies = numbered.drop("fragments").join(_links(numbered), ["thread", "number"], "left")
-    replies = stored(replies.withColumn("parent", F.coalesce("original", F.col("number") - 1)))
+    numbered = stored(ranked(stored(parsed.dropDuplicates(_MESSAGE)), _in_turn(), "number", within=["thread"]))
+
+    fragments = numbered.select("thread", "number", "turn", F.inline("fragments"))
+    writers = stored(fragments.where("level = 0").groupBy("thread", "hash").agg(_first_writer().alias("writer")))
+    links = _links(fragments.join(writers, ["thread", "hash"]).where(_is_linked()))
+    replies = stored(_with_parent(numbered.drop("fragments").join(links, ["thread", "number"], "left")))
 
     parents = replies.select("thread", F.col("number").alias("parent"), F.col("turn").alias("reply_to_turn"))
     ordered = replies.join(depth_first_order(replies), ["thread", "number"]).join(parents, ["thread", "parent"], "left")
     texts = messages.select(*_MESSAGE, "role", _own_text().alias("text")).dropDuplicates(_MESSAGE)
+    return _result(ordered.join(texts, list(_MESSAGE)))
+
+
+def _result(ordered: DataFrame) -> DataFrame:
     quoted_turns = F.coalesce("quoted_turns", F.array()).alias("quoted_turns")
-    return ordered.join(texts, list(_MESSAGE)).select(
+    return ordered.select(
         "thread.conv_id", "position", "depth", "turn", "role", "reply_to_turn", "quote_level", quoted_turns, "text"
     )
 
 
+def _with_identity(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("identity", digest(F.to_json(F.struct("turn", "role", "text"))))
+
+
+def _in_turn() -> list[Column]:
+    return [F.col("turn").asc_nulls_last(), F.col("identity")]
+
+
+def _with_lines(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("lines", F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n"))
+
+
 def _own_text() -> Column:
     own = F.btrim(F.array_join(F.filter("lines", lambda line: ~line.rlike(_MARKERS)), "\n"), F.lit("\r\n"))
     return F.when(F.exists("lines", lambda line: line.rlike(_MARKERS)), own).otherwise(F.col("text"))
@@ -92,20 +147,26 @@ def _with_fragments(messages: DataFrame, least_characters: int) -> DataFrame:
     )
 
 
-def _links(numbered: DataFrame) -> DataFrame:
-    """For each message with a linked quote, the `original` that it replies to, and all the turns that it quotes.
+def _first_writer() -> Column:
+    """A hash keeps only its first writer, so a passage that everyone repeats still gives one row per quote."""
+    return F.min(F.when(F.col("level") == 0, F.struct("number", "turn")))
 
-    A hash keeps only its first writer, so a passage that everyone repeats still gives one row per quote.
-    """
-    fragments = numbered.select("thread", "number", "turn", F.inline("fragments"))
-    first_writers = [F.min("number").alias("original"), F.min_by("turn", "number").alias("original_turn")]
-    originals = stored(fragments.where("level = 0").groupBy("thread", "hash").agg(*first_writers))
-    quotes = fragments.where("level > 0").join(originals, ["thread", "hash"]).where("original < number")
-    quoted = quotes.groupBy("thread", "number", "level", "original", "original_turn").agg(
-        F.sum("length").alias("length")
-    )
+
+def _is_linked() -> Column:
+    return (F.col("level") > 0) & (F.col("writer.number") < F.col("number"))
+
+
+def _links(quotes: DataFrame, *carried: Column) -> DataFrame:
+    """Per message: the `original` that it replies to, all the turns that it quotes, and the `carried` aggregates."""
+    original = F.col("writer.number").alias("original"), F.col("writer.turn").alias("original_turn")
+    quoted = quotes.groupBy("thread", "number", "level", *original).agg(F.sum("length").alias("length"), *carried)
     return quoted.groupBy("thread", "number").agg(
         F.max_by("original", F.struct(-F.col("level"), "length", "original")).alias("original"),
         F.min("level").alias("quote_level"),
         F.sort_array(F.collect_set("original_turn")).alias("quoted_turns"),
+        *carried,
     )
+
+
+def _with_parent(linked: DataFrame) -> DataFrame:
+    return linked.withColumn("parent", F.coalesce("original", F.col("number") - 1))

@@ -1,12 +1,37 @@
 """Depth-first order of trees of any size and shape, by ranking their Euler tours (Tarjan and Vishkin, 1985)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import stored
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import ranked
 
+_PATH_DIGITS = 4
+
+
+def with_depth_first_order(nodes: DataFrame) -> DataFrame:
+    """Add the `position` and `depth` of `depth_first_order` to small trees, with no shuffle but one by `thread`.
+
+    Each node spells out its path from the root, and the paths sort depth first. That takes a step
+    per earlier node, so it is for threads of a few thousand nodes at most.
+    """
+    thread = Window.partitionBy("thread")
+
+    def climb(state: Column, node: Column) -> Column:
+        path = F.concat(F.lpad(F.hex(node), _PATH_DIGITS, "0"), state.path)
+        above = F.struct(F.element_at("parents", node).alias("node"), path.alias("path"))
+        return F.when(node == state.node, above).otherwise(state)
+
+    start = F.struct(F.col("number").alias("node"), F.lit("").alias("path"))
+    return (
+        nodes.withColumn("parents", F.collect_list("parent").over(thread.orderBy("number")))
+        .withColumn("path", F.aggregate(F.sequence("number", F.lit(1)), start, climb).path)
+        .withColumn("position", F.row_number().over(thread.orderBy("path")) - 1)
+        .withColumn("depth", (F.length("path") / _PATH_DIGITS).cast("int") - 1)
+        .drop("parents", "path")
+    )
+
 
 def depth_first_order(nodes: DataFrame) -> DataFrame:
     """The `position` from 0 and the `depth` of each node, known by `thread` and `number`.

@@ -3,15 +3,23 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from tallyhouse.llm import quotations
 from tallyhouse.llm.quotations import link_quotations
-from tallyhouse.llm.trees import depth_first_order
+from tallyhouse.llm.trees import depth_first_order, with_depth_first_order
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import prose, unordered, with_clashing_columns
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
 
-def test_replies_follow_what_they_quote(spark):
+@pytest.fixture(params=[quotations.SHORT_MESSAGES, 2], ids=["all short", "some long"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(quotations, "SHORT_MESSAGES", request.param)
+
+
+def test_replies_follow_what_they_quote(spark, either_way):
     thread = [
         "Which glue holds on oak? The table stands outside.",
         "On Monday, Kim wrote:\n> WHICH glue holds\n> on oak?\n\nTry a waterproof resin.",
@@ -37,7 +45,7 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_way):
     long = prose(20_000, "long")
     rows = [
         (None, 0, None, long),
@@ -60,7 +68,13 @@ def test_no_rows_give_no_rows(spark):
     assert link_quotations(small_frame(spark, [], MESSAGES)).isEmpty()
 
 
-def test_chains_stars_and_random_trees_are_walked_depth_first(spark):
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    link_quotations(small_frame(spark, [(1, 0, "user", "Hello."), (2, 0, "user", "Hi.")], MESSAGES)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("order", [depth_first_order, with_depth_first_order])
+def test_chains_stars_and_random_trees_are_walked_depth_first(spark, order):
     draw = random.Random(0)
     shapes = {"chain": lambda node: node - 1, "star": lambda node: 1, "random": lambda node: draw.randint(1, node - 1)}
     nodes = [(name, node, shape(node) if node > 1 else 0) for name, shape in shapes.items() for node in range(1, 34)]
@@ -74,6 +88,5 @@ def test_chains_stars_and_random_trees_are_walked_depth_first(spark):
             yield from walk(name, child, depth + 1)
 
     expected = [(name, node, place, depth) for name in shapes for place, (node, depth) in enumerate(walk(name, 1, 0))]
-    assert unordered(
-        depth_first_order(small_frame(spark, nodes, "thread string, number int, parent int"))
-    ) == unordered(expected)
+    ordered = order(small_frame(spark, nodes, "thread string, number int, parent int"))
+    assert unordered(ordered.select("thread", "number", "position", "depth")) == unordered(expected)
