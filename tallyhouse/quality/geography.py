@@ -1,6 +1,6 @@
 """Proposals for the lines that name no county."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import leader
@@ -22,8 +22,8 @@ def propose_counties(lines: DataFrame) -> DataFrame:
     proposal = F.coalesce("by_zipcode", "by_city")
     return (
         tidy.where("county is null")
-        .join(broadcast_if_small(_commonest_county(evidence, "zipcode")), "zipcode", "left")
-        .join(broadcast_if_small(_commonest_county(evidence, "city")), "city", "left")
+        .join(broadcast_if_small(_commonest_county(evidence, "zipcode")), _same_place("zipcode"), "left")
+        .join(broadcast_if_small(_commonest_county(evidence, "city")), _same_place("city"), "left")
         .select(
             "invoice_id",
             or_unassigned(proposal["county"]).alias("proposed_county"),
@@ -33,6 +33,11 @@ def propose_counties(lines: DataFrame) -> DataFrame:
     )
 
 
+def _same_place(place: str) -> Column:
+    """Lines without the place would all meet in one task, so each gets a key of its own that no trimmed text equals."""
+    return F.coalesce(place, F.concat(F.lit(" "), "invoice_id")) == F.col(f"known_{place}")
+
+
 def _commonest_county(evidence: DataFrame, place: str) -> DataFrame:
     """Per zip code or city, a struct of its most frequent county and that county's share of the lines."""
     votes = evidence.where(F.col(place).isNotNull()).groupBy(place, "county").agg(F.sum("lines").alias("lines"))
@@ -41,4 +46,4 @@ def _commonest_county(evidence: DataFrame, place: str) -> DataFrame:
         F.lit(place.upper()).alias("basis"),
         (F.max("lines") / F.sum("lines")).alias("support"),
     )
-    return votes.groupBy(place).agg(proposal.alias(f"by_{place}"))
+    return votes.groupBy(F.col(place).alias(f"known_{place}")).agg(proposal.alias(f"by_{place}"))
