@@ -9,6 +9,7 @@ neighbors is pre-aggregated and never has them listed in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_evenly
 from tallyhouse.storage.scratch import checkpointed, stored_copy
 
 
@@ -30,9 +31,9 @@ def _smallest_neighbors(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbors on to its smallest neighbor."""
-    # Spark splits the join partition of a very large star only if the other side is no aggregate.
     smallest = stored_copy(_smallest_neighbors(edges).withColumnRenamed("node", "root"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    handed_on = join_evenly(edges, smallest, ["root"], "left")
+    return handed_on.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -16,12 +16,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     automatic broadcasts are off. Any other lookup is left to Spark, which shuffles both sides if
     need be and then splits the partitions of frequent keys.
     """
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the lookup is read from files, and these hold no more than `SMALL_FILE_BYTES`."""
     paths = lookup.inputFiles()
     if not paths:
-        return lookup
+        return False
     files, size = Files(lookup.sparkSession, paths[0]), 0
     for path in paths:
         size += files.size_of(path)
         if size > SMALL_FILE_BYTES:
-            return lookup
-    return F.broadcast(lookup)
+            return False
+    return True
