@@ -24,6 +24,7 @@ from tallyhouse.llm.frames import digest, id_and_text, most_frequent, stored, st
 from tallyhouse.llm.text_statistics import WORD
 from tallyhouse.llm.tiles import Link, Tile, shingle_hashes, sorted_sets
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.skew import join_evenly
 
 # At most this many frequent shingles travel with the tasks and are put last in the common order.
 # That keeps boilerplate out of the prefixes; no result depends on which shingles these are.
@@ -34,6 +35,7 @@ CHUNK_TEXTS, CHUNK_SHINGLES = 128, 2**20
 # A prefix is lengthened by one in so many of the shingles that its set must share.
 _EXTENSION = 16
 _FREQUENT_IN_SLICE = 4
+_CELL = ["cell", "band"]
 
 
 class _Rule(NamedTuple):
@@ -63,7 +65,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_
     texts = id_and_text(documents).withColumn("digest", digest("text"))
     groups = _groups(texts, _Rule.of(threshold, shingle_words))
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    return texts.join(groups, "digest").select(
+    return join_evenly(texts.drop("text"), groups, ["digest"], counts=groups).select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
@@ -91,8 +93,8 @@ def similar_pairs(documents: DataFrame, threshold: float = 0.8, shingle_words: i
     no_main = {"root": F.col("node"), "main": F.lit(None), "main_chunks": F.lit(0)}
     with ExitStack() as scope:
         sets, cells, candidates = _indexed(scope, texts, rule)
-        plans = cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("stray_chunks"))
-        tiled = _with_chunk_pairs(cells.join(stored(plans), ["cell", "band"]).withColumns(no_main))
+        plans = stored(cells.groupBy(_CELL).count().withColumn("stray_chunks", _chunks(F.col("count"))))
+        tiled = _with_chunk_pairs(join_evenly(cells, plans, _CELL, counts=plans).withColumns(no_main))
         links = _links(tiled.join(candidates, "node"), rule, Tile.all_links).distinct()
         for end in ("one", "other"):
             links = links.join(sets.select(F.col("node").alias(end), F.col("digest").alias(f"{end}_digest")), end)
@@ -106,13 +108,14 @@ def _precedence() -> Column:
 
 
 def _groups(texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Per distinct text: its `digest`, the `size` of its set, and the id and digest that come `first` in its group."""
+    """Per distinct text: `digest`, `count` of rows, `size` of its set, and the `first` id and digest of its group."""
     with ExitStack() as scope:
         sets, cells, candidates = _indexed(scope, texts, rule)
         linked = sets.join(_components(cells, candidates, rule), "node", "left")
-        linked = stored(linked.select("digest", "size", "doc_id", F.coalesce("root", "node").alias("root")))
-    firsts = stored(linked.groupBy("root").agg(F.min(_precedence()).alias("first")))
-    return linked.join(firsts, "root").select("digest", "size", "first")
+        linked = stored(linked.select("digest", "count", "size", "doc_id", F.coalesce("root", "node").alias("root")))
+    firsts = stored(linked.groupBy("root").agg(F.min(_precedence()).alias("first"), F.count("*").alias("count")))
+    groups = join_evenly(linked, firsts.drop("count"), ["root"], counts=firsts)
+    return stored(groups.select("digest", "count", "size", "first"))
 
 
 def _indexed(scope: ExitStack, texts: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -123,7 +126,7 @@ def _indexed(scope: ExitStack, texts: DataFrame, rule: _Rule) -> tuple[DataFrame
         "doc_id long, digest binary, size long, spare int, prefix array<long>",
     )
     same_for_copies = (F.first(name).alias(name) for name in ("size", "spare", "prefix"))
-    sets = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_copies)
+    sets = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"), *same_for_copies)
     sets = stored_during(scope, sets.withColumn("node", F.monotonically_increasing_id()))
     cells = _cells(sets, rule.threshold)
     in_cells = sets.select("node", "digest").join(cells, "node", "left_semi")
@@ -199,9 +202,9 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest = F.slice("shared.shingle", 1, F.size("shared") - F.col("spare"))
     probes = stored(banded.select("node", "band", F.explode(rarest).alias("shingle")))
 
-    cell = F.when(F.count("*") > 1, F.xxhash64(F.min("node"), "band"))
-    named = stored(probes.groupBy("shingle", "band").agg(cell.alias("cell")).where("cell IS NOT NULL"))
-    return stored(probes.join(named, ["shingle", "band"]).select("cell", "band", "node").distinct())
+    cell = F.xxhash64(F.min("node"), "band").alias("cell")
+    named = stored(probes.groupBy("shingle", "band").agg(cell, F.count("*").alias("count")).where("count > 1"))
+    return stored(join_evenly(probes, named, ["shingle", "band"], counts=named).select(*_CELL, "node").distinct())
 
 
 def _components(cells: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
@@ -216,14 +219,14 @@ def _components(cells: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFra
         links = _links(tiles.join(candidates, "node"), rule, Tile.spanning_links)
         return connected_components(links.drop("similarity"))
 
-    large = stored(cells.groupBy("cell", "band").agg(_chunks(F.count("*")).alias("chunks")).where("chunks > 2"))
+    large = stored(cells.groupBy(_CELL).count().withColumn("chunks", _chunks(F.col("count"))).where("chunks > 2"))
     visits = (F.xxhash64("cell", F.pmod(F.xxhash64("node", F.lit(draw)), F.col("chunks"))) for draw in range(2))
-    visited = cells.join(large, ["cell", "band"], "left").withColumn("tiles", F.array_distinct(F.array(*visits)))
-    roots = joined_in(visited.withColumn("root", F.col("node")))
+    sized = join_evenly(cells, large, _CELL, "left", counts=large)
+    roots = joined_in(sized.withColumns({"tiles": F.array_distinct(F.array(*visits)), "root": F.col("node")}))
     if large.isEmpty():
         return roots
 
-    crowd = cells.join(large, ["cell", "band"], "left_semi").join(roots, "node", "left")
+    crowd = join_evenly(cells, large, _CELL, "left_semi", counts=large).join(roots, "node", "left")
     further = joined_in(_remaining_tiles(stored(crowd.withColumn("root", F.coalesce("root", "node")))))
     moved = roots.join(further.toDF("root", "new_root"), "root", "left")
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(further)
@@ -237,13 +240,15 @@ def _chunks(texts: Column) -> Column:
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """The members of the cells that have strays, which are the texts outside their `main` component, with `tiles`."""
-    components = members.groupBy("cell", "band", "root").count()
-    plans = components.groupBy("cell", "band").agg(
+    components = members.groupBy(*_CELL, "root").count()
+    plans = components.groupBy(_CELL).agg(
         F.max(F.struct("count", "root")).root.alias("main"),
         _chunks(F.max("count")).alias("main_chunks"),
         _chunks(F.sum("count") - F.max("count")).alias("stray_chunks"),
+        F.sum("count").alias("count"),
     )
-    return _with_chunk_pairs(members.join(stored(plans.where("stray_chunks > 0")), ["cell", "band"]))
+    plans = stored(plans.where("stray_chunks > 0"))
+    return _with_chunk_pairs(join_evenly(members, plans, _CELL, counts=plans))
 
 
 def _with_chunk_pairs(planned: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import digest, stored, whole_row
 from tallyhouse.llm.robust import chi_square_quantile, minimum_covariance_estimates, with_distances
 from tallyhouse.llm.text_statistics import COUNTS, with_counts
+from tallyhouse.operators.skew import join_evenly
 
 LEAST_WORDS = 50
 MOST_REPEAT_PERCENT = 50
@@ -54,7 +55,8 @@ def drop_low_quality(documents: DataFrame, false_alarm_rate: float = 1e-6, least
     content = digest(F.to_json(F.struct(*_judged_columns()))).alias("content")
     verdicts = _judged(documents, content, false_alarm_rate, least_peers)
     rejected = stored(verdicts.where("NOT kept").select("content").distinct())
-    return documents.select(whole_row(documents), content).join(rejected, "content", "left_anti").select("row.*")
+    rows, copies = documents.select(whole_row(documents), content), verdicts.groupBy("content").count()
+    return join_evenly(rows, rejected, ["content"], "left_anti", counts=copies).select("row.*")
 
 
 def _judged_columns() -> list[Column]:

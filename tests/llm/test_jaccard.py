@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tallyhouse.operators import lookups, skew
 from tests.llm.support import documents, odd_texts, prose, unordered, words_of
 
 
@@ -60,6 +61,15 @@ def test_families_of_edits_around_the_threshold(spark, monkeypatch, threshold, w
     assert unordered(groups) == unordered(brute_force(texts, Fraction(threshold), width))
 
 
+def test_large_groups_of_copies_and_near_copies_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHUNK_TEXTS", 4)
+    monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(skew, "SHARE_ROWS", 5)
+    near = [f"{numbered(0, 100)} {numbered(1000 * extra, 1001 * extra)}" for extra in range(1, 40)]
+    texts = list(enumerate(near + [prose(60, "copied")] * 40 + [None] * 10 + [prose(60, seed) for seed in range(30)]))
+    assert unordered(near_duplicate_groups(documents(spark, texts))) == unordered(brute_force(texts))
+
+
 def test_the_pairs_are_all_links_between_different_texts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "CHUNK_TEXTS", 2)
     texts = [(shift, numbered(shift, shift + 104)) for shift in range(20)] + [(99, numbered(0, 104))]
