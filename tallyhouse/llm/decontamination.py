@@ -3,7 +3,8 @@
 Words are runs of letters and digits, with A to Z lower-cased. The items' words go into a suffix
 automaton, and every text is streamed through it, which gives the longest match that ends at each
 word. A match is a leak if it is long enough, or covers enough of its item. The corpus is not
-shuffled: each task gets the automaton, and a benchmark too large for that is taken in parts.
+shuffled: each task gets the automaton. A benchmark too large for that is taken in parts, at the
+cost of a scan per part and one join of the leaks to the texts.
 """
 
 import math
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ALPHANUMERIC, Words, in_slices, split_words
 from tallyhouse.llm.automaton import SuffixAutomaton
-from tallyhouse.llm.frames import id_and_text, stored, whole_row, with_text
+from tallyhouse.llm.frames import digest, id_and_text, stored, whole_row, with_text
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import join_evenly
 
 # The bytes of test items in one automaton, which then takes some 150 MB in a task.
 PART_BYTES = 2 * 2**20
@@ -75,22 +78,39 @@ def _without_spans(text: Column, spans: Column) -> Column:
 
 
 def _scanned(texts: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
-    """Add the leaks of `text`, in one pass for each part of the items."""
+    """Add the leaks of `text`, in one pass for each part of the items. Only leaks are kept between passes."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''").distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / PART_BYTES)
-    scanned = texts.withColumns(
-        {
-            "n_words": F.lit(0).cast("long"),
-            "longest_leak": F.lit(0).cast("long"),
-            "spans": F.array().cast(f"array<{_SPAN}>"),
-            "item_ids": F.array().cast("array<string>"),
-        }
-    )
-    for part in range(parts):
+
+    def with_leaks_of(part: int, rows: DataFrame) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        scanned = (stored(scanned) if part else scanned).mapInArrow(partial(_add_leaks, own, limits), scanned.schema)
+        return rows.mapInArrow(partial(_add_leaks, own, limits), rows.schema)
+
+    texts = texts.withColumns({"n_words": F.lit(0).cast("long"), **_no_leaks()})
+    if parts > 1:
+        bare = texts.select("text", "n_words", *_no_leaks())
+        texts = _with_known_leaks(texts, (with_leaks_of(part, bare) for part in range(1, parts)))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
-    return scanned.withColumn("n_hit", hit)
+    return with_leaks_of(0, texts).withColumn("n_hit", hit)
+
+
+def _no_leaks() -> dict[str, Column]:
+    return {
+        "longest_leak": F.lit(0).cast("long"),
+        "spans": F.array().cast(f"array<{_SPAN}>"),
+        "item_ids": F.array().cast("array<string>"),
+    }
+
+
+def _with_known_leaks(texts: DataFrame, scans: Iterator[DataFrame]) -> DataFrame:
+    """Run the scans one by one, and give each text all that they found in it, not yet sorted or merged."""
+    identity = digest("text").alias("digest")
+    leaking = (scan.where(F.size("spans") > 0).select(identity, *_no_leaks()) for scan in scans)
+    found = union_all([stored(leaks.dropDuplicates(["digest"])) for leaks in leaking])
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    known = stored(found.groupBy("digest").agg(F.max("longest_leak").alias("longest_leak"), *lists))
+    joined = join_evenly(texts.drop(*_no_leaks()).select("*", identity), known, ["digest"], "left")
+    return joined.withColumns({name: F.coalesce(name, none) for name, none in _no_leaks().items()}).drop("digest")
 
 
 class _ItemIndex:
@@ -144,7 +164,8 @@ def _add_leaks(items: pa.Table, limits: Limits, batches: Iterator[pa.RecordBatch
     for rows in in_slices(batches):
         words = split_words(rows["text"], ALPHANUMERIC)
         found = rows.select(["spans", "item_ids", "longest_leak"]).to_pydict()
-        spans, item_ids = defaultdict(list), defaultdict(set)
+        spans = defaultdict(list, {text: [] for text, earlier in enumerate(found["spans"]) if earlier})
+        item_ids = defaultdict(set)
         for text, first, end, length, holders in index.leaks(words):
             spans[text].append((first, end))
             item_ids[text] |= holders

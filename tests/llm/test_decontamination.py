@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.automaton import SuffixAutomaton
 from tallyhouse.llm.decontamination import Limits, find_leaks, remove_leaks
+from tallyhouse.llm.frames import stored
+from tallyhouse.operators import lookups, skew
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import documents, odd_texts, prose, unordered, with_clashing_columns, words_of
 
@@ -70,6 +72,26 @@ def test_odd_rows_on_both_sides(spark):
     assert_exact(spark, [], items, Limits())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_items_in_parts_cut_the_same_spans_and_store_no_clean_text(spark, monkeypatch, broadcast_bytes):
+    items = [(number, prose(20, f"item {number}")) for number in range(6)]
+    leaky = [(number, f"{prose(90, number)} {item} {items[number - 1][1]}") for number, item in items]
+    table, item_table = documents(spark, odd_texts() + leaky * 2, clashing=True), small_frame(spark, items, ITEMS)
+    at_once, stored_texts = unordered(remove_leaks(table, item_table)), []
+
+    def counting(rows):
+        copy = stored(rows)
+        stored_texts.append(copy.count() if "text" in copy.columns else 0)
+        return copy
+
+    monkeypatch.setattr(decontamination, "stored", counting)
+    monkeypatch.setattr(decontamination, "PART_BYTES", 250)
+    monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "SHARE_ROWS", 1)
+    assert unordered(remove_leaks(table, item_table)) == at_once
+    assert len(stored_texts) > 3 and sum(stored_texts) == 2 * len(leaky)
+
+
 def test_spans_are_cut_and_hopeless_texts_dropped(spark):
     item, head, tail = "a b c d e f g h i j k", "Été " * 20, " fin" * 20
     texts = [
