@@ -3,11 +3,16 @@
 import base64
 import binascii
 import json
+import re
 
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The arcs of PKCS #5 and PKCS #12 under which the ciphers of encrypted keys are named.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The tag of a secret key packet in RFC 9580, and the versions that such a packet can have.
+_OPENPGP_SECRET_KEY, _OPENPGP_VERSIONS = 5, (b"\3", b"\4", b"\5", b"\6")
+# The header of RFC 1421 that gives a cipher and its initialization vector, which is one block long.
+_CIPHER_HEADER = re.compile(r"DEK-Info: [A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
 
 # The bytes of a signature for each algorithm of RFC 7518 and RFC 8037.
 _RSA_SIZES = range(128, 1025, 64)
@@ -30,6 +35,9 @@ def private_key_kind(data: bytes) -> str | None:
     """The format of the private key that the bytes are, whole. Certificates and public keys give None."""
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_key(data[len(_OPENSSH_MAGIC) :]) else None
+    if packets := _openpgp_packets(data):
+        tag, body = packets[0]
+        return "openpgp_key" if tag == _OPENPGP_SECRET_KEY and body.startswith(_OPENPGP_VERSIONS) else None
     outer = _der_elements(data)
     if _tags(outer) != [_SEQUENCE]:
         return None
@@ -48,6 +56,12 @@ def private_key_kind(data: bytes) -> str | None:
     return None
 
 
+def is_enciphered_key(label: str, headers: str, data: bytes) -> bool:
+    """Whether an armored private key names its cipher, and its bytes are whole blocks of that cipher."""
+    cipher = _CIPHER_HEADER.search(headers)
+    return bool(label.endswith("PRIVATE KEY") and cipher and data and len(data) % (len(cipher[1]) // 2) == 0)
+
+
 def is_signed_token(header: str, signature: str) -> bool:
     """Whether the header is a JSON object that names an algorithm, and the signature has that algorithm's size."""
     try:
@@ -73,6 +87,25 @@ def _der_elements(data: bytes) -> list[tuple[int, bytes]]:
     return elements if at == len(data) else []
 
 
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies of the packets, with old or new headers, that fill the bytes exactly; else none."""
+    packets, at = [], 0
+    while at + 2 <= len(data) and data[at] & 0x80:
+        header, first = data[at], data[at + 1]
+        if not header & 0x40:
+            tag, width, bias = header >> 2 & 0x0F, 1 << (header & 3), 0
+        elif first < 192:
+            tag, width, bias = header & 0x3F, 1, 0
+        elif first < 255:
+            tag, width, bias = header & 0x3F, 2, (192 << 8) - 192
+        else:
+            tag, width, bias = header & 0x3F, 5, 255 << 32
+        start = at + 1 + width
+        at = start + int.from_bytes(data[at + 1 : start].ljust(width, b"\0")) - bias
+        packets.append((tag, data[start:at]))
+    return packets if at == len(data) else []
+
+
 def _tags(elements: list[tuple[int, bytes]]) -> list[int]:
     return [tag for tag, _ in elements]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.frames import id_and_text, whole_row, with_text
-from tallyhouse.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from tallyhouse.llm.key_formats import from_base64, is_enciphered_key, is_signed_token, private_key_kind
 
 MASK = "[REDACTED]"
 
@@ -29,8 +29,15 @@ _PLAIN_RULES = {
 }
 PLAIN_KINDS = tuple(_PLAIN_RULES)
 
-_ARMORED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[A-Za-z0-9+/=\s]|\\[nr])++)-----END \1-----", re.ASCII)
+_ARMORED = re.compile(
+    r"-----BEGIN (?P<label>[A-Z0-9 ]+)-----"
+    r"(?P<headers>(?:(?:\s|\\[nr])++[A-Za-z-]++: (?:(?!-----)[^\r\n\\])*+)*+)"
+    r"(?P<body>(?:[A-Za-z0-9+/=\s]|\\[nr])++)"
+    r"-----END (?P=label)-----",
+    re.ASCII,
+)
 _LINE_BREAKS = re.compile(r"\s|\\[nr]")
+_ARMOR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{44,}={0,2}")
 _HEXADECIMAL = re.compile(r"[0-9A-Fa-f]{64,}")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{12,}+)\.[\w-]*+\.([\w-]{43,})", re.ASCII)
@@ -98,8 +105,12 @@ def findings_in(text: str) -> list[Finding]:
 
 def _confirmed(text: str) -> Iterator[tuple[str, re.Match]]:
     """The candidates that parse, each with what it turned out to be."""
+    armored = [(match, _unarmored(match["body"])) for match in _ARMORED.finditer(text)]
+    for match, decoded in armored:
+        if is_enciphered_key(match["label"], match["headers"], decoded):
+            yield "encrypted_key", match
     candidates = [
-        *((match, from_base64(_LINE_BREAKS.sub("", match[2]))) for match in _ARMORED.finditer(text)),
+        *armored,
         *((match, from_base64(match[0])) for match in _ENCODED.finditer(text)),
         *((match, bytes.fromhex(match[0])) for match in _HEXADECIMAL.finditer(text) if len(match[0]) % 2 == 0),
     ]
@@ -112,6 +123,10 @@ def _confirmed(text: str) -> Iterator[tuple[str, re.Match]]:
     yield from (("signed_token", match) for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))
 
 
+def _unarmored(body: str) -> bytes:
+    return from_base64(_ARMOR_CHECKSUM.sub("", _LINE_BREAKS.sub("", body)))
+
+
 def _masked(text: str, findings: list[Finding]) -> str:
     parts, done = [], 0
     for start, end in sorted((finding.secret_start, finding.end) for finding in findings):

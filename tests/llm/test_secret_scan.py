@@ -6,6 +6,8 @@ import re
 import textwrap
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm.queries import secret_findings
 from tallyhouse.llm.secret_scan import PLAIN_KINDS, find_secrets, findings_in, mask_secrets
@@ -26,8 +28,9 @@ def encoded(data):
     return base64.b64encode(data).decode()
 
 
-def armored(data, line_break="\n"):
-    return line_break.join(["-----BEGIN TEST KEY-----", *textwrap.wrap(encoded(data), 64), "-----END TEST KEY-----"])
+def armored(data, line_break="\n", label="TEST KEY", before=(), after=()):
+    lines = [*before, *textwrap.wrap(encoded(data), 64), *after]
+    return line_break.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def token(header, signature_bytes):
@@ -44,6 +47,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ED25519, der(4, der(4, FILLER))),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, FILLER)),
     "openssh_key": b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(FILLER, FILLER),
+    "openpgp_key": b"\x94\x21\4" + FILLER + b"\xcd\x20" + FILLER,
 }
 WRAPPINGS = [
     encoded,
@@ -84,6 +88,34 @@ def test_public_keys_and_other_encoded_bytes_are_not_reported():
         assert [confirmed(wrap(data)) for wrap in WRAPPINGS] == [[]] * len(WRAPPINGS)
 
 
+@pytest.mark.parametrize("length", [b"\xc5\xc0\x41", b"\xc5\xff\0\0\1\1", b"\x95\1\1", b"\x96\0\0\1\1"])
+def test_openpgp_armor_may_have_headers_and_a_checksum(length):
+    def exported(packet, line_break):
+        return armored(packet, line_break, before=["Version: 2", "Comment: a test - no key", ""], after=["=AbC1"])
+
+    body = b"\4" + FILLER * 8
+    for line_break in ("\n", "\r\n", "\\n"):
+        secret = exported(length + body, line_break)
+        assert confirmed(secret) == [("openpgp_key", 0, len(secret))]
+        assert confirmed(exported(b"\x99\1\1" + body, line_break)) == []
+
+
+def test_an_enciphered_key_must_be_whole_blocks_of_its_cipher():
+    headers = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'AB' * 16}", ""]
+    key = armored(FILLER * 3, label="TEST PRIVATE KEY", before=headers)
+    assert confirmed(key) == [("encrypted_key", 0, len(key))]
+    assert confirmed(armored(FILLER * 3 + b"8 bytes.", label="TEST PRIVATE KEY", before=headers)) == []
+    assert confirmed(armored(FILLER * 3, label="TEST PRIVATE KEY")) == []
+    assert confirmed(armored(FILLER * 3, label="MESSAGE", before=headers)) == []
+
+
+@settings(deadline=None, database=None)
+@given(st.sampled_from(list(KEYS.values())), st.integers(0, 80), st.binary(max_size=6))
+def test_no_damage_to_a_key_stops_the_scan(key, cut, noise):
+    for damaged in (key[:cut] + noise, key[:cut] + noise + key[cut:], key + b"\xc5\xff" + noise):
+        assert {span[0] for span in confirmed(armored(damaged))} <= set(KEYS)
+
+
 def test_a_token_needs_a_header_that_explains_its_signature():
     good = token(b'{"alg":"HS256","typ":"JWT"}', 32)
     assert confirmed(f"Bearer {good}.") == [("signed_token", 7, 7 + len(good))]
