@@ -8,6 +8,10 @@ SYMBOL = r"[#*$%&|<>]"
 _CHARACTER_CLASSES = {"n_symbols": SYMBOL, "n_upper": r"\p{Lu}", "n_digits": "[0-9]", "n_punctuation": r"\p{P}"}
 COUNTS = ("n_words", "word_chars", *_CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words")
 
+# Most of a text, and in none of the character classes.
+_UNMARKED = "[a-z ]+"
+_PLACE_BITS = 32
+
 
 def with_counts(rows: DataFrame) -> DataFrame:
     """Replace the column `text` by the `COUNTS`, all 0 for a null text.
@@ -23,12 +27,15 @@ def with_counts(rows: DataFrame) -> DataFrame:
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            "marked": F.regexp_replace(text, _UNMARKED, ""),
         }
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+    )
+    parts = parts.withColumn("keys", _window_keys(F.col("words")))
+    parts = parts.withColumn("windows", _sorted_windows(F.col("words"), _places_with_shared_hash(F.col("keys"))))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
+        **{name: F.regexp_count("marked", F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
@@ -36,15 +43,34 @@ def with_counts(rows: DataFrame) -> DataFrame:
     return parts.select(*others, *(counts[name].cast("long").alias(name) for name in COUNTS))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each three-word window with the place of its first word, equal windows side by side."""
+def _window_keys(words: Column) -> Column:
+    """For each three-word window a number, with a hash in its upper bits and the window's place below; sorted."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def window(first: Column, place: Column) -> Column:
-        joined = F.concat_ws(" ", first, words[place + 1], words[place + 2])
+    def key(first: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[place + 1], words[place + 2]), _PLACE_BITS).bitwiseOR(place)
+
+    return F.sort_array(F.transform(firsts, key))
+
+
+def _places_with_shared_hash(keys: Column) -> Column:
+    """Only the windows at these places can repeat, so all others need never be compared as text."""
+
+    def shares_hash(key: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, rank + step)), _PLACE_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    return F.transform(F.filter(keys, shares_hash), lambda key: key.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
+
+
+def _sorted_windows(words: Column, places: Column) -> Column:
+    """The three-word windows that start at the places, each with its place, equal windows side by side."""
+
+    def window(place: Column) -> Column:
+        joined = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
         return F.struct(joined.alias("words"), place.alias("place"))
 
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(places, window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
