@@ -1,14 +1,16 @@
 """The counts against plain Python, the estimates against numpy, and the verdicts against labels."""
 
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm import robust
-from tallyhouse.llm.quality import quality_verdicts
+from tallyhouse.llm import robust, text_statistics
+from tallyhouse.llm.quality import drop_low_quality, quality_verdicts
 from tallyhouse.llm.queries import document_quality
+from tallyhouse.operators import lookups, skew
 from tallyhouse.operators.frames import small_frame
 from tests.llm.support import documents, odd_texts, prose, sample_rows, unordered
 from tests.support import data_folder
@@ -49,6 +51,21 @@ def test_odd_rows_and_texts_at_the_limits(spark):
     assert [row.kept for row in verdicts if row.doc_id == 1007] == [True] * 3
 
 
+def test_colliding_window_hashes_change_no_count(spark, monkeypatch):
+    monkeypatch.setattr(text_statistics, "_PLACE_BITS", 58)
+    texts = [(words, prose(words, words) + " " + prose(words // 3, words)) for words in (3, 12, 40, 900)]
+    counts = text_statistics.with_counts(documents(spark, texts)).select(*BASE[:-1])
+    assert unordered(counts) == unordered(base_figures(*row)[:-1] for row in texts)
+
+
+def test_capitals_digits_and_punctuation_are_counted_in_any_script(spark):
+    text = f"{prose(40, 1, 'xb')} «{prose(40, 2, 'xc')}» \U0001d400a\U0001f600 2024-03, a1"
+    kinds = Counter(map(unicodedata.category, text))
+    punctuation = sum(count for kind, count in kinds.items() if kind.startswith("P"))
+    counts = text_statistics.with_counts(documents(spark, [(1, text)])).select("n_upper", "n_digits", "n_punctuation")
+    assert unordered(counts) == [(kinds["Lu"], kinds["Nd"], punctuation)]
+
+
 def test_a_text_is_judged_by_its_own_source_if_that_has_enough_peers(spark):
     plain = [(number, prose(120, number), "xa", "plain") for number in range(70)]
     loud = [(100 + number, prose(120, -number).upper(), "xa", "loud") for number in range(55)]
@@ -61,6 +78,14 @@ def test_a_text_is_judged_by_its_own_source_if_that_has_enough_peers(spark):
     assert [verdicts[doc_id].peers for doc_id in (300, 301, 302)] == ["source", "language", "corpus"]
 
 
+def test_many_copies_stay_or_go_together_when_the_rejects_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(skew, "SHARE_ROWS", 5)
+    sound = [(number, prose(120, number)) for number in range(60)] + [(None, prose(120, 0))] * 40
+    kept = drop_low_quality(documents(spark, sound + [(99, "too short")] * 40, clashing=True))
+    assert unordered(kept) == unordered(documents(spark, sound, clashing=True))
+
+
 @pytest.mark.parametrize("broadcast_groups", [10, 2])
 def test_estimates_ignore_a_quarter_of_outliers(spark, monkeypatch, broadcast_groups):
     monkeypatch.setattr(robust, "BROADCAST_GROUPS", broadcast_groups)
