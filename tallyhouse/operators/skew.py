@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookups import is_small
 from tallyhouse.storage.scratch import checkpointed
 
+# Small files of numbers can hold many rows, and take many times their size as a hash table.
+MOST_BROADCAST_ROWS = 100_000
 # A key with more rows than this is busy, and is cut into shares of about so many.
 SHARE_ROWS = 20_000
 # Shares grow beyond that where needed to leave no more busy keys than this, which bounds their broadcast.
@@ -24,7 +26,7 @@ def join_evenly(
     `counts`, a table of the keys with their `count` of rows, spares the pass that finds the busy ones.
     """
     keys = list(keys)
-    if is_small(lookup):
+    if is_small(lookup) and lookup.count() <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     counts = rows.groupBy(keys).count() if counts is None else counts
     frequent = checkpointed(counts.where(F.col("count") > SHARE_ROWS).select(F.struct(keys).alias("_busy"), "count"))

@@ -47,6 +47,14 @@ def test_neither_a_busy_key_nor_the_null_key_fills_a_task(rows, lookup, how):
     assert max(rows_of(tasks, "count")) < (600,)
 
 
+@pytest.mark.parametrize("most_rows, shuffled", [(3000, False), (2999, True)])
+def test_a_small_file_is_broadcast_only_if_it_has_few_rows(rows, lookup, monkeypatch, capsys, most_rows, shuffled):
+    monkeypatch.setattr(lookups, "SMALL_FILE_BYTES", 2**20)
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", most_rows)
+    join_evenly(rows, lookup, KEYS).explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
+
+
 @pytest.mark.parametrize("claimed", [1, 1000])
 def test_wrong_counts_change_no_result(rows, lookup, claimed):
     counts = lookup.where("value BETWEEN 1 AND 9").withColumn("count", F.lit(claimed))
