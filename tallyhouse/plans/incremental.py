@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_literal, month_of
 from tallyhouse.functions.parsing import parse_day
 from tallyhouse.models.silver import with_sales_month
-from tallyhouse.models.staging import staged_lines
+from tallyhouse.models.staging import newest_lines, typed_deliveries
 from tallyhouse.operators.lookups import broadcast_if_small
 from tallyhouse.rules import LOOKBACK_DAYS
 from tallyhouse.sources.schemas import DELIVERY_ORDER, LOAD_ID
@@ -40,7 +40,8 @@ def merge_new_loads(staging: Table, raw: DataFrame) -> StagingRun:
     rows_read, last_load = loads.agg(F.count("*"), F.max(LOAD_ID)).first()
     if staging.exists and not rows_read:
         return StagingRun(rows_read)
-    return StagingRun(rows_read, *upsert(staging, _staged(loads), ["invoice_id"], notes={_WATERMARK: last_load}))
+    merged = upsert(staging, _staged(staging, loads), ["invoice_id"], notes={_WATERMARK: last_load}, shuffle=False)
+    return StagingRun(rows_read, *merged)
 
 
 def merge_changed_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> StagingRun:
@@ -56,7 +57,8 @@ def merge_changed_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> St
         return StagingRun(0)
     loads = raw.where(F.col(LOAD_ID) >= first_load).join(broadcast_if_small(stored_copy(changed)), LOAD_ID, "left_semi")
     notes = {_WATERMARK: max(filter(None, (last_load, _watermark(staging))), default=None)}
-    merged = upsert(staging, _staged(loads), ["invoice_id"], newest_by=DELIVERY_ORDER, notes=notes)
+    lines = _staged(staging, loads)
+    merged = upsert(staging, lines, ["invoice_id"], newest_by=DELIVERY_ORDER, notes=notes, shuffle=False)
     load_sizes.overwrite(sizes)
     return StagingRun(rows_read or 0, *merged)
 
@@ -64,12 +66,13 @@ def merge_changed_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> St
 def stage_all_loads(staging: Table, load_sizes: Table, raw: DataFrame) -> None:
     """Replace the staging table, and record what it holds for both kinds of merge."""
     sizes = _load_sizes(raw)
-    staging.overwrite(_staged(raw), notes={_WATERMARK: sizes.agg(F.max(LOAD_ID)).first()[0]})
+    staging.overwrite(_staged(staging, raw), notes={_WATERMARK: sizes.agg(F.max(LOAD_ID)).first()[0]}, shuffle=False)
     load_sizes.overwrite(sizes)
 
 
-def _staged(raw: DataFrame) -> DataFrame:
-    return with_sales_month(staged_lines(raw))
+def _staged(staging: Table, raw: DataFrame) -> DataFrame:
+    """The staged lines with their month, lying as the table stores them."""
+    return newest_lines(with_sales_month(typed_deliveries(raw)), staging.partition_by)
 
 
 def _load_sizes(raw: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Sources:
 def full_refresh(warehouse: Warehouse, sources: Sources) -> dict[str, int]:
     """Replace every table but the store history, run the data tests, and return their failures.
 
-    The lines are shuffled for staging, by key and then by date, and once more to cluster the fact.
+    The lines are shuffled once for staging, by date and key, and once more to cluster the fact.
     The tables between are projections, each sorted and written by the tasks that read the one before.
     """
     run_together(

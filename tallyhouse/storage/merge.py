@@ -1,6 +1,7 @@
 """Changing a stored table by key, or in step with another table. Each change is one commit."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.scratch import temporary_copy
 from tallyhouse.storage.table import Contents, Table
 
-# The keys to remove are broadcast up to this size, counting this much per key for the hash table.
+# The keys to remove are broadcast in batches of up to this size, counting this much per key for the hash table.
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_KEY = 48
 
@@ -32,6 +33,7 @@ def upsert(
     among: Collection[str] | None = None,
     record_as: str | None = None,
     notes: Mapping[str, Any] | None = None,
+    shuffle: bool = True,
 ) -> MergeCounts:
     """Replace the stored rows that share a key with `changes`, and add the rest.
 
@@ -39,13 +41,14 @@ def upsert(
     than the stored row in those columns, so that batches may come in any order and any number of
     times. A caller who knows the partitions that hold the changed keys names them in `among`. With
     `record_as`, the counts are noted under that name in the same commit, as are any other `notes`.
+    Pass `shuffle=False` for changes that already lie by partition.
 
     The changes are computed and written once, beside the stored rows. A join of the key columns
     alone then finds the rows that give way, wherever they lie, and only their partitions are
     rewritten. So a key that moves to another partition leaves no old copy. The range of the changed
     keys goes into the scan, which skips the files and pages that lie outside it.
     """
-    stored, incoming = table.contents, table.write(changes)
+    stored, incoming = table.contents, table.write(changes, shuffle)
     offered, rivals = table.load(incoming), stored.only(among)
     updated = outdated = 0
     count, within_range = _count_and_range(offered, keys[0])
@@ -53,9 +56,9 @@ def upsert(
         with temporary_copy(_losers(table, table.load(rivals).where(within_range), offered, keys, newest_by)) as losers:
             losses = _losses(losers, keys)
             if loss := losses.get("stored"):
-                stored, updated = _without(table, stored, losers, keys, loss), loss.rows
+                stored, updated = _without(table, stored, losers, keys, loss), sum(part.rows for part in loss)
             if loss := losses.get("incoming"):
-                incoming, outdated = _without(table, incoming, losers, keys, loss), loss.rows
+                incoming, outdated = _without(table, incoming, losers, keys, loss), sum(part.rows for part in loss)
     counts = MergeCounts(inserted=count - outdated - updated, updated=updated)
     notes = {**(notes or {}), **({record_as: counts._asdict()} if record_as else {})}
     if any(counts) or notes or not table.exists:
@@ -95,23 +98,45 @@ def _losers(
     )
 
 
-def _losses(losers: DataFrame, keys: Sequence[str]) -> dict[str, Row]:
-    """For each side that loses rows: how many, the size of their keys, and their partitions."""
-    sides = losers.groupBy("side").agg(
+def _losses(losers: DataFrame, keys: Sequence[str]) -> dict[str, list[Row]]:
+    """For each side, the partitions that lose rows: how many, and the size of their keys."""
+    parts = losers.groupBy("side", "partition").agg(
         F.count("*").alias("rows"),
         F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY).alias("key_bytes"),
-        F.collect_set("partition").alias("partitions"),
     )
-    return {loss.side: loss for loss in sides.collect()}
-
-
-def _without(table: Table, contents: Contents, losers: DataFrame, keys: Sequence[str], loss: Row) -> Contents:
-    """One side with its losing partitions rewritten. If the keys can be broadcast, no row is shuffled."""
-    gone = losers.where(F.col("side") == loss.side).select(*keys).alias("gone")
-    is_small = loss.key_bytes <= BROADCAST_BYTES
-    rows = table.load(contents.only(loss.partitions)).alias("rows")
-    kept = rows.join(F.broadcast(gone) if is_small else gone, _same_key(keys, "rows", "gone"), "left_anti")
-    return contents.plus(table.write(kept, shuffle=not is_small), replacing=loss.partitions)
+    losses = defaultdict(list)
+    for part in sorted(parts.collect()):
+        losses[part.side].append(part)
+    return losses
+
+
+def _batches(loss: Sequence[Row]) -> Iterator[tuple[list[str], bool]]:
+    """The losing partitions in groups, and whether a group's keys can be broadcast; only the last one's may not."""
+    batch, key_bytes, too_large = [], 0, []
+    for part in loss:
+        if part.key_bytes > BROADCAST_BYTES:
+            too_large.append(part.partition)
+            continue
+        if key_bytes + part.key_bytes > BROADCAST_BYTES:
+            yield batch, True
+            batch, key_bytes = [], 0
+        batch.append(part.partition)
+        key_bytes += part.key_bytes
+    if batch:
+        yield batch, True
+    if too_large:
+        yield too_large, False
+
+
+def _without(table: Table, contents: Contents, losers: DataFrame, keys: Sequence[str], loss: Sequence[Row]) -> Contents:
+    """One side with its losing partitions rewritten. Only one that alone loses too many keys has its rows shuffled."""
+    own = losers.where(F.col("side") == loss[0].side)
+    for partitions, is_small in _batches(loss):
+        gone = own.where(F.col("partition").isin(partitions)).select(*keys).alias("gone")
+        rows = table.load(contents.only(partitions)).alias("rows")
+        kept = rows.join(F.broadcast(gone) if is_small else gone, _same_key(keys, "rows", "gone"), "left_anti")
+        contents = contents.plus(table.write(kept, shuffle=not is_small), replacing=partitions)
+    return contents
 
 
 def _compacted(table: Table, contents: Contents) -> Contents:
