@@ -120,9 +120,12 @@ def in_lookback(start: date | None) -> Column:
     return (F.col("sales_month") >= month_of(first_day)) & (F.col("transaction_date") >= first_day)
 
 
-def merge_lookback(table: Table, lines: DataFrame, keys: Sequence[str], days: int = LOOKBACK_DAYS) -> MergeCounts:
+def merge_lookback(
+    table: Table, lines: DataFrame, keys: Sequence[str], days: int = LOOKBACK_DAYS, shuffle: bool = True
+) -> MergeCounts:
     """Merge by key those lines that are dated at most `days` before the table's latest day.
 
     Older and undated lines stay as they are stored, or absent. A table without a dated row takes all.
+    Pass `shuffle=False` for lines that are read from a table with the same partitions.
     """
-    return upsert(table, lines.where(in_lookback(next_lookback_start(table, days))), keys)
+    return upsert(table, lines.where(in_lookback(next_lookback_start(table, days))), keys, shuffle=shuffle)

@@ -77,7 +77,8 @@ def incremental_run(warehouse: Warehouse, sources: Sources, lookback_days: int =
 
     def merge(derivation: Derivation, keys: Sequence[str]) -> None:
         if derivation.table.exists:
-            merge_lookback(derivation.table, derivation.derive(derivation.source.read()), keys, lookback_days)
+            lines = derivation.derive(derivation.source.read())
+            merge_lookback(derivation.table, lines, keys, lookback_days, derivation.shuffle)
         else:
             derivation.rebuild()
 

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.models import marts
 from tallyhouse.models.layout import Warehouse
+from tallyhouse.models.views import Views
 from tallyhouse.operators import spread
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.latest import keep_latest, keep_latest_in_ranges
 from tallyhouse.plans.incremental import merge_changed_loads, merge_new_loads, stage_all_loads
+from tallyhouse.plans.warehouse import Sources, incremental_run
 from tallyhouse.storage import merge
 from tallyhouse.storage.table import Table
 from tests.support import assert_same_table, delivery, raw_frame, rows_of, spark_settings
@@ -80,3 +83,20 @@ def test_a_merge_shuffles_only_a_partition_whose_own_keys_cannot_be_broadcast(sp
         assert merge.upsert(table, stored.where(is_changed).withColumn("load", F.lit(2)), ["key"]) == (0, 17)
     assert re.findall(r"\w+Join", "".join(plans["lines"])) == ["BroadcastHashJoin"] * 2 + ["SortMergeJoin"]
     assert_same_table(table.read(), stored.withColumn("load", F.when(is_changed, 2).otherwise(1)))
+
+
+def test_look_back_merges_shuffle_no_whole_lines(spark, tmp_path, empty_folder, plans):
+    warehouse, mappings = Warehouse(spark, tmp_path), Views(spark, empty_folder).mappings
+    for rows in (MOVED_LINE[:1], MOVED_LINE[:2]):
+        incremental_run(warehouse, Sources(raw_frame(spark, rows), mappings))
+    for name in ("geography_refined", "sales_core", "sales_standardized"):
+        assert len(plans[name]) == 3 and "REBALANCE" not in "".join(plans[name])
+        assert rows_of(warehouse.tables[name].read(), "invoice_id", "sales_month") == [("a", date(2024, 2, 1))]
+
+
+def test_repeated_lines_are_looked_up_without_shuffling_the_fact(spark):
+    others = dict.fromkeys(("sales_month", *marts.CATEGORY_SERIES, marts.VENDOR, "county"), F.lit("x"))
+    fact = small_frame(spark, zip(("a", "a", "b", None, None), range(5)), "invoice_id string, store_id int")
+    repeats = marts.repeated_lines(fact.withColumns(others))
+    assert "hashpartitioning" not in plan_of(repeats)
+    assert rows_of(repeats, "invoice_id", "store_id", "rows") == [("a", 0, 2), ("a", 1, 2), (None, 3, 2), (None, 4, 2)]
