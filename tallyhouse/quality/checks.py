@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.classes import churn_status
 from tallyhouse.functions.measures import difference, total
 from tallyhouse.operators.ranking import with_overall
+from tallyhouse.operators.spread import reduce_by_key
 from tallyhouse.rules import RECONCILIATION_TOLERANCE
 
 
@@ -37,13 +38,9 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
     """The non-null values that occur more than once in a column that should be unique, per column."""
     values = (F.struct(F.lit(column).alias("column_name"), F.col(column).alias("key_value")) for column in columns)
-    return (
-        rows.select("*", F.inline(F.array(*values)))
-        .where("key_value is not null")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("n_records"), *details)
-        .where("n_records > 1")
-    )
+    keyed = rows.select("*", F.inline(F.array(*values))).where("key_value is not null")
+    keys, figures = ["column_name", "key_value"], (F.count("*").alias("n_records"), *details)
+    return reduce_by_key(keyed, keys, lambda part: part.groupBy(*keys).agg(*figures)).where("n_records > 1")
 
 
 def unreconciled_cells(

@@ -17,6 +17,7 @@ from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.latest import keep_latest, keep_latest_in_ranges
 from tallyhouse.plans.incremental import merge_changed_loads, merge_new_loads, stage_all_loads
 from tallyhouse.plans.warehouse import Sources, incremental_run
+from tallyhouse.quality.checks import repeated_keys
 from tallyhouse.storage import merge
 from tallyhouse.storage.table import Table
 from tests.support import assert_same_table, delivery, raw_frame, rows_of, spark_settings
@@ -100,3 +101,10 @@ def test_repeated_lines_are_looked_up_without_shuffling_the_fact(spark):
     repeats = marts.repeated_lines(fact.withColumns(others))
     assert "hashpartitioning" not in plan_of(repeats)
     assert rows_of(repeats, "invoice_id", "store_id", "rows") == [("a", 0, 2), ("a", 1, 2), (None, 3, 2), (None, 4, 2)]
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, small_tasks):
+    rows = spark.range(1500).selectExpr("if(id < 1200, string(id div 2), 'busy') key", "id % 3 load")
+    repeated = repeated_keys(rows, ["key"], F.count_distinct("load").alias("loads"))
+    assert rows_of(repeated) == sorted([("key", "busy", 300, 3), *(("key", str(key), 2, 2) for key in range(600))])
+    assert largest_task(repeated) <= 100
