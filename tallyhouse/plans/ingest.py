@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.parsing import parse_decimal
 from tallyhouse.models.staging import newest_raw_rows
-from tallyhouse.plans.raw_zone import RawZone, folder_month, with_month_folders
+from tallyhouse.plans.raw_zone import MONTH_FOLDERS, RawZone, folder_month, with_month_folders
 from tallyhouse.session import run_together
 from tallyhouse.sources.pages import RECORD_ORDER, page_records, response_outcomes, winning_records
 from tallyhouse.sources.schemas import LINE_KEY, LOAD_ID, ROW_ID, SOURCE_FIELDS
@@ -79,7 +79,8 @@ def adopt_earlier_loads(zone: RawZone, raw: DataFrame) -> None:
     """Start the raw table from appended loads, with each line's newest row. An existing table is kept."""
     if not zone.lines.exists:
         origin = {"response_id": F.lit(None).cast("bigint"), "record_position": F.lit(None).cast("int")}
-        zone.lines.overwrite(with_month_folders(newest_raw_rows(raw).withColumns(origin)))
+        lines = newest_raw_rows(with_month_folders(raw), MONTH_FOLDERS).withColumns(origin)
+        zone.lines.overwrite(lines.select(*lines.drop(*MONTH_FOLDERS).columns, *MONTH_FOLDERS), shuffle=False)
 
 
 def months_from(first: date, last: date) -> list[date]:

@@ -16,6 +16,8 @@ from tallyhouse.operators import spread
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.latest import keep_latest, keep_latest_in_ranges
 from tallyhouse.plans.incremental import merge_changed_loads, merge_new_loads, stage_all_loads
+from tallyhouse.plans.ingest import adopt_earlier_loads
+from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.plans.warehouse import Sources, incremental_run
 from tallyhouse.quality.checks import repeated_keys
 from tallyhouse.storage import merge
@@ -108,3 +110,11 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, small_tasks):
     repeated = repeated_keys(rows, ["key"], F.count_distinct("load").alias("loads"))
     assert rows_of(repeated) == sorted([("key", "busy", 300, 3), *(("key", str(key), 2, 2) for key in range(600))])
     assert largest_task(repeated) <= 100
+
+
+def test_adopted_rows_are_written_by_the_tasks_that_choose_them(spark, tmp_path, plans):
+    zone = RawZone(spark, str(tmp_path))
+    adopt_earlier_loads(zone, raw_frame(spark, [*MOVED_LINE, delivery("b", "?", load=2)]))
+    (plan,) = plans["sales_raw"]
+    assert "Exchange" not in plan.partition("WindowGroupLimit")[0]
+    assert rows_of(zone.lines.read(), "invoice_line_no", "year", "month") == [("a", 2024, 2), ("b", None, None)]
