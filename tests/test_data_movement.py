@@ -118,3 +118,10 @@ def test_adopted_rows_are_written_by_the_tasks_that_choose_them(spark, tmp_path,
     (plan,) = plans["sales_raw"]
     assert "Exchange" not in plan.partition("WindowGroupLimit")[0]
     assert rows_of(zone.lines.read(), "invoice_line_no", "year", "month") == [("a", 2024, 2), ("b", None, None)]
+
+
+def test_the_store_mart_shuffles_its_totals_by_store_alone(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(marts, "checkpointed", lambda rows: rows)
+    views = Views(spark, awkward_folder)
+    shuffles = re.findall(r"Exchange hashpartitioning\(store_id.*", plan_of(marts.store_mart(views.fact, views.stores)))
+    assert shuffles and marts.VENDOR not in "".join(shuffles)
