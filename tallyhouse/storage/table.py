@@ -30,6 +30,10 @@ WRITE_PREFIX = "write="
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How each format is written, unless a table's own options say otherwise. Every line is stored in several
+# tables and versions, so the denser codec pays.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
+
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
@@ -179,7 +183,8 @@ class Table:
         if order := [*self.partition_by, *self.cluster_by]:
             rows = rows.sortWithinPartitions(*order)
         write = f"{WRITE_PREFIX}{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
+        options = {**_WRITE_OPTIONS.get(self.file_format, {}), **self.options}
+        writer = rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
         writer.save(f"{self.path}/{write}")
         return Contents(rows.schema.jsonValue(), self._folders_of(write))
 

@@ -125,3 +125,10 @@ def test_the_store_mart_shuffles_its_totals_by_store_alone(spark, awkward_folder
     views = Views(spark, awkward_folder)
     shuffles = re.findall(r"Exchange hashpartitioning\(store_id.*", plan_of(marts.store_mart(views.fact, views.stores)))
     assert shuffles and marts.VENDOR not in "".join(shuffles)
+
+
+@pytest.mark.parametrize(("options", "codec"), [({}, "zstd"), ({"compression": "snappy"}, "snappy")])
+def test_tables_are_compressed_with_zstd_unless_they_ask_otherwise(spark, tmp_path, options, codec):
+    stored = Table(spark, str(tmp_path), options=options).overwrite(spark.range(3)).read()
+    assert {file.split(".")[-2] for file in stored.inputFiles()} == {codec}
+    assert rows_of(stored) == [(0,), (1,), (2,)]
