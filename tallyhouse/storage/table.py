@@ -15,6 +15,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple, Self
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.splits import sortable_splits
 
 WRITE_PREFIX = "write="
 
@@ -173,7 +175,7 @@ class Table:
         """Write rows to new folders, which are no part of the table until they are committed.
 
         Pass `shuffle=False` for rows that already lie well, such as a projection of a table with
-        the same partitions.
+        the same partitions. Their files are then read in splits that a task can sort in memory.
         """
         if self.disjoint_files:
             rows = rows.repartitionByRange(*self.partition_by, *self.cluster_by)
@@ -185,7 +187,9 @@ class Table:
         write = f"{WRITE_PREFIX}{self.version + 1:05d}-{uuid.uuid4().hex[:8]}"
         options = {**_WRITE_OPTIONS.get(self.file_format, {}), **self.options}
         writer = rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{write}")
+        is_sorted_where_read = order and not (shuffle or self.disjoint_files)
+        with sortable_splits(self.spark) if is_sorted_where_read else nullcontext():
+            writer.save(f"{self.path}/{write}")
         return Contents(rows.schema.jsonValue(), self._folders_of(write))
 
     def commit(self, contents: Contents, notes: Mapping[str, Any] | None = None) -> Self:

@@ -20,7 +20,7 @@ from tallyhouse.plans.ingest import adopt_earlier_loads
 from tallyhouse.plans.raw_zone import RawZone
 from tallyhouse.plans.warehouse import Sources, incremental_run
 from tallyhouse.quality.checks import repeated_keys
-from tallyhouse.storage import merge
+from tallyhouse.storage import merge, splits
 from tallyhouse.storage.table import Table
 from tests.support import assert_same_table, delivery, raw_frame, rows_of, spark_settings
 
@@ -132,3 +132,28 @@ def test_tables_are_compressed_with_zstd_unless_they_ask_otherwise(spark, tmp_pa
     stored = Table(spark, str(tmp_path), options=options).overwrite(spark.range(3)).read()
     assert {file.split(".")[-2] for file in stored.inputFiles()} == {codec}
     assert rows_of(stored) == [(0,), (1,), (2,)]
+
+
+def test_a_derived_table_is_sorted_in_small_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "SORTED_SPLIT_BYTES", 2**20)
+    source = Table(spark, f"{tmp_path}/source").overwrite(spark.range(400, numPartitions=4), shuffle=False)
+    derived = Table(spark, f"{tmp_path}/derived", cluster_by=["id"])
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1m"}):
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        try:
+            merge.Derivation(derived, source, lambda rows: rows).rebuild()
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(derived.read().inputFiles()) == 4
+    assert_same_table(derived.read(), source.read())
+
+
+@pytest.mark.parametrize(("own", "within"), [("1g", splits.SORTED_SPLIT_BYTES), ("1k", 1024)])
+def test_the_split_size_is_never_raised_and_is_put_back_by_the_last_block(spark, own, within):
+    with spark_settings(spark, {splits.SPLIT_SETTING: own}):
+        with pytest.raises(InterruptedError), splits.sortable_splits(spark):
+            with splits.sortable_splits(spark):
+                pass
+            assert spark.conf.get(splits.SPLIT_SETTING) == str(within)
+            raise InterruptedError
+        assert spark.conf.get(splits.SPLIT_SETTING) == own
