@@ -16,8 +16,8 @@ from tallyhouse.sources.schemas import LINE_KEY
 def raw_dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice line's newest raw row, with its number of deliveries and its first load."""
     raw = Views(spark, data_dir).raw
-    # Both sides are partitioned by the line key already, and only the first carries the text.
-    return staging.newest_raw_rows(raw).join(staging.delivery_history(raw), LINE_KEY)
+    # Unless a key is busy, both sides lie in the same sorted tasks already. Only the first carries the text.
+    return staging.newest_raw_rows(raw).join(staging.delivery_history(raw).hint("merge"), LINE_KEY)
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:

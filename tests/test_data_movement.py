@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.models import marts
 from tallyhouse.models.layout import Warehouse
 from tallyhouse.models.views import Views
@@ -157,3 +158,15 @@ def test_the_split_size_is_never_raised_and_is_put_back_by_the_last_block(spark,
             assert spark.conf.get(splits.SPLIT_SETTING) == str(within)
             raise InterruptedError
         assert spark.conf.get(splits.SPLIT_SETTING) == own
+
+
+@pytest.mark.parametrize("busy_loads", [1, 200])
+def test_raw_lines_are_reduced_in_tasks_of_bounded_size(spark, tmp_path, small_tasks, busy_loads):
+    rows = [delivery(str(key), load=load) for key in range(600) for load in (1, 2)]
+    rows += [delivery("busy", load=load) for load in range(busy_loads)] * 2
+    raw_frame(spark, rows).write.parquet(f"{tmp_path}/sales_raw.parquet")
+    latest = QUERIES["raw_dedupe_latest"](spark, str(tmp_path))
+    expected = [(f"busy/{busy_loads - 1}", busy_loads), *((f"{key}/2", 2) for key in range(600))]
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(latest))
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 12
+    assert rows_of(latest, "_dlt_id", "delivery_count") == sorted(expected)
